@@ -31,3 +31,15 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     """The Jaccard similarity of two token sets, 0 if both are empty."""
     shared = F.array_size(F.array_intersect(left, right))
     return shared / F.greatest(F.array_size(F.array_union(left, right)), F.lit(1))
+
+
+def prose_tokens(*texts: Column | str) -> Column:
+    """The distinct lower-cased words of texts in any language. Scripts without spaces give characters."""
+    unspaced = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+    pattern = rf"[a-z0-9[\p{{L}}\p{{M}}&&[^{unspaced}]]]+|[{unspaced}]"
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(pattern), 0))
+
+
+def tagged(tag: str, tokens: Column) -> Column:
+    """Tokens prefixed with where they come from, so that a model can weigh each place by itself."""
+    return F.transform(tokens, lambda token: F.concat(F.lit(f"{tag}:"), token))

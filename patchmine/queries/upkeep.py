@@ -72,9 +72,3 @@ def export_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "code_before",
         "code_after",
     )
-
-
-def export_cve_fix_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every code pair with its CVE, one folder per language, and return the export as read back."""
-    export = exports.export_fix_pairs(load_collection(spark, data_dir), new_store(spark))
-    return export.read(exports.FIX_PAIRS).select(*exports.FIX_PAIR_COLUMNS)
