@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patchmine.functions.binding import let
+
 # A name or number that is not being called. Called names stay, because they carry a line's meaning.
 _VARIABLE = r"(?<!\w)\w++(?!\()"
 
@@ -32,8 +34,7 @@ def rewrite_template(old_line: Column, new_line: Column) -> Column:
         texts = F.regexp_extract_all(F.btrim(new_line, F.lit(" \t\r\n")), F.lit(r"\w+|\W+"), 0)
         return F.transform(texts, lambda text: piece(text, F.array_position(names, text)))
 
-    # Passing the variables through a one-item array finds them once instead of once per piece.
-    return F.transform(F.array(variables(old_line)), pieces)[0]
+    return let(variables(old_line), pieces)
 
 
 def apply_template(line: Column, template: Column) -> Column:
@@ -43,6 +44,6 @@ def apply_template(line: Column, template: Column) -> Column:
         texts = F.transform(template, lambda piece: F.coalesce(piece["text"], F.get(names, piece["slot"] - 1)))
         return F.array_join(texts, "")
 
-    body = F.transform(F.array(variables(line)), filled)[0]
+    body = let(variables(line), filled)
     indent, line_end = F.regexp_extract(line, r"^[ \t]*", 0), F.regexp_extract(line, r"\r?\n\z", 0)
     return F.coalesce(F.concat(indent, body, line_end), F.lit(""))

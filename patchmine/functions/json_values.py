@@ -1,26 +1,34 @@
 """Strict JSON parsing, and inspection of values whose shape is not known in advance.
 
-Spark's parsers stop after the first value and ignore what follows. Both parsers here put the text inside
-an outer array first, so that trailing junk becomes a syntax error.
+Spark's parsers stop after the first value and ignore what follows. So the text is put inside an envelope
+first, whose end the parser reaches only if the text is exactly one complete value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from patchmine.functions.binding import let
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "trouble",
+}
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
-    """A struct of the declared schema, or null unless the text is exactly one complete JSON object."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON)
-    complete = F.filter(F.array(values), lambda found: (F.array_size(found) == 2) & F.get(found, 1).isNull())
-    return F.get(F.get(complete, 0), 0)
+    """A struct of the declared schema, or null unless the text is exactly one complete JSON object.
+
+    ``from_json`` is the faster parser, but cannot tell a mistyped field from broken syntax. The few texts
+    that it has any trouble with go to ``parse_variant``, which can.
+    """
+    envelope = F.from_json(_in_envelope(text), _envelope_schema(schema), _STRICT_JSON)
+    return F.coalesce(_sole_value(envelope), parse_variant(text, schema))
 
 
 def parse_variant(text: Column | str, as_type: str = "variant") -> Column:
     """The JSON value of a text as ``as_type``, or null if it is unreadable or of another shape."""
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.try_variant_get(wrapped, "$[0].value", as_type)
+    return _sole_value(F.try_variant_get(F.try_parse_json(_in_envelope(text)), "$", _envelope_schema(as_type)))
 
 
 def members(value: Column) -> Column:
@@ -54,3 +62,19 @@ def typed_values(value: Column, kind: Column) -> dict[str, Column]:
         "items": F.when(kind == "array", F.array_size(items(value))),
         "json_value": F.when(kind.isin("array", "object"), text),
     }
+
+
+def _in_envelope(text: Column | str) -> Column:
+    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+
+
+def _envelope_schema(value_schema: str) -> str:
+    return f"struct<values: array<{value_schema}>, closed: boolean, trouble: string>"
+
+
+def _sole_value(envelope: Column) -> Column:
+    def unwrapped(parsed: Column) -> Column:
+        intact = parsed["closed"] & parsed["trouble"].isNull() & (F.array_size(parsed["values"]) == 1)
+        return F.when(intact, F.get(parsed["values"], 0))
+
+    return let(envelope, unwrapped)

@@ -42,11 +42,7 @@ def collect(
     if mode != "fresh" and CVE in before and not draft.tables[CVE].rows_written:
         return before
     _write_commit_tables(draft, texts)
-    shapes = {
-        name: {"rows": draft.tables[name].rows_written, "columns": len(draft.tables[name].schema["fields"])}
-        for name in (*CORE_TABLES, REJECTS)
-    }
-    return draft.publish(**shapes)
+    return draft.publish(**draft.shapes(*CORE_TABLES, REJECTS))
 
 
 def write_record_tables(draft: Draft, tree: DataFrame, *cve_columns: str) -> None:

@@ -79,7 +79,7 @@ def _refresh(before: Snapshot, changed: DataFrame, texts: CommitTexts, retry_rej
             moves = moves.union(rejected.select("item", F.lit(0)))
 
         unsettled = scratch.stage(_unsettled_commits(before, moves))
-        wanted, orphaned = unsettled.where("cited").select("url"), unsettled.where("not cited").select("url")
+        wanted, orphaned = unsettled.where("cited").select("url"), unsettled.where("stored").select("url")
         commits = scratch.stage(diffs.check_commits(texts(wanted)))
         files = diffs.changed_files(commits)
         new_files = background.run(draft.merge, PATCHES, diffs.patch_rows(files), orphaned)
@@ -102,7 +102,7 @@ def _refresh(before: Snapshot, changed: DataFrame, texts: CommitTexts, retry_rej
 
 
 def _unsettled_commits(before: Snapshot, moves: DataFrame) -> DataFrame:
-    """The moved urls that end up ``cited`` but not stored, or stored but not cited."""
+    """Whether each moved url ends up ``cited`` and is ``stored`` so far, without those that are both."""
     moved = moves.select("url").distinct()
     # Counting comes first, so a hot url is one row by the time it is joined. If ``moved`` is small enough to
     # broadcast, Catalyst filters before counting instead.
@@ -112,4 +112,4 @@ def _unsettled_commits(before: Snapshot, moves: DataFrame) -> DataFrame:
     state = evidence.groupBy("url").agg(
         (F.sum("links") > 0).alias("cited"), (F.count("file_pos") > 0).alias("stored")
     )
-    return state.where(F.col("cited") != F.col("stored")).select("url", "cited")
+    return state.where("NOT (cited AND stored)")

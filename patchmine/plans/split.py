@@ -20,15 +20,14 @@ _ROWS_OF = {PATCHES: diffs.patch_rows, HUNKS: diffs.hunk_rows}
 def split_commits(store: Store, commit_text: DataFrame, tables: Sequence[str] = (HUNKS, PATCHES)) -> Snapshot:
     """Append the files and hunks of the commits that the store has not seen, and quarantine bad diffs.
 
-    The urls are published together with their rows, so a commit that is offered again is skipped.
+    ``commit_text`` has one row per url. The urls are published together with their rows, so a commit that is
+    offered again in a later run is skipped.
     """
     before = store.snapshot()
     draft = before.next_draft()
+    if SPLIT_COMMITS in before:
+        commit_text = commit_text.join(before.read(SPLIT_COMMITS), "url", "left_anti")
     with Scratch(store.spark) as scratch, Background(store.spark) as background:
-        if SPLIT_COMMITS in before:
-            # Repeats are rare. Finding them among the urls alone keeps the texts out of a shuffle.
-            seen = before.read(SPLIT_COMMITS).join(commit_text.select("url"), "url", "left_semi")
-            commit_text = commit_text.join(scratch.stage(seen), "url", "left_anti")
         commits, count = scratch.stage_and_count(diffs.check_commits(commit_text))
         if not count and SPLIT_COMMITS in before:
             return before

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patchmine.operators.citations import link_summary
-from patchmine.operators.links import repository_table
-from patchmine.operators.records import cve_table
 from patchmine.plans.collect import collect
 from patchmine.plans.fetch import texts_from_table
 from patchmine.plans.split import split_commits, split_summary
@@ -37,7 +35,7 @@ def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_commit_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of fix commits that the change stream cites and the tree does not."""
     store = new_store(spark)
-    link_queue.create_link_queue(store, repository_table(cve_table(load_for_parsing(spark, data_dir, "raw_cve"))))
+    link_queue.create_link_queue(store, load_for_parsing(spark, data_dir, "raw_cve"))
     return _backfill_changes(link_queue.start_link_queue, store, data_dir).read(link_queue.LINK_QUEUE)
 
 

@@ -12,10 +12,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 MAX_ROWS_PER_FILE = 250_000
 
-# Naming the line separator keeps the parser from rewriting carriage returns inside values.
+# Left to its defaults, the parser rewrites carriage returns and takes NUL characters for escapes.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -125,6 +125,16 @@ class Snapshot:
             return Draft(store, version, *store.load_manifest(progress_path), progress_path, resumed=True)
         return Draft(store, version, {} if fresh else dict(self.tables), {}, progress_path)
 
+    def shapes(self, *names: str) -> dict[str, dict[str, int]]:
+        """The ``rows`` and ``columns`` of tables. Only those with merges pending have to be counted."""
+
+        def shape(name: str) -> dict[str, int]:
+            entry = self.tables[name]
+            rows = self.read(name).count() if entry.replaced_keys else entry.rows_written
+            return {"rows": rows, "columns": len(entry.schema["fields"])}
+
+        return {name: shape(name) for name in names}
+
     def collection(self) -> Collection:
         return Collection(*[self.read(name) for name in CORE_TABLES])
 

@@ -18,10 +18,10 @@ LINK_QUEUE = "link_queue"
 _QUEUE_SCHEMA = "cve_id string, commit_hash string, first_seq bigint, url string, changed_at timestamp"
 
 
-def create_link_queue(store: Store, known_links: DataFrame) -> None:
-    """Start an empty queue, which the links that are already collected will never enter."""
+def create_link_queue(store: Store, tree: DataFrame) -> None:
+    """Start an empty queue, which the links that the tree has already will never enter."""
     draft = store.draft()
-    draft.replace(KNOWN_LINKS, known_links.select(*LINK_KEY))
+    draft.replace(KNOWN_LINKS, cited_commits(cve_table(tree)).select(*LINK_KEY).distinct())
     draft.declare(LINK_QUEUE, StructType.fromDDL(_QUEUE_SCHEMA))
     draft.publish()
 

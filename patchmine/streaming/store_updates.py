@@ -23,4 +23,6 @@ def start_refresh(
 
 def start_splitting(commit_text: DataFrame, store: Store, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Add arriving commit texts to the patch, hunk and rejects tables, each commit exactly once."""
-    return for_each_batch(commit_text, lambda batch: split_commits(store, batch), checkpoint, interval)
+    return for_each_batch(
+        commit_text, lambda batch: split_commits(store, batch.dropDuplicates(["url"])), checkpoint, interval
+    )
