@@ -1,5 +1,8 @@
 """Lines of code with their variables taken out, so that the same mistake looks alike wherever it is made."""
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from patchmine.functions.binding import let
 
 # A name or number that is not being called. Called names stay, because they carry a line's meaning.
 _VARIABLE = r"(?<!\w)\w++(?!\()"
+_WORD = re.compile(r"\w+", re.ASCII)
 
 
 def code_lines(code: Column | str) -> Column:
@@ -24,26 +28,37 @@ def line_shapes(code: Column | str) -> Column:
     return F.split(F.regexp_replace(F.regexp_replace(code, _VARIABLE, "_"), r"[ \t\r]+", ""), "\n")
 
 
-def rewrite_template(old_line: Column, new_line: Column) -> Column:
-    """The new line as pieces: each is fixed ``text``, or the ``slot`` of one of the old line's variables."""
-
-    def piece(text: Column, slot: Column) -> Column:
-        return F.struct(F.when(slot > 0, slot).cast("int").alias("slot"), F.when(slot == 0, text).alias("text"))
-
-    def pieces(names: Column) -> Column:
-        texts = F.regexp_extract_all(F.btrim(new_line, F.lit(" \t\r\n")), F.lit(r"\w+|\W+"), 0)
-        return F.transform(texts, lambda text: piece(text, F.array_position(names, text)))
-
-    return let(variables(old_line), pieces)
+def rewrite_template(old_line: Column | str, new_line: Column | str) -> Column:
+    """The new line as a list in which fixed text alternates with places among the old line's variables."""
+    # Spark looks items up by scanning, which is quadratic on the very long lines of minified code.
+    return F.arrow_udf(_templates, "array<string>")(variables(old_line), new_line)
 
 
 def apply_template(line: Column, template: Column) -> Column:
     """A line rewritten by a template, keeping its indent and line end. A null template deletes the line."""
 
     def filled(names: Column) -> Column:
-        texts = F.transform(template, lambda piece: F.coalesce(piece["text"], F.get(names, piece["slot"] - 1)))
-        return F.array_join(texts, "")
+        def text(piece: Column, index: Column) -> Column:
+            return F.when(index % 2 == 0, piece).otherwise(F.get(names, piece.try_cast("int")))
+
+        return F.array_join(F.transform(template, text), "")
 
-    body = let(variables(line), filled)
     indent, line_end = F.regexp_extract(line, r"^[ \t]*", 0), F.regexp_extract(line, r"\r?\n\z", 0)
-    return F.coalesce(F.concat(indent, body, line_end), F.lit(""))
+    return F.coalesce(F.concat(indent, let(variables(line), filled), line_end), F.lit(""))
+
+
+def _templates(names: pa.Array, lines: pa.Array) -> pa.Array:
+    return pa.array(map(_template, names.to_pylist(), lines.to_pylist()), pa.list_(pa.string()))
+
+
+def _template(names: list[str] | None, line: str | None) -> list[str] | None:
+    if names is None or line is None:
+        return None
+    first_place = {name: place for place, name in reversed(list(enumerate(names)))}
+    line = line.strip(" \t\r\n")
+    pieces, done = [], 0
+    for word in _WORD.finditer(line):
+        if word[0] in first_place:
+            pieces += [line[done : word.start()], str(first_place[word[0]])]
+            done = word.end()
+    return [*pieces, line[done:]]

@@ -53,17 +53,6 @@ def value_type(value: Column) -> Column:
     )
 
 
-def typed_values(value: Column, kind: Column) -> dict[str, Column]:
-    """A variant of the given ``value_type``, spread over one column for each way of holding it."""
-    text = F.try_variant_get(value, "$", "string")
-    return {
-        "text_value": F.when(kind.isin("string", "boolean"), text),
-        "number_value": F.when(kind == "number", F.try_variant_get(value, "$", "double")),
-        "items": F.when(kind == "array", F.array_size(items(value))),
-        "json_value": F.when(kind.isin("array", "object"), text),
-    }
-
-
 def _in_envelope(text: Column | str) -> Column:
     return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
 

@@ -12,7 +12,7 @@ def metric_objects(metrics: Column | str) -> Column:
 
 
 def metric_values(objects: Column) -> Column:
-    """Every value of the metric objects as ``metric_pos``, ``name``, ``value_type`` and ``value``.
+    """Every value of the metric objects as ``metric_pos``, ``name``, ``value_type`` and ``text``.
 
     A key that holds an object gives one ``key_field`` entry per field; JSON nulls give none.
     """
@@ -23,7 +23,7 @@ def metric_values(objects: Column) -> Column:
                 metric_pos.alias("metric_pos"),
                 name.alias("name"),
                 value_type(value).alias("value_type"),
-                value.alias("value"),
+                F.try_variant_get(value, "$", "string").alias("text"),
             )
 
         def of_key(member: Column) -> Column:

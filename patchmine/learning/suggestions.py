@@ -16,17 +16,16 @@ from patchmine.learning.evaluation import Learned, averages, is_held_out
 from patchmine.sources.scratch import Scratch
 
 _HUNK = ("file_id", "hunk_pos")
-_MIN_HASHES = 3
 
-# Most fixes add about this many distinct names, and a prototype should look like most fixes.
-_TYPICAL_ADDED_NAMES = 5
+# A fix of one line adds about this many distinct names. Such fixes carry over best, so they are elected.
+_TYPICAL_ADDED_NAMES = 3
 
 
 def suggest_fixes(known: DataFrame, unseen: DataFrame) -> DataFrame:
     """For each unseen hunk, a known hunk of its language and the names which that donor's fix adds.
 
-    Of an unseen hunk only the old code and the removed lines are read. It gets no row if its language has
-    no known fix.
+    Of an unseen hunk only the path, the old code and the removed lines are read. It gets no row if its
+    language has no known fix.
     """
     added, old_names = name_tokens("added_lines"), name_tokens("code_before")
     donor = F.struct(
@@ -75,16 +74,16 @@ def _with_signatures(hunks: DataFrame) -> DataFrame:
         }
     ).withColumn("first_shape", F.xxhash64(F.get("shapes", 0)))
 
-    def min_hash(names: str, seed: int) -> Column:
-        return F.array_min(F.transform(names, lambda name: F.xxhash64(F.lit(seed), name)))
-
+    first_variable, second_variable = F.get("variables", 0), F.get("variables", 1)
+    min_hash = F.array_min(F.transform("removed_names", lambda name: F.xxhash64(name)))
     traits = [
         ["shapes", "variables"],
-        ["shapes"],
-        ["first_shape", F.get("variables", 0)],
-        ["first_shape", F.get("variables", 1)],
+        ["first_shape", first_variable],
+        ["first_shape", second_variable],
         ["first_shape"],
-        *[[min_hash(names, seed)] for names in ("removed_names", "old_names") for seed in range(_MIN_HASHES)],
+        [first_variable],
+        [min_hash],
+        ["file_path"],
         [],
     ]
     signatures = [F.xxhash64("programming_language", F.lit(kind), *parts) for kind, parts in enumerate(traits)]

@@ -1,5 +1,6 @@
 """Naming the weakness type of a CVE from its text, and of a commit from its message and code."""
 
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.functions.identifiers import cwe_ids
-from patchmine.functions.words import name_tokens, prose_tokens, tagged
+from patchmine.functions.words import name_tokens, prose_tokens
 from patchmine.learning.evaluation import TRAIN, Learned, accuracy, data_split, rows_of
 from patchmine.learning.token_models import count_labels, fit_classifier, informative_tokens, token_occurrences
 from patchmine.schemas import Collection
@@ -41,15 +42,19 @@ def classify_commits(tables: Collection) -> Learned:
     spark = tables.cve.sparkSession
     scratch = Scratch(spark)
     commits = scratch.stage(_labelled_commits(tables))
-    occurrences = scratch.stage(_commit_tokens(tables)).join(commits, "url")
+    word_lists = scratch.stage(_commit_words(tables, commits))
+    words = word_lists.withColumn("word", F.explode("words"))
+    occurrences = words.withColumn("token", F.concat_ws(":", "place", "word"))
+
     labels = count_labels(rows_of(commits, TRAIN))
-    vocabulary = informative_tokens(rows_of(occurrences, TRAIN), labels) if labels else []
+    once_per_commit = rows_of(occurrences, TRAIN).select(F.xxhash64("url"), "label", "token").distinct()
+    vocabulary = informative_tokens(once_per_commit, labels) if labels else []
 
     # A commit's tokens are gathered only now, when the vocabulary bounds how many it can have.
-    words = pa.array(vocabulary, pa.string())
-    known = F.broadcast(spark.createDataFrame(pa.table({"token": words, "known": words})))
-    examples = occurrences.join(known, "token", "left").groupBy(*commits.columns)
-    return _classify(examples.agg(F.collect_list("known").alias("tokens")), vocabulary, labels)
+    known = F.broadcast(spark.createDataFrame(pa.table({"token": pa.array(vocabulary, pa.string())})))
+    tokens = occurrences.join(known, "token").groupBy("url").agg(F.collect_set("token").alias("tokens"))
+    examples = commits.join(tokens, "url", "left").withColumn("tokens", F.coalesce("tokens", F.array()))
+    return _classify(scratch.stage(examples), vocabulary, labels)
 
 
 def _sole(smallest: Column, largest: Column) -> Column:
@@ -66,14 +71,17 @@ def _labelled_commits(tables: Collection) -> DataFrame:
     return stored.select("url", data_split(F.col("label"), "first_hash").alias("data_split"), "label")
 
 
-def _commit_tokens(tables: Collection) -> DataFrame:
-    """Distinct ``url`` and ``token``. A commit without any token has one row with a null."""
-    of_file = F.concat(tagged("message", prose_tokens("message")), tagged("path", prose_tokens("file_path")))
-    of_hunk = F.concat(*[tagged(side, name_tokens(f"{side}_lines")) for side in ("removed", "added")])
-    hunks = tables.hunks.select("file_id", of_hunk.alias("tokens"))
-    code = hunks.join(tables.patches.select("file_id", "url"), "file_id").select("url", "tokens")
-    token_lists = code.union(tables.patches.select("url", of_file))
-    return token_lists.select("url", F.explode_outer("tokens").alias("token")).distinct()
+def _commit_words(tables: Collection, commits: DataFrame) -> DataFrame:
+    """The ``words`` of each message, path and list of changed lines, with their commit and ``place``."""
+    files = tables.patches.join(commits, "url")
+    hunks = files.join(tables.hunks.select("file_id", "removed_lines", "added_lines"), "file_id")
+
+    def words(rows: DataFrame, tokenize: Callable[[str], Column], *places: str) -> DataFrame:
+        texts = rows.unpivot(commits.columns, list(places), "place", "text")
+        return texts.withColumn("words", tokenize("text")).drop("text")
+
+    of_files = words(files, prose_tokens, "message", "file_path")
+    return of_files.union(words(hunks, name_tokens, "removed_lines", "added_lines"))
 
 
 def _classify(examples: DataFrame, vocabulary: list[str], labels: dict[str, int]) -> Learned:

@@ -5,39 +5,28 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchmine.functions.json_values import members, typed_values, value_type
 from patchmine.functions.metrics import first_number, first_text, metric_objects, metric_values
+from patchmine.functions.record_leaves import record_leaves
 
-LEGACY_MARK = "x_legacy"
+_CVSS_VERSIONS = ("2_0", "3_0", "3_1", "4_0")
 
-_ORIGINS = {"metadata": "$.cveMetadata", "cna": "$.containers.cna"}
-_VERSIONS = ("2_0", "3_0", "3_1", "4_0")
-_NODES = "array<struct<origin: string, name: string, value_type: string, value: variant>>"
 
-
-def with_leaves(cves: DataFrame) -> DataFrame:
-    """Add ``leaves``: the ``origin``, ``name``, ``value_type`` and ``value`` of all that a record holds.
-
-    Objects are entered to any depth, joining their keys with ``_``. Arrays stay whole; nulls and legacy
-    fields are left out.
-    """
-    documents = cves.withColumn("document", F.try_parse_json("content"))
-    return documents.withColumn("leaves", _leaves()).drop("document")
+def flatten_fields(cves: DataFrame) -> DataFrame:
+    """One row per leaf of every record, with its value in the column for its type."""
+    leaves = cves.select("path", record_leaves("content").alias("leaves"))
+    # An outer generator, because Catalyst guards a plain one with a filter that computes the array again.
+    rows = leaves.select("path", F.inline_outer("leaves")).where("name IS NOT NULL").withColumns(_typed_values())
+    return rows.select("path", "origin", "name", "value_type", "text_value", "number_value", "items", "json_value")
 
 
 def with_metric_values(cves: DataFrame) -> DataFrame:
-    """Add ``metric_values``: the ``metric_pos``, ``name``, ``value_type`` and ``value`` of all metrics."""
+    """Add ``metric_values``: the ``metric_pos``, ``name``, ``value_type`` and ``text`` of all metrics."""
     return cves.withColumn("metric_values", _metric_values())
 
 
-def flatten_fields(cves: DataFrame) -> DataFrame:
-    """One row per leaf of every record, with its value in the column for its type."""
-    return _typed_rows(with_leaves(cves), "path", "leaves")
-
-
 def metric_entries(cves: DataFrame) -> DataFrame:
     """One row per value in the ``metrics`` of every CVE, whatever the metric family."""
-    return _typed_rows(with_metric_values(cves), "cve_id", "metric_values").drop("items")
+    return cves.select("cve_id", F.inline(_metric_values())).withColumns(_typed_values()).drop("text")
 
 
 def with_metric_scores(cves: DataFrame) -> DataFrame:
@@ -45,10 +34,13 @@ def with_metric_scores(cves: DataFrame) -> DataFrame:
     return cves.withColumn("objects", metric_objects("metrics")).withColumns(_scores()).drop("objects")
 
 
-def _typed_rows(frame: DataFrame, key: str, values: str) -> DataFrame:
-    # An outer generator, because Catalyst guards a plain one with a filter that computes the array again.
-    rows = frame.select(key, F.inline_outer(values)).where("name IS NOT NULL")
-    return rows.withColumns(typed_values(F.col("value"), F.col("value_type"))).drop("value")
+def _typed_values() -> dict[str, Column]:
+    kind, text = F.col("value_type"), F.col("text")
+    return {
+        "text_value": F.when(kind.isin("string", "boolean"), text),
+        "number_value": F.when(kind == "number", text.try_cast("double")),
+        "json_value": F.when(kind.isin("array", "object"), text),
+    }
 
 
 @cache
@@ -59,48 +51,10 @@ def _metric_values() -> Column:
 @cache
 def _scores() -> dict[str, Column]:
     objects = F.col("objects")
+    scores = {f"score_v{number}": first_number(objects, f"cvssV{number}.baseScore") for number in _CVSS_VERSIONS}
     return {
-        **{f"score_v{version}": first_number(objects, f"cvssV{version}.baseScore") for version in _VERSIONS},
+        **scores,
         "severity_v3_1": first_text(objects, "cvssV3_1.baseSeverity"),
         "vector_v3_1": first_text(objects, "cvssV3_1.vectorString"),
         "metric_format": first_text(objects, "format"),
     }
-
-
-@cache
-def _leaves() -> Column:
-    """A breadth-first walk through ``document``, one level per step."""
-    roots = [
-        _node(F.lit(origin), F.lit(None), F.try_variant_get("document", path, "variant"))
-        for origin, path in _ORIGINS.items()
-    ]
-
-    def walk(found: Column, level: Column) -> Column:
-        return F.struct(found.cast(_NODES).alias("found"), level.cast(_NODES).alias("level"))
-
-    def descend(state: Column, _step: Column) -> Column:
-        deeper = walk(F.concat(state["found"], state["level"]), _next_level(state["level"]))
-        return F.when(F.array_size(state["level"]) > 0, deeper).otherwise(state)
-
-    # A record cannot be nested deeper than it has opening braces, and steps past its depth do nothing.
-    braces = F.octet_length("content") - F.octet_length(F.replace("content", F.lit("{")))
-    nodes = F.aggregate(F.sequence(F.lit(0), braces), walk(F.array(), F.array(*roots)), descend)["found"]
-    return F.filter(nodes, lambda node: ~node["value_type"].isin("object", "null"))
-
-
-def _node(origin: Column, name: Column, value: Column) -> Column:
-    return F.struct(
-        origin.alias("origin"), name.alias("name"), value_type(value).alias("value_type"), value.alias("value")
-    )
-
-
-def _next_level(level: Column) -> Column:
-    def children(parent: Column) -> Column:
-        def child(member: Column) -> Column:
-            name = F.concat_ws("_", parent["name"], F.replace(member["key"], F.lit("."), F.lit("_")))
-            return _node(parent["origin"], name, member["value"])
-
-        return F.transform(members(parent["value"]), child)
-
-    objects = F.filter(level, lambda node: node["value_type"] == "object")
-    return F.filter(F.flatten(F.transform(objects, children)), lambda node: ~node["name"].contains(LEGACY_MARK))

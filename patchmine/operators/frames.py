@@ -12,7 +12,7 @@ Steps = Sequence[dict[str, Column]]
 
 def quoted(name: str) -> Column:
     """The column with exactly this name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_escaped(name))
 
 
 def with_steps(frame: DataFrame, steps: Steps) -> DataFrame:
@@ -46,10 +46,7 @@ def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str], *a
     """
     rest = [name for name in frame.columns if name not in (*key, *order)]
     firsts = frame.groupBy(*key).agg(F.min(F.struct(*order, *rest)).alias("_first"), *also)
-    return firsts.select(
-        *[name if name in key else F.col("_first")[name].alias(name) for name in frame.columns],
-        *firsts.columns[len(key) + 1 :],
-    )
+    return firsts.select("*", "_first.*").select(*frame.columns, *firsts.columns[len(key) + 1 :])
 
 
 def count_by_source(key: str, **sources: DataFrame) -> DataFrame:
@@ -68,9 +65,9 @@ def filled_counts(frame: DataFrame, labels: Mapping[str, str] | None = None) ->
     """
     if labels is None:
         labels = {name: name for name in frame.columns}
-    counts = [F.struct(F.lit(label), F.count(quoted(name))) for name, label in labels.items()]
-    typed = F.array(*counts).cast("array<struct<column_name: string, filled: bigint>>")
-    return frame.agg(typed.alias("counts")).select(F.inline("counts"))
+    counts = F.array(*[F.count(_escaped(name)) for name in labels]).cast("array<bigint>")
+    by_label = F.map_from_arrays(F.lit(list(labels.values())).cast("array<string>"), counts)
+    return frame.agg(by_label.alias("counts")).select(F.explode("counts").alias("column_name", "filled"))
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,3 +80,7 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, table in tables.items()
     )
+
+
+def _escaped(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

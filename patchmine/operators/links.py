@@ -19,7 +19,9 @@ def split_references(cves: DataFrame, *carry: str, strict: bool = False) -> Data
 
     ``carry`` names the columns to keep beside ``cve_id``.
     """
-    references = cves.selectExpr(*carry, "cve_id", "posexplode(reference_urls) AS (ref_pos, reference_url)")
+    # An outer generator, because Catalyst guards a plain one with a filter that computes the list again.
+    items = cves.selectExpr(*carry, "cve_id", "posexplode_outer(reference_urls) AS (ref_pos, reference_url)")
+    references = items.where("ref_pos IS NOT NULL")
     parts = computed_once(
         references, authority=urls.authority("reference_url"), segments=urls.path_segments("reference_url")
     )

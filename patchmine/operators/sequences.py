@@ -1,13 +1,14 @@
-"""Pairing the items of two array columns by their position in the whole, ordered table."""
+"""Pairing the items of two array columns by position, within a row or across the whole, ordered table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchmine.sources.scratch import Scratch
 
-BLOCK_SIZE = 4_096
+BLOCK_SIZE = 16_384
 
 
 def zip_within_rows(frame: DataFrame, left: str, right: str, *carry: str) -> DataFrame:
@@ -21,60 +22,53 @@ def zip_within_rows(frame: DataFrame, left: str, right: str, *carry: str) -> Dat
 def zip_across_rows(
     frame: DataFrame, order: Sequence[str], block_size: int = BLOCK_SIZE, **arrays: Column
 ) -> DataFrame:
-    """Chain each of two named arrays over all rows in ``order``, and pair the two chains item by item.
+    """Chain each of two named integer arrays over all rows in ``order``, and pair the chains item by item.
 
-    No task sees a whole chain. A row's offset is a running sum within its range partition plus the total of
-    the partitions before it. The arrays are then cut at multiples of ``block_size``, and the pieces of one
-    block meet in one group, so the shuffle moves slices rather than single items.
+    No task sees a whole chain. Each range partition chains its own rows into runs, and a run's offset is its
+    place in the partition plus the total of the partitions before it. The runs are then cut at multiples of
+    ``block_size`` and the pieces of one block meet in one group, so the shuffle moves slices, not items.
     """
     left, right = arrays
-    ranges = frame.repartitionByRange(*order).select(
-        F.spark_partition_id().alias("range_id"),
-        *order,
-        *[items.alias(side) for side, items in arrays.items()],
+    ordered = frame.repartitionByRange(*order).withColumns(arrays).sortWithinPartitions(*order)
+    chained = ordered.select(left, right).mapInArrow(_chain_rows, "side string, offset long, items array<int>")
+    # Range borders come from a sample. Writing the runs fixes them for the two passes that follow.
+    runs = Scratch(frame.sparkSession).stage(
+        chained.withColumns({"range_id": F.spark_partition_id(), "length": F.array_size("items")})
     )
-    # Range borders come from a sample. Writing the rows fixes them for the two passes that follow.
-    ranged = Scratch(frame.sparkSession).stage(ranges)
 
-    pieces = [_block_pieces(side, F.col(f"{side}_offset"), block_size) for side in arrays]
-    cut = _with_offsets(ranged, order, list(arrays)).select(F.inline(F.concat(*pieces)))
-
-    def chained(side: str) -> Column:
-        own_pieces = F.collect_list(F.when(F.col("side") == side, F.struct("start", "items")))
+    def joined(side: str) -> Column:
+        own_pieces = F.collect_list(F.when(F.col("side") == side, F.struct("offset", "items")))
         return F.flatten(F.sort_array(own_pieces)["items"]).alias(side)
 
-    return zip_within_rows(cut.groupBy("block").agg(chained(left), chained(right)), left, right).drop("position")
-
-
-def _with_offsets(ranged: DataFrame, order: Sequence[str], sides: Sequence[str]) -> DataFrame:
-    """Add ``<side>_offset``, the number of that side's items in all earlier rows."""
+    blocks = _cut_into_blocks(_with_global_offsets(runs), block_size).groupBy("block")
+    return zip_within_rows(blocks.agg(joined(left), joined(right)), left, right).drop("position")
 
-    def total_before(amount: Column, window) -> Column:
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - amount
 
-    # One row per shuffle partition, which bounds both the unpartitioned window and the broadcast.
-    totals = ranged.groupBy("range_id").agg(*[F.sum(F.array_size(side)).alias(side) for side in sides])
-    bases = totals.select(
-        "range_id",
-        *[total_before(F.col(side), Window.orderBy("range_id")).alias(f"{side}_base") for side in sides],
-    )
-    within_range = Window.partitionBy("range_id").orderBy(*order)
-    return ranged.join(F.broadcast(bases), "range_id").withColumns(
-        {
-            f"{side}_offset": F.col(f"{side}_base") + total_before(F.array_size(side), within_range)
-            for side in sides
-        }
-    )
+def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One run per batch and side, with the number of that side's items earlier in the partition."""
+    offsets: dict[str, int] = {}
+    for batch in batches:
+        for side in batch.schema.names:
+            items, offset = batch[side].flatten(), offsets.get(side, 0)
+            if len(items):
+                run = pa.ListArray.from_arrays([0, len(items)], items)
+                yield pa.record_batch({"side": [side], "offset": [offset], "items": run})
+                offsets[side] = offset + len(items)
 
 
-def _block_pieces(side: str, offset: Column, block_size: int) -> Column:
-    """The slices of a row's array that fall into each block of positions."""
-    end = offset + F.array_size(side)
+def _with_global_offsets(runs: DataFrame) -> DataFrame:
+    # One row per side and shuffle partition, which bounds both the window and the broadcast.
+    totals = runs.groupBy("side", "range_id").agg(F.sum("length").alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy("side").orderBy("range_id")) - F.col("total")
+    bases = F.broadcast(totals.select("side", "range_id", earlier.alias("base")))
+    return runs.join(bases, ["side", "range_id"]).withColumn("offset", F.col("base") + F.col("offset"))
 
-    def piece(block: Column) -> Column:
-        start, stop = F.greatest(block, offset), F.least(block + block_size, end)
-        items = F.slice(side, (start - offset + 1).cast("int"), (stop - start).cast("int"))
-        return F.struct(F.lit(side).alias("side"), block.alias("block"), start.alias("start"), items.alias("items"))
 
+def _cut_into_blocks(runs: DataFrame, block_size: int) -> DataFrame:
+    """One row per run and ``block`` that it reaches into, with the ``offset`` and ``items`` of that piece."""
+    offset, block = F.col("offset"), F.col("block")
+    end = offset + F.col("length")
     blocks = F.sequence(offset - offset % block_size, end - 1, F.lit(block_size).cast("bigint"))
-    return F.when(end > offset, F.transform(blocks, piece)).otherwise(F.array())
+    start, stop = F.greatest(block, offset), F.least(block + block_size, end)
+    items = F.slice("items", (start - offset + 1).cast("int"), (stop - start).cast("int"))
+    return runs.withColumn("block", F.explode(blocks)).select("side", block, start.alias("offset"), items.alias("items"))

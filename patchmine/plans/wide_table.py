@@ -8,14 +8,17 @@ lets a refresh bring a column back without parsing the unchanged records again.
 import hashlib
 import re
 from collections import Counter
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from patchmine.functions.record_leaves import LEGACY_MARK, record_leaves
 from patchmine.operators.changes import unapplied_changes
-from patchmine.operators.fields import LEGACY_MARK, with_leaves, with_metric_values
-from patchmine.operators.frames import filled_counts
+from patchmine.operators.fields import with_metric_values
+from patchmine.operators.frames import Steps, filled_counts, with_steps
 from patchmine.operators.records import cve_table
 from patchmine.plans.background import Background
 from patchmine.sources.scratch import Scratch
@@ -37,6 +40,8 @@ LIST_COLUMNS = {
 }
 RENAMES = {"STATE": "meta_state", "title": "meta_title"}
 
+_SCALAR_TYPES = {"string": StringType(), "double": DoubleType(), "boolean": BooleanType()}
+
 
 class WideColumn(NamedTuple):
     """``name`` is the flattened key, ``label`` that name after renaming, ``stored_as`` the Parquet column."""
@@ -103,55 +108,53 @@ def wide_column_counts(snapshot: Snapshot) -> DataFrame:
 
 
 def _record_fields(cves: DataFrame) -> DataFrame:
-    """Per record, its typed lists and the parallel arrays ``names``, ``types`` and ``texts``."""
-
-    def is_first_of_its_name(entry: Column, index: Column) -> Column:
-        return F.array_position(F.col("metric_values.name"), entry["name"]) == index + 1
-
-    def both(field: str) -> Column:
-        return F.concat(f"leaves.{field}", f"first_metrics.{field}")
-
-    first_metrics = F.filter("metric_values", is_first_of_its_name)
+    """Per record: its typed lists, the ``keys`` that it fills or repeats, and its ``values`` as flat JSON."""
+    named = with_metric_values(cves.withColumn("leaves", record_leaves("content")))
+    return with_steps(named, _field_steps()).select("path", *LIST_COLUMNS.values(), "keys", "values")
+
+
+@cache
+def _field_steps() -> Steps:
+    def entry(found: Column) -> Column:
+        return F.struct(*[found[field].alias(field) for field in ("name", "value_type", "text")])
+
+    def key(name: Column, kind: Column) -> Column:
+        return F.struct(name.alias("name"), kind.alias("kind"))
+
+    def is_first_of_its_name(metric: Column, index: Column) -> Column:
+        first = F.array_position(F.col("metric_values.name"), metric["name"]) == index + 1
+        return first & ~metric["name"].contains(LEGACY_MARK)
+
+    metrics = F.filter("metric_values", is_first_of_its_name)
+    repeated = F.array_distinct(F.filter("names", lambda name, index: name == F.get("names", index + 1)))
+    spoken_for = F.concat("repeated", F.lit(list(LIST_COLUMNS)))
+    lists = [F.when(F.isnotnull(column), key(F.lit(name), F.lit("list"))) for name, column in LIST_COLUMNS.items()]
+    keys = F.concat(
+        F.transform("scalars", lambda found: key(found["name"], found["value_type"])),
+        F.transform("repeated", lambda name: key(name, F.lit("repeated"))),
+        F.array_compact(F.array(*lists)),
+    )
     return (
-        with_metric_values(with_leaves(cves))
-        .withColumn("first_metrics", F.filter(first_metrics, lambda entry: ~entry["name"].contains(LEGACY_MARK)))
-        .select(
-            "path",
-            *LIST_COLUMNS.values(),
-            both("name").alias("names"),
-            both("value_type").alias("types"),
-            both("value").try_cast("array<string>").alias("texts"),
-        )
+        {"entries": F.concat(F.transform("leaves", entry), F.transform(metrics, entry))},
+        {"names": F.sort_array("entries.name")},
+        {"repeated": repeated},
+        {"scalars": F.filter("entries", lambda found: ~F.array_contains(spoken_for, found["name"]))},
+        {"keys": keys, "values": F.to_json(F.map_from_arrays("scalars.name", "scalars.text"))},
     )
 
 
 def _discover_layout(draft: Draft) -> Layout:
     """Describe every name in ``cve_wide_columns`` and derive the table's columns from that."""
-
-    def sighting(name: Column, value_type: Column, repeated: Column, filled: Column) -> Column:
-        return F.struct(
-            name.alias("name"), value_type.alias("type"), repeated.alias("repeated"), filled.alias("filled")
-        )
-
-    def of_field(name: Column, index: Column) -> Column:
-        repeated = F.array_position("names", name) <= index
-        return sighting(name, F.get("types", index), repeated, ~repeated & ~name.isin(*LIST_COLUMNS))
-
-    of_lists = [
-        sighting(F.lit(name), F.lit("array"), F.lit(False), F.col(column).isNotNull())
-        for name, column in LIST_COLUMNS.items()
-    ]
-    sightings = draft.read(FIELDS).select(F.inline(F.concat(F.transform("names", of_field), F.array(*of_lists))))
+    kind = F.col("kind")
     data_type = (
-        F.when(F.col("name").isin(*LIST_COLUMNS), "array<string>")
-        .when(F.every(F.col("type") == "number"), "double")
-        .when(F.every(F.col("type") == "boolean"), "boolean")
+        F.when(F.every(kind == "list"), "list")
+        .when(F.every(kind == "number"), "double")
+        .when(F.every(kind == "boolean"), "boolean")
         .otherwise("string")
     )
-    names = sightings.groupBy("name").agg(
-        data_type.alias("data_type"), F.count_if("filled").alias("records"), F.count_if("repeated").alias("clashes")
-    )
-    draft.replace(COLUMNS, names.where((F.col("records") > 0) | (F.col("clashes") > 0)))
+    names = draft.read(FIELDS).select(F.inline("keys")).groupBy("name")
+    clashes = F.count_if(kind == "repeated")
+    draft.replace(COLUMNS, names.agg(data_type.alias("data_type"), F.count("*").alias("records"), clashes.alias("clashes")))
     return _read_layout(draft)
 
 
@@ -177,13 +180,19 @@ def _read_layout(snapshot: Snapshot) -> Layout:
 
 
 def _widen(fields: DataFrame, layout: Layout) -> DataFrame:
-    """A record's values lie in its own row, so widening is a projection and needs no pivot."""
-
-    def value(column: WideColumn) -> Column:
-        if column.name in LIST_COLUMNS:
-            return F.col(LIST_COLUMNS[column.name])
-        return F.get("texts", F.array_position("names", column.name).cast("int") - 1).try_cast(column.data_type)
-
-    return fields.select(
-        "path", *[value(column).alias(column.stored_as, metadata={"label": column.label}) for column in layout.columns]
+    """A record's values lie in its own row, so widening is one parse and needs no pivot."""
+    lists = [
+        F.col(LIST_COLUMNS[column.name]).alias(column.stored_as, metadata={"label": column.label})
+        for column in layout.columns
+        if column.data_type == "list"
+    ]
+    scalars = [column for column in layout.columns if column.data_type != "list"]
+    as_found = StructType([StructField(column.name, StringType()) for column in scalars])
+    as_stored = StructType(
+        [
+            StructField(column.stored_as, _SCALAR_TYPES[column.data_type], metadata={"label": column.label})
+            for column in scalars
+        ]
     )
+    row = F.from_json("values", as_found).cast(as_stored)
+    return fields.select("path", *lists, F.inline(F.array(row))) if scalars else fields.select("path", *lists)

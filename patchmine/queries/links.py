@@ -36,7 +36,7 @@ def strict_commit_links(
 
 def relink_text_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the repository table from a cve table that keeps its reference lists as text."""
-    return saved(REPOSITORY, links.repository_table(type_flat_cves(load_table(spark, data_dir, "flat_cve"))))
+    return saved(REPOSITORY, links.repository_table(type_flat_cves(load_for_parsing(spark, data_dir, "flat_cve"))))
 
 
 def dedupe_stored_links(spark: SparkSession, data_dir: str) -> DataFrame:

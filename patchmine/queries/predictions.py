@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from patchmine.learning import repairs, severity, suggestions, vulnerable_code, weakness
 from patchmine.learning.evaluation import Learned
 from patchmine.queries.workspace import new_store
-from patchmine.sources.tables import load_collection, load_for_parsing, load_table, spread_over_cores
+from patchmine.sources.tables import load_collection, load_for_parsing, spread_over_cores
 
 PREDICTIONS = "predictions"
 
 
 def predict_missing_cwe(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weakness type for every described CVE, learned from descriptions and titles."""
-    return _published(weakness.predict_cve_weakness(load_table(spark, data_dir, "stored_cve")))
+    return _published(weakness.predict_cve_weakness(load_for_parsing(spark, data_dir, "stored_cve")))
 
 
 def predict_missing_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A base score for every CVE, learned from descriptions and weakness types."""
-    return _published(severity.predict_severity(load_table(spark, data_dir, "stored_cve")))
+    return _published(severity.predict_severity(load_for_parsing(spark, data_dir, "stored_cve")))
 
 
 def classify_commit_weakness(spark: SparkSession, data_dir: str) -> DataFrame:

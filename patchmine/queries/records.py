@@ -60,10 +60,10 @@ def refresh_cve_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severity metrics of every stored CVE as named values."""
-    return fields.metric_entries(load_table(spark, data_dir, "stored_cve"))
+    return fields.metric_entries(load_for_parsing(spark, data_dir, "stored_cve"))
 
 
 def metric_scores_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored CVE with its base score in each CVSS version."""
-    cves = load_table(spark, data_dir, "stored_cve").select("cve_id", "metrics")
+    cves = load_for_parsing(spark, data_dir, "stored_cve").select("cve_id", "metrics")
     return fields.with_metric_scores(cves).drop("metrics")

@@ -49,12 +49,12 @@ def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the text-only cve table with real types and nulls."""
-    return saved(CVE, type_flat_cves(load_table(spark, data_dir, "flat_cve")))
+    return saved(CVE, type_flat_cves(load_for_parsing(spark, data_dir, "flat_cve")))
 
 
 def union_cve_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and the text-only cve table as one, with columns matched by name."""
-    flat = type_flat_cves(load_table(spark, data_dir, "flat_cve")).drop("bad_values")
+    flat = type_flat_cves(load_for_parsing(spark, data_dir, "flat_cve")).drop("bad_values")
     return frames.union_batches({"stored": load_table(spark, data_dir, "stored_cve"), "flat": flat})
 
 

@@ -66,13 +66,14 @@ class FileSystem:
         if self._fs.cancelDeleteOnExit(self._path(path)):
             self._fs.delete(self._path(path), True)
 
-    def row_groups(self, file_uri: str) -> int:
-        """The number of row groups in a Parquet file, read from its footer."""
+    def row_group_sizes(self, file_uri: str) -> list[int]:
+        """The uncompressed bytes of each row group of a Parquet file, read from its footer."""
         input_file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
         file_reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         path = self._path(getattr(self._jvm, "java.net.URI")(file_uri))
         reader = file_reader.open(input_file.fromPath(path, self._conf))
         try:
-            return reader.getRowGroups().size()
+            groups = reader.getRowGroups()
+            return [groups.get(index).getTotalByteSize() for index in range(groups.size())]
         finally:
             reader.close()

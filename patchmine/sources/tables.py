@@ -8,6 +8,7 @@ from patchmine.sources.filesystem import FileSystem
 STORED_INPUTS = ("stored_cve", "stored_repository", "stored_patches", "stored_hunks")
 
 _MAX_FILES_TO_INSPECT = 16
+_MIN_BYTES_PER_TASK = 2 << 20
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,5 +40,6 @@ def spread_over_cores(table: DataFrame) -> DataFrame:
     if not 0 < len(files) <= _MAX_FILES_TO_INSPECT:
         return table
     file_system = FileSystem(spark, files[0])
-    row_groups = sum(file_system.row_groups(file) for file in files)
-    return table.repartition(cores) if 2 * row_groups < cores else table
+    sizes = [size for file in files for size in file_system.row_group_sizes(file)]
+    tasks = min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
+    return table.repartition(tasks) if 2 * len(sizes) < tasks else table
