@@ -74,6 +74,7 @@ _OPTIONS = {
     "--store": {"required": True, "help": "folder of the store"},
     "--output": {"required": True, "help": "folder to write to"},
     "--save-to": {"help": "store to publish the result in; without it the first rows are printed"},
+    "--save-model": {"help": "new folder for the fitted Spark ML pipeline"},
     "--tree": {"required": True, "help": "folder of JSON records, or a table of them ending in .parquet"},
     "--changes": {"required": True, "help": "Parquet table of record changes"},
     "--table": {"required": True, "help": "the table to read"},
@@ -222,10 +223,15 @@ def _analyze(spark: SparkSession, args: Namespace) -> Snapshot | DataFrame:
     return _deliver(ANALYSES[args.name](_tables(spark, args)), args)
 
 
-@_command("learn", "--store", "--output", choices=list(MODELS))
+@_command("learn", "--store", "--output", "--save-model", choices=list(MODELS))
 def _learn(spark: SparkSession, args: Namespace) -> Snapshot:
     """Train a model on a store, publish its predictions and print its test scores."""
-    return MODELS[args.name](_tables(spark, args)).publish(Store(spark, args.output), args.name)
+    learned = MODELS[args.name](_tables(spark, args))
+    if args.save_model:
+        if learned.model is None:
+            raise SystemExit(f"{args.name} fitted no pipeline that could be saved")
+        learned.model.save(args.save_model)
+    return learned.publish(Store(spark, args.output), args.name)
 
 
 @_command("query", "--data", "--save-to", choices=list(all_queries()))

@@ -71,4 +71,5 @@ def _cut_into_blocks(runs: DataFrame, block_size: int) -> DataFrame:
     blocks = F.sequence(offset - offset % block_size, end - 1, F.lit(block_size).cast("bigint"))
     start, stop = F.greatest(block, offset), F.least(block + block_size, end)
     items = F.slice("items", (start - offset + 1).cast("int"), (stop - start).cast("int"))
-    return runs.withColumn("block", F.explode(blocks)).select("side", block, start.alias("offset"), items.alias("items"))
+    pieces = runs.withColumn("block", F.explode(blocks))
+    return pieces.select("side", block, start.alias("offset"), items.alias("items"))

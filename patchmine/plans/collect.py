@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patchmine.functions.identifiers import is_json_file
 from patchmine.operators import diffs
 from patchmine.operators.links import repository_table
-from patchmine.operators.records import TREE_FILE_COLUMNS, cve_rows, examine_files, record_rejects
+from patchmine.operators.records import TREE_FILE_COLUMNS, cve_rows, examine_files, gated_records, record_rejects
 from patchmine.plans.background import Background
 from patchmine.plans.fetch import CommitTexts
 from patchmine.plans.refresh import refresh_from_checkout
@@ -45,6 +45,17 @@ def collect(
     return draft.publish(**draft.shapes(*CORE_TABLES, REJECTS))
 
 
+def collect_cves(store: Store, tree: DataFrame) -> Snapshot:
+    """Publish only the cve table and the rejected records. Without usable records a stored table stays."""
+    before = store.snapshot()
+    draft = before.next_draft()
+    with Scratch(store.spark) as scratch, Background(store.spark) as background:
+        records = scratch.stage(gated_records(tree))
+        background.run(draft.replace, REJECTS, record_rejects(records))
+        written = draft.replace(CVE, cve_rows(records))
+    return before if CVE in before and not written else draft.publish(**draft.shapes(CVE, REJECTS))
+
+
 def write_record_tables(draft: Draft, tree: DataFrame, *cve_columns: str) -> None:
     """Write the cve and repository tables, and the file digests that later refreshes compare against.
 

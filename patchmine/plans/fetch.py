@@ -10,6 +10,7 @@ from patchmine.schemas import COMMIT_TEXT_SCHEMA
 from patchmine.sources.responses import ResponseSource, decode_responses
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Store
+from patchmine.sources.tables import rows_with_keys
 
 COMMIT_TEXT = "commit_text"
 
@@ -19,12 +20,12 @@ CommitTexts = Callable[[DataFrame], DataFrame]
 
 def texts_from_table(commit_text: DataFrame) -> CommitTexts:
     """Look commits up in a table of texts that were fetched earlier."""
-    return lambda urls: commit_text.join(urls, "url", "left_semi")
+    return lambda urls: rows_with_keys(commit_text, urls)
 
 
 def texts_from_source(cache: Store, source: ResponseSource, waves: int = 1) -> CommitTexts:
     """Fetch commits on demand. ``cache`` keeps them, and must not be the store that is being collected."""
-    return lambda urls: texts_from_table(fetch_commits(cache, urls, source, waves=waves))(urls)
+    return lambda urls: rows_with_keys(fetch_commits(cache, urls, source, waves=waves), urls)
 
 
 def fetch_commits(

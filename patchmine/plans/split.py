@@ -12,30 +12,42 @@ from patchmine.schemas import HUNKS, PATCHES, REJECTS
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Snapshot, Store
 
-SPLIT_COMMITS = "split_commits"
-
-_ROWS_OF = {PATCHES: diffs.patch_rows, HUNKS: diffs.hunk_rows}
+_ROWS_OF = {HUNKS: diffs.hunk_rows, PATCHES: diffs.patch_rows}
 
 
 def split_commits(store: Store, commit_text: DataFrame, tables: Sequence[str] = (HUNKS, PATCHES)) -> Snapshot:
-    """Append the files and hunks of the commits that the store has not seen, and quarantine bad diffs.
+    """Replace the chosen tables by the rows of these commits, and the rejects by their bad diffs.
 
-    ``commit_text`` has one row per url. The urls are published together with their rows, so a commit that is
-    offered again in a later run is skipped.
+    Each table is one pass without a shuffle. Checking a diff again costs less than staging it would.
     """
-    before = store.snapshot()
-    draft = before.next_draft()
-    if SPLIT_COMMITS in before:
-        commit_text = commit_text.join(before.read(SPLIT_COMMITS), "url", "left_anti")
-    with Scratch(store.spark) as scratch, Background(store.spark) as background:
-        commits, count = scratch.stage_and_count(diffs.check_commits(commit_text))
-        if not count and SPLIT_COMMITS in before:
-            return before
-        background.run(draft.append, SPLIT_COMMITS, commits.select("url"))
-        background.run(draft.append, REJECTS, diffs.diff_rejects(commits))
+    draft = store.draft()
+    commits = diffs.check_commits(commit_text)
+    with Background(store.spark) as background:
+        background.run(draft.replace, REJECTS, diffs.diff_rejects(commits))
         files = diffs.changed_files(commits)
         for name in tables:
-            background.run(draft.append, name, _ROWS_OF[name](files))
+            background.run(draft.replace, name, _ROWS_OF[name](files))
+    return draft.publish(**draft.shapes(*tables, REJECTS))
+
+
+def add_commits(store: Store, commit_text: DataFrame) -> Snapshot:
+    """Append the files and hunks of the commits that the store lacks, and quarantine bad diffs.
+
+    A stored commit that is offered again is skipped, and a rejected one is judged anew.
+    """
+    draft = store.draft()
+    unseen = commit_text.dropDuplicates(["url"])
+    if PATCHES in draft:
+        unseen = unseen.join(draft.read(PATCHES).where("file_pos = 0"), "url", "left_anti")
+    with Scratch(store.spark) as scratch, Background(store.spark) as background:
+        commits, count = scratch.stage_and_count(diffs.check_commits(unseen))
+        files = diffs.changed_files(commits)
+        for name, rows_of in _ROWS_OF.items():
+            background.run(draft.append, name, rows_of(files))
+        rejects = diffs.diff_rejects(commits)
+        draft.declare(REJECTS, rejects.schema)
+        rejudged = draft.read(REJECTS).join(commits.selectExpr("url AS item"), "item", "left_semi")
+        draft.merge(REJECTS, rejects, rejudged.select("stage", "item"))
     return draft.publish(commits=count)
 
 
@@ -45,7 +57,7 @@ def split_summary(snapshot: Snapshot) -> DataFrame:
         [
             snapshot.read(PATCHES).select("url", "file_pos"),
             snapshot.read(HUNKS).select("url", "hunk_length"),
-            snapshot.read(REJECTS).select(F.col("item").alias("url"), "reason"),
+            snapshot.read(REJECTS).selectExpr("item AS url", "reason"),
         ]
     )
     return rows.groupBy("url").agg(

@@ -152,9 +152,12 @@ def _discover_layout(draft: Draft) -> Layout:
         .when(F.every(kind == "boolean"), "boolean")
         .otherwise("string")
     )
-    names = draft.read(FIELDS).select(F.inline("keys")).groupBy("name")
-    clashes = F.count_if(kind == "repeated")
-    draft.replace(COLUMNS, names.agg(data_type.alias("data_type"), F.count("*").alias("records"), clashes.alias("clashes")))
+    names = draft.read(FIELDS).select(F.inline("keys")).groupBy("name").agg(
+        data_type.alias("data_type"),
+        F.count("*").alias("records"),
+        F.count_if(kind == "repeated").alias("clashes"),
+    )
+    draft.replace(COLUMNS, names)
     return _read_layout(draft)
 
 

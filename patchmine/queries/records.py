@@ -7,7 +7,8 @@ from patchmine.functions.identifiers import is_json_file
 from patchmine.operators import fields, records
 from patchmine.operators.frames import union_by_name
 from patchmine.plans import wide_table
-from patchmine.queries.workspace import new_store, saved
+from patchmine.plans.collect import collect_cves
+from patchmine.queries.workspace import new_store
 from patchmine.schemas import CVE
 from patchmine.sources.tables import load_for_parsing, load_table
 
@@ -29,9 +30,9 @@ def cve_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_cve_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed cve table and return it without the JSON that it also keeps."""
-    cves = records.cve_table(load_for_parsing(spark, data_dir, "raw_cve"))
-    return saved(CVE, cves).drop("metrics", "content")
+    """Write the typed cve table, quarantine bad records, and return the table without the JSON it keeps."""
+    built = collect_cves(new_store(spark), load_for_parsing(spark, data_dir, "raw_cve"))
+    return built.read(CVE).drop("metrics", "content")
 
 
 def flatten_cve_fields(spark: SparkSession, data_dir: str) -> DataFrame:

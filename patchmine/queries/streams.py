@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patchmine.operators.citations import link_summary
 from patchmine.plans.collect import collect
 from patchmine.plans.fetch import texts_from_table
-from patchmine.plans.split import split_commits, split_summary
+from patchmine.plans.split import add_commits, split_summary
 from patchmine.queries.workspace import new_store
 from patchmine.sources.scratch import work_folder
 from patchmine.sources.store import Snapshot, Store
@@ -29,7 +29,8 @@ def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store, texts = new_store(spark), texts_from_table(load_for_parsing(spark, data_dir, "commit_text"))
     collect(store, load_for_parsing(spark, data_dir, "raw_cve"), texts)
     final = _backfill_changes(partial(store_updates.start_refresh, texts=texts), store, data_dir)
-    return link_summary(final.collection()).select("cve_id", "commit_hash", "reference_url", "ref_pos", "files", "hunks")
+    links = link_summary(final.collection())
+    return links.select("cve_id", "commit_hash", "reference_url", "ref_pos", "files", "hunks")
 
 
 def stream_new_commit_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def stream_split_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split commit texts as they arrive, and give each commit's status, files, hunks and lines."""
     commit_text = load_table(spark, data_dir, "commit_text")
     final = _backfill(store_updates.start_splitting, new_store(spark), commit_text, F.hash("url"))
-    return split_summary(final if final.version else split_commits(final.store, commit_text.limit(0)))
+    return split_summary(final if final.version else add_commits(final.store, commit_text.limit(0)))
 
 
 def _backfill_changes(job: StreamingJob, store: Store, data_dir: str) -> Snapshot:

@@ -1,5 +1,6 @@
 """Parquet input tables, read with their declared schemas."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from patchmine.schemas import INPUT_SCHEMAS, Collection
@@ -7,7 +8,8 @@ from patchmine.sources.filesystem import FileSystem
 
 STORED_INPUTS = ("stored_cve", "stored_repository", "stored_patches", "stored_hunks")
 
-_MAX_FILES_TO_INSPECT = 16
+_FEW_FILES = 16
+_MAX_FILES_TO_NAME = 5_000
 _MIN_BYTES_PER_TASK = 2 << 20
 
 
@@ -37,9 +39,29 @@ def spread_over_cores(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = table._jdf.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_TO_INSPECT:
+    if not 0 < len(files) <= _FEW_FILES:
         return table
     file_system = FileSystem(spark, files[0])
     sizes = [size for file in files for size in file_system.row_group_sizes(file)]
     tasks = min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
     return table.repartition(tasks) if 2 * len(sizes) < tasks else table
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join that leaves the wide columns of a large table unread in files without a match.
+
+    The key columns are scanned first to find those files. Keys that were written together, such as the
+    commits of one fetch, lie in a few files of very many.
+    """
+    matches = table.join(keys, keys.columns, "left_semi")
+    if len(table._jdf.inputFiles()) <= _FEW_FILES:
+        return matches
+    try:
+        file_path = table.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return matches
+    located = table.select(*keys.columns, file_path.alias("_file")).join(keys, keys.columns, "left_semi")
+    files = [row["_file"] for row in located.select("_file").distinct().take(_MAX_FILES_TO_NAME + 1)]
+    if len(files) > _MAX_FILES_TO_NAME:
+        return matches
+    return table.where(file_path.isin(files)).join(keys, keys.columns, "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patchmine.plans.fetch import CommitTexts
 from patchmine.plans.refresh import refresh_from_feed
-from patchmine.plans.split import split_commits
+from patchmine.plans.split import add_commits
 from patchmine.sources.store import Store
 from patchmine.streaming.feed import for_each_batch
 
@@ -21,8 +21,6 @@ def start_refresh(
     return for_each_batch(feed, lambda batch: refresh_from_feed(store, batch, texts), checkpoint, interval)
 
 
-def start_splitting(commit_text: DataFrame, store: Store, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_splitting(texts: DataFrame, store: Store, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Add arriving commit texts to the patch, hunk and rejects tables, each commit exactly once."""
-    return for_each_batch(
-        commit_text, lambda batch: split_commits(store, batch.dropDuplicates(["url"])), checkpoint, interval
-    )
+    return for_each_batch(texts, lambda batch: add_commits(store, batch), checkpoint, interval)

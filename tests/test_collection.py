@@ -1,6 +1,6 @@
 import pytest
 
-from patchmine.plans.collect import collect
+from patchmine.plans.collect import collect, collect_cves
 from patchmine.plans.fetch import texts_from_table
 from patchmine.plans.refresh import cve_actions, refresh_from_feed
 from patchmine.schemas import CORE_TABLES, CVE, HUNKS, REJECTS, REPOSITORY
@@ -131,3 +131,9 @@ def test_an_incremental_collection_follows_the_checkout_and_newly_fetched_texts(
 def test_an_unknown_mode_is_refused(spark, store, texts):
     with pytest.raises(ValueError, match="mode"):
         collect(store, samples.tree(spark, {}), texts, "append")
+
+
+def test_the_cve_table_alone_quarantines_bad_records_and_outlives_an_empty_tree(spark, store):
+    built = collect_cves(store, samples.tree(spark, FILES))
+    assert rows(built.read(REJECTS)) == [("record", path(7), "malformed")]
+    assert collect_cves(store, samples.tree(spark, {})).read(CVE).count() == 6

@@ -127,8 +127,11 @@ def test_hunks_and_lines_restore_the_files_that_were_compared(spark):
     def line():
         return "".join(chance.choices(pieces, k=chance.randrange(4))) + "\n"
 
+    def edited(old):
+        return [line() if chance.random() < 0.1 else text for text in old if chance.random() > 0.05] + [line()]
+
     olds = [[line() for _ in range(chance.randrange(40))] for _ in range(60)]
-    news = [[line() if chance.random() < 0.1 else text for text in old if chance.random() > 0.05] + [line()] for old in olds]
+    news = [edited(old) for old in olds]
     texts = ["diff --git a/f b/f\n" + "".join(difflib.unified_diff(old, new, n=2)) for old, new in zip(olds, news)]
     files = files_of(spark, *texts)
 

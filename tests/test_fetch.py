@@ -8,7 +8,7 @@ from email.message import Message
 
 import pytest
 
-from patchmine.plans.fetch import fetch_commits
+from patchmine.plans.fetch import fetch_commits, texts_from_source
 from patchmine.schemas import INPUT_SCHEMAS
 from patchmine.sources.responses import LiveResponses, RecordedResponses, decode_responses
 from tests.helpers import frame, rows
@@ -108,3 +108,11 @@ def test_live_requests_run_in_a_limited_number_of_tasks(spark):
     responses = live(urls(spark, *[f"https://code.example/{index}" for index in range(5)]))
     assert responses.rdd.getNumPartitions() == 2
     assert rows(decode_responses(responses), "diff", "error") == [("é", None)] * 4 + [("é", "patch")]
+
+
+def test_texts_are_fetched_on_demand_and_only_once(spark, store):
+    asked, answer = [], recording(spark, ("a.diff", 200, None, b"A", 0), ("b.diff", 200, None, b"B", 0))
+    texts = texts_from_source(store, lambda batch: asked.extend(rows(batch)) or answer(batch))
+    assert rows(texts(urls(spark, "a", "c")), "url", "diff") == [("a", "A"), ("c", None)]
+    assert rows(texts(urls(spark, "a", "b")), "url", "diff") == [("a", "A"), ("b", "B")]
+    assert asked == [("a",), ("c",), ("b",)]

@@ -82,7 +82,8 @@ def test_refreshing_the_wide_table_equals_building_it(spark, store, tmp_path):
 
     # The clash goes, a column changes its type, and another gains a twin that differs only in case.
     files = {path(1): files[path(1)], path(3): record(3, URL, size="large", Size=2)}
-    reshaped = refresh_wide_table(store, samples.feed(spark, change(2, path(2), None), change(3, path(3), files[path(3)])))
+    batch = samples.feed(spark, change(2, path(2), None), change(3, path(3), files[path(3)]))
+    reshaped = refresh_wide_table(store, batch)
     rebuilt = build_wide_table(Store(spark, str(tmp_path / "rebuilt")), samples.tree(spark, files))
     assert wide_rows(reshaped) == wide_rows(rebuilt)
     assert "a_b" in reshaped.read(WIDE).columns

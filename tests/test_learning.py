@@ -142,7 +142,8 @@ def test_rules_carry_a_fix_over_to_other_variables(spark):
     ]
     unseen = [fix("x", "\t strcpy(to,text);\r\n", ""), fix("y", "debug(key);\n", ""), fix("z", "seen_once(z);\n", "")]
     rules = repairs.learn_rules(samples.stored(spark, "hunks", known))
-    assert rows(repairs.repair(samples.stored(spark, "hunks", unseen), rules), "file_id", "line_pos", "repaired_code") == [
+    repaired = repairs.repair(samples.stored(spark, "hunks", unseen), rules)
+    assert rows(repaired, "file_id", "line_pos", "repaired_code") == [
         ("x", 1, "begin();\n\t strlcpy(to, text, sizeof(to));\r\nend();\n"),
         ("y", 1, "begin();\nend();\n"),
         ("z", None, "begin();\nseen_once(z);\nend();\n"),

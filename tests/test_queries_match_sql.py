@@ -2,10 +2,13 @@
 
 import importlib
 import importlib.util
+import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from patchmine.operators.links import LINK_COLUMNS
 from patchmine.queries.catalog import all_queries
 from patchmine.schemas import INPUT_SCHEMAS
 from tests.helpers import assert_same_rows, run_sql
@@ -15,6 +18,8 @@ JSON_COLUMNS = {
     "metric_entries": ["json_value"],
     "export_text_table": ["added_lines", "removed_lines"],
 }
+STORE_TOPICS = ("upkeep", "reports", "hunk_sizes", "fixes")
+NEVER_NULL = (*LINK_COLUMNS, "file_id", "file_pos", "hunk_pos", "file_path", "programming_language", "message")
 
 
 def sql_of(query) -> str | None:
@@ -43,6 +48,28 @@ def empty_tables(data_root, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def odd_tables(data_root, tmp_path_factory):
+    """The sample tables with made-up damage: nulls, null list items, repeated rows and ids without a year."""
+    folder, chance = tmp_path_factory.mktemp("odd"), random.Random(11)
+
+    def damaged(column, value):
+        if column == "cve_id":
+            return value.replace("-", "-x", 1) if value.endswith("7") else value
+        if column in NEVER_NULL or chance.random() > 0.2:
+            return value
+        return chance.choice([None, [], [None, *value]]) if isinstance(value, list) else None
+
+    for name in INPUT_SCHEMAS:
+        table = pq.read_table(data_root / "sf0.01" / f"{name}.parquet")
+        if name.startswith(("stored_", "flat_")):
+            rows = [{column: damaged(column, value) for column, value in row.items()} for row in table.to_pylist()]
+            repeats = rows[::3] if name in ("stored_repository", "flat_cve") else []
+            table = pa.Table.from_pylist(rows + repeats, table.schema)
+        pq.write_table(table, folder / f"{name}.parquet")
+    return folder
+
+
 def test_only_estimates_and_predictions_lack_sql():
     for name in QUERIES.keys() - STATED:
         assert name.startswith("approx_") or QUERIES[name].__module__.endswith("predictions")
@@ -53,6 +80,11 @@ def test_on_sample_tables(spark, data_root, name):
     assert assert_matches_sql(spark, name, data_root / "sf0.01").num_rows > 0
 
 
+@pytest.mark.parametrize("name", [name for name in STATED if QUERIES[name].__module__.endswith(STORE_TOPICS)])
+def test_on_odd_tables(spark, odd_tables, name):
+    assert_matches_sql(spark, name, odd_tables)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_tables, name):
     if name in STATED:

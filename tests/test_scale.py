@@ -1,12 +1,14 @@
 """Properties of the query plans that decide whether a job still works on very large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from patchmine.operators.skew import ROWS_PER_SALT_SETTING, hot_keys, salted_join
 from patchmine.queries.catalog import all_queries
+from patchmine.sources.tables import rows_with_keys
 from tests.helpers import rows, settings
 from tests.test_queries_match_sql import assert_matches_sql
 
@@ -89,3 +91,18 @@ def test_filters_reach_the_scan(plan_of):
 
 def test_rankings_within_groups_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("most_fixed_files"))
+
+
+def test_a_lookup_reads_only_the_files_that_hold_its_keys(spark, store):
+    draft = store.draft()
+    draft.replace("texts", spark.range(200, numPartitions=20).withColumn("text", F.lit("old")))
+    draft.merge("texts", spark.range(3, 4).withColumn("text", F.lit("new")), spark.range(3, 4))
+    table, keys = draft.read("texts"), spark.range(3, 5)
+    assert rows(rows_with_keys(table.distinct(), keys)) == [(3, "new"), (4, "old")]
+    assert rows(rows_with_keys(table, spark.range(900, 901))) == []
+
+    found = rows_with_keys(table, keys)
+    # The other files are spoilt on purpose, so opening any of them would fail.
+    for file in sorted(Path(draft.folders("texts")[0]).glob("part-*"))[1:]:
+        file.write_bytes(b"not Parquet")
+    assert rows(found) == [(3, "new"), (4, "old")]

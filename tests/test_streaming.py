@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from patchmine.plans.split import split_commits, split_summary
+from patchmine.plans.split import add_commits, split_summary
 from patchmine.streaming import activity, link_queue, project_ranking, store_updates
 from patchmine.streaming.feed import for_each_batch, read_feed, replay
 from tests import samples
@@ -38,7 +38,7 @@ def test_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
 def test_commits_are_split_once_despite_a_crash_after_publishing(spark, deliver):
     def crashing(stream, store, checkpoint):
         def split_then_fail(batch):
-            split_commits(store, batch)
+            add_commits(store, batch)
             raise ConnectionError("lost before the batch was acknowledged")
 
         return for_each_batch(stream, split_then_fail, checkpoint)
@@ -49,6 +49,9 @@ def test_commits_are_split_once_despite_a_crash_after_publishing(spark, deliver)
     final = deliver(store_updates.start_splitting, again_and_new.union(again_and_new))
     assert rows(split_summary(final)) == [("a", "ok", 1, 2, 4), ("b", "missing", 0, 0, 0), ("c", "ok", 1, 1, 2)]
 
+    refetched = deliver(store_updates.start_splitting, samples.commit_texts(spark, {"b": one_file_diff("b.c")}))
+    assert ("b", "ok", 1, 1, 2) in rows(split_summary(refetched))
+
 
 def test_the_queue_keeps_the_earliest_citation_of_each_new_link(spark, store, deliver):
     known, new = commit_url("a"), commit_url("b")
@@ -76,7 +79,8 @@ def test_activity_counts_each_change_once_by_utc_day_however_late(spark, deliver
 
 def test_the_ranking_forgets_removed_links_and_ignores_late_edits(spark, store, deliver):
     old, new = commit_url("a", "acme/old"), commit_url("b", "acme/new")
-    project_ranking.create_project_ranking(store, samples.tree(spark, {path(1): record(1, old), path(2): record(2, old)}))
+    files = {path(1): record(1, old), path(2): record(2, old)}
+    project_ranking.create_project_ranking(store, samples.tree(spark, files))
     first = deliver(project_ranking.start_project_ranking, samples.feed(spark, change(5, path(1), record(1, new))))
     assert rows(first.read(project_ranking.PROJECT_RANKING), "rank", "percent") == [(1, 50.0), (2, 50.0)]
     batch = samples.feed(spark, change(4, path(1), record(1, old)), change(6, path(2), None))
