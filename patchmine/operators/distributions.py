@@ -64,7 +64,7 @@ def histogram(frame: DataFrame, value: Column, low: float, high: float, bins: in
     def edge(index: Column) -> Column:
         return F.when(index == bins, float(high)).otherwise(float(low) + index * step)
 
-    # Division can round a value on an edge into the wrong bin, so the edges have the last word.
+    # Division can put a value that lies on an edge into the wrong bin, so the edges have the last word.
     guess = F.least(F.floor((value - low) / step), F.lit(bins - 1))
     settled = guess - (value < edge(guess)).cast("int") + (value >= edge(guess + 1)).cast("int")
     index = F.least(settled, F.lit(bins - 1))

@@ -16,6 +16,7 @@ def quoted(name: str) -> Column:
 
 
 def with_steps(frame: DataFrame, steps: Steps) -> DataFrame:
+    """Add each group of columns in turn."""
     return reduce(lambda result, columns: result.withColumns(columns), steps, frame)
 
 

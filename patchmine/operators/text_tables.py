@@ -59,8 +59,12 @@ def from_text_table(texts: DataFrame, schema: StructType) -> DataFrame:
 
 def table_checksum(frame: DataFrame) -> Column:
     """Aggregate: a fingerprint of all rows that ignores their order and tells null from empty."""
-    # Hashing the columns directly would skip nulls, and so miss a null that turned into an empty list.
-    row_hash = F.xxhash64(F.to_json(F.struct(*map(quoted, frame.columns)), {"timestampFormat": _ISO_FORMAT}))
+    # The hash skips nulls, so they are spelt out: as a flag for each column, and by JSON within nested values.
+    values = [
+        F.to_json(quoted(field.name)) if isinstance(field.dataType, _NESTED) else quoted(field.name)
+        for field in frame.schema
+    ]
+    row_hash = F.xxhash64(*values, *[F.isnull(quoted(name)) for name in frame.columns])
     return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(38, 0)")))
 
 

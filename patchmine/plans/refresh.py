@@ -11,13 +11,13 @@ from patchmine.functions.identifiers import is_cve_file
 from patchmine.operators import diffs
 from patchmine.operators.changes import changes_since, unapplied_changes
 from patchmine.operators.frames import union_by_name
-from patchmine.operators.links import LINK_COLUMNS, repository_table
+from patchmine.operators.links import LINK_KEY, repository_table
 from patchmine.operators.records import TREE_FILE_COLUMNS, cve_rows, examine_files, record_rejects
 from patchmine.plans.background import Background
 from patchmine.plans.fetch import CommitTexts
 from patchmine.schemas import CVE, HUNKS, PATCHES, REJECTS, REPOSITORY, TREE_FILES
 from patchmine.sources.scratch import Scratch
-from patchmine.sources.store import Draft, Snapshot, Store
+from patchmine.sources.store import MAX_BROADCAST_KEYS, Draft, Snapshot, Store
 
 
 def refresh_from_feed(store: Store, feed: DataFrame, texts: CommitTexts, retry_rejected: bool = False) -> Snapshot:
@@ -47,7 +47,9 @@ def cve_actions(before: Snapshot, after: Snapshot) -> DataFrame:
     return digests(after, "new").join(digests(before, "old"), "path", "left").select("path", action.alias("action"))
 
 
-def merge_records(draft: Draft, records: DataFrame, scratch: Scratch, background: Background) -> DataFrame:
+def merge_records(
+    draft: Draft, records: DataFrame, record_count: int, scratch: Scratch, background: Background
+) -> DataFrame:
     """Merge examined files into the cve, repository and tree tables, and return the links that move.
 
     The result has the former links of every affected CVE with ``links`` -1 and the new ones with +1.
@@ -57,48 +59,51 @@ def merge_records(draft: Draft, records: DataFrame, scratch: Scratch, background
     background.run(draft.merge, TREE_FILES, records.select(*TREE_FILE_COLUMNS), paths)
     background.run(draft.merge, CVE, incoming, paths)
 
+    # Each file has at most a former and a new id. Too many to broadcast are staged, which lets Spark split
+    # a hot id in the joins below.
+    ids = stored.join(paths, "path", "left_semi").select("cve_id").union(incoming.select("cve_id")).distinct()
+    ids = F.broadcast(ids) if 2 * record_count <= MAX_BROADCAST_KEYS else scratch.stage(ids)
+
     # An id may lie under several paths, so its links are rebuilt from its unchanged rows too.
-    former_ids = stored.join(paths, "path", "left_semi").select("cve_id")
-    ids = scratch.stage(former_ids.union(incoming.select("cve_id")).distinct())
     current = stored.join(ids, "cve_id", "left_semi").join(paths, "path", "left_anti").unionByName(incoming)
     gone = stored_links.join(ids, "cve_id", "left_semi").withColumn("links", F.lit(-1))
     moves = scratch.stage(gone.unionByName(repository_table(current).withColumn("links", F.lit(1))))
-    background.run(draft.merge, REPOSITORY, moves.where(F.col("links") > 0).select(*LINK_COLUMNS), ids)
+    new_links, old_keys = moves.where("links > 0").drop("links"), moves.where("links < 0").select(*LINK_KEY)
+    background.run(draft.merge, REPOSITORY, new_links, old_keys)
     return moves
 
 
 def _refresh(before: Snapshot, changed: DataFrame, texts: CommitTexts, retry_rejected: bool) -> Snapshot:
+    """Publish the effect of ``changed`` files (``path``, ``seq``, ``content``), unless there is none."""
     spark, draft = before.store.spark, before.next_draft()
     with Scratch(spark) as scratch, Background(spark) as background:
         records, changed_files = scratch.stage_and_count(examine_files(changed))
         if not changed_files and not retry_rejected:
             return before
-        moves = merge_records(draft, records, scratch, background).select("url", "links")
+        moves = merge_records(draft, records, changed_files, scratch, background).select("url", "links")
         if retry_rejected:
-            rejected = before.read(REJECTS).where(F.col("stage") == "diff")
-            moves = moves.union(rejected.select("item", F.lit(0)))
-
+            moves = moves.union(before.read(REJECTS).where("stage = 'diff'").selectExpr("item AS url", "0 AS links"))
         unsettled = scratch.stage(_unsettled_commits(before, moves))
-        wanted, orphaned = unsettled.where("cited").select("url"), unsettled.where("stored").select("url")
-        commits = scratch.stage(diffs.check_commits(texts(wanted)))
-        files = diffs.changed_files(commits)
-        new_files = background.run(draft.merge, PATCHES, diffs.patch_rows(files), orphaned)
-        new_hunks = background.run(draft.merge, HUNKS, diffs.hunk_rows(files), orphaned)
+        written = _merge_commits(draft, unsettled, records, texts, scratch)
+    if not changed_files and not written["new_files"]:
+        return before
+    return draft.publish(changed_files=changed_files, **written)
 
-        rejects = record_rejects(records).union(diffs.cited_diff_rejects(wanted, commits))
-        revisited = records.select(F.lit("record").alias("stage"), F.col("path").alias("item")).union(
-            unsettled.select(F.lit("diff"), "url")
-        )
-        new_rejects = draft.merge(REJECTS, rejects, revisited)
 
-    if not changed_files and not new_files.result():
-        return before
-    return draft.publish(
-        changed_files=changed_files,
-        new_files=new_files.result(),
-        new_hunks=new_hunks.result(),
-        rejects=new_rejects,
-    )
+def _merge_commits(
+    draft: Draft, unsettled: DataFrame, records: DataFrame, texts: CommitTexts, scratch: Scratch
+) -> dict[str, int]:
+    """Split the newly cited commits, drop the orphaned ones, and renew the rejects of all that was examined."""
+    wanted, orphaned = unsettled.where("cited").select("url"), unsettled.where("stored").select("url")
+    commits = scratch.stage(diffs.check_commits(texts(wanted)))
+    files = diffs.changed_files(commits)
+    with Background(draft.store.spark) as background:
+        new_hunks = background.run(draft.merge, HUNKS, diffs.hunk_rows(files), orphaned)
+        new_files = background.run(draft.merge, PATCHES, diffs.patch_rows(files), orphaned)
+        rejects = record_rejects(records).union(diffs.cited_diff_rejects(wanted, commits))
+        examined = records.selectExpr("'record' AS stage", "path AS item").union(unsettled.selectExpr("'diff'", "url"))
+        new_rejects = draft.merge(REJECTS, rejects, examined)
+    return {"new_files": new_files.result(), "new_hunks": new_hunks.result(), "rejects": new_rejects}
 
 
 def _unsettled_commits(before: Snapshot, moves: DataFrame) -> DataFrame:

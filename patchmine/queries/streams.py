@@ -51,8 +51,8 @@ def stream_top_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Added, modified and deleted records per day, despite late and repeated rows."""
     final = _backfill_changes(activity.start_activity_counts, new_store(spark), data_dir)
-    if activity.CHANGE_ACTIVITY not in final:
-        return activity.daily_activity(load_table(spark, data_dir, "cve_changes").limit(0))
+    if not final.version:
+        final = activity.count_changes(final.store, load_table(spark, data_dir, "cve_changes").limit(0))
     return final.read(activity.CHANGE_ACTIVITY)
 
 

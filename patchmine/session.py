@@ -10,10 +10,6 @@ DEFAULT_SETTINGS = {
     # A row can hold a whole diff, so the usual 4096 rows per batch can exhaust an executor's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.parquet.compression.codec": "zstd",
-    # Late changes are never dropped, so streaming state only grows and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

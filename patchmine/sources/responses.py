@@ -7,7 +7,8 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,7 +59,8 @@ class RecordedResponses:
 class LiveResponses:
     """Requests from the code hosts, with at most ``max_concurrent`` requests in flight across the cluster.
 
-    The URLs come from records that anyone can file, so only HTTP(S) URLs on ``allowed_hosts`` are opened.
+    The URLs come from records that anyone can file, so only HTTP(S) URLs on ``allowed_hosts`` are opened,
+    and the same goes for redirects. ``handlers`` can add a proxy or credentials.
     """
 
     allowed_hosts: Sequence[str] = CODE_HOST_DOMAINS
@@ -66,10 +68,11 @@ class LiveResponses:
     timeout_seconds: float = 30.0
     attempts: int = 3
     backoff_seconds: float = 2.0
-    open_url: Callable = urllib.request.urlopen
+    handlers: Sequence[urllib.request.BaseHandler] = ()
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        return urls.repartition(self.max_concurrent, "url").mapInArrow(self._fetch_commits, RESPONSE_SCHEMA)
+        # A copy travels to the tasks, because an opener that was built here cannot be pickled.
+        return urls.repartition(self.max_concurrent, "url").mapInArrow(replace(self)._fetch_commits, RESPONSE_SCHEMA)
 
     def request(self, url: str) -> tuple[str | None, bytes | None]:
         """The charset and body of one URL, or two ``None`` if it fails for good."""
@@ -77,10 +80,7 @@ class LiveResponses:
             if attempt:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
             try:
-                target = urllib.parse.urlsplit(url)
-                if target.scheme not in ("http", "https") or target.netloc not in self.allowed_hosts:
-                    break
-                with self.open_url(url, timeout=self.timeout_seconds) as response:
+                with self._opener.open(url, timeout=self.timeout_seconds) as response:
                     return response.headers.get_content_charset(), response.read()
             except urllib.error.HTTPError as error:
                 if error.code not in _TRANSIENT_STATUSES:
@@ -91,6 +91,10 @@ class LiveResponses:
                 continue
         return None, None
 
+    @cached_property
+    def _opener(self) -> urllib.request.OpenerDirector:
+        return urllib.request.build_opener(_HostGuard(self.allowed_hosts), *self.handlers)
+
     def _fetch_commits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for url in batch["url"].to_pylist():
@@ -100,6 +104,18 @@ class LiveResponses:
                 yield pa.RecordBatch.from_pylist([row], _ARROW_RESPONSE)
 
 
+class _HostGuard(urllib.request.BaseHandler):
+    """Sees every request of an opener before any handler that would send it."""
+
+    def __init__(self, allowed_hosts: Sequence[str]):
+        self._allowed_hosts = allowed_hosts
+
+    def default_open(self, request: urllib.request.Request) -> None:
+        target = urllib.parse.urlsplit(request.full_url)
+        if target.scheme not in ("http", "https") or target.netloc not in self._allowed_hosts:
+            raise ValueError(f"{request.full_url} is not on an allowed host")
+
+
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Commit text rows: ``url``, ``diff``, ``patch`` and ``error``, which names what failed, if anything."""
     # Spark's own ``decode`` knows only a few charsets and fails the job on invalid bytes.

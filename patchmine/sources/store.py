@@ -24,9 +24,12 @@ from patchmine.sources.scratch import write_observed
 
 logger = logging.getLogger(__name__)
 
+# Paths, ids and urls take about a hundred bytes each, so this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 250_000
+
+# Either of these has a table rewritten: about weekly for a stream that merges every ten minutes.
 MAX_REPLACED_SHARE = 0.1
-MAX_MERGES = 32
+MAX_MERGES = 1_000
 
 _PART = "_part"
 _REPLACES = "_replaces"
@@ -139,6 +142,7 @@ class Snapshot:
         return Collection(*[self.read(name) for name in CORE_TABLES])
 
     def read(self, name: str) -> DataFrame:
+        """A table without the rows that later merges replaced. Raises ``LookupError`` if there is none."""
         spark, folders, entry = self.store.spark, self.folders(name), self.tables[name]
         schema = StructType.fromJson(entry.schema)
         if not folders:
@@ -148,10 +152,11 @@ class Snapshot:
             return spark.read.schema(schema).parquet(*folders)
 
         reader = spark.read.schema(schema.add(_PART, "integer").add(_REPLACES, "boolean"))
-        rows = reader.parquet(*folders).where(F.col(_REPLACES).isNull())
-        replaced = reader.parquet(*folders[1:]).where(_REPLACES).select(*entry.merge_key, _PART)
-        outdated = [rows[column] == replaced[column] for column in entry.merge_key]
-        outdated.append(F.coalesce(rows[_PART], F.lit(0)) < replaced[_PART])
+        rows = reader.parquet(*folders).where(f"{_REPLACES} IS NULL")
+        markers = reader.parquet(*folders[1:]).where(_REPLACES)
+        replaced = markers.selectExpr(*[f"`{column}` AS `newer_{column}`" for column in (*entry.merge_key, _PART)])
+        same_key = " AND ".join(f"`{column}` = `newer_{column}`" for column in entry.merge_key)
+        outdated = F.expr(f"{same_key} AND coalesce({_PART}, 0) < newer_{_PART}")
         if entry.replaced_keys <= MAX_BROADCAST_KEYS:
             replaced = F.broadcast(replaced)
         return rows.join(replaced, outdated, "left_anti").drop(_PART, _REPLACES)
@@ -172,6 +177,7 @@ class Draft(Snapshot):
         self.tables.setdefault(name, TableEntry(schema.jsonValue()))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Make ``rows`` the whole table. A table that is partitioned into folders can only be replaced."""
         folder = self._new_folder(name)
         count = write_observed(rows, f"{self.store.root}/{folder}", *partition_by, rows=F.count("*"))["rows"]
         self.tables[name] = TableEntry(rows.schema.jsonValue(), [folder] if count else [], count)

@@ -1,42 +1,65 @@
-"""Daily counts of added, modified and deleted records."""
+"""Daily counts of added, modified and deleted records.
+
+No change may be dropped however late it is, so no watermark could bound a streaming aggregate's state. The
+changes already counted are kept in a table instead, which is published together with the counts.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patchmine.functions.identifiers import is_cve_file
-from patchmine.sources.store import Store, save_table
+from patchmine.plans.background import Background
+from patchmine.sources.scratch import Scratch
+from patchmine.sources.store import Snapshot, Store
 from patchmine.streaming.feed import for_each_batch
 
 CHANGE_ACTIVITY = "change_activity"
+COUNTED_CHANGES = "counted_changes"
 
-_LATE_AFTER_MICROSECONDS = 24 * 60 * 60 * 1_000_000
 _SECONDS_PER_DAY = 24 * 60 * 60
+_LATE_AFTER_MICROSECONDS = _SECONDS_PER_DAY * 1_000_000
+
+
+def count_changes(store: Store, feed: DataFrame) -> Snapshot:
+    """Add a batch to the ``changes`` per UTC day and type. ``late_changes`` came more than a day late."""
+    draft = store.draft()
+    tallies = _tallies(feed)
+    draft.declare(COUNTED_CHANGES, feed.select("seq").schema)
+    draft.declare(CHANGE_ACTIVITY, _summed(tallies).schema)
 
+    # The bound reaches the Parquet scan, which then skips all that is older than the batch's oldest change.
+    counted = draft.read(COUNTED_CHANGES).where(F.col("seq") >= feed.agg(F.min("seq")).first()[0])
+    with Scratch(store.spark) as scratch, Background(store.spark) as background:
+        uncounted, count = scratch.stage_and_count(tallies.join(counted, "seq", "left_anti"))
+        background.run(draft.append, COUNTED_CHANGES, uncounted.select("seq"))
+        earlier = draft.read(CHANGE_ACTIVITY).withColumnRenamed("last_seq", "seq")
+        draft.replace(CHANGE_ACTIVITY, _summed(uncounted.unionByName(earlier)))
+    return draft.publish(changes=count)
+
+
+def start_activity_counts(
+    feed: DataFrame, store: Store, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Run ``count_changes`` on every batch of the change feed."""
+    return for_each_batch(feed.drop("content"), lambda batch: count_changes(store, batch), checkpoint, interval)
 
-def daily_activity(feed: DataFrame) -> DataFrame:
-    """Changes per UTC day and type, with how many came over a day late. ``feed`` may be a stream.
 
-    There is no watermark, because no change may be dropped. The state is one ``seq`` per change.
-    """
+def _tallies(feed: DataFrame) -> DataFrame:
+    """One row per distinct change of a CVE file, in the shape of the counts."""
     delay = F.unix_micros("pulled_at") - F.unix_micros("changed_at")
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / _SECONDS_PER_DAY).cast("int"))
     changes = feed.where(is_cve_file("path")).select(
-        "seq", utc_day.alias("change_day"), "change_type", (delay > _LATE_AFTER_MICROSECONDS).alias("late")
-    )
-    return changes.dropDuplicates(["seq"]).groupBy("change_day", "change_type").agg(
-        F.count("*").alias("changes"), F.count_if("late").alias("late_changes"), F.max("seq").alias("last_seq")
+        "seq",
+        utc_day.alias("change_day"),
+        "change_type",
+        F.lit(1).alias("changes"),
+        (delay > _LATE_AFTER_MICROSECONDS).cast("int").alias("late_changes"),
     )
+    return changes.dropDuplicates(["seq"])
 
 
-def start_activity_counts(
-    feed: DataFrame, store: Store, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Publish ``daily_activity``, three rows a day, after every batch of the change feed."""
-    return for_each_batch(
-        daily_activity(feed),
-        lambda counts: save_table(store, CHANGE_ACTIVITY, counts),
-        checkpoint,
-        interval,
-        output_mode="complete",
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("change_day", "change_type").agg(
+        F.sum("changes").alias("changes"), F.sum("late_changes").alias("late_changes"), F.max("seq").alias("last_seq")
     )

@@ -34,7 +34,7 @@ def update_project_ranking(store: Store, changes: DataFrame, k: int = 10) -> Non
         records, count = scratch.stage_and_count(examine_files(unapplied_changes(changes, draft.read(TREE_FILES))))
         if not count:
             return
-        moves = merge_records(draft, records, scratch, background)
+        moves = merge_records(draft, records, count, scratch, background)
         _write_ranking(draft, draft.read(PROJECT_LINKS).union(moves.select("repo", "links")), k)
     draft.publish(changed_files=count)
 

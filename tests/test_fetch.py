@@ -1,10 +1,10 @@
 """All responses here are made up for the tests, and no request leaves the process."""
 
+import email
 import io
-import urllib.error
+import urllib.request
 import urllib.response
 from datetime import timedelta
-from email.message import Message
 
 import pytest
 
@@ -74,20 +74,39 @@ def test_a_restart_asks_only_for_what_is_not_written_yet(spark, store):
     assert len(asked[3]) == 11
 
 
-def test_live_requests_retry_only_what_may_pass():
+def scripted_host(answer):
+    """A handler that answers HTTPS requests in place of the network, with a status, headers and a body."""
+
+    class ScriptedHost(urllib.request.BaseHandler):
+        handler_order = 1
+
+        def https_open(self, request):
+            status, header_lines, body = answer(request.full_url)
+            response = urllib.response.addinfourl(
+                io.BytesIO(body), email.message_from_string(header_lines), request.full_url, status
+            )
+            response.msg = "scripted"
+            return response
+
+    return ScriptedHost()
+
+
+def test_live_requests_stay_on_allowed_hosts_and_retry_only_what_may_pass():
     calls = []
 
-    def open_url(url, timeout):
+    def answer(url):
         calls.append(url)
         if url.endswith("slow"):
             raise TimeoutError
-        raise urllib.error.HTTPError(url, int(url[-3:]), "", Message(), None)
+        return int(url[-3:]), "Location: https://intranet.example/200", b""
 
-    live = LiveResponses(["code.example"], attempts=3, backoff_seconds=0, open_url=open_url)
+    live = LiveResponses(["code.example"], attempts=3, backoff_seconds=0, handlers=[scripted_host(answer)])
     expected_calls = {
         "https://code.example/404": 1,
         "https://code.example/429": 3,
         "https://code.example/slow": 3,
+        "https://code.example/302": 1,
+        "https://intranet.example/200": 0,
         "https://code.example.test/404": 0,
         "file://code.example/404": 0,
         "https://[code.example/404": 0,
@@ -97,14 +116,10 @@ def test_live_requests_retry_only_what_may_pass():
 
 
 def test_live_requests_run_in_a_limited_number_of_tasks(spark):
-    def open_url(url, timeout):
-        if url.endswith("0.patch"):
-            raise urllib.error.HTTPError(url, 404, "", Message(), None)
-        headers = Message()
-        headers["Content-Type"] = "text/plain; charset=ISO-8859-1"
-        return urllib.response.addinfourl(io.BytesIO(b"\xe9"), headers, url)
-
-    live = LiveResponses(["code.example"], max_concurrent=2, open_url=open_url)
+    def answer(url):
+        return 404 if url.endswith("0.patch") else 200, "Content-Type: text/plain; charset=ISO-8859-1", b"\xe9"
+
+    live = LiveResponses(["code.example"], max_concurrent=2, handlers=[scripted_host(answer)])
     responses = live(urls(spark, *[f"https://code.example/{index}" for index in range(5)]))
     assert responses.rdd.getNumPartitions() == 2
     assert rows(decode_responses(responses), "diff", "error") == [("é", None)] * 4 + [("é", "patch")]
