@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patchmine.functions import diff_text
 from patchmine.functions.identifiers import cwe_ids, id_year
 from patchmine.operators import distributions
-from patchmine.operators.citations import commit_hunk_counts, file_totals, per_citation
+from patchmine.operators.citations import commit_hunk_counts, cves_by_id, file_totals, per_citation
 from patchmine.operators.fields import with_metric_scores
 from patchmine.operators.ranking import heaviest, percent, top_k_per_group
 from patchmine.operators.skew import hot_keys, salted_join
@@ -50,13 +50,13 @@ def commit_change_sizes(files: DataFrame) -> DataFrame:
 
 def cve_fix_sizes(tables: Collection) -> DataFrame:
     """Per stored CVE: the commits, files, hunks, lines and languages of its fix; zeros if it has no hunks."""
-    sizes = tables.cve.select("cve_id").join(_sizes_of_cited_hunks(tables), "cve_id", "left")
+    sizes = cves_by_id(tables.cve).join(_sizes_of_cited_hunks(tables), "cve_id", "left")
     return sizes.fillna(0).withColumn("languages", F.coalesce("languages", F.array()))
 
 
 def fix_size_by_severity(tables: Collection) -> DataFrame:
     """Mean, median, 95th percentile and maximum of the changed lines per CVE, by CVSS 3.1 severity."""
-    severities = with_metric_scores(tables.cve).select(
+    severities = with_metric_scores(cves_by_id(tables.cve, "metrics")).select(
         "cve_id", F.coalesce("severity_v3_1", F.lit("unrated")).alias("severity")
     )
     sizes = _sizes_of_cited_hunks(tables).withColumn("lines", F.col("lines_added") + F.col("lines_removed"))
@@ -74,7 +74,8 @@ def cwe_language_matrix(tables: Collection) -> DataFrame:
     """Per weakness type and language: the CVEs, their hunks, and those as a share of the weakness's hunks."""
     cited = per_citation(tables.repository, commit_hunk_counts(tables, LANGUAGE))
     per_cve = cited.groupBy("cve_id", LANGUAGE).agg(*_sums("hunks"))
-    weaknesses = tables.cve.select("cve_id", F.explode(cwe_ids("problem_types")).alias("cwe_id"))
+    cves = cves_by_id(tables.cve, "problem_types")
+    weaknesses = cves.select("cve_id", F.explode(cwe_ids("problem_types")).alias("cwe_id"))
     cells = (
         per_cve.join(weaknesses, "cve_id")
         .groupBy("cwe_id", LANGUAGE)

@@ -13,7 +13,8 @@ def file_digests(tree: DataFrame) -> DataFrame:
 def changes_since(known: DataFrame, tree: DataFrame) -> DataFrame:
     """The paths at which ``tree`` differs from ``known`` digests, with ``change_type`` and new ``content``.
 
-    Only digests of the older side are shuffled. Its other columns are carried along.
+    The older side is shuffled as digests, with its other columns. The tree is read only once: looking the
+    changed paths up afterwards would shuffle it all the same once they are too many to broadcast.
     """
     digest, content = F.col("digest"), F.col("content")
     both = known.join(tree.select("path", "content"), "path", "full")

@@ -12,6 +12,13 @@ from patchmine.operators.skew import hot_keys, salted_join
 from patchmine.schemas import Collection
 
 
+def cves_by_id(cves: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``cve_id``. A collected table can hold an id under several paths; the smallest counts."""
+    if "path" not in cves.columns:
+        return cves.select("cve_id", *columns)
+    return first_per_key(cves.select("cve_id", "path", *columns), ["cve_id"], ["path"]).drop("path")
+
+
 def counted_files(patches: DataFrame) -> DataFrame:
     """One row per ``url`` and ``file_pos``: of a commit stored several times, the smallest ``file_id``."""
     return first_per_key(patches, ["url", "file_pos"], ["file_id"])

@@ -52,14 +52,20 @@ HUNK_COLUMNS = (
 )
 
 
+def with_message(commit_text: DataFrame) -> DataFrame:
+    """``url``, ``message`` and ``diff``. Patch mails repeat the diff, so this halves any shuffle after it."""
+    if "message" in commit_text.columns:
+        return commit_text
+    return commit_text.select("url", diff_text.commit_subject("patch").alias("message"), "diff")
+
+
 def check_commits(commit_text: DataFrame) -> DataFrame:
     """Each commit's ``url``, ``message``, ``status`` and ``file_sections``, its diff cut into pieces.
 
     The status is ``missing`` without a diff, ``no_file`` if the text is no git diff, ``count_mismatch`` if a
     hunk contradicts its header, as in a cut-off download, and otherwise ``ok``.
     """
-    texts = commit_text.select("url", diff_text.commit_subject("patch").alias("message"), "diff")
-    commits = computed_once(texts, file_sections=diff_text.file_sections("diff"))
+    commits = computed_once(with_message(commit_text), file_sections=diff_text.file_sections("diff"))
     return commits.drop("diff").withColumn("status", _status())
 
 

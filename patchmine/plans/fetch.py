@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patchmine.operators.diffs import with_message
 from patchmine.schemas import COMMIT_TEXT_SCHEMA
 from patchmine.sources.responses import ResponseSource, decode_responses
 from patchmine.sources.scratch import Scratch
@@ -14,18 +15,18 @@ from patchmine.sources.tables import rows_with_keys
 
 COMMIT_TEXT = "commit_text"
 
-# Takes distinct commit urls and returns the commit text rows that it has for them.
+# Takes distinct commit urls and returns ``url``, ``message`` and ``diff`` for those that it knows.
 CommitTexts = Callable[[DataFrame], DataFrame]
 
 
 def texts_from_table(commit_text: DataFrame) -> CommitTexts:
     """Look commits up in a table of texts that were fetched earlier."""
-    return lambda urls: rows_with_keys(commit_text, urls)
+    return lambda urls: rows_with_keys(with_message(commit_text), urls)
 
 
 def texts_from_source(cache: Store, source: ResponseSource, waves: int = 1) -> CommitTexts:
     """Fetch commits on demand. ``cache`` keeps them, and must not be the store that is being collected."""
-    return lambda urls: rows_with_keys(fetch_commits(cache, urls, source, waves=waves), urls)
+    return lambda urls: texts_from_table(fetch_commits(cache, urls, source, waves=waves))(urls)
 
 
 def fetch_commits(

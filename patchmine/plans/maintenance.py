@@ -29,7 +29,8 @@ def upsert_cves(store: Store, feed: DataFrame) -> Snapshot:
     draft = store.draft()
     stored = draft.read(CVE)
     versions = cve_table(feed.where((F.col("change_type") != "deleted") & is_cve_file("path")), "seq")
-    newest = versions.groupBy("cve_id").agg(F.max_by(F.struct(*stored.columns), "seq").alias("row"))
+    row = F.struct(*[name for name in stored.columns if name in versions.columns])
+    newest = versions.groupBy("cve_id").agg(F.max_by(row, "seq").alias("row"))
     with Scratch(store.spark) as scratch, Background(store.spark) as background:
         incoming, count = scratch.stage_and_count(newest.select("row.*"))
         ids = incoming.select("cve_id")

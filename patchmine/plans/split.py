@@ -36,7 +36,7 @@ def add_commits(store: Store, commit_text: DataFrame) -> Snapshot:
     A stored commit that is offered again is skipped, and a rejected one is judged anew.
     """
     draft = store.draft()
-    unseen = commit_text.dropDuplicates(["url"])
+    unseen = diffs.with_message(commit_text).dropDuplicates(["url"])
     if PATCHES in draft:
         unseen = unseen.join(draft.read(PATCHES).where("file_pos = 0"), "url", "left_anti")
     with Scratch(store.spark) as scratch, Background(store.spark) as background:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchmine.analytics import fixes
-from patchmine.functions.diff_text import commit_subject
 from patchmine.functions.languages import extension, language
 from patchmine.operators import diffs
 from patchmine.plans.split import split_commits
@@ -20,7 +19,7 @@ def validate_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject line of every fetched commit."""
-    return load_table(spark, data_dir, "commit_text").select("url", commit_subject("patch").alias("message"))
+    return diffs.with_message(load_table(spark, data_dir, "commit_text")).drop("diff")
 
 
 def build_patch_collection(spark: SparkSession, data_dir: str) -> DataFrame:

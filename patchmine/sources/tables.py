@@ -1,5 +1,7 @@
 """Parquet input tables, read with their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +40,7 @@ def spread_over_cores(table: DataFrame) -> DataFrame:
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = table._jdf.inputFiles()
+    files = _files_behind(table)
     if not 0 < len(files) <= _FEW_FILES:
         return table
     file_system = FileSystem(spark, files[0])
@@ -48,20 +50,27 @@ def spread_over_cores(table: DataFrame) -> DataFrame:
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """A semi join that leaves the wide columns of a large table unread in files without a match.
+    """The rows that have one of the distinct ``keys``, without reading the wide columns of other files.
 
-    The key columns are scanned first to find those files. Keys that were written together, such as the
-    commits of one fetch, lie in a few files of very many.
+    The key columns are scanned first to find the files. Keys that were written together, such as the commits
+    of one fetch, lie in a few files of very many.
     """
-    matches = table.join(keys, keys.columns, "left_semi")
-    if len(table._jdf.inputFiles()) <= _FEW_FILES:
-        return matches
+
+    def matching(rows: DataFrame) -> DataFrame:
+        # Catalyst would move a semi join below the table's projections, and so shuffle what they discard.
+        return rows.join(keys, keys.columns)
+
+    if len(_files_behind(table)) <= _FEW_FILES:
+        return matching(table)
     try:
         file_path = table.metadataColumn("_metadata")["file_path"]
     except AnalysisException:
-        return matches
-    located = table.select(*keys.columns, file_path.alias("_file")).join(keys, keys.columns, "left_semi")
+        return matching(table)
+    located = matching(table.select(*keys.columns, file_path.alias("_file")))
     files = [row["_file"] for row in located.select("_file").distinct().take(_MAX_FILES_TO_NAME + 1)]
-    if len(files) > _MAX_FILES_TO_NAME:
-        return matches
-    return table.where(file_path.isin(files)).join(keys, keys.columns, "left_semi")
+    return matching(table if len(files) > _MAX_FILES_TO_NAME else table.where(file_path.isin(files)))
+
+
+def _files_behind(table: DataFrame) -> Sequence[str]:
+    """``inputFiles`` left in the JVM, since copying a million names into Python takes minutes."""
+    return table._jdf.inputFiles()

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from patchmine.analytics.overview import audit
 from patchmine.plans import maintenance
 from patchmine.schemas import CVE
@@ -53,7 +55,7 @@ def test_compacting_twice_equals_compacting_once(spark, store):
 
 def test_an_upsert_replaces_whole_rows_and_deletes_nothing(spark, store):
     stored = [{"cve_id": cve_id(number), "state": "OLD", "meta_title": "old"} for number in (1, 2)]
-    save_table(store, CVE, samples.stored(spark, "cve", stored))
+    save_table(store, CVE, samples.stored(spark, "cve", stored).withColumn("own_note", F.lit("old")))
     url = commit_url("a")
     changes = samples.feed(
         spark,
@@ -67,6 +69,7 @@ def test_an_upsert_replaces_whole_rows_and_deletes_nothing(spark, store):
     for report in ({"updated": 1, "inserted": 1}, {"updated": 2, "inserted": 0}):
         merged = maintenance.upsert_cves(store, changes)
         assert (rows(merged.read(CVE), "cve_id", "state", "meta_title"), merged.report) == (expected, report)
+        assert rows(merged.read(CVE), "own_note") == [(None,), (None,), ("old",)]
 
 
 def test_only_columns_that_are_null_throughout_are_dropped(spark, store):

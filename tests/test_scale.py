@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from patchmine.operators.skew import ROWS_PER_SALT_SETTING, hot_keys, salted_join
+from patchmine.plans.fetch import texts_from_table
 from patchmine.queries.catalog import all_queries
-from patchmine.sources.tables import rows_with_keys
+from patchmine.sources.tables import load_table, rows_with_keys
 from tests.helpers import rows, settings
 from tests.test_queries_match_sql import assert_matches_sql
 
@@ -84,6 +85,14 @@ def test_only_the_needed_columns_are_read(plan_of, name, read):
     assert set(re.findall(r"(\w+):", schemas)) == read
 
 
+def test_patch_mails_are_cut_to_their_subject_before_a_shuffle(spark, data_root, capsys):
+    commit_text = load_table(spark, str(data_root / "sf0.001"), "commit_text")
+    with settings(spark, LARGE_TABLES):
+        texts_from_table(commit_text)(commit_text.select("url")).explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+    assert "message#" in shuffled and "patch#" not in shuffled
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(programming_language,C)" in plan_of("fix_pairs")
     assert "LessThanOrEqual(hunk_length" in plan_of("hunk_length_inliers")
