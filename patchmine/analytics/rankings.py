@@ -38,10 +38,12 @@ def top_cwes_per_year(cves: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_patch_languages(patches: DataFrame, k: int = 10) -> DataFrame:
+    """The languages with the most changed files, ``Unknown`` included."""
     return _most_frequent(patches, LANGUAGE, "files", k)
 
 
 def top_hunk_languages(hunks: DataFrame, k: int = 10) -> DataFrame:
+    """The languages with the most hunks, with their shares among those listed."""
     return with_share(_most_frequent(hunks, LANGUAGE, "hunks", k), "hunks")
 
 

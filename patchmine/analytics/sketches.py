@@ -1,21 +1,23 @@
-"""Estimates for very large stores. Each takes one pass and shuffles only sketches of a fixed size."""
+"""Estimates for very large stores. Each takes one pass and shuffles only small summaries."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchmine.analytics.sizes import hunk_words
 from patchmine.functions.words import word_count
+from patchmine.operators.distributions import FREQUENCY, frequencies
 
 # 2^15 HyperLogLog registers give a standard error of about 0.6 percent.
 _HLL_PRECISION = 15
 _DISTINCT_MEASURES = {"projects": "repo", "cves": "cve_id", "commits": "url"}
 
-# The rank error of a quantile is at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
 _PERCENTS = (25, 50, 75, 95)
 
+# Word sketches are merged in two steps, so that no task has to take in the sketches of all others.
+_MERGE_GROUPS = 512
+
 
 def distinct_counts(repository: DataFrame) -> DataFrame:
     """Links, and estimates of distinct projects, CVEs and commits, per code host and for ``all``."""
@@ -32,29 +34,21 @@ def distinct_counts(repository: DataFrame) -> DataFrame:
 
 
 def size_quantiles(hunks: DataFrame) -> DataFrame:
-    """Per language, estimated quartiles and 95th percentile of hunk lengths and of word counts."""
-    measures = hunks.select(
-        "programming_language",
-        "hunk_length",
-        word_count("removed_lines").alias("removed_words"),
-        word_count("added_lines").alias("added_words"),
-    )
-    fractions = [percent / 100 for percent in _PERCENTS]
-    sketches = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("n"),
-            F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for name in measures.columns[1:]
-    ]
-    per_language = measures.groupBy("programming_language").agg(F.array(*sketches).alias("sketches"))
-    estimates = F.explode(F.map_from_arrays(F.lit(list(_PERCENTS)), "estimates")).alias("percent", "estimate")
-    return (
-        per_language.select("programming_language", F.inline("sketches"))
-        .select("*", estimates)
-        .select("programming_language", "measure", "percent", "n", "estimate")
+    """Per language, the quartiles and 95th percentile of hunk lengths and word counts, as values that occur.
+
+    For small whole numbers a frequency table is smaller than a quantile sketch, and has no rank error.
+    """
+    sizes = {f"{side}_words": word_count(f"{side}_lines") for side in ("removed", "added")}
+    stacked = hunks.withColumns(sizes).unpivot("programming_language", ["hunk_length", *sizes], "measure", "size")
+    group = ("programming_language", "measure")
+    ranked = frequencies(stacked, "size", *group).withColumns(
+        {
+            "n": F.sum(FREQUENCY).over(Window.partitionBy(*group)),
+            "at_or_below": F.sum(FREQUENCY).over(Window.partitionBy(*group).orderBy("size")),
+        }
     )
+    reaching = ranked.withColumn("percent", F.explode(F.lit(list(_PERCENTS)))).where("100 * at_or_below >= percent * n")
+    return reaching.groupBy(*group, "percent", "n").agg(F.min("size").alias("estimate"))
 
 
 def frequent_words(hunks: DataFrame, support: float = 0.002) -> DataFrame:
@@ -65,9 +59,15 @@ def frequent_words(hunks: DataFrame, support: float = 0.002) -> DataFrame:
     # A frequent-items sketch that tracks m items miscounts by less than 3.5 / m of the total.
     tracked, reportable = math.ceil(16 / support), math.ceil(2 / support)
     occurrences = hunk_words(hunks).select("category", F.explode_outer("word_list").alias("word"))
-    sketches = occurrences.where(F.col("word").isNotNull()).groupBy("category").agg(
-        F.call_function("approx_top_k", F.col("word"), F.lit(reportable), F.lit(tracked)).alias("top"),
-        F.count("*").alias("total_words"),
+    partial = (
+        occurrences.where(F.col("word").isNotNull())
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("category", "merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("words"))
+    )
+    merged = partial.groupBy("category").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reportable}) AS top"),
+        F.sum("words").alias("total_words"),
     )
-    counts = sketches.select("category", F.inline("top").alias("word", "estimate"), "total_words")
+    counts = merged.select("category", F.inline("top").alias("word", "estimate"), "total_words")
     return counts.where(F.col("estimate") >= 0.75 * support * F.col("total_words"))

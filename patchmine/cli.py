@@ -103,6 +103,7 @@ _COMMANDS: dict[str, tuple[Job, Sequence[str], Sequence[str]]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print the report of what it published or the first rows of its result."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -78,6 +78,7 @@ def without_side_prefix(name: Column | str) -> Column:
 
 
 def has_line(header: Column, prefix: str) -> Column:
+    """Whether a line after the first starts with ``prefix``."""
     return header.contains("\n" + prefix)
 
 
@@ -100,6 +101,7 @@ def section_header(hunk: Column) -> Column:
 
 
 def hunk_body(hunk: Column) -> Column:
+    """All that follows the header line."""
     return F.substr(hunk, F.length(F.substring_index(hunk, "\n", 1)) + 2)
 
 

@@ -30,7 +30,9 @@ def record_leaves(content: Column | str) -> Column:
 
 
 def _leaves_of_all(contents: pa.Array) -> pa.Array:
-    return pa.array((list(_leaves(json.loads(content.as_py()))) for content in contents), _ARROW_LEAVES)
+    first_value = json.JSONDecoder().raw_decode
+    records = (first_value(content.as_py().lstrip())[0] for content in contents)
+    return pa.array((list(_leaves(record)) for record in records), _ARROW_LEAVES)
 
 
 def _leaves(record: dict) -> Iterator[tuple]:

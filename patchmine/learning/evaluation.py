@@ -34,6 +34,7 @@ def is_held_out(key: Column | str) -> Column:
 
 
 def data_split(label: Column, key: Column | str) -> Column:
+    """``unlabelled`` without a label, else ``test`` or ``train`` by the hash of ``key``."""
     return F.when(label.isNull(), UNLABELLED).when(is_held_out(key), TEST).otherwise(TRAIN)
 
 

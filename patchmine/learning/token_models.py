@@ -19,6 +19,9 @@ MAX_WEIGHTS = 16_000_000
 MAX_REGRESSION_TOKENS = 4_096
 MIN_TOKENS = 128
 
+# Rarer tokens cannot move a score, and leaving them out keeps the ranking small at any scale.
+_MIN_TOKEN_SHARE = 1e-5
+
 # How many training rows' worth of evidence the ridge penalty holds against each weight.
 _RIDGE_ROWS = 5.0
 
@@ -32,6 +35,7 @@ def count_labels(train: DataFrame) -> dict[str, int]:
 
 
 def token_occurrences(examples: DataFrame) -> DataFrame:
+    """One row of ``label`` and ``token`` for each of the distinct ``tokens`` of every example."""
     return examples.select("label", F.explode("tokens").alias("token"))
 
 
@@ -49,7 +53,8 @@ def informative_tokens(occurrences: DataFrame, labels: Mapping[str, int]) -> lis
     n, total = F.col("n"), F.sum("n")
     information = F.sum(n * F.log(n / F.col("prior"))) - total * F.log(total)
     # Rounded, so that the order in which floats were added cannot reorder tied tokens.
-    ranked = weighed.groupBy("token").agg(F.round(information, 6).alias("information"))
+    scored = weighed.groupBy("token").agg(F.round(information, 6).alias("information"), total.alias("total"))
+    ranked = scored.where(F.col("total") >= _MIN_TOKEN_SHARE * rows)
     return [row["token"] for row in ranked.orderBy(F.desc("information"), "token").take(size)]
 
 

@@ -7,6 +7,7 @@ from patchmine.functions.identifiers import content_digest, is_cve_file
 
 
 def file_digests(tree: DataFrame) -> DataFrame:
+    """A tree with ``digest`` in place of ``content``."""
     return tree.select("path", content_digest("content").alias("digest"))
 
 

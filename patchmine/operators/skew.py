@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT_SETTING = "spark.patchmine.skew.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 10_000
 
-# A key outside the most frequent thousand holds under a thousandth of the rows, and is joined unsalted.
+# A key that the sketch misses holds under a five-hundredth of the rows, and is joined unsalted.
+_TRACKED_KEYS = 3_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
@@ -22,7 +23,8 @@ MAX_SALTS = 4_096
 def hot_keys(frame: DataFrame, key: str) -> dict[str, int]:
     """The number of pieces to cut each frequent value of ``key`` into, from one sketch of the column."""
     rows_per_salt = int(frame.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    frequent = frame.agg(F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS))).first()[0]
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
+    frequent = frame.agg(sketch).first()[0]
     return {
         value: min(math.ceil(rows / rows_per_salt), MAX_SALTS)
         for value, rows in frequent

@@ -20,6 +20,7 @@ class Background:
         self._started: list[Future] = []
 
     def run(self, action: Callable, *args) -> Future:
+        """Start ``action(*args)`` and return at once."""
         future = self._pool.submit(inheritable_thread_target(self._spark)(action), *args)
         self._started.append(future)
         return future

@@ -1,8 +1,9 @@
 """The open-schema cve table, with one column for every key found in any record.
 
-Three tables are published together. ``cve_fields`` holds each record's named values, ``cve_wide_columns``
-what is known about each name, and ``cve_wide`` the columns themselves. Keeping the values of dropped names
-lets a refresh bring a column back without parsing the unchanged records again.
+``cve_wide`` is published together with ``cve_fields``, which holds each record's named values, with
+``cve_wide_columns``, what is known about each name, and with ``cve_wide_changes``, the last change applied to
+each path. Keeping the values of dropped names lets a refresh bring a column back without parsing the
+unchanged records again.
 """
 
 import hashlib
@@ -53,6 +54,8 @@ class WideColumn(NamedTuple):
 
 
 class Layout(NamedTuple):
+    """The columns of the wide table, and the names that are left out because a record repeats them."""
+
     columns: list[WideColumn]
     repeated: list[str]
 

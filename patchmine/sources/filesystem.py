@@ -56,6 +56,7 @@ class FileSystem:
             self._fs.deleteOnExit(self._path(path))
 
     def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a name that is not taken."""
         if self.exists(target):
             raise FileExistsError(target)
         if not self._fs.rename(self._path(source), self._path(target)):

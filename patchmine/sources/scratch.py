@@ -65,6 +65,7 @@ class Scratch:
         return self.stage_and_count(frame)[0]
 
     def stage_and_count(self, frame: DataFrame) -> tuple[DataFrame, int]:
+        """``stage``, with the number of rows that the same pass wrote."""
         folder = f"{self._folder}/{uuid.uuid4().hex}"
         rows = write_observed(frame, folder, rows=F.count("*"))["rows"]
         return self._spark.read.schema(frame.schema).parquet(folder), rows

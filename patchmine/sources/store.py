@@ -113,6 +113,7 @@ class Snapshot:
         return name in self.tables
 
     def folders(self, name: str) -> list[str]:
+        """The Parquet folders of a table, oldest first."""
         if name not in self:
             raise LookupError(f"no table {name!r} in version {self.version} of {self.store.root}")
         return [f"{self.store.root}/{folder}" for folder in self.tables[name].folders]
@@ -184,6 +185,7 @@ class Draft(Snapshot):
         return count
 
     def append(self, name: str, rows: DataFrame) -> int:
+        """Add rows to a table, or create it."""
         return self.merge(name, rows, replaced_keys=None)
 
     def merge(self, name: str, rows: DataFrame, replaced_keys: DataFrame | None) -> int:

@@ -1,5 +1,8 @@
 from bisect import bisect_left, bisect_right
 
+from pyspark.sql import functions as F
+
+from patchmine.analytics.sketches import frequent_words
 from patchmine.queries import hunk_sizes, reports
 from patchmine.queries.hunk_sizes_sql import EXACT_WORD_COUNTS_SQL, SORTED_SIZES_SQL
 from patchmine.queries.reports_sql import EXACT_DISTINCT_COUNTS_SQL
@@ -38,3 +41,17 @@ def test_all_frequent_words_are_found_and_no_rare_ones(spark, data_root):
     for key, row in found.items():
         assert row.total_words == exact[key]["total_words"]
         assert abs(row.estimate - exact[key]["occurrences"]) <= 0.001 * row.total_words <= exact[key]["occurrences"]
+
+
+def test_frequent_words_stand_out_from_far_more_words_than_a_sketch_tracks(spark):
+    # Of a million made-up words, ``common`` is exactly 0.2 percent, ``scarce`` just under 0.1, the rest unique.
+    word = F.expr("CASE WHEN id % 500 = 0 THEN 'common' WHEN id % 1002 = 1 THEN 'scarce' ELSE string(id) END")
+    hunks = spark.range(1_000_000, numPartitions=8).select(
+        F.lit("f").alias("file_id"),
+        F.col("id").alias("hunk_pos"),
+        F.array(word).alias("added_lines"),
+        F.array(F.lit(" ")).alias("removed_lines"),
+    )
+    (found,) = frequent_words(hunks).collect()
+    assert (found.category, found.word, found.total_words) == ("added_lines", "common", 1_000_000)
+    assert abs(found.estimate - 2_000) <= 500
