@@ -7,46 +7,54 @@ from pyspark.sql import functions as F
 
 UNKNOWN_LANGUAGE = "Unknown"
 
-# Language labels and the lower-case file extensions that they stand for.
-LANGUAGE_EXTENSIONS = {
-    "C": ("c", "h"),
-    "C++": ("cpp", "hpp"),
-    "Java": ("java",),
-    "Python": ("py",),
-    "JavaScript": ("js",),
-    "HTML": ("html", "htm"),
-    "CSS": ("css",),
-    "PHP": ("php",),
-    "Ruby": ("rb",),
-    "Swift": ("swift",),
-    "C#": ("cs",),
-    "Visual Basic": ("vb",),
-    "Go": ("go",),
-    "Rust": ("rust",),
-    "TypeScript": ("ts",),
-    "Dart": ("dart",),
-    "Perl": ("pl",),
-    "Lua": ("lua",),
-    "Shell script": ("sh",),
-    "PowerShell script": ("ps1",),
-    "JSX": ("jsx",),
-    "TypeScript with JSX": ("tsx",),
-    "R": ("r",),
-    "Scala": ("scala",),
-    "Julia": ("jl",),
-    "MATLAB": ("matlab",),
-    "Assembly": ("asm",),
-    "SQL": ("sql",),
-    "Kotlin": ("kt",),
-    "Vuejs": ("vue",),
-    "SASS": ("scss", "sass"),
-    "txt": ("txt",),
-    "Markdown": ("md",),
-    "JSON": ("json",),
-    "XML": ("xml",),
-    "YAML": ("yml", "yaml"),
-    "INI": ("ini", "cfg", "conf", "properties"),
-    "TOML": ("toml",),
+# Lower-case file extensions and the language labels that they get.
+LANGUAGE_BY_EXTENSION = {
+    "c": "C",
+    "h": "C",
+    "cpp": "C++",
+    "hpp": "C++",
+    "java": "Java",
+    "py": "Python",
+    "js": "JavaScript",
+    "html": "HTML",
+    "htm": "HTML",
+    "css": "CSS",
+    "php": "PHP",
+    "rb": "Ruby",
+    "swift": "Swift",
+    "cs": "C#",
+    "vb": "Visual Basic",
+    "go": "Go",
+    "rust": "Rust",
+    "ts": "TypeScript",
+    "dart": "Dart",
+    "pl": "Perl",
+    "lua": "Lua",
+    "sh": "Shell script",
+    "ps1": "PowerShell script",
+    "jsx": "JSX",
+    "tsx": "TypeScript with JSX",
+    "r": "R",
+    "scala": "Scala",
+    "jl": "Julia",
+    "matlab": "MATLAB",
+    "asm": "Assembly",
+    "sql": "SQL",
+    "kt": "Kotlin",
+    "vue": "Vuejs",
+    "scss": "SASS",
+    "sass": "SASS",
+    "txt": "txt",
+    "md": "Markdown",
+    "json": "JSON",
+    "xml": "XML",
+    "yml": "YAML",
+    "yaml": "YAML",
+    "ini": "INI",
+    "cfg": "INI",
+    "conf": "INI",
+    "properties": "INI",
+    "toml": "TOML",
 }
 
 
@@ -57,7 +65,8 @@ def extension(file_path: Column | str) -> Column:
 
 def language(file_path: Column | str, extra: Mapping[str, str] | None = None) -> Column:
     """The language label of a path. ``extra`` maps further lower-case extensions to labels."""
-    labels = {suffix: label for label, suffixes in LANGUAGE_EXTENSIONS.items() for suffix in suffixes}
-    entries = "\n".join(f"{suffix}\t{label}" for suffix, label in {**labels, **(extra or {})}.items())
+    labels = {**LANGUAGE_BY_EXTENSION, **(extra or {})}
+    # One literal that Catalyst folds into a map, in place of a call into the JVM for every key and value.
+    entries = "\n".join(f"{suffix}\t{label}" for suffix, label in labels.items())
     lookup = F.str_to_map(F.lit(entries), F.lit("\n"), F.lit("\t"))
     return F.coalesce(F.try_element_at(lookup, extension(file_path)), F.lit(UNKNOWN_LANGUAGE))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from patchmine.operators.citations import cited_files, cves_by_id, with_hunks
+from patchmine.operators.skew import hot_keys, salted_join
 from patchmine.operators.text_tables import from_text_table, table_checksum, to_text_table
 from patchmine.schemas import Collection
 from patchmine.sources.delimited import read_delimited, write_delimited
@@ -30,7 +31,8 @@ def export_fix_pairs(tables: Collection, target: Store) -> Snapshot:
     The files repeat the language as a column, so each folder can be read alone. A new export replaces the
     earlier one.
     """
-    files = cited_files(tables).join(cves_by_id(tables.cve, "problem_types"), "cve_id", "left")
+    weaknesses, hot_ids = cves_by_id(tables.cve, "problem_types"), hot_keys(tables.repository, "cve_id")
+    files = salted_join(cited_files(tables), weaknesses, "cve_id", "left", hot_ids)
     pairs = with_hunks(files, tables.hunks, "file_path", "programming_language", "code_before", "code_after")
     draft = target.draft()
     rows = pairs.select(*FIX_PAIR_COLUMNS, F.col("programming_language").alias("language"))

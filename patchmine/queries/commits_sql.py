@@ -1,10 +1,8 @@
 """What the queries of ``commits`` return, in DuckDB SQL. Diffs are read line by line here, with windows."""
 
-from patchmine.functions.languages import LANGUAGE_EXTENSIONS
+from patchmine.functions.languages import LANGUAGE_BY_EXTENSION
 
-_LANGUAGE_ROWS = ", ".join(
-    f"('{suffix}', '{label}')" for label, suffixes in LANGUAGE_EXTENSIONS.items() for suffix in suffixes
-)
+_LANGUAGE_ROWS = ", ".join(f"('{suffix}', '{label}')" for suffix, label in LANGUAGE_BY_EXTENSION.items())
 
 COMMIT_MESSAGES_SQL = r"""
 SELECT url, coalesce(nullif(regexp_extract(patch, '(?m)^Subject: ([^\n]+)', 1), ''), 'unknown') AS message

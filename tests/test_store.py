@@ -1,5 +1,6 @@
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -90,6 +91,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert not Path(file.removeprefix("file://")).exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_folder_that_was_not_made_as_scratch_is_never_deleted(spark, tmp_path):
     files = FileSystem(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
