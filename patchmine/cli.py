@@ -23,6 +23,7 @@ from patchmine.queries.catalog import all_queries
 from patchmine.schemas import (
     CHANGE_FEED_SCHEMA,
     COMMIT_TEXT_SCHEMA,
+    CORE_TABLES,
     CVE,
     INPUT_SCHEMAS,
     REPOSITORY,
@@ -77,7 +78,8 @@ _OPTIONS = {
     "--save-model": {"help": "new folder for the fitted Spark ML pipeline"},
     "--tree": {"required": True, "help": "folder of JSON records, or a table of them ending in .parquet"},
     "--changes": {"required": True, "help": "Parquet table of record changes"},
-    "--table": {"required": True, "help": "the table to read"},
+    "--table": {"required": True, "choices": CORE_TABLES},
+    "--flat-cve": {"required": True, "help": "Parquet cve table whose values are all text"},
     "--data": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "--mode": {"choices": MODES, "default": "full"},
     "--run-id": {"help": "repeat it after a failure to skip the steps that were finished"},
@@ -254,10 +256,10 @@ def _export_text(spark: SparkSession, args: Namespace) -> DataFrame:
     return table_shapes({args.table: exports.export_as_text(table, args.output)})
 
 
-@_command("import-text", "--table", "--store")
+@_command("import-text", "--flat-cve", "--store")
 def _import_text(spark: SparkSession, args: Namespace) -> Snapshot:
     """Give types to a cve table that keeps every value as text, and rebuild its links."""
-    flat = spark.read.schema(INPUT_SCHEMAS["flat_cve"]).parquet(args.table)
+    flat = spark.read.schema(INPUT_SCHEMAS["flat_cve"]).parquet(args.flat_cve)
     draft = Store(spark, args.store).draft()
     draft.replace(CVE, text_tables.type_flat_cves(flat))
     draft.replace(REPOSITORY, repository_table(draft.read(CVE)))
@@ -317,6 +319,8 @@ def _texts(spark: SparkSession, args: Namespace) -> fetch.CommitTexts:
     if bool(args.commit_text) == bool(args.fetch_into):
         raise SystemExit("give either --commit-text or --fetch-into")
     if args.fetch_into:
+        if args.fetch_into.rstrip("/") == args.store.rstrip("/"):
+            raise SystemExit("--fetch-into must be another folder than --store")
         return fetch.texts_from_source(Store(spark, args.fetch_into), _source(spark, args), args.waves)
     # Listed anew for every lookup, so that a stream sees the texts that were added while it runs.
     reader = spark.read.schema(COMMIT_TEXT_SCHEMA)

@@ -1,5 +1,7 @@
 """The collection job: from a record tree and commit texts to the four stored tables."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from patchmine.schemas import CORE_TABLES, CVE, HUNKS, PATCHES, REJECTS, REPOSIT
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Draft, Snapshot, Store
 
+logger = logging.getLogger(__name__)
+
 MODES = ("full", "incremental", "fresh")
 
 
@@ -40,6 +44,7 @@ def collect(
         write_record_tables(draft, tree)
         draft.save_progress()
     if mode != "fresh" and CVE in before and not draft.tables[CVE].rows_written:
+        logger.warning("the tree has no usable record, so %s stays as it is", store.root)
         return before
     _write_commit_tables(draft, texts)
     return draft.publish(**draft.shapes(*CORE_TABLES, REJECTS))

@@ -65,3 +65,12 @@ def test_a_named_query_is_saved(spark, data_root, tmp_path):
 def test_collecting_needs_one_source_of_commit_texts(site):
     with pytest.raises(SystemExit, match="--commit-text"):
         run(site, "collect --tree {}/tree --store {}/other")
+    with pytest.raises(SystemExit, match="another folder"):
+        run(site, "collect --tree {}/tree --store {}/other --fetch-into {}/other/")
+
+
+def test_a_text_store_is_imported_with_its_links(spark, data_root, tmp_path):
+    main(["import-text", "--flat-cve", str(data_root / "sf0.001" / "flat_cve.parquet"), "--store", str(tmp_path)])
+    imported = Store(spark, str(tmp_path)).snapshot()
+    assert dict(imported.read("cve").dtypes)["reference_urls"] == "array<string>"
+    assert imported.report["repository"]["rows"] == imported.read("repository").count() > 0
