@@ -6,6 +6,7 @@ long chains take a logarithmic number of passes. Like a map-side combine, each t
 can see, which settles most components in the first pass.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -34,13 +35,16 @@ def link_through_groups(memberships: DataFrame, node: str, group: str) -> DataFr
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every string that an edge (``a``, ``b``) ties to another."""
+    """``node`` and ``component`` for every node that an edge (``a``, ``b``) ties to another."""
     scratch = Scratch(edges.sparkSession)
     edges, remaining = scratch.stage_and_count(_without_loops(edges))
     contractions = []
     while remaining:
-        leaders = scratch.stage(_choose_leaders(edges, seed=len(contractions)))
+        full_chunks = edges.coalesce(math.ceil(remaining / _EDGES_PER_CHUNK))
+        leaders = scratch.stage(_choose_leaders(full_chunks, seed=len(contractions)))
         contractions.append(leaders)
+        if remaining <= _EDGES_PER_CHUNK:
+            break
         contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders)
         edges, remaining = scratch.stage_and_count(_without_loops(contracted))
     if not contractions:
@@ -63,7 +67,8 @@ def _relabel(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-    offers = edges.withColumns(priorities).mapInPandas(_merge_chunks, "node string, leader string, priority long")
+    node = edges.schema["a"].dataType.simpleString()
+    offers = edges.withColumns(priorities).mapInPandas(_merge_chunks, f"node {node}, leader {node}, priority long")
     return offers.groupBy("node").agg(F.min(F.struct("priority", "leader"))["leader"].alias("component"))
 
 

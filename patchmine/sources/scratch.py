@@ -6,6 +6,7 @@ joins broadcast it only when it really is small.
 
 import tempfile
 import uuid
+from pathlib import Path
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,9 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="patchmine-"))
+    folder = Path(tempfile.gettempdir(), f"patchmine-{uuid.uuid4().hex}").as_uri()
+    FileSystem(spark, folder).make_folder(folder, delete_on_exit=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -66,6 +69,15 @@ class Scratch:
 
     def stage_and_count(self, frame: DataFrame) -> tuple[DataFrame, int]:
         """``stage``, with the number of rows that the same pass wrote."""
-        folder = f"{self._folder}/{uuid.uuid4().hex}"
-        rows = write_observed(frame, folder, rows=F.count("*"))["rows"]
-        return self._spark.read.schema(frame.schema).parquet(folder), rows
+        table, measured = self.stage_and_measure(frame, rows=F.count("*"))
+        return table, measured["rows"]
+
+    def stage_and_measure(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """``stage``, with aggregates of the rows that the same pass wrote."""
+        folder = self.new_path()
+        measured = write_observed(frame, folder, **measures)
+        return self._spark.read.schema(frame.schema).parquet(folder), measured
+
+    def new_path(self) -> str:
+        """An unused path in this folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"

@@ -14,7 +14,8 @@ def components_by_search(edges):
     return {frozenset(group) for group in groups.values() if len(group) > 1}
 
 
-def test_components_of_a_graph_that_no_task_sees_whole(spark):
+def test_components_of_a_graph_that_no_task_sees_whole(spark, monkeypatch):
+    monkeypatch.setattr("patchmine.operators.components._EDGES_PER_CHUNK", 100)
     chance = random.Random(4)
     chain = [(f"chain{index:03d}", f"chain{index + 1:03d}") for index in range(150)]
     star = [("hub", f"leaf{index}") for index in range(200)]
