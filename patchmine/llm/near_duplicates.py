@@ -1,15 +1,15 @@
 """Grouping near-duplicate documents: circulant MinHash, banding, and exact Jaccard similarity on the full sets.
 
 Documents with equal sets become one node first. A bucket is never expanded into all its pairs. Its members are compared
-with one hub, which settles a group of near copies in linear work. Only where a bucket still spans several components do
-the members outside its largest one take turns as pivots, and they meet only other components. So the components are
-those that comparing all pairs of every bucket would give.
+with the most central one, which settles a group of near copies in linear work. Only where a bucket still spans several
+components do the members outside its largest one take turns as pivots, and they meet only other components. So the
+components are those that comparing all pairs of every bucket would give.
 """
 
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchmine.llm.documents import broadcast_if_few, doc_id, join_verdicts, measure_texts, text_hash
@@ -18,7 +18,8 @@ from patchmine.operators.components import connected_components
 from patchmine.sources.scratch import Scratch
 
 # A bucket has about this many pivots in the first turn, and this many times more in each further one.
-_PIVOTS = 16
+_PIVOTS = 8
+_CROWDED_MEMBERS = 9
 _MEMBERS_PER_BLOCK = 256
 
 
@@ -53,7 +54,7 @@ def find_near_duplicates(
         first_of_set = worded.groupBy("digest").agg(F.min_by(F.struct("*"), _seniority()).alias("first"))
         nodes = scratch.stage(first_of_set.select("first.*"))
 
-        members = scratch.stage(_shared_buckets(scratch, nodes))
+        members = _shared_buckets(scratch, nodes)
         sets = scratch.stage(_full_sets(scratch, texts, nodes.join(members, "node", "left_semi"), shingle_words))
         components = _Linker(scratch, sets, similarity_percent).components(members)
 
@@ -87,11 +88,17 @@ def _seniority() -> Column:
 
 
 def _shared_buckets(scratch: Scratch, nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of a ``bucket`` that has several, with its ``n_shingles`` and the bucket's ``hub``."""
+    """Each ``node`` of a ``bucket`` that has several, with its ``n_shingles`` and the bucket's ``hub``.
+
+    The hub is the member with the most company over all its buckets. Among edited copies that is the one nearest to
+    the original, to which the others are similar even where they are not to each other.
+    """
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
-    shared = scratch.stage_and_count(buckets.where(F.col("members") > 1).drop("members"))
-    return entries.join(broadcast_if_few(*shared), "bucket")
+    shared = scratch.stage_and_count(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    company = F.sum("count").over(Window.partitionBy("node"))
+    members = scratch.stage(entries.join(broadcast_if_few(*shared), "bucket").withColumn("company", company))
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    return members.join(broadcast_if_few(*scratch.stage_and_count(hubs)), "bucket")
 
 
 def _full_sets(scratch: Scratch, texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -120,18 +127,19 @@ class _Linker:
         components, waiting, pivots = connected_components(links), spokes, _PIVOTS
         while True:
             labelled = waiting.select("bucket", "node", "n_shingles").join(components, "node", "left")
-            contested, most = self._contested(labelled.withColumn("component", F.coalesce("component", "node")))
-            if most > pivots:
-                contested, most = self._contested(self._within_reach(contested, F.col("outsiders") > pivots))
-            if not most:
+            defaults = {"component": F.coalesce("component", "node"), "reach": F.col("n_shingles")}
+            contested, most = self._contested(labelled.withColumns(defaults))
+            if most["buckets"] and most["members"] >= _CROWDED_MEMBERS:
+                contested, most = self._contested(self._within_reach(contested))
+            if not most["buckets"]:
                 return components
-            has_turn = F.pmod(F.xxhash64("node", F.lit(pivots)), F.ceil(F.col("outsiders") / pivots)) == 0
-            is_pivot = (F.col("component") != F.col("largest")) & has_turn
+            lot = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40
+            is_pivot = (F.col("component") != F.col("largest")) & (lot * F.col("outsiders") < pivots)
             new_links, count = self._verified(self._pivot_pairs(contested, is_pivot))
             if count:
                 links = links.union(new_links)
                 components = connected_components(links)
-            if most <= pivots:
+            if most["outsiders"] <= pivots:
                 return components
             waiting, pivots = contested.where(~is_pivot), pivots * _PIVOTS
 
@@ -147,45 +155,48 @@ class _Linker:
         sizes = (F.size(column).cast("long") for column in (F.array_intersect("a_set", "b_set"), "a_set", "b_set"))
         return self.scratch.stage_and_count(joined.where(self._similar(*sizes)).select("a", "b"))
 
-    def _contested(self, members: DataFrame) -> tuple[DataFrame, int]:
-        """The members of buckets that span several components, and the most ``outsiders`` that any bucket has.
+    def _contested(self, members: DataFrame) -> tuple[DataFrame, dict]:
+        """The members of buckets that span several components, and the number and greatest sizes of those buckets.
 
         Outsiders are the members that are not in the bucket's ``largest`` component.
         """
-        members = self.scratch.stage(members.select("bucket", "node", "n_shingles", "component"))
+        members = self.scratch.stage(members.select("bucket", "node", "n_shingles", "reach", "component"))
         parts = members.groupBy("bucket", "component").agg(
             F.count("*").alias("part"), F.min("n_shingles").alias("least")
         )
         buckets = parts.groupBy("bucket").agg(
             F.max(F.struct("part", "component"))["component"].alias("largest"),
             (F.sum("part") - F.max("part")).alias("outsiders"),
-            F.ceil(F.sum("part") / _MEMBERS_PER_BLOCK).alias("blocks"),
+            F.sum("part").alias("members"),
             F.min("least").alias("fewest_shingles"),
         )
-        mixed, measured = self.scratch.stage_and_measure(
-            buckets.where(F.col("outsiders") > 0), rows=F.count("*"), most=F.max("outsiders")
-        )
-        return members.join(broadcast_if_few(mixed, measured["rows"]), "bucket"), measured["most"] or 0
+        sizes = {"buckets": F.count("*"), "members": F.max("members"), "outsiders": F.max("outsiders")}
+        mixed, most = self.scratch.stage_and_measure(buckets.where(F.col("outsiders") > 0), **sizes)
+        return members.join(broadcast_if_few(mixed, most["buckets"]), "bucket"), most
 
-    def _within_reach(self, members: DataFrame, crowded: Column) -> DataFrame:
-        """Drop the members of ``crowded`` buckets that share too few shingles with all other components together.
+    def _within_reach(self, members: DataFrame) -> DataFrame:
+        """In crowded buckets, lower each member's ``reach`` to the shingles it shares with any other component.
 
-        A passage that many documents quote fills buckets with strangers. This rules them out without forming a pair.
+        A passage that many documents quote fills buckets with strangers. Their reach is too short for any link, which
+        rules them out without forming a pair.
         """
+        crowded = F.col("members") >= _CROWDED_MEMBERS
         nodes = members.where(crowded).select("node", "component").distinct()
         held = nodes.join(self.sets, "node").select("node", "component", F.explode("shingles").alias("shingle"))
         holders = held.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("crosses"))
         crossing = broadcast_if_few(*self.scratch.stage_and_count(holders.where("crosses").select("shingle")))
         overlaps = held.join(crossing, "shingle").groupBy("node").agg(F.count("*").alias("overlap"))
         reaches = self._similar(F.col("overlap"), F.col("n_shingles"), F.greatest("overlap", "fewest_shingles"))
-        return members.join(overlaps, "node", "left").where(~crowded | reaches)
+        remaining = members.join(overlaps, "node", "left").where(~crowded | reaches)
+        return remaining.withColumn("reach", F.when(crowded, F.col("overlap")).otherwise(F.col("reach")))
 
     def _pivot_pairs(self, members: DataFrame, is_pivot: Column) -> DataFrame:
         """Each pivot with the members of other components in its bucket, which is dealt out in blocks."""
-        dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-        pivot = F.struct("node", "n_shingles", "component").alias("pivot")
+        blocks = F.ceil(F.col("members") / _MEMBERS_PER_BLOCK)
+        dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+        every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+        pivot = F.struct("node", "n_shingles", "reach", "component").alias("pivot")
         met = dealt.join(members.where(is_pivot).select("bucket", every_block, pivot), ["bucket", "block"])
-        sizes = F.col("n_shingles"), F.col("pivot.n_shingles")
-        possible = met.where((F.col("component") != F.col("pivot.component")) & self._similar(F.least(*sizes), *sizes))
+        could_link = self._similar(F.least("reach", "pivot.reach"), F.col("n_shingles"), F.col("pivot.n_shingles"))
+        possible = met.where((F.col("component") != F.col("pivot.component")) & could_link)
         return possible.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))

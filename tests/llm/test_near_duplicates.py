@@ -45,7 +45,6 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, width):
 
 
 def test_crowded_buckets_lose_no_link(spark, no_broadcasts, monkeypatch):
-    monkeypatch.setattr("patchmine.llm.near_duplicates._PIVOTS", 5)
     monkeypatch.setattr("patchmine.llm.near_duplicates._MEMBERS_PER_BLOCK", 16)
     chance, passage = random.Random(0), prose(0, 100)
     quoting = [f"{passage} {prose(seed, 20)}" for seed in range(1, 80)]
