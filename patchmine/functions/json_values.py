@@ -1,14 +1,19 @@
 """Strict JSON parsing, and inspection of values whose shape is not known in advance.
 
-Spark's parsers stop after the first value and ignore what follows. So the text is put inside an envelope
-first, whose end the parser reaches only if the text is exactly one complete value.
+Spark's parsers stop after the first value and ignore what follows. So the text is put in an array, before a seal
+that it cannot know. The seal comes out as the second item only if the text is exactly one complete value.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from patchmine.functions.binding import let
 
+_SEAL = f"seal{secrets.token_hex(8)}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,13 +27,24 @@ def parse_object(text: Column | str, schema: str) -> Column:
     ``from_json`` is the faster parser, but cannot tell a mistyped field from broken syntax. The few texts
     that it has any trouble with go to ``parse_variant``, which can.
     """
-    envelope = F.from_json(_in_envelope(text), _envelope_schema(schema), _STRICT_JSON)
-    return F.coalesce(_sole_value(envelope), parse_variant(text, schema))
+
+    def unsealed(parsed: Column) -> Column:
+        intact = parsed["trouble"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
+        return F.when(intact, F.get(parsed[_SEAL], 0).dropFields(_SEAL))
+
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    envelope = StructType().add(_SEAL, ArrayType(StructType.fromDDL(schema).add(_SEAL, "boolean")))
+    quickly = let(F.from_json(sealed, envelope.add("trouble", "string"), _STRICT_JSON), unsealed)
+    return F.coalesce(quickly, parse_variant(text, schema))
 
 
 def parse_variant(text: Column | str, as_type: str = "variant") -> Column:
     """The JSON value of a text as ``as_type``, or null if it is unreadable or of another shape."""
-    return _sole_value(F.try_variant_get(F.try_parse_json(_in_envelope(text)), "$", _envelope_schema(as_type)))
+
+    def unsealed(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, "$[1]", "string") == _SEAL, F.try_variant_get(parsed, "$[0]", as_type))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))), unsealed)
 
 
 def members(value: Column) -> Column:
@@ -51,19 +67,3 @@ def value_type(value: Column) -> Column:
         .when(items(value).isNotNull(), "array")
         .otherwise(F.coalesce(F.try_element_at(scalar_types, F.schema_of_variant(value)), F.lit("number")))
     )
-
-
-def _in_envelope(text: Column | str) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-
-
-def _envelope_schema(value_schema: str) -> str:
-    return f"struct<values: array<{value_schema}>, closed: boolean, trouble: string>"
-
-
-def _sole_value(envelope: Column) -> Column:
-    def unwrapped(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["trouble"].isNull() & (F.array_size(parsed["values"]) == 1)
-        return F.when(intact, F.get(parsed["values"], 0))
-
-    return let(envelope, unwrapped)

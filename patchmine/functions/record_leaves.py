@@ -6,6 +6,7 @@ in advance; a loop over variants gets around that, but is interpreted and severa
 
 import json
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,7 +18,17 @@ _LEAVES = "array<struct<origin: string, name: string, value_type: string, text:
 _ARROW_LEAVES = pa.list_(
     pa.struct({**dict.fromkeys(("origin", "name", "value_type", "text"), pa.string()), "items": pa.int32()})
 )
-_VALUE_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array"}
+_ENCODER = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False)
+
+
+@dataclass(frozen=True)
+class _Fraction:
+    """A number with a point or an exponent, as written. A float would turn 1e999 into ``Infinity``."""
+
+    text: str
+
+
+_VALUE_TYPES = {str: "string", int: "number", _Fraction: "number", bool: "boolean", list: "array"}
 
 
 def record_leaves(content: Column | str) -> Column:
@@ -30,13 +41,12 @@ def record_leaves(content: Column | str) -> Column:
 
 
 def _leaves_of_all(contents: pa.Array) -> pa.Array:
-    first_value = json.JSONDecoder().raw_decode
+    first_value = json.JSONDecoder(parse_float=_Fraction).raw_decode
     records = (first_value(content.as_py().lstrip())[0] for content in contents)
     return pa.array((list(_leaves(record)) for record in records), _ARROW_LEAVES)
 
 
 def _leaves(record: dict) -> Iterator[tuple]:
-    to_json = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode
     objects = [("metadata", "", record["cveMetadata"]), ("cna", "", record["containers"]["cna"])]
     while objects:
         origin, prefix, members = objects.pop()
@@ -47,7 +57,18 @@ def _leaves(record: dict) -> Iterator[tuple]:
             if isinstance(value, dict):
                 objects.append((origin, name + "_", value))
                 continue
-            text = value if isinstance(value, str) else to_json(value)
+            text = value if isinstance(value, str) else _to_json(value)
             items = len(value) if isinstance(value, list) else None
             # JSON escapes can spell half a surrogate pair, which UTF-8 cannot hold.
             yield origin, name.encode(errors="replace"), _VALUE_TYPES[type(value)], text.encode(errors="replace"), items
+
+
+def _to_json(value: object) -> str:
+    if isinstance(value, _Fraction):
+        return value.text
+    try:
+        return _ENCODER.encode(value)
+    except TypeError:
+        if isinstance(value, list):
+            return f"[{','.join(map(_to_json, value))}]"
+        return "{" + ",".join(f"{_ENCODER.encode(key)}:{_to_json(item)}" for key, item in value.items()) + "}"

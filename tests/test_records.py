@@ -87,6 +87,7 @@ def test_status_agrees_with_a_strict_parser_on_damaged_text(spark):
     mistyped = record(2, descriptions={"value": [1]}, problemTypes=[{"descriptions": "none"}, 3], title=[{}])
     contents = [
         *[FULL_RECORD + tail for tail in (" \n", "x", "}", "]", "{}", ",{}", ",null", ",")],
+        *[FULL_RECORD + tail for tail in ('],"x":[1', '],"closed":true} junk', ',{}],"x":[{}', "]}", ',"seal"]')],
         *["[]", "null", "5", '"text"', " ", f"[{FULL_RECORD}]", FULL_RECORD.replace('"', "'")],
         *[json.dumps({"containers": {"cna": cna}, "cveMetadata": {"cveId": "x"}}) for cna in ("", [], [{}], 1, {})],
         *[json.dumps({"cveMetadata": metadata}) for metadata in ([{"cveId": "x"}], {"CVEID": "x"}, "x", None)],
