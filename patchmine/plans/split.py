@@ -11,6 +11,7 @@ from patchmine.plans.background import Background
 from patchmine.schemas import HUNKS, PATCHES, REJECTS
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Snapshot, Store
+from patchmine.sources.tables import could_match
 
 _ROWS_OF = {HUNKS: diffs.hunk_rows, PATCHES: diffs.patch_rows}
 
@@ -38,7 +39,8 @@ def add_commits(store: Store, commit_text: DataFrame) -> Snapshot:
     draft = store.draft()
     unseen = diffs.with_message(commit_text).dropDuplicates(["url"])
     if PATCHES in draft:
-        unseen = unseen.join(draft.read(PATCHES).where("file_pos = 0"), "url", "left_anti")
+        stored = draft.read(PATCHES).where(could_match(commit_text.select("url")))
+        unseen = unseen.join(stored.where("file_pos = 0"), "url", "left_anti")
     with Scratch(store.spark) as scratch, Background(store.spark) as background:
         commits, count = scratch.stage_and_count(diffs.check_commits(unseen))
         files = diffs.changed_files(commits)

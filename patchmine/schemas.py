@@ -13,6 +13,9 @@ CORE_TABLES = (CVE, REPOSITORY, PATCHES, HUNKS)
 REJECTS = "rejects"
 TREE_FILES = "tree_files"
 
+# The columns by which a refresh looks up stored rows.
+LOOKUP_COLUMNS = {TREE_FILES: ("path",), CVE: ("path", "cve_id"), REPOSITORY: ("cve_id", "url"), PATCHES: ("url",)}
+
 
 class Collection(NamedTuple):
     """The four collected tables, in the order of ``CORE_TABLES``."""
@@ -45,14 +48,16 @@ CHANGE_FEED_SCHEMA = """
 
 COMMIT_TEXT_SCHEMA = "url string, diff string, patch string, error string"
 
+RECORDED_RESPONSE_SCHEMA = """
+    response_id bigint, request_url string, status int, charset string, body binary, fetched_at timestamp"""
+
 INPUT_SCHEMAS = {
     "raw_cve": TREE_SCHEMA,
     "raw_cve_prev": TREE_SCHEMA,
     "cve_changes": CHANGE_FEED_SCHEMA,
     "commit_text": COMMIT_TEXT_SCHEMA,
-    "http_responses": """
-        response_id bigint, request_url string, status int, charset string, body binary,
-        fetched_at timestamp""",
+    "http_responses": RECORDED_RESPONSE_SCHEMA,
+    "retry_responses": RECORDED_RESPONSE_SCHEMA,
     "stored_cve": """
         cve_id string, state string, assigner_short_name string, date_published timestamp,
         date_updated timestamp, meta_title string, descriptions array<string>, reference_urls array<string>,

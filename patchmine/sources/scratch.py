@@ -6,6 +6,7 @@ joins broadcast it only when it really is small.
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from pathlib import Path
 from typing import Self
 
@@ -16,6 +17,8 @@ from patchmine.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BLOOM_FILTER = {"enabled": "true", "fpp": "0.0001"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -38,11 +41,19 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def write_observed(frame: DataFrame, folder: str, *partition_by: str, **measures: Column) -> dict:
-    """Write Parquet to a new folder and return aggregates of the rows, gathered in the same pass."""
+def write_observed(
+    frame: DataFrame, folder: str, *partition_by: str, lookup_columns: Sequence[str] = (), **measures: Column
+) -> dict:
+    """Write Parquet to a new folder and return aggregates of the rows, gathered in the same pass.
+
+    ``lookup_columns`` get Bloom filters, by which a search for some of their values skips whole row groups.
+    """
+    options = {"parquet.bloom.filter.adaptive.enabled": "true"}
+    for column in lookup_columns:
+        options |= {f"parquet.bloom.filter.{name}#{column}": value for name, value in _BLOOM_FILTER.items()}
     observation = Observation()
     observed = frame.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
-    observed.write.parquet(folder, partitionBy=list(partition_by) or None)
+    observed.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
     return observation.get
 
 

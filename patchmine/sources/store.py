@@ -5,20 +5,20 @@ follow the newest manifest, so they see all of a job's writes or none, and nothi
 is being read. A store takes one writer at a time.
 
 A merge writes only the changed rows and the keys that they replace. Reading drops the older rows with those
-keys, and the table is rewritten once such keys have piled up.
+keys by a broadcast, and the table is rewritten before they outgrow one. Small folders are folded together.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patchmine.schemas import CORE_TABLES, Collection
+from patchmine.schemas import CORE_TABLES, LOOKUP_COLUMNS, Collection
 from patchmine.sources.filesystem import FileSystem
 from patchmine.sources.scratch import write_observed
 
@@ -27,9 +27,7 @@ logger = logging.getLogger(__name__)
 # Paths, ids and urls take about a hundred bytes each, so this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 250_000
 
-# Either of these has a table rewritten: about weekly for a stream that merges every ten minutes.
-MAX_REPLACED_SHARE = 0.1
-MAX_MERGES = 1_000
+MAX_FOLDERS = 32
 
 _PART = "_part"
 _REPLACES = "_replaces"
@@ -45,10 +43,11 @@ class TableEntry:
     merge_key: list[str] = field(default_factory=list)
     merges: int = 0
     replaced_keys: int = 0
+    folder_rows: dict[str, int] = field(default_factory=dict)
 
-    def needs_rewrite(self) -> bool:
-        tolerated_keys = max(MAX_BROADCAST_KEYS, MAX_REPLACED_SHARE * self.rows_written)
-        return self.merges > MAX_MERGES or self.replaced_keys > tolerated_keys
+    def stored_schema(self) -> StructType:
+        """The columns in the files: those of the table, the number of the merge, and the mark of a replaced key."""
+        return StructType.fromJson(self.schema).add(_PART, "integer").add(_REPLACES, "boolean")
 
 
 class Store:
@@ -152,12 +151,13 @@ class Snapshot:
         if not entry.replaced_keys:
             return spark.read.schema(schema).parquet(*folders)
 
-        reader = spark.read.schema(schema.add(_PART, "integer").add(_REPLACES, "boolean"))
+        reader = spark.read.schema(entry.stored_schema())
         rows = reader.parquet(*folders).where(f"{_REPLACES} IS NULL")
         markers = reader.parquet(*folders[1:]).where(_REPLACES)
         replaced = markers.selectExpr(*[f"`{column}` AS `newer_{column}`" for column in (*entry.merge_key, _PART)])
         same_key = " AND ".join(f"`{column}` = `newer_{column}`" for column in entry.merge_key)
         outdated = F.expr(f"{same_key} AND coalesce({_PART}, 0) < newer_{_PART}")
+        # Only the rewrite that follows a large merge sees more keys than this.
         if entry.replaced_keys <= MAX_BROADCAST_KEYS:
             replaced = F.broadcast(replaced)
         return rows.join(replaced, outdated, "left_anti").drop(_PART, _REPLACES)
@@ -179,8 +179,8 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Make ``rows`` the whole table. A table that is partitioned into folders can only be replaced."""
-        folder = self._new_folder(name)
-        count = write_observed(rows, f"{self.store.root}/{folder}", *partition_by, rows=F.count("*"))["rows"]
+        folder, written = self._write(name, rows, *partition_by)
+        count = written["rows"]
         self.tables[name] = TableEntry(rows.schema.jsonValue(), [folder] if count else [], count)
         return count
 
@@ -206,25 +206,24 @@ class Draft(Snapshot):
         if replaced_keys is not None:
             markers = replaced_keys.withColumn(_REPLACES, F.lit(True))
             part = part.unionByName(markers, allowMissingColumns=True)
-        folder = self._new_folder(name)
-        written = write_observed(
-            part.withColumn(_PART, F.lit(len(entry.folders))),
-            f"{self.store.root}/{folder}",
-            rows=F.count_if(F.col(_REPLACES).isNull()),
-            keys=F.count(_REPLACES),
-        )
-        if written["rows"] or written["keys"]:
+        number = max(entry.merges + 1, len(entry.folders))
+        folder, written = self._write(name, part.withColumn(_PART, F.lit(number)), keys=F.count(_REPLACES))
+        added = written["rows"] - written["keys"]
+        if written["rows"]:
             self.tables[name] = TableEntry(
                 schema=schema.jsonValue(),
                 folders=[*entry.folders, folder],
-                rows_written=entry.rows_written + written["rows"],
+                rows_written=entry.rows_written + added,
                 merge_key=key,
-                merges=entry.merges + bool(written["keys"]),
+                merges=number,
                 replaced_keys=entry.replaced_keys + written["keys"],
+                folder_rows={**entry.folder_rows, folder: written["rows"]},
             )
-        if self.tables[name].needs_rewrite():
+        if self.tables[name].replaced_keys > MAX_BROADCAST_KEYS:
             self.replace(name, self.read(name))
-        return written["rows"]
+        elif len(self.tables[name].folders) > MAX_FOLDERS:
+            self._fold_newest_folders(name)
+        return added
 
     def save_progress(self) -> None:
         """Let a rerun with the same run id skip the writes made so far."""
@@ -238,8 +237,22 @@ class Draft(Snapshot):
         logger.info("published version %d of %s: %s", self.version, self.store.root, self.report)
         return Snapshot(self.store, self.version, dict(self.tables), self.report)
 
-    def _new_folder(self, name: str) -> str:
-        return f"{name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, name: str, frame: DataFrame, *partition_by: str, **measures: Column) -> tuple[str, dict]:
+        folder = f"{name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
+        path, keys = f"{self.store.root}/{folder}", LOOKUP_COLUMNS.get(name, ())
+        return folder, write_observed(frame, path, *partition_by, lookup_columns=keys, rows=F.count("*"), **measures)
+
+    def _fold_newest_folders(self, name: str) -> None:
+        """Copy the newest folders into one, back to one that outweighs them all, so that rows are seldom copied."""
+        entry = self.tables[name]
+        sizes, first = [entry.folder_rows.get(folder, 0) for folder in entry.folders], len(entry.folders) - 2
+        while first > 1 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        newest = self.store.spark.read.schema(entry.stored_schema()).parquet(*self.folders(name)[first:])
+        folder, written = self._write(name, newest)
+        folders = [*entry.folders[:first], folder]
+        folder_rows = dict(zip(folders, [*sizes[:first], written["rows"]]))
+        self.tables[name] = replace(entry, folders=folders, folder_rows=folder_rows)
 
     def _save(self, path: str) -> None:
         tables = {name: asdict(entry) for name, entry in self.tables.items()}

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patchmine.schemas import INPUT_SCHEMAS, Collection
 from patchmine.sources.filesystem import FileSystem
@@ -13,6 +14,7 @@ STORED_INPUTS = ("stored_cve", "stored_repository", "stored_patches", "stored_hu
 _FEW_FILES = 16
 _MAX_FILES_TO_NAME = 5_000
 _MIN_BYTES_PER_TASK = 2 << 20
+_MAX_PUSHED_KEYS = 1_000
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,6 +73,16 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return matching(table if len(files) > _MAX_FILES_TO_NAME else table.where(file_path.isin(files)))
 
 
+def could_match(keys: DataFrame) -> Column:
+    """A filter that passes every row whose key is in the one column of ``keys``, to go before a join with them.
+
+    Few keys are named in it, so that Parquet skips the row groups that lack them. Many would be in all of those.
+    """
+    (name,) = keys.columns
+    values = keys.distinct().limit(_MAX_PUSHED_KEYS + 1).toArrow()[name]
+    return F.col(name).isin(values.drop_null().to_pylist()) if len(values) <= _MAX_PUSHED_KEYS else F.lit(True)
+
+
 def _files_behind(table: DataFrame) -> Sequence[str]:
     """``inputFiles`` left in the JVM, since copying a million names into Python takes minutes."""
     return table._jdf.inputFiles()

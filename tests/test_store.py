@@ -51,7 +51,7 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert rows(store.read("t")) == [("a", 1)]
 
 
-@pytest.mark.parametrize("limits", [{"MAX_MERGES": 3}, {"MAX_BROADCAST_KEYS": 0, "MAX_REPLACED_SHARE": 0.4}])
+@pytest.mark.parametrize("limits", [{"MAX_FOLDERS": 3}, {"MAX_BROADCAST_KEYS": 4}])
 def test_merges_agree_with_a_list_and_are_folded_in_time(spark, store, monkeypatch, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(store_module, name, limit)
@@ -62,9 +62,22 @@ def test_merges_agree_with_a_list_and_are_folded_in_time(spark, store, monkeypat
         draft.merge("t", table(spark, *added), keys(spark, *replaced) if replaced else None)
         expected = sorted([row for row in expected if row[0] not in replaced] + added)
         assert rows(draft.read("t")) == expected
+        assert "hashpartitioning" not in draft.read("t")._jdf.queryExecution().executedPlan().toString()
     assert len(draft.folders("t")) < 8
 
 
+def test_appends_are_folded_without_copying_the_large_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
+    draft = store.draft()
+    for size in (5, 1000):
+        draft.append("t", spark.range(size).coalesce(1))
+    large = draft.folders("t")
+    for _ in range(9):
+        draft.append("t", spark.range(1).coalesce(1))
+        assert draft.folders("t")[:2] == large and len(draft.folders("t")) <= 4
+    assert draft.read("t").count() == draft.shapes("t")["t"]["rows"] == 1014
+
+
 def test_a_merge_may_add_columns_and_change_its_key_but_not_a_type(spark, store):
     draft = store.draft()
     draft.replace("t", table(spark, ("a", 1), ("b", 2), ("c", 3)))
