@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.functions.identifiers import content_digest, is_cve_file
+from patchmine.sources.scratch import Scratch
+from patchmine.sources.tables import could_match
+
+# The bitmap of changed paths has at most 2 ** 21 cells of 64 bits.
+_CELL_BITS = 21
 
 
 def file_digests(tree: DataFrame) -> DataFrame:
@@ -14,14 +19,20 @@ def file_digests(tree: DataFrame) -> DataFrame:
 def changes_since(known: DataFrame, tree: DataFrame) -> DataFrame:
     """The paths at which ``tree`` differs from ``known`` digests, with ``change_type`` and new ``content``.
 
-    The older side is shuffled as digests, with its other columns. The tree is read only once: looking the
-    changed paths up afterwards would shuffle it all the same once they are too many to broadcast.
+    Both sides are compared as digests. The tree is then read again behind a bitmap of the changed paths, whose
+    size is fixed however many they are, so hardly any unchanged text is shuffled.
     """
-    digest, content = F.col("digest"), F.col("content")
-    both = known.join(tree.select("path", "content"), "path", "full")
-    change_type = F.when(digest.isNull(), "added").when(content.isNull(), "deleted").otherwise("modified")
-    differing = both.where(~digest.eqNullSafe(content_digest(content)))
-    return differing.withColumn("change_type", change_type).drop("digest")
+    old, new = F.col("digest"), F.col("new_digest")
+    both = known.join(file_digests(tree).toDF("path", "new_digest"), "path", "full")
+    change_type = F.when(old.isNull(), "added").when(new.isNull(), "deleted").otherwise("modified")
+    differing = both.where(~old.eqNullSafe(new)).withColumn("change_type", change_type).drop("digest", "new_digest")
+    differing = Scratch(tree.sparkSession).stage(differing)
+
+    cell = F.shiftrightunsigned(F.xxhash64("path"), 64 - _CELL_BITS).alias("cell")
+    bit = F.expr("shiftleft(1L, int(xxhash64(path) & 63))")
+    bitmap = F.broadcast(differing.groupBy(cell).agg(F.bit_or(bit).alias("bits")))
+    likely = tree.select("path", "content", cell).join(bitmap, "cell").where(bit.bitwiseAND(F.col("bits")) != 0)
+    return differing.join(likely.select("path", "content"), "path", "left")
 
 
 def snapshot_changes(old_tree: DataFrame, new_tree: DataFrame) -> DataFrame:
@@ -51,7 +62,7 @@ def unapplied_changes(feed: DataFrame, applied: DataFrame) -> DataFrame:
     ``applied`` holds the highest ``seq`` seen so far per path. Changes at or below it are repeats or arrived
     late, and must not undo what came after them.
     """
-    seen = applied.select(F.col("path").alias("seen_path"), F.col("seq").alias("seen_seq"))
+    seen = applied.where(could_match(feed.select("path"))).selectExpr("path AS seen_path", "seq AS seen_seq")
     superseded = (F.col("path") == F.col("seen_path")) & (F.col("seq") <= F.col("seen_seq"))
     content = F.when(F.col("change_type") != "deleted", F.col("content"))
     return latest_changes(feed).join(seen, superseded, "left_anti").select("path", "seq", content.alias("content"))

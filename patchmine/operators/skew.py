@@ -5,6 +5,7 @@ one side is an aggregate on the join key, as with totals per commit, it cannot,
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -19,17 +20,32 @@ _TRACKED_KEYS = 3_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
+# The tasks' sketches are merged by this many reducers, and only their top keys are added up in one place.
+_MERGE_GROUPS = 64
 
-def hot_keys(frame: DataFrame, key: str) -> dict[str, int]:
-    """The number of pieces to cut each frequent value of ``key`` into, from one sketch of the column."""
+
+def hot_keys(frame: DataFrame, key: str, partners: DataFrame | None = None) -> dict[str, int]:
+    """The number of pieces to cut each frequent value of ``key`` into, from sketches of the column.
+
+    Where the other side of the join has many rows per key, pass it as ``partners``. Pieces are then sized by the
+    rows that come out of the join, the product of both sides.
+    """
     rows_per_salt = int(frame.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
     sketch = F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
-    frequent = frame.agg(sketch).first()[0]
-    return {
-        value: min(math.ceil(rows / rows_per_salt), MAX_SALTS)
-        for value, rows in frequent
-        if value is not None and rows > rows_per_salt
+    groups = frame.select(key, (F.spark_partition_id() % _MERGE_GROUPS).alias("_group")).dropna().groupBy("_group")
+    tops = groups.agg(sketch.alias("top")).select(F.inline("top")).toArrow()
+    tops = tops.group_by("item").aggregate([("count", "sum")])
+    counts = Counter(dict(zip(tops["item"].to_pylist(), tops["count_sum"].to_pylist())))
+    frequent = {value: rows for value, rows in counts.most_common(MAX_HOT_KEYS) if rows > 1}
+    matches = {}
+    if partners is not None and frequent:
+        named = F.broadcast(frame.sparkSession.createDataFrame(pa.table({key: list(frequent)})))
+        matches = dict(partners.join(named, key).groupBy(key).count().collect())
+    pieces = {
+        value: min(math.ceil(rows * matches.get(value, 1) / rows_per_salt), rows, MAX_SALTS)
+        for value, rows in frequent.items()
     }
+    return {value: count for value, count in pieces.items() if count > 1}
 
 
 def salted_join(

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from patchmine.operators.changes import snapshot_changes
 from patchmine.operators.skew import ROWS_PER_SALT_SETTING, hot_keys, salted_join
 from patchmine.plans.fetch import texts_from_table
 from patchmine.queries.catalog import all_queries
-from patchmine.sources.tables import load_table, rows_with_keys
+from patchmine.sources.tables import could_match, load_table, rows_with_keys
 from tests.helpers import rows, settings
 from tests.test_queries_match_sql import assert_matches_sql
 
@@ -28,6 +29,16 @@ def plan_of(spark, data_root, capsys):
     return explain
 
 
+def plan_metrics(collected, node_name: str, metric: str) -> list[int]:
+    """A metric of every node of one kind, in a plan that has run without adaptive execution."""
+    nodes, values = [collected._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName().strip() == node_name:
+            values.append(node.metrics().apply(metric).value())
+    return values
+
+
 def skewed_sides(spark):
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 30 == 1, "hot but unmatched")
     left = spark.range(6000).withColumn("key", key.when(F.col("id") > 2, F.col("id").cast("string")))
@@ -43,6 +54,32 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
         assert rows(salted_join(left, right, "key", how)) == rows(left.join(right, "key", how))
 
 
+def test_salts_follow_the_product_of_both_sides(spark):
+    links, files = (spark.range(count).select(F.lit("u").alias("url")) for count in (9000, 300))
+    assert hot_keys(links, "url") == {}
+    assert hot_keys(links, "url", partners=files) == {"u": 270}
+
+
+def test_checkouts_are_compared_without_shuffling_unchanged_texts(spark):
+    old = spark.range(5000).selectExpr("string(id) AS path", "repeat('x', 100) AS content")
+    new = old.withColumn("content", F.expr("if(path = '7', 'edited', content)"))
+    with settings(spark, {**LARGE_TABLES, "spark.sql.adaptive.enabled": "false"}):
+        changed = snapshot_changes(old, new)
+        assert changed.collect() == [("7", "modified", "edited", False)]
+        assert set(plan_metrics(changed, "Exchange", "shuffleRecordsWritten")) == {1}
+
+
+def test_a_small_batch_reads_a_small_share_of_a_stored_table(spark, store):
+    draft = store.draft()
+    draft.replace("cve", spark.range(40_000, numPartitions=20).selectExpr("md5(string(id)) AS path", "'old' AS state"))
+    paths = spark.range(12).selectExpr("md5(string(id)) AS path")
+    draft.merge("cve", paths.withColumn("state", F.lit("new")), paths)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = draft.read("cve").where(could_match(paths)).select("state")
+        assert found.collect() == [("new",)] * 12
+        assert sum(plan_metrics(found, "Scan parquet", "numOutputRows")) < 40_000 / 9
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
     left, right = skewed_sides(spark)
     with settings(spark, {**LARGE_TABLES, ROWS_PER_SALT_SETTING: "50"}):
