@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from patchmine.functions import diff_text
 from patchmine.functions.identifiers import cwe_ids, id_year
 from patchmine.operators import distributions
-from patchmine.operators.citations import commit_hunk_counts, cves_by_id, file_totals, per_citation
+from patchmine.operators.citations import citing_cves, commit_hunk_counts, cves_by_id, file_totals, per_citation
 from patchmine.operators.fields import with_metric_scores
 from patchmine.operators.ranking import heaviest, percent, top_k_per_group
-from patchmine.operators.skew import hot_keys, salted_join
 from patchmine.schemas import Collection
+from patchmine.sources.scratch import Scratch
 
 LANGUAGE = "programming_language"
 
@@ -105,17 +105,10 @@ def repository_profiles(tables: Collection) -> DataFrame:
 
 def most_fixed_files(tables: Collection, k: int = 10) -> DataFrame:
     """Per project, the ``k`` file paths in which the most CVEs needed a fix."""
-    # Beside one row per citing CVE comes one per commit, with a null id. Commits and hunks are counted on
-    # the latter, so a single join serves all three measures.
-    per_cve, per_commit = ("repo", "url", "cve_id"), ("repo", "url")
-    links = tables.repository.groupingSets([per_cve, per_commit], *per_cve).agg(
-        (F.grouping("cve_id") == 1).alias("is_commit")
-    )
-    touched = salted_join(links, commit_hunk_counts(tables, "file_path"), "url", hot=hot_keys(tables.repository, "url"))
-    counts = touched.groupBy("repo", "file_path").agg(
-        F.count_distinct("cve_id").alias("cves"),
-        F.count_if("is_commit").alias("commits"),
-        F.sum(F.when(F.col("is_commit"), F.col("hunks"))).alias("hunks"),
+    paths = Scratch(tables.hunks.sparkSession).stage(commit_hunk_counts(tables, "file_path"))
+    sizes = per_citation(tables.repository, paths, by="repo").groupBy("repo", "file_path")
+    counts = citing_cves(tables.repository, "repo", paths.drop("hunks")).join(
+        sizes.agg(F.count("*").alias("commits"), *_sums("hunks")), ["repo", "file_path"]
     )
     return top_k_per_group(counts, "repo", "cves", "file_path", k)
 

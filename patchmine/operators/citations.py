@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patchmine.operators.frames import count_by_source, first_per_key
 from patchmine.operators.skew import hot_keys, salted_join
 from patchmine.schemas import Collection
+from patchmine.sources.scratch import Scratch
 
 
 def cves_by_id(cves: DataFrame, *columns: str) -> DataFrame:
@@ -33,7 +34,25 @@ def per_citation(repository: DataFrame, per_url: DataFrame, by: str = "cve_id")
 def cited_files(tables: Collection) -> DataFrame:
     """Each counted file once for every CVE that cites its commit, with the commit's url and message."""
     files = counted_files(tables.patches.select("url", "file_pos", "file_id", "message"))
-    return per_citation(tables.repository, files)
+    links = tables.repository.select("cve_id", "url").distinct()
+    return salted_join(links, files, "url", hot=hot_keys(tables.repository, "url", partners=tables.patches))
+
+
+def citing_cves(links: DataFrame, by: str, traits: DataFrame) -> DataFrame:
+    """Per value of ``by`` and trait, the number of distinct ``cves`` that link to a commit with that trait.
+
+    ``links`` has ``by``, ``cve_id`` and ``url``. ``traits`` has ``url`` and the columns that make a trait, such as a
+    path that the commit changes. CVEs that cite the same commits are joined as one weighted row, so a commit with
+    many CVEs and many traits costs their sum and not their product.
+    """
+    scratch, trait = Scratch(links.sparkSession), traits.drop("url").columns
+    links = links.select(by, "cve_id", "url").distinct()
+    cited = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "url")) for half in range(2))).alias("cited")
+    alike = links.groupBy(by, "cve_id").agg(cited).groupBy(by, "cited")
+    stand_ins = scratch.stage(alike.agg(F.min("cve_id").alias("cve_id"), F.count("*").alias("cves")).drop("cited"))
+    weighted = scratch.stage(links.join(stand_ins, [by, "cve_id"]))
+    met = salted_join(weighted, traits, "url", hot=hot_keys(weighted, "url", partners=traits))
+    return met.drop("url").distinct().groupBy(by, *trait).agg(F.sum("cves").alias("cves"))
 
 
 def with_hunks(files: DataFrame, hunks: DataFrame, *hunk_columns: str) -> DataFrame:
