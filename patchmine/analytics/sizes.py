@@ -1,5 +1,6 @@
 """How large hunks are, in lines and in words."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,12 +105,13 @@ def hunk_length_inliers(hunks: DataFrame) -> DataFrame:
 
 def hunk_length_histogram(hunks: DataFrame, bins: int = 100) -> DataFrame:
     """The lengths of ``hunk_length_inliers`` in equal bins over their range; no rows without lengths."""
-    inliers, length = hunk_length_inliers(hunks), F.col("hunk_length")
-    low, high = inliers.agg(F.min(length), F.max(length)).first()
+    table = distributions.trim_iqr_outliers(frequencies(hunks, "hunk_length"), "hunk_length").toArrow()
+    inliers, length = hunks.sparkSession.createDataFrame(table), F.col("hunk_length")
+    low, high = pc.min_max(table["hunk_length"]).as_py().values()
     if low is None:
         return histogram(inliers, length, 0, 1, bins, "hunks").limit(0)
     margin = 0.5 if low == high else 0
-    return histogram(inliers, length, low - margin, high + margin, bins, "hunks")
+    return histogram(inliers, length, low - margin, high + margin, bins, "hunks", F.col(FREQUENCY))
 
 
 def _word_lengths() -> dict:

@@ -46,16 +46,27 @@ def iqr_inliers(frame: DataFrame, value: str) -> DataFrame:
 
     The two bounds become literals, so the rows themselves are never shuffled.
     """
-    q1, q3 = quantile(value, 0.25), quantile(value, 0.75)
-    reach = 1.5 * (q3 - q1)
-    bounds = frequencies(frame, value).agg(q1 - reach, q3 + reach).first()
+    bounds = frequencies(frame, value).agg(*_fences(quantile(value, 0.25), quantile(value, 0.75))).first()
     lower, upper = (F.lit(bound).cast("double") for bound in bounds)
     inliers = frame.where(F.col(value).between(lower, upper))
     return inliers.withColumns({"lower_bound": lower, "upper_bound": upper})
 
 
-def histogram(frame: DataFrame, value: Column, low: float, high: float, bins: int, count_as: str) -> DataFrame:
-    """Count the values in equal bins from ``low`` to ``high``, empty bins included.
+def trim_iqr_outliers(table: DataFrame, value: str) -> DataFrame:
+    """The rows of a frequency table within 1.5 interquartile ranges of the quartiles."""
+    fences = _fences(*(quantile(value, q).over(Window.partitionBy()) for q in (0.25, 0.75)))
+    return table.withColumn("inside", F.col(value).between(*fences)).where("inside").drop("inside")
+
+
+def _fences(q1: Column, q3: Column) -> tuple[Column, Column]:
+    reach = 1.5 * (q3 - q1)
+    return q1 - reach, q3 + reach
+
+
+def histogram(
+    frame: DataFrame, value: Column, low: float, high: float, bins: int, count_as: str, weight: Column | int = 1
+) -> DataFrame:
+    """Count the values, each ``weight`` times, in equal bins from ``low`` to ``high``, empty bins included.
 
     A bin takes its lower edge, and the last bin takes ``high`` too. Values outside are ignored.
     """
@@ -68,7 +79,7 @@ def histogram(frame: DataFrame, value: Column, low: float, high: float, bins: in
     guess = F.least(F.floor((value - low) / step), F.lit(bins - 1))
     settled = guess - (value < edge(guess)).cast("int") + (value >= edge(guess + 1)).cast("int")
     index = F.least(settled, F.lit(bins - 1))
-    hits = frame.where(value.between(low, high)).select(index.alias("id"), F.lit(1).alias("hit"))
+    hits = frame.where(value.between(low, high)).select(index.alias("id"), F.lit(weight).alias("hit"))
     every_bin = frame.sparkSession.range(bins, numPartitions=1).withColumn("hit", F.lit(0))
     counts = hits.unionByName(every_bin).groupBy("id").agg(F.sum("hit").alias(count_as))
     return counts.select(
