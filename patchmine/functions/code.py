@@ -1,6 +1,7 @@
 """Lines of code with their variables taken out, so that the same mistake looks alike wherever it is made."""
 
 import re
+from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,11 +12,12 @@ from patchmine.functions.binding import let
 # A name or number that is not being called. Called names stay, because they carry a line's meaning.
 _VARIABLE = r"(?<!\w)\w++(?!\()"
 _WORD = re.compile(r"\w+", re.ASCII)
+_LINE = r"[^\n]*\n|[^\n]+"
 
 
 def code_lines(code: Column | str) -> Column:
     """The lines of a text, with their line ends."""
-    return F.regexp_extract_all(code, F.lit(r"[^\n]*\n|[^\n]+"), 0)
+    return F.regexp_extract_all(code, F.lit(_LINE), 0)
 
 
 def variables(line: Column | str) -> Column:
@@ -28,6 +30,15 @@ def line_shapes(code: Column | str) -> Column:
     return F.split(F.regexp_replace(F.regexp_replace(code, _VARIABLE, "_"), r"[ \t\r]+", ""), "\n")
 
 
+def line_edits(before: Column | str, after: Column | str) -> Column:
+    """A whole fix as edits of single lines: ``line_pos``, the ``old`` line, and the ``new`` lines in its place.
+
+    ``new`` is null for a deletion, and lacks the old line's indent. Inserted lines belong to the line after them, as
+    a guard does to what it guards, or at the very end to the line before.
+    """
+    return F.arrow_udf(_edits_of_all, "array<struct<line_pos: int, old: string, new: string>>")(before, after)
+
+
 def rewrite_template(old_line: Column | str, new_line: Column | str) -> Column:
     """The new line as a list in which fixed text alternates with places among the old line's variables."""
     # Spark looks items up by scanning, which is quadratic on the very long lines of minified code.
@@ -44,7 +55,31 @@ def apply_template(line: Column, template: Column) -> Column:
         return F.array_join(F.transform(template, text), "")
 
     indent, line_end = F.regexp_extract(line, r"^[ \t]*", 0), F.regexp_extract(line, r"\r?\n\z", 0)
-    return F.coalesce(F.concat(indent, let(variables(line), filled), line_end), F.lit(""))
+    line_break = F.concat(F.when(line_end == "\r\n", line_end).otherwise("\n"), indent)
+    lines = F.replace(let(variables(line), filled), F.lit("\n"), line_break)
+    return F.coalesce(F.concat(indent, lines, line_end), F.lit(""))
+
+
+def _edits_of_all(befores: pa.Array, afters: pa.Array) -> pa.Array:
+    edit = pa.struct({"line_pos": pa.int32(), "old": pa.string(), "new": pa.string()})
+    return pa.array(map(_edits, befores.to_pylist(), afters.to_pylist()), pa.list_(edit))
+
+
+def _edits(before: str | None, after: str | None) -> list[tuple]:
+    if not before or after is None:
+        return []
+    old, new = re.findall(_LINE, before), re.findall(_LINE, after)
+    outcomes: list[list[str]] = [[] for _ in old]
+    for _, start, end, new_start, new_end in SequenceMatcher(None, old, new).get_opcodes():
+        last = min(max(start, end - 1), len(old) - 1)
+        for place, line in enumerate(new[new_start:new_end], start):
+            outcomes[min(place, last)].append(line)
+
+    def relative(lines: list[str], anchor: str) -> str | None:
+        indent = anchor[: len(anchor) - len(anchor.lstrip(" \t"))]
+        return "\n".join(line.removeprefix(indent).rstrip("\r\n") for line in lines) if lines else None
+
+    return [(pos, old[pos], relative(lines, old[pos])) for pos, lines in enumerate(outcomes) if lines != [old[pos]]]
 
 
 def _templates(names: pa.Array, lines: pa.Array) -> pa.Array:

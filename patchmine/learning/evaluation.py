@@ -4,22 +4,22 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchmine.sources.filesystem import FileSystem
 from patchmine.sources.store import Snapshot, Store
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-_SCORE_DIGITS = 5
-
 
 class Learned(NamedTuple):
-    """A job's predictions, how to score them, and the fitted pipeline if the job has one."""
+    """A job's predictions, how to score them, and its model, which the job takes back in place of training."""
 
     predictions: DataFrame
     score: Callable[[DataFrame], dict]
-    model: PipelineModel | None = None
+    model: PipelineModel | DataFrame | None = None
 
     def publish(self, store: Store, name: str) -> Snapshot:
         """Publish the predictions as a table, with their test scores as that version's report."""
@@ -28,6 +28,19 @@ class Learned(NamedTuple):
         return draft.publish(**self.score(draft.read(name)))
 
 
+def save_model(model: PipelineModel | DataFrame, folder: str) -> None:
+    """Write a fitted pipeline, or a table of weights or rules, to a new folder."""
+    if isinstance(model, PipelineModel):
+        model.save(folder)
+    else:
+        model.write.parquet(folder)
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel | DataFrame:
+    is_pipeline = FileSystem(spark, folder).exists(f"{folder}/stages")
+    return PipelineModel.load(folder) if is_pipeline else spark.read.parquet(folder)
+
+
 def is_held_out(key: Column | str) -> Column:
     """True for a quarter of all keys. Rows with equal keys stay together, on every run and cluster."""
     return F.sha2(key, 256) < "4"
@@ -63,15 +76,8 @@ def absolute_error(predictions: DataFrame, baseline: float | None) -> dict:
 
 
 def area_under_roc(predictions: DataFrame) -> dict:
-    """The chance that a test row with label 1 outscores one with label 0, ties counting half.
-
-    Scores are rounded first, which bounds the window at a hundred thousand rows.
-    """
-    levels = rows_of(predictions, TEST).groupBy(F.round("score", _SCORE_DIGITS).alias("level"))
-    counts = levels.agg(F.sum("label").alias("ones"), F.sum(1 - F.col("label")).alias("zeros"))
-    beaten = F.sum("zeros").over(Window.orderBy("level")) - F.col("zeros") / 2
-    totals = counts.withColumn("wins", F.col("ones") * beaten).agg(
-        F.sum(F.col("ones") + F.col("zeros")).alias("test_rows"),
-        F.try_divide(F.try_divide(F.sum("wins"), F.sum("ones")), F.sum("zeros")).alias("area_under_roc"),
-    )
-    return totals.first().asDict()
+    """The chance that a test row with label 1 outscores one with label 0, ties counting half."""
+    test = rows_of(predictions, TEST)
+    rows, labels = test.agg(F.count("*"), F.count_distinct(F.when(F.isnotnull("score"), F.col("label")))).first()
+    unbinned = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    return {"test_rows": rows, "area_under_roc": unbinned.evaluate(test) if labels == 2 else None}

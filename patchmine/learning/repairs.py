@@ -1,20 +1,22 @@
 """Writing repaired code with rewrite rules learned from before-and-after pairs.
 
-A rule says what fixes most often turned a line of some shape into, with the line's variables as slots. Its
-confidence is the share of all known lines of that shape, changed or not, that were rewritten this way. A
-repair rewrites the one line of a hunk that has the most confident rule, so the rules also find the fault.
+A rule says what fixes most often turned a line of some shape into, with the line's variables as slots: nothing,
+other lines, or the same line behind a new guard. Its confidence is the share of all known lines of that shape,
+changed or not, that were rewritten this way. A hunk is known to need a fix, so a repair applies its most confident
+rule, and with it every other one that is right more often than not.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchmine.functions.code import apply_template, code_lines, line_shapes, rewrite_template
+from patchmine.functions.code import apply_template, code_lines, line_edits, line_shapes, rewrite_template
 from patchmine.learning.evaluation import Learned, averages, is_held_out
 from patchmine.sources.scratch import Scratch
 
 MIN_SUPPORT = 2
+CONFIDENT = 0.5
 
 _HUNK = ("file_id", "hunk_pos")
 
@@ -24,7 +26,7 @@ _PRIOR_LINES = 2
 
 def learn_rules(known: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Per line ``shape``: the commonest ``template`` (null deletes the line), ``support``, ``confidence``."""
-    edits = known.select(F.inline(F.arrays_zip("removed_lines", "added_lines")).alias("old", "new"))
+    edits = known.select(line_edits("code_before", "code_after").alias("edits")).select(F.inline_outer("edits"))
     rewrites = edits.where(F.col("old").isNotNull()).select(
         F.get(line_shapes("old"), 0).alias("shape"), rewrite_template(F.col("old"), F.col("new")).alias("template")
     )
@@ -42,53 +44,45 @@ def learn_rules(known: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
 
 
 def repair(hunks: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``repaired_code``, made from ``code_before`` alone, and describe the edit.
+    """Add ``repaired_code``, made from ``code_before`` alone, and the ``edited_lines`` by position.
 
-    ``line_pos``, ``old_line``, ``new_line`` and ``confidence`` are null where no rule applies, and the code
-    then stays as it is.
+    ``confidence`` is that of the surest edit. It is null where no rule applies, and the code then stays as it is.
+    ``rules`` should be a written table: both sides of the join are then shuffled afresh, and Spark splits hot shapes.
     """
-    # Staged, so that both sides of the join are shuffled afresh and Spark can split hot shapes.
-    rules = Scratch(hunks.sparkSession).stage(rules)
-    shapes = hunks.select(*_HUNK, F.posexplode(line_shapes("code_before")).alias("line_pos", "shape"))
-    surest = F.max_by(F.struct("line_pos", "confidence", "template"), F.struct("confidence", -F.col("line_pos")))
-    edits = shapes.join(rules, "shape").groupBy(*_HUNK).agg(surest.alias("edit")).select(*_HUNK, "edit.*")
-
-    edited = F.transform("lines", lambda line, pos: F.when(pos == F.col("line_pos"), F.col("new_line")).otherwise(line))
-    old_line = F.col("old_line")
+    lines = F.arrays_zip(code_lines("code_before").alias("line"), line_shapes("code_before").alias("shape"))
+    shapes = hunks.select(*_HUNK, F.posexplode_outer(lines).alias("line_pos", "own")).select("*", "own.*")
+    offer = F.struct(-F.col("confidence"), "line_pos", "confidence", "template")
+    offers = shapes.dropna(subset="line").join(rules, "shape").groupBy(*_HUNK).agg(F.collect_list(offer).alias("edits"))
+    chosen = F.filter(F.sort_array("edits"), lambda edit, rank: (rank == 0) | (edit["confidence"] > CONFIDENT))
+
+    def rewritten(line: Column, position: Column) -> Column:
+        edit = F.get("edits", F.array_position("edited_lines", position).cast("int") - 1)
+        return F.when(edit.isNull(), line).otherwise(apply_template(line, edit["template"]))
+
     return (
-        hunks.join(edits, list(_HUNK), "left")
-        .withColumn("lines", code_lines("code_before"))
-        .withColumn("old_line", F.get("lines", "line_pos"))
-        .withColumn("new_line", F.when(old_line.isNotNull(), apply_template(old_line, F.col("template"))))
-        .withColumn("repaired_code", F.array_join(edited, ""))
-        .drop("lines", "template")
+        hunks.join(offers.withColumn("edits", chosen), list(_HUNK), "left")
+        .withColumn("edited_lines", F.coalesce("edits.line_pos", F.array()))
+        .withColumn("confidence", F.get("edits.confidence", 0))
+        .withColumn("repaired_code", F.array_join(F.transform(code_lines("code_before"), rewritten), ""))
+        .drop("edits")
     )
 
 
-def repair_held_out(hunks: DataFrame) -> Learned:
-    """Repairs for the held-out hunks that remove lines, each judged against the true fix.
+def repair_held_out(hunks: DataFrame, rules: DataFrame | None = None) -> Learned:
+    """A repair for every held-out hunk that has code, judged against the true fix unless that was lost.
 
-    ``fault_found`` says that the fix removed the edited line too, ``line_matches`` that it also added the
-    line written in its place, and ``exact_match`` that the whole repaired code equals the fixed code.
+    ``fault_found`` says that the fix edited one of the same lines, and ``exact_match`` that the whole repaired code
+    equals the fixed code.
     """
-    complete = hunks.dropna(subset=["code_before", "code_after", "added_lines"])
-    usable = complete.where((F.array_size("removed_lines") > 0) & (F.col("code_before") != F.col("code_after")))
-    held_out = is_held_out("code_before")
-    repaired = repair(usable.where(held_out), learn_rules(usable.where(~held_out)))
-
-    fault_found = F.array_contains("removed_lines", F.col("old_line"))
+    coded, held_out = hunks.where(F.isnotnull("code_before")), is_held_out("code_before")
+    if rules is None:
+        rules = Scratch(hunks.sparkSession).stage(learn_rules(coded.where(~held_out & F.isnotnull("code_after"))))
+    true_lines = F.when(F.isnotnull("code_after"), line_edits("code_before", "code_after")["line_pos"])
     verdicts = {
-        "fault_found": fault_found,
-        "line_matches": fault_found & F.array_contains("added_lines", F.col("new_line")),
+        "fault_found": F.arrays_overlap("edited_lines", true_lines),
         "exact_match": F.col("repaired_code") == F.col("code_after"),
     }
-    predictions = repaired.select(
-        *_HUNK,
-        "programming_language",
-        "code_before",
-        "repaired_code",
-        "line_pos",
-        "confidence",
-        *[F.coalesce(verdict, F.lit(False)).alias(name) for name, verdict in verdicts.items()],
-    )
-    return Learned(predictions, partial(averages, **{name: F.col(name) for name in verdicts}))
+    repaired = repair(coded.where(held_out), rules).withColumns(verdicts)
+    described = ["programming_language", "code_before", "repaired_code", "edited_lines", "confidence", *verdicts]
+    score = partial(averages, **{name: F.col(name) for name in verdicts})
+    return Learned(repaired.select(*_HUNK, *described), score, rules)

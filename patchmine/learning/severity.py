@@ -2,21 +2,20 @@
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.functions.words import prose_tokens, words
 from patchmine.learning.evaluation import TRAIN, Learned, absolute_error, data_split, rows_of
-from patchmine.learning.token_models import count_labels, fit_regression, informative_tokens, token_occurrences
+from patchmine.learning.token_models import fit_regression
 from patchmine.operators.fields import with_metric_scores
 from patchmine.sources.scratch import Scratch
 
 LOWEST_SCORE, HIGHEST_SCORE = 0.0, 10.0
 
-_SCORE_BANDS = 5
 
-
-def predict_severity(cves: DataFrame) -> Learned:
+def predict_severity(cves: DataFrame, model: PipelineModel | None = None) -> Learned:
     """A ``predicted`` score for every CVE. Its own metrics serve only as the label."""
     label = F.col("score_v3_1")
     tokens = F.concat(prose_tokens("descriptions", "meta_title"), words("problem_types"), words("impacts"))
@@ -31,12 +30,9 @@ def predict_severity(cves: DataFrame) -> Learned:
     train, described = rows_of(examples, TRAIN), examples.drop("tokens")
     rows, mean = train.agg(F.count("*"), F.avg("label")).first()
     score = partial(absolute_error, baseline=mean)
-    if not rows:
+    if not rows and model is None:
         return Learned(described.withColumn("predicted", F.lit(None).cast("double")), score)
 
-    # Tokens are chosen by how well they tell bands of scores apart.
-    band = F.width_bucket("label", F.lit(LOWEST_SCORE), F.lit(HIGHEST_SCORE), _SCORE_BANDS).cast("string")
-    banded = train.withColumn("label", band)
-    model = fit_regression(train, informative_tokens(token_occurrences(banded), count_labels(banded)), rows)
+    model = model or fit_regression(train, rows)
     predicted = F.least(F.greatest("prediction", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
     return Learned(model.transform(examples).select(*described.columns, predicted.alias("predicted")), score, model)

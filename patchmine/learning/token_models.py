@@ -1,82 +1,82 @@
-"""Linear models over sets of tokens. Each is fitted in a fixed number of passes, whatever the data's size.
+"""Linear models over sets of tokens, with no limit on the number of tokens or labels.
 
-Only the vocabulary and the weights leave the executors, and the limits below bound both.
+The classifier is naive Bayes kept as a table, and is fitted and applied by joins. The regression hashes every token
+into a vector of fixed width and is solved iteratively.
 """
 
 import math
-from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LABELS = 4_096
-MAX_WEIGHTS = 16_000_000
-MAX_REGRESSION_TOKENS = 4_096
-MIN_TOKENS = 128
+from patchmine.sources.scratch import Scratch
 
-# Rarer tokens cannot move a score, and leaving them out keeps the ranking small at any scale.
-_MIN_TOKEN_SHARE = 1e-5
+_HASHED_WIDTH = 1 << 16
 
-# How many training rows' worth of evidence the ridge penalty holds against each weight.
-_RIDGE_ROWS = 5.0
-
-
-def count_labels(train: DataFrame) -> dict[str, int]:
-    """The training rows per ``label``, commonest first."""
-    counts = train.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS + 1)
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} distinct labels")
-    return dict(counts)
+# Weights are multiples of this. Their sums are then exact, so equal examples score the same in any order of rows.
+_WEIGHT_STEP = 2**-20
 
 
 def token_occurrences(examples: DataFrame) -> DataFrame:
-    """One row of ``label`` and ``token`` for each of the distinct ``tokens`` of every example."""
-    return examples.select("label", F.explode("tokens").alias("token"))
+    """One row for each of the distinct ``tokens`` of every example, with the hash of that ``token``."""
+    return examples.withColumn("token", F.explode("tokens")).withColumn("token", F.xxhash64("token")).drop("tokens")
 
 
-def informative_tokens(occurrences: DataFrame, labels: Mapping[str, int]) -> list[str]:
-    """The tokens whose presence says most about the label, by mutual information, best first.
+def fit_classifier(examples: DataFrame, occurrences: DataFrame, doubt: float = 2.5) -> DataFrame:
+    """A table of ``label``, its ``prior``, ``token`` and ``weight``. Each label also has a row without a token.
 
-    ``occurrences`` has one row of ``label`` and ``token`` per training row and distinct token. The
-    vocabulary grows with the square root of the training rows, since more rows support more weights.
+    ``occurrences`` has a ``label`` and a ``token`` per example and distinct token. A weight is the log of how much
+    likelier the token makes the label, shrunk towards 0 by ``doubt`` standard deviations of that evidence. So every
+    token is weighed alike at any size of data, and those that show nothing need no row.
     """
-    rows = sum(labels.values())
-    size = min(max(MIN_TOKENS, 4 * math.isqrt(rows)), MAX_WEIGHTS // len(labels))
-    priors = pa.table({"label": list(labels), "prior": [count / rows for count in labels.values()]})
-    counts = occurrences.groupBy("token", "label").agg(F.count("*").alias("n"))
-    weighed = counts.join(F.broadcast(occurrences.sparkSession.createDataFrame(priors)), "label")
-    n, total = F.col("n"), F.sum("n")
-    information = F.sum(n * F.log(n / F.col("prior"))) - total * F.log(total)
-    # Rounded, so that the order in which floats were added cannot reorder tied tokens.
-    scored = weighed.groupBy("token").agg(F.round(information, 6).alias("information"), total.alias("total"))
-    ranked = scored.where(F.col("total") >= _MIN_TOKEN_SHARE * rows)
-    return [row["token"] for row in ranked.orderBy(F.desc("information"), "token").take(size)]
-
-
-def fit_classifier(
-    train: DataFrame, vocabulary: list[str], labels: Mapping[str, int], model_type: str = "multinomial"
-) -> PipelineModel:
-    """Naive Bayes from ``tokens`` to ``predicted``, with a ``probability`` in the order of ``labels``."""
-    vectorizer = _vectorizer(vocabulary)
-    indexer = StringIndexerModel.from_labels(list(labels), inputCol="label", outputCol="label_index")
-    encoded = indexer.transform(vectorizer.transform(train))
-    bayes = NaiveBayes(labelCol="label_index", modelType=model_type).fit(encoded)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
-    return PipelineModel([vectorizer, bayes, namer])
-
-
-def fit_regression(train: DataFrame, vocabulary: list[str], rows: int) -> PipelineModel:
-    """Ridge regression from ``tokens`` to ``prediction``, solved exactly from one pass of sums."""
-    vectorizer = _vectorizer(vocabulary[:MAX_REGRESSION_TOKENS])
-    ridge = LinearRegression(solver="normal", regParam=_RIDGE_ROWS / rows)
-    return PipelineModel([vectorizer, ridge.fit(vectorizer.transform(train))])
-
-
-def _vectorizer(vocabulary: list[str]) -> CountVectorizerModel:
-    # No token is empty, so the stand-in for an empty vocabulary leaves a model with its prior alone.
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features", binary=True)
+    scratch = Scratch(examples.sparkSession)
+    labels, measured = scratch.stage_and_measure(examples.groupBy("label").count(), rows=F.sum("count"))
+    priors = labels.select("label", (F.col("count") / (measured["rows"] or 1)).alias("prior"))
+    cells = occurrences.groupBy("token", "label").count().join(priors, "label")
+    cells = cells.withColumn("total", F.sum("count").over(Window.partitionBy("token")))
+
+    count, total, prior = F.col("count"), F.col("total"), F.col("prior")
+    surprise = _log_likelihood(count, total * prior) + _log_likelihood(total - count, total * (1 - prior))
+    shrunk = F.log((count + 2 * prior) / (total + 2) / prior) * (1 - doubt / F.sqrt(2 * surprise))
+    telling = cells.where((count > total * prior) & (2 * surprise > doubt**2))
+    weights = telling.select("label", "prior", "token", (F.round(shrunk / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"))
+    return scratch.stage(weights.unionByName(priors, allowMissingColumns=True))
+
+
+def commonest_label(model: DataFrame) -> tuple[str | None, float | None]:
+    """The label with the most training rows and its prior, or two ``None`` for a model without any."""
+    top = model.where(F.isnull("token")).orderBy(F.desc("prior"), "label").select("label", "prior").first()
+    return tuple(top or (None, None))
+
+
+def classify(examples: DataFrame, occurrences: DataFrame, key: list[str], model: DataFrame) -> DataFrame:
+    """Add the likeliest label as ``predicted``, and its probability as ``confidence``. An empty model gives nulls."""
+    label, prior = commonest_label(model)
+    fallback = examples.select(*key, F.lit(label).cast("string"), F.lit(prior).cast("double"), F.lit(0.0))
+    votes = occurrences.select(*key, "token").join(model, "token").select(*key, "label", "prior", "weight")
+    sums = votes.union(fallback).groupBy(*key, "label", "prior").agg(F.sum("weight").alias("weight"))
+    score = F.log("prior") + F.col("weight")
+    scored = sums.withColumns({"score": score, "best": F.max(score).over(Window.partitionBy(*key))})
+    # The labels that no token speaks for keep their priors.
+    others = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("best"))
+    verdicts = scored.groupBy(*key).agg(
+        F.min(F.struct(-F.col("score"), "label"))["label"].alias("predicted"),
+        (1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + others)).alias("confidence"),
+    )
+    return examples.join(verdicts, key)
+
+
+def fit_regression(train: DataFrame, rows: int, penalty: float = 0.3) -> PipelineModel:
+    """Elastic-net regression from ``tokens`` to ``prediction``. The penalty fades as noise does, with more rows."""
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_WIDTH, binary=True)
+    regression = LinearRegression(
+        solver="l-bfgs", regParam=penalty / math.sqrt(rows), elasticNetParam=0.9, standardization=False, maxIter=40
+    )
+    return Pipeline(stages=[hashing, regression]).fit(train)
+
+
+def _log_likelihood(observed: Column, expected: Column) -> Column:
+    return F.zeroifnull(observed * F.log(F.try_divide(observed, expected)))

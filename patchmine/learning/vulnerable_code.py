@@ -1,6 +1,5 @@
 """Telling vulnerable code from its fixed version."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +7,11 @@ from patchmine.functions.code import line_shapes
 from patchmine.functions.diff_text import line_count
 from patchmine.functions.words import name_tokens, tagged
 from patchmine.learning.evaluation import TEST, TRAIN, Learned, area_under_roc, is_held_out, rows_of
-from patchmine.learning.token_models import count_labels, fit_classifier, informative_tokens, token_occurrences
+from patchmine.learning.token_models import classify, fit_classifier, token_occurrences
 from patchmine.sources.scratch import Scratch
 
 
-def predict_vulnerable_code(hunks: DataFrame, language: str = "C") -> Learned:
+def predict_vulnerable_code(hunks: DataFrame, model: DataFrame | None = None, language: str = "C") -> Learned:
     """A ``score`` for both sides of every hunk that changes code: the chance that the side is the old one.
 
     The split follows the old code, so equal hunks are never on both sides of it.
@@ -27,16 +26,17 @@ def predict_vulnerable_code(hunks: DataFrame, language: str = "C") -> Learned:
         after.alias("after"),
     )
     sides = pairs.unpivot(["file_id", "hunk_pos", "data_split"], ["before", "after"], "label", "code")
-    examples = Scratch(hunks.sparkSession).stage(sides.withColumn("tokens", _tokens(F.col("code"))).drop("code"))
-
-    train, model, score = rows_of(examples, TRAIN), None, F.lit(None).cast("double")
-    if labels := count_labels(train):
-        model = fit_classifier(train, informative_tokens(token_occurrences(train), labels), labels, "bernoulli")
-        examples, score = model.transform(examples), vector_to_array("probability")[list(labels).index("before")]
-    predictions = examples.select(
+    described = sides.withColumns({"side": F.col("label"), "tokens": _tokens(F.col("code"))})
+    examples = Scratch(hunks.sparkSession).stage(described.drop("code"))
+
+    occurrences, examples = token_occurrences(examples), examples.drop("tokens")
+    if model is None:
+        model = fit_classifier(rows_of(examples, TRAIN), rows_of(occurrences, TRAIN))
+    score = F.when(F.col("predicted") == "before", F.col("confidence")).otherwise(1 - F.col("confidence"))
+    predictions = classify(examples, occurrences, ["file_id", "hunk_pos", "side"], model).select(
         "file_id",
         "hunk_pos",
-        F.col("label").alias("side"),
+        "side",
         "data_split",
         (F.col("label") == "before").cast("int").alias("label"),
         score.alias("score"),

@@ -3,20 +3,18 @@
 from collections.abc import Callable
 from functools import partial
 
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.functions.identifiers import cwe_ids
 from patchmine.functions.words import name_tokens, prose_tokens
 from patchmine.learning.evaluation import TRAIN, Learned, accuracy, data_split, rows_of
-from patchmine.learning.token_models import count_labels, fit_classifier, informative_tokens, token_occurrences
+from patchmine.learning.token_models import classify, commonest_label, fit_classifier, token_occurrences
 from patchmine.schemas import Collection
 from patchmine.sources.scratch import Scratch
 
 
-def predict_cve_weakness(cves: DataFrame) -> Learned:
+def predict_cve_weakness(cves: DataFrame, model: DataFrame | None = None) -> Learned:
     """A weakness type for every described CVE, learned from those that name exactly one."""
     named = cwe_ids("problem_types")
     label = _sole(F.array_min(named), F.array_max(named))
@@ -28,33 +26,20 @@ def predict_cve_weakness(cves: DataFrame) -> Learned:
             prose_tokens("descriptions", "meta_title").alias("tokens"),
         )
     )
-    train = rows_of(examples, TRAIN)
-    labels = count_labels(train)
-    vocabulary = informative_tokens(token_occurrences(train), labels) if labels else []
-    return _classify(examples, vocabulary, labels)
+    return _classify(examples.drop("tokens"), token_occurrences(examples), "cve_id", model)
 
 
-def classify_commits(tables: Collection) -> Learned:
+def classify_commits(tables: Collection, model: DataFrame | None = None) -> Learned:
     """A weakness type for every cited commit, learned from those whose CVEs agree on exactly one.
 
     The split follows the commit hash, so a commit and its copies in forks are never on both sides.
     """
-    spark = tables.cve.sparkSession
-    scratch = Scratch(spark)
+    scratch = Scratch(tables.cve.sparkSession)
     commits = scratch.stage(_labelled_commits(tables))
-    word_lists = scratch.stage(_commit_words(tables, commits))
-    words = word_lists.withColumn("word", F.explode("words"))
-    occurrences = words.withColumn("token", F.concat_ws(":", "place", "word"))
-
-    labels = count_labels(rows_of(commits, TRAIN))
-    once_per_commit = rows_of(occurrences, TRAIN).select(F.xxhash64("url"), "label", "token").distinct()
-    vocabulary = informative_tokens(once_per_commit, labels) if labels else []
-
-    # A commit's tokens are gathered only now, when the vocabulary bounds how many it can have.
-    known = F.broadcast(spark.createDataFrame(pa.table({"token": pa.array(vocabulary, pa.string())})))
-    tokens = occurrences.join(known, "token").groupBy("url").agg(F.collect_set("token").alias("tokens"))
-    examples = commits.join(tokens, "url", "left").withColumn("tokens", F.coalesce("tokens", F.array()))
-    return _classify(scratch.stage(examples), vocabulary, labels)
+    # An outer generator, because Catalyst guards a plain one with a filter that computes the words again.
+    words = _commit_words(tables, commits).withColumn("word", F.explode_outer("words"))
+    occurrences = words.select(*commits.columns, F.xxhash64("place", "word").alias("token")).distinct()
+    return _classify(commits, scratch.stage(occurrences), "url", model)
 
 
 def _sole(smallest: Column, largest: Column) -> Column:
@@ -84,12 +69,8 @@ def _commit_words(tables: Collection, commits: DataFrame) -> DataFrame:
     return of_files.union(words(hunks, name_tokens, "removed_lines", "added_lines"))
 
 
-def _classify(examples: DataFrame, vocabulary: list[str], labels: dict[str, int]) -> Learned:
-    score = partial(accuracy, baseline=next(iter(labels), None))
-    described = examples.drop("tokens")
-    if not labels:
-        unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return Learned(described.withColumns(unknown), score)
-    model = fit_classifier(rows_of(examples, TRAIN), vocabulary, labels)
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return Learned(model.transform(examples).select(*described.columns, "predicted", confidence), score, model)
+def _classify(examples: DataFrame, occurrences: DataFrame, key: str, model: DataFrame | None) -> Learned:
+    if model is None:
+        model = fit_classifier(rows_of(examples, TRAIN), rows_of(occurrences, TRAIN))
+    score = partial(accuracy, baseline=commonest_label(model)[0])
+    return Learned(classify(examples, occurrences, [key], model), score, model)

@@ -143,15 +143,45 @@ def test_rules_carry_a_fix_over_to_other_variables(spark):
     unseen = [fix("x", "\t strcpy(to,text);\r\n", ""), fix("y", "debug(key);\n", ""), fix("z", "seen_once(z);\n", "")]
     rules = repairs.learn_rules(samples.stored(spark, "hunks", known))
     repaired = repairs.repair(samples.stored(spark, "hunks", unseen), rules)
-    assert rows(repaired, "file_id", "line_pos", "repaired_code") == [
-        ("x", 1, "begin();\n\t strlcpy(to, text, sizeof(to));\r\nend();\n"),
-        ("y", 1, "begin();\nend();\n"),
-        ("z", None, "begin();\nseen_once(z);\nend();\n"),
+    assert rows(repaired, "file_id", "edited_lines", "repaired_code") == [
+        ("x", [1], "begin();\n\t strlcpy(to, text, sizeof(to));\r\nend();\n"),
+        ("y", [1], "begin();\nend();\n"),
+        ("z", [], "begin();\nseen_once(z);\nend();\n"),
     ]
 
 
-def test_repairs_find_faults_and_reproduce_unseen_fixes(tables, store):
-    _, scores = published(repairs.repair_held_out(tables.hunks), store)
+def test_inserted_guards_and_fixes_of_several_lines_are_learned(spark):
+    guard = "use({0});\n", "if (!{0})\n    return;\nuse({0});\n"
+    two_lines = "lock({0});\nwork();\nunlock({0});\n", "acquire({0});\nwork();\nrelease({0});\n{0} = 0;\n"
+    known = [fix(name + old, old.format(name), new.format(name)) for old, new in (guard, two_lines) for name in "abc"]
+    unseen = [fix("x", "\tuse(item);\r\n", ""), fix("y", two_lines[0].format("mutex"), "")]
+    rules = repairs.learn_rules(samples.stored(spark, "hunks", known))
+    assert rows(repairs.repair(samples.stored(spark, "hunks", unseen), rules), "file_id", "repaired_code") == [
+        ("x", "begin();\n\tif (!item)\r\n\t    return;\r\n\tuse(item);\r\nend();\n"),
+        ("y", f"begin();\n{two_lines[1].format('mutex')}end();\n"),
+    ]
+
+
+def test_every_label_and_token_counts_however_many_there_are(spark):
+    number = F.col("id") % 5000
+    cves = spark.range(60_000).select(
+        F.col("id").cast("string").alias("cve_id"),
+        F.array(F.format_string("flaw%d in a product", number)).alias("descriptions"),
+        F.lit("").alias("meta_title"),
+        F.array(F.format_string("CWE-%d", number)).alias("problem_types"),
+    )
+    learned = weakness.predict_cve_weakness(cves)
+    assert learned.score(learned.predictions)["accuracy"] > 0.99
+
+
+def test_scores_that_differ_only_in_late_digits_are_no_ties(spark):
+    scored = frame(spark, "data_split string, label int, score double", [("test", 1, 1 - 1e-9), ("test", 0, 1 - 1e-8)])
+    assert area_under_roc(scored)["area_under_roc"] == 1
+
+
+def test_repairs_find_faults_and_reproduce_unseen_fixes(tables, data, store):
+    predictions, scores = published(repairs.repair_held_out(tables.hunks), store)
+    assert_covers(predictions, data, "SELECT file_id, hunk_pos FROM stored_hunks WHERE sha256(code_before) < '4'")
     assert scores["test_rows"] >= 500 and scores["fault_found"] >= 0.5 and scores["exact_match"] >= 0.1
 
 
