@@ -1,7 +1,7 @@
 """The open-schema cve table, with one column for every key found in any record.
 
 ``cve_wide`` is published together with ``cve_fields``, which holds each record's named values, with
-``cve_wide_columns``, what is known about each name, and with ``cve_wide_changes``, the last change applied to
+``cve_wide_columns``, what is known about each name, and with ``cve_wide_changes``, the digest and last change of
 each path. Keeping the values of dropped names lets a refresh bring a column back without parsing the
 unchanged records again.
 """
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from patchmine.functions.identifiers import content_digest, is_cve_file
 from patchmine.functions.record_leaves import LEGACY_MARK, record_leaves
-from patchmine.operators.changes import unapplied_changes
+from patchmine.operators.changes import changes_since, unapplied_changes
 from patchmine.operators.fields import with_metric_values
 from patchmine.operators.frames import Steps, filled_counts, with_steps
 from patchmine.operators.records import cve_table
@@ -30,8 +31,6 @@ COLUMNS = "cve_wide_columns"
 WIDE = "cve_wide"
 APPLIED = "cve_wide_changes"
 
-MAX_COLUMNS = 5_000
-
 # Record keys whose columns hold the typed lists of the cve table, and keys whose columns are renamed.
 LIST_COLUMNS = {
     "references": "reference_urls",
@@ -71,8 +70,10 @@ def build_wide_table(store: Store, tree: DataFrame) -> Snapshot:
     Legacy fields, columns without a value, and names that some record yields from two keys are dropped.
     """
     draft = store.draft()
-    draft.tables.pop(APPLIED, None)
-    draft.replace(FIELDS, _record_fields(cve_table(tree)))
+    with Background(store.spark) as background:
+        files = tree.where(is_cve_file("path")).withColumn("seq", F.lit(None).cast("bigint"))
+        background.run(draft.replace, APPLIED, _versions(files))
+        draft.replace(FIELDS, _record_fields(cve_table(tree)))
     layout = _discover_layout(draft)
     rows = draft.replace(WIDE, _widen(draft.read(FIELDS), layout))
     return draft.publish(rows=rows, columns=len(layout.columns), repeated_names=layout.repeated)
@@ -84,15 +85,52 @@ def refresh_wide_table(store: Store, feed: DataFrame) -> Snapshot:
     New keys only add columns. The table is rewritten only if a column goes, returns or changes its type.
     """
     before = store.snapshot()
-    draft = before.next_draft()
-    draft.declare(APPLIED, feed.select("path", "seq").schema)
+    return _merge_files(before, unapplied_changes(feed, before.read(APPLIED)))
+
+
+def collect_wide_table(store: Store, tree: DataFrame) -> Snapshot:
+    """Merge the CVE files at which a checkout differs from what the table was made of, or build it if there is none."""
+    before = store.snapshot()
+    if APPLIED not in before or "digest" not in before.read(APPLIED).columns:
+        return build_wide_table(store, tree)
+    return _merge_files(before, changes_since(before.read(APPLIED), tree.where(is_cve_file("path"))))
+
+
+def wide_column_counts(snapshot: Snapshot) -> DataFrame:
+    """``column_name`` and ``filled`` for each column of the written wide table but its ``path``."""
+    wide = snapshot.read(WIDE)
+    return filled_counts(wide, _labels(wide))
+
+
+def wide_row_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per row of the later table: ``path``, ``cve_id``, the ``action`` that led to it, and its ``filled_columns``."""
+    wide = after.read(WIDE)
+    filled = F.array(*(F.when(F.isnotnull(name), label) for name, label in _labels(wide).items())).cast("array<string>")
+    rows = wide.select("path", F.sort_array(F.array_compact(filled)).alias("filled_columns"))
+    earlier = before.read(FIELDS).select("path", F.col("digest").alias("old"))
+    action = F.when(F.isnull("old"), "inserted").when(F.col("old") != F.col("digest"), "updated").otherwise("kept")
+    actions = after.read(FIELDS).join(earlier, "path", "left").select("path", "cve_id", action.alias("action"))
+    return actions.join(rows, "path")
+
+
+def _labels(wide: DataFrame) -> dict[str, str]:
+    return {column.name: column.metadata["label"] for column in wide.schema if "label" in column.metadata}
+
+
+def _versions(files: DataFrame) -> DataFrame:
+    return files.select("path", "seq", content_digest("content").alias("digest"))
+
+
+def _merge_files(before: Snapshot, changed: DataFrame) -> Snapshot:
+    """Publish the effect of ``changed`` files (``path``, ``seq``, ``content``), unless there are none."""
+    store, draft = before.store, before.next_draft()
     with Scratch(store.spark) as scratch, Background(store.spark) as background:
-        changed, count = scratch.stage_and_count(unapplied_changes(feed, draft.read(APPLIED)))
+        changed, count = scratch.stage_and_count(changed)
         if not count:
             return before
         paths = changed.select("path")
         earlier_layout = background.run(_read_layout, before)
-        background.run(draft.merge, APPLIED, changed.select("path", "seq"), paths)
+        background.run(draft.merge, APPLIED, _versions(changed), paths)
         fields = scratch.stage(_record_fields(cve_table(changed)))
         draft.merge(FIELDS, fields, paths)
         layout = _discover_layout(draft)
@@ -103,17 +141,11 @@ def refresh_wide_table(store: Store, feed: DataFrame) -> Snapshot:
     return draft.publish(changed_files=count, columns=len(layout.columns), repeated_names=layout.repeated)
 
 
-def wide_column_counts(snapshot: Snapshot) -> DataFrame:
-    """``column_name`` and ``filled`` for each column of the written wide table but its ``path``."""
-    wide = snapshot.read(WIDE)
-    labels = {column.name: column.metadata["label"] for column in wide.schema if "label" in column.metadata}
-    return filled_counts(wide, labels)
-
-
 def _record_fields(cves: DataFrame) -> DataFrame:
     """Per record: its typed lists, the ``keys`` that it fills or repeats, and its ``values`` as flat JSON."""
     named = with_metric_values(cves.withColumn("leaves", record_leaves("content")))
-    return with_steps(named, _field_steps()).select("path", *LIST_COLUMNS.values(), "keys", "values")
+    digest = content_digest("content").alias("digest")
+    return with_steps(named, _field_steps()).select("path", "cve_id", digest, *LIST_COLUMNS.values(), "keys", "values")
 
 
 @cache
@@ -165,9 +197,6 @@ def _discover_layout(draft: Draft) -> Layout:
 
 
 def _read_layout(snapshot: Snapshot) -> Layout:
-    found = snapshot.tables[COLUMNS].rows_written
-    if found > MAX_COLUMNS:
-        raise ValueError(f"the records have {found} distinct keys, too many for columns; flatten them to rows")
     names = sorted(snapshot.read(COLUMNS).collect())
     types = {row["name"]: row["data_type"] for row in names if not row["clashes"]}
     labels = {name: name if RENAMES.get(name) in types else RENAMES.get(name, name) for name in types}

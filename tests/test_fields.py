@@ -5,7 +5,7 @@ import pytest
 from patchmine.operators import fields
 from patchmine.operators.records import cve_table
 from patchmine.plans import wide_table
-from patchmine.plans.wide_table import WIDE, build_wide_table, refresh_wide_table, wide_column_counts
+from patchmine.plans.wide_table import WIDE, build_wide_table, collect_wide_table, refresh_wide_table
 from patchmine.sources.store import Store
 from tests import samples
 from tests.helpers import frame, rows
@@ -65,7 +65,7 @@ def test_wide_table_columns(spark, store):
     built = build_wide_table(store, samples.tree(spark, files))
     once = ["state", "meta_state", "meta_title", "metrics", "cvss_score", "Note", "note", "path", "a b`"]
     expected = {"cveId": 3, "references": 3, **dict.fromkeys([*once, "impacts", "impacts_capecId"], 1)}
-    assert dict(rows(wide_column_counts(built))) == expected
+    assert dict(rows(wide_table.wide_column_counts(built))) == expected
     assert built.report["repeated_names"] == ["source_id"]
     assert rows(built.read(WIDE).where("meta_title = 't'"), "cvss_score", "references") == [(1.0, [URL])]
 
@@ -89,9 +89,34 @@ def test_refreshing_the_wide_table_equals_building_it(spark, store, tmp_path):
     assert "a_b" in reshaped.read(WIDE).columns
 
 
-def test_too_many_keys_fail_the_merge_and_leave_the_table_readable(spark, store, monkeypatch):
-    monkeypatch.setattr(wide_table, "MAX_COLUMNS", 3)
-    first = build_wide_table(store, samples.tree(spark, {path(1): record(1, URL)}))
-    with pytest.raises(ValueError, match="distinct keys"):
-        refresh_wide_table(store, samples.feed(spark, change(1, path(1), record(1, URL, a=1, b=2))))
-    assert wide_rows(store.snapshot()) == wide_rows(first)
+def test_thousands_of_keys_all_become_columns(spark, store):
+    keys = {f"key{number}": number for number in range(6000)}
+    build_wide_table(store, samples.tree(spark, {path(1): record(1, URL, **keys), path(2): record(2, URL)}).coalesce(1))
+    refreshed = refresh_wide_table(store, samples.feed(spark, change(1, path(2), record(2, URL, key0=5, more="x"))))
+    first, second = refreshed.read(WIDE).toArrow().sort_by("path").to_pylist()
+    assert {key: first[key] for key in keys} == keys
+    assert (first["more"], second["more"], second["key0"], second["key5999"]) == (None, "x", 5, None)
+
+
+def test_following_a_checkout_equals_building_from_it(spark, store, tmp_path):
+    ignored = {"cves/cve-lower.json": record(9, URL, old=1)}
+    files = {path(1): record(1, URL, a={"b": 1}), path(2): record(2, URL, a={"b": 2}, a_b=3), path(3): record(3, URL)}
+    before = collect_wide_table(store, samples.tree(spark, {**files, **ignored}))
+    files = {path(1): files[path(1)], path(3): record(3, URL, title="t"), path(4): record(4, URL), path(5): record(5)}
+    after = collect_wide_table(store, samples.tree(spark, files))
+    rebuilt = build_wide_table(Store(spark, str(tmp_path / "rebuilt")), samples.tree(spark, {**files, **ignored}))
+    assert wide_rows(after) == wide_rows(rebuilt)
+    assert rows(wide_table.wide_row_changes(before, after).drop("cve_id")) == [
+        (path(1), "kept", ["a_b", "cveId", "references"]),
+        (path(3), "updated", ["cveId", "meta_title", "references"]),
+        (path(4), "inserted", ["cveId", "references"]),
+        ("cves/cve-lower.json", "kept", ["cveId", "old", "references"]),
+    ]
+    assert collect_wide_table(store, samples.tree(spark, files)).version == after.version
+
+
+def test_numbers_in_arrays_stay_as_written(spark):
+    written = '[1e999,{"é":[0.10,true]},"1e999",null]'
+    content = record(1, URL, odd="here").replace('"here"', written)
+    flat = fields.flatten_fields(cve_table(samples.tree(spark, {"a.json": content})))
+    assert rows(flat.where("name = 'odd'"), "json_value") == [(written,)]
