@@ -8,6 +8,7 @@ what the ``d`` flag of the patterns says.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patchmine.functions.binding import let
 from patchmine.functions.text_values import first_group
 
 ADDED, REMOVED, CONTEXT = "+", "-", " "
@@ -18,13 +19,18 @@ NO_FILE = "/dev/null"
 _FILE_START = r"diff --git (?<![^\n]diff --git )"
 _HUNK_START = r"@@ -(?<![^\n]@@ -)(?=\d+(?:,\d+)? \+\d+(?:,\d+)? @@)"
 
-# Names may hold spaces and even " b/", so the end of the first name is looked for in three ways.
+# Names may hold spaces and even " b/", so the end of the first name is looked for in four ways.
+_QUOTED_SOURCE = r'^("(?:[^"\\\n]++|\\.)*+")'
 _SOURCE_EQUALS_TARGET = r'(?d)^("?a/(.*)) "?b/\2(?:\n|\z)'
 _SOURCE_OF_RENAME = r'(?d)^(a/(.*)) "?b/(?s:.*?)\n(?:rename|copy) from \2\n'
 _SOURCE_BEFORE_FIRST_TARGET = r'(?d)^(.*? (?="?b/)|\S*)'
 
 _TO_THE_END = 1 << 30
 
+# A mail's date, as in "Tue, 5 Mar 2019 14:03:09 -0800", and the names of its months.
+_MAIL_DATE = r"^\s*[A-Za-z]{3}, (\d\d? [A-Za-z]{3} \d{4} \d\d:\d\d:[0-5]\d [+-](?:[01]\d|2[0-3])[0-5]\d)\s*\z"
+_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+
 
 def commit_subject(patch: Column | str) -> Column:
     """The first non-empty ``Subject:`` line of a patch mail as written, or ``unknown``."""
@@ -45,6 +51,7 @@ def hunk_sections(sections: Column | str) -> Column:
 def written_source_name(header: Column) -> Column:
     """The first name of the ``diff --git`` line, as written."""
     return F.coalesce(
+        first_group(header, _QUOTED_SOURCE),
         first_group(header, _SOURCE_EQUALS_TARGET),
         first_group(header, _SOURCE_OF_RENAME),
         F.regexp_replace(F.regexp_extract(header, _SOURCE_BEFORE_FIRST_TARGET, 1), r" \z", ""),
@@ -130,3 +137,17 @@ def body_lines(body: Column, *markers: str, keep_marker: bool = False) -> Column
     """The lines that start with one of ``markers``, in order and with their line ends."""
     marker_class = "".join("\\" + marker for marker in markers)
     return F.regexp_extract_all(body, F.lit(rf"(?md)^[{marker_class}](.*\n?)"), 0 if keep_marker else 1)
+
+
+def mail_date(patch: Column | str) -> Column:
+    """The time on the first ``Date:`` line among a patch mail's headers, or null if there is none to be read."""
+    headers = F.substring_index(F.concat(F.lit("\n"), patch), "\n\n", 1)
+    written = first_group(first_group(headers, r"(?d)\nDate: (.*)"), _MAIL_DATE)
+
+    def moment(parts: Column) -> Column:
+        day, _, year, hour, minute, second, offset = (parts[index].try_cast("int") for index in range(7))
+        month = F.array_position(F.lit(_MONTHS), parts[1]).cast("int")
+        as_if_utc = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
+        return F.timestamp_seconds(F.unix_seconds(as_if_utc) - 36 * (offset - offset % 100) - 60 * (offset % 100))
+
+    return let(F.split(written, "[ :]"), moment)

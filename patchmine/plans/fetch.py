@@ -36,17 +36,19 @@ def fetch_commits(
     known: DataFrame | None = None,
     waves: int = 1,
     retry_failed: bool = False,
+    anew: bool = False,
 ) -> DataFrame:
     """Fetch each ``url`` of ``links`` that neither the store nor ``known`` has, and return the store's texts.
 
     The urls are fetched in ``waves``, each published when it is done, so a restart repeats at most one wave.
-    Failures are stored like successes and are requested again only with ``retry_failed``.
+    Failures are stored like successes and are requested again only with ``retry_failed``. With ``anew``,
+    whatever the store has of these urls is requested again and replaced.
     """
     draft = store.draft()
     if COMMIT_TEXT not in draft:
         draft.declare(COMMIT_TEXT, StructType.fromDDL(COMMIT_TEXT_SCHEMA))
         draft.publish()
-    stored = draft.read(COMMIT_TEXT)
+    stored = draft.read(COMMIT_TEXT).where(F.lit(not anew))
     done = (stored.where(F.col("error").isNull()) if retry_failed else stored).select("url")
     if known is not None:
         done = done.union(known.select("url"))
@@ -57,6 +59,6 @@ def fetch_commits(
         for wave in range(waves):
             urls = pending.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave)
             draft = store.draft()
-            fetched = draft.merge(COMMIT_TEXT, decode_responses(source(urls)), urls if retry_failed else None)
+            fetched = draft.merge(COMMIT_TEXT, decode_responses(source(urls)), urls if retry_failed or anew else None)
             draft.publish(fetched=fetched, wave=wave + 1, waves=waves)
     return store.read(COMMIT_TEXT)

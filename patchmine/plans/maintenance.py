@@ -12,7 +12,7 @@ from patchmine.operators.links import dedupe_links
 from patchmine.operators.records import cve_table
 from patchmine.operators.skew import hot_keys, salted_join
 from patchmine.plans.background import Background
-from patchmine.schemas import CORE_TABLES, CVE, HUNKS, PATCHES, REPOSITORY, Collection
+from patchmine.schemas import CORE_TABLES, CVE, HUNKS, PATCHES, REPOSITORY, TREE_FILES, Collection
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Snapshot, Store
 
@@ -25,8 +25,12 @@ def upsert_cves(store: Store, feed: DataFrame) -> Snapshot:
 
     Nothing is deleted, and dates are not compared. The table ``cve_upserted`` lists the ids of this run with
     ``action`` ``updated`` or ``inserted``, and the report counts them.
+
+    Raises ``ValueError`` for a collected store, whose links would no longer fit its records.
     """
     draft = store.draft()
+    if TREE_FILES in draft:
+        raise ValueError(f"{store.root} was collected from a tree; refresh it, so that all its tables follow")
     stored = draft.read(CVE)
     versions = cve_table(feed.where((F.col("change_type") != "deleted") & is_cve_file("path")), "seq")
     row = F.struct(*[name for name in stored.columns if name in versions.columns])
@@ -42,16 +46,18 @@ def upsert_cves(store: Store, feed: DataFrame) -> Snapshot:
     return draft.publish(updated=updated, inserted=count - updated)
 
 
-def compact(tables: Collection, target: Store) -> Snapshot:
+def compact(tables: Collection, target: Store, **other_tables: DataFrame) -> Snapshot:
     """Publish a copy without repeated links, second copies of commits, and rows that nothing refers to.
 
-    The report gives each table's rows before and after.
+    ``other_tables``, such as those that a refresh needs, are copied as they are. The report gives the rows of the
+    four tables before and after.
     """
     draft = target.draft()
     with Background(target.spark) as background:
         shapes = background.run(table_shapes(tables.by_name()).collect)
         hot_urls = background.run(hot_keys, tables.patches, "url")
-        background.run(draft.replace, CVE, tables.cve)
+        for name, table in {CVE: tables.cve, **other_tables}.items():
+            background.run(draft.replace, name, table)
 
         links = dedupe_links(tables.repository).join(tables.cve.select("cve_id"), "cve_id", "left_semi")
         draft.replace(REPOSITORY, links.select(*tables.repository.columns))

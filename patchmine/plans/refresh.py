@@ -1,7 +1,7 @@
 """Carrying changed record files into a collected store.
 
 Only the changed files are parsed, only their CVEs are relinked, and only commits that gain their first or
-lose their last link are written. The stored tables are read for their keys and are not rewritten.
+lose their last link are written. The stored tables are searched for the batch's keys and are not rewritten.
 """
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,12 @@ from patchmine.operators.frames import union_by_name
 from patchmine.operators.links import LINK_KEY, repository_table
 from patchmine.operators.records import TREE_FILE_COLUMNS, cve_rows, examine_files, record_rejects
 from patchmine.plans.background import Background
-from patchmine.plans.fetch import CommitTexts
+from patchmine.plans.fetch import CommitTexts, fetch_commits, texts_from_table
 from patchmine.schemas import CVE, HUNKS, PATCHES, REJECTS, REPOSITORY, TREE_FILES
+from patchmine.sources.responses import ResponseSource
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import MAX_BROADCAST_KEYS, Draft, Snapshot, Store
+from patchmine.sources.tables import could_match
 
 
 def refresh_from_feed(store: Store, feed: DataFrame, texts: CommitTexts, retry_rejected: bool = False) -> Snapshot:
@@ -37,6 +39,29 @@ def refresh_from_checkout(store: Store, tree: DataFrame, texts: CommitTexts, ret
     return _refresh(before, changed, texts, retry_rejected)
 
 
+def refetch_rejected(store: Store, source: ResponseSource, cache: Store | None = None, waves: int = 1) -> Snapshot:
+    """Ask once more for every commit that was rejected, and add the files and hunks of those that are now sound.
+
+    The others stay rejected, with their new reason, and nothing is published if no verdict changes. The answers
+    replace what ``cache`` holds of these commits, so that a later full collection uses them too.
+    """
+    before = store.snapshot()
+    draft = before.next_draft()
+    verdicts = before.read(REJECTS).where("stage = 'diff'").selectExpr("item AS url", "reason AS status")
+    urls = verdicts.select("url")
+    with Scratch(store.spark) as scratch, Background(store.spark) as background:
+        texts = fetch_commits(cache or Store(store.spark, scratch.new_path()), urls, source, waves=waves, anew=True)
+        checked = scratch.stage(diffs.check_commits(texts_from_table(texts)(urls)))
+        rejudged = checked.join(verdicts, ["url", "status"], "left_anti")
+        if rejudged.isEmpty():
+            return before
+        files = diffs.changed_files(checked)
+        new_hunks = background.run(draft.append, HUNKS, diffs.hunk_rows(files))
+        new_files = background.run(draft.append, PATCHES, diffs.patch_rows(files))
+        draft.merge(REJECTS, diffs.diff_rejects(rejudged), rejudged.selectExpr("'diff' AS stage", "url AS item"))
+    return draft.publish(new_files=new_files.result(), new_hunks=new_hunks.result())
+
+
 def cve_actions(before: Snapshot, after: Snapshot) -> DataFrame:
     """The ``path`` of every cve row in the later version, with ``action`` inserted, updated or kept."""
 
@@ -61,8 +86,11 @@ def merge_records(
 
     # Each file has at most a former and a new id. Too many to broadcast are staged, which lets Spark split
     # a hot id in the joins below.
-    ids = stored.join(paths, "path", "left_semi").select("cve_id").union(incoming.select("cve_id")).distinct()
+    former = stored.where(could_match(paths)).join(paths, "path", "left_semi")
+    ids = former.select("cve_id").union(incoming.select("cve_id")).distinct()
     ids = F.broadcast(ids) if 2 * record_count <= MAX_BROADCAST_KEYS else scratch.stage(ids)
+    affected = could_match(ids)
+    stored, stored_links = stored.where(affected), stored_links.where(affected)
 
     # An id may lie under several paths, so its links are rebuilt from its unchanged rows too.
     current = stored.join(ids, "cve_id", "left_semi").join(paths, "path", "left_anti").unionByName(incoming)
@@ -109,10 +137,11 @@ def _merge_commits(
 def _unsettled_commits(before: Snapshot, moves: DataFrame) -> DataFrame:
     """Whether each moved url ends up ``cited`` and is ``stored`` so far, without those that are both."""
     moved = moves.select("url").distinct()
+    affected = could_match(moved)
     # Counting comes first, so a hot url is one row by the time it is joined. If ``moved`` is small enough to
     # broadcast, Catalyst filters before counting instead.
-    earlier_links = before.read(REPOSITORY).groupBy("url").agg(F.count("*").alias("links"))
-    first_files = before.read(PATCHES).where(F.col("file_pos") == 0).select("url", "file_pos")
+    earlier_links = before.read(REPOSITORY).where(affected).groupBy("url").agg(F.count("*").alias("links"))
+    first_files = before.read(PATCHES).where(affected & (F.col("file_pos") == 0)).select("url", "file_pos")
     evidence = union_by_name([moves, *[rows.join(moved, "url", "left_semi") for rows in (earlier_links, first_files)]])
     state = evidence.groupBy("url").agg(
         (F.sum("links") > 0).alias("cited"), (F.count("file_pos") > 0).alias("stored")

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchmine.analytics import overview
+from patchmine.analytics import overview, timing
 from patchmine.operators import changes, citations, diffs, records
+from patchmine.operators.frames import count_by_source, union_by_name
 from patchmine.operators.links import repository_table
+from patchmine.operators.skew import salted_join
+from patchmine.plans import combine
 from patchmine.plans.collect import collect
 from patchmine.plans.fetch import CommitTexts, fetch_commits, texts_from_table
-from patchmine.plans.refresh import cve_actions, refresh_from_feed
+from patchmine.plans.refresh import cve_actions, refetch_rejected, refresh_from_feed
 from patchmine.queries.workspace import new_store, saved
-from patchmine.schemas import REJECTS
+from patchmine.schemas import HUNKS, PATCHES, REJECTS
 from patchmine.sources.responses import RecordedResponses
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Snapshot
-from patchmine.sources.tables import load_for_parsing, load_table
+from patchmine.sources.tables import load_collection, load_for_parsing, load_table
 
 
 def collect_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,44 @@ def fetch_commit_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_commits(new_store(spark), links, source, known=load_table(spark, data_dir, "commit_text"))
 
 
+def retry_rejected_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the tree, ask again for the rejected commits, and say how each cited commit stands before and after."""
+    before = _collected(spark, data_dir, "raw_cve")
+    after = refetch_rejected(before.store, RecordedResponses(load_table(spark, data_dir, "retry_responses")))
+    verdicts = {"status_before": before, "status_after": after}
+    rows = [
+        after.read(PATCHES).select("url", "message", F.struct("file_pos", "file_path").alias("file")),
+        after.read(HUNKS).select("url", "hunk_pos"),
+    ]
+    for name, snapshot in verdicts.items():
+        rows.append(snapshot.read(REJECTS).where("stage = 'diff'").selectExpr("item AS url", f"reason AS {name}"))
+    return union_by_name(rows).groupBy("url").agg(
+        *(F.coalesce(F.max(name), F.lit("ok")).alias(name) for name in verdicts),
+        F.max("message").alias("message"),
+        F.sort_array(F.collect_list("file"))["file_path"].alias("file_paths"),
+        F.count("hunk_pos").alias("hunks"),
+    )
+
+
+def merge_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stored tables with a new collection, and give each CVE's origin, links, commits, files and hunks."""
+    old, new = load_collection(spark, data_dir), _collected(spark, data_dir, "raw_cve").collection()
+    merged = combine.merge_collections(old, new, new_store(spark)).collection()
+    found_in = F.when(F.col("old") == 0, "new").when(F.col("new") == 0, "old").otherwise("both")
+    origins = count_by_source("cve_id", old=old.cve, new=new.cve).select("cve_id", found_in.alias("found_in"))
+    links = merged.repository.groupBy("cve_id", "url").agg(F.count("*").alias("links"))
+    sized = salted_join(links, count_by_source("url", files=merged.patches, hunks=merged.hunks), "url", "left")
+    rows = union_by_name([merged.cve.select("cve_id"), sized.withColumn("commits", F.expr("if(files > 0, links, 0)"))])
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("links", "commits", "files", "hunks")]
+    return origins.join(rows.groupBy("cve_id").agg(*totals), "cve_id")
+
+
+def fix_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every linked CVE of the tree, how long before its publication its fix commits were written."""
+    cves = records.cve_table(load_for_parsing(spark, data_dir, "raw_cve"))
+    return timing.fix_lead_times(cves, load_table(spark, data_dir, "commit_text"))
+
+
 def collection_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records and commits that a collection would skip, without collecting anything else."""
     gated = records.gated_records(load_for_parsing(spark, data_dir, "raw_cve"))

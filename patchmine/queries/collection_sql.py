@@ -1,6 +1,7 @@
 """What the queries of ``collection`` return, in DuckDB SQL. A refresh is stated as a rebuild."""
 
 from patchmine.queries.commits_sql import VALIDATE_DIFFS_SQL
+from patchmine.queries.fixes_sql import CITED_HUNK_CTES
 from patchmine.queries.links_sql import CURRENT_LINK_CTES, LINK_CTES
 from patchmine.queries.records_sql import (
     CHANGED_TREE_CTES,
@@ -94,3 +95,42 @@ SELECT {id_year_sql("cve_id")} AS id_year,
 FROM documents LEFT JOIN sized_links USING (cve_id)
 WHERE documents.status = 'ok' AND id_year IS NOT NULL
 GROUP BY id_year"""
+
+FIX_LEAD_TIMES_SQL = rf"""
+WITH {CURRENT_LINK_CTES},
+dates AS (
+    SELECT url, regexp_extract(split_part(chr(10) || patch, chr(10) || chr(10), 1), '\nDate: ([^\n]*)', 1) AS line,
+        try_strptime(regexp_extract(line, '^\s*\w{{3}}, (\d\d? \w{{3}} \d{{4}} [\d:]{{8}} [+-]\d{{4}})\s*$', 1),
+            '%-d %b %Y %H:%M:%S %z') AS written
+    FROM commit_text
+),
+published AS (SELECT cve_id, first(date_published ORDER BY path) AS date_published FROM cve GROUP BY cve_id)
+SELECT cve_id, date_published, count(*) AS commits, count(written) AS dated_commits, min(written) AS first_fix,
+    max(written) AS last_fix, (epoch_us(date_published) - epoch_us(max(written))) / 86400e6 AS lead_days
+FROM (SELECT DISTINCT cve_id, url FROM links) LEFT JOIN dates USING (url) JOIN published USING (cve_id)
+GROUP BY cve_id, date_published"""
+
+MERGE_STORES_SQL = f"""
+WITH {CURRENT_TREE_CTES}, {COLLECTION_CTES}, {CITED_HUNK_CTES},
+old_links AS (
+    FROM stored_repository SEMI JOIN stored_cve USING (cve_id)
+    QUALIFY row_number() OVER (PARTITION BY cve_id, commit_hash ORDER BY ref_pos, reference_url, url, repo, vcs) = 1
+),
+new_sizes AS (SELECT DISTINCT url, files, hunks FROM sized_links WHERE files > 0),
+sizes AS (
+    FROM new_sizes UNION ALL
+    SELECT url, count(DISTINCT file_id), count(hunk_pos) FROM counted_files LEFT JOIN stored_hunks USING (file_id)
+    WHERE url IN (SELECT url FROM old_links EXCEPT SELECT url FROM new_sizes) GROUP BY url
+),
+origins AS (
+    SELECT DISTINCT cve_id,
+        CASE WHEN stored_cve.cve_id IS NULL THEN 'new' WHEN cve.cve_id IS NULL THEN 'old' ELSE 'both' END AS found_in
+    FROM cve FULL JOIN stored_cve USING (cve_id)
+),
+merged_links AS (SELECT cve_id, url FROM links UNION ALL SELECT cve_id, url FROM old_links ANTI JOIN cve USING (cve_id))
+SELECT cve_id, found_in, count(url) AS links, count(sizes.files) AS commits,
+    coalesce(sum(sizes.files) FILTER (copy = 1), 0)::BIGINT AS files,
+    coalesce(sum(sizes.hunks) FILTER (copy = 1), 0)::BIGINT AS hunks
+FROM origins
+LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY cve_id, url) AS copy FROM merged_links) USING (cve_id)
+LEFT JOIN sizes USING (url) GROUP BY cve_id, found_in"""

@@ -1,10 +1,12 @@
 """Queries that follow the stored links to the code that fixed each CVE."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patchmine.analytics import fixes
+from patchmine.analytics import fixes, patterns
 from patchmine.operators import citations
-from patchmine.plans import exports
+from patchmine.operators.frames import count_by_source
+from patchmine.plans import combine, exports
 from patchmine.queries.workspace import new_store
 from patchmine.sources.tables import load_collection, load_table
 
@@ -44,6 +46,23 @@ def most_fixed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixes.most_fixed_files(load_collection(spark, data_dir))
 
 
+def mine_fix_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weakness type, the calls that at least three fix commits drop and bring in instead."""
+    return patterns.replaced_calls(load_collection(spark, data_dir))
+
+
+def extract_language_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut a store of the C and C++ fixes, and give what it holds of each CVE that it links."""
+    extract = combine.extract_languages(load_collection(spark, data_dir), ["C", "C++"], new_store(spark)).collection()
+    hunks = extract.hunks.select("file_id").join(extract.patches, "file_id")
+    sizes = citations.per_citation(extract.repository, count_by_source("url", files=extract.patches, hunks=hunks))
+    totals = sizes.groupBy("cve_id").agg(
+        F.count("*").alias("commits"), F.sum("files").alias("files"), F.sum("hunks").alias("hunks")
+    )
+    recorded = extract.cve.select("cve_id", F.lit(True).alias("has_record"))
+    return recorded.join(totals, "cve_id", "right").fillna({"has_record": False})
+
+
 def export_cve_fix_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every code pair with its CVE, one folder per language, and return the export as read back."""
     export = exports.export_fix_pairs(load_collection(spark, data_dir), new_store(spark))

@@ -74,3 +74,27 @@ counts AS (
 )
 SELECT repo, row_number() OVER (PARTITION BY repo ORDER BY cves DESC, file_path)::INT AS rank, * EXCLUDE (repo)
 FROM counts QUALIFY rank <= 10"""
+
+MINE_FIX_PATTERNS_SQL = rf"""
+WITH {CITED_HUNK_CTES},
+calls AS (
+    SELECT cwe_id, cve_id, url,
+        regexp_extract_all(concat(array_to_string(removed_lines, ' ')), '(\w+)\(', 1) AS removed,
+        regexp_extract_all(concat(array_to_string(added_lines, ' ')), '(\w+)\(', 1) AS added
+    FROM cited_hunks JOIN ({NAMED_WEAKNESSES_SQL}) USING (cve_id)
+    WHERE removed_lines IS NOT NULL AND added_lines IS NOT NULL
+),
+dropped AS (FROM calls, unnest(removed) AS found(old_call) WHERE NOT list_contains(added, old_call)),
+totals AS (SELECT cwe_id, old_call, count(DISTINCT url) AS total FROM dropped GROUP BY ALL)
+SELECT cwe_id, old_call, new_call, count(DISTINCT url) AS commits, count(DISTINCT cve_id) AS cves,
+    count(DISTINCT url) / total AS confidence
+FROM dropped JOIN totals USING (cwe_id, old_call), unnest(added) AS found(new_call)
+WHERE NOT list_contains(removed, new_call)
+GROUP BY cwe_id, old_call, new_call, total HAVING commits >= 3"""
+
+EXTRACT_LANGUAGE_STORE_SQL = f"""
+WITH {CITED_HUNK_CTES}
+SELECT cve_id, cve_id IN (SELECT cve_id FROM stored_cve) AS has_record, count(DISTINCT url) AS commits,
+    count(DISTINCT file_id) AS files, count(hunk_pos) AS hunks
+FROM citations JOIN counted_files USING (url) LEFT JOIN stored_hunks USING (file_id)
+WHERE counted_files.programming_language IN ('C', 'C++') GROUP BY cve_id"""

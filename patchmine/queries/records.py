@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patchmine.functions.identifiers import is_json_file
 from patchmine.operators import fields, records
 from patchmine.operators.frames import union_by_name
-from patchmine.plans import wide_table
+from patchmine.plans import history, wide_table
 from patchmine.plans.collect import collect_cves
 from patchmine.queries.workspace import new_store
 from patchmine.schemas import CVE
@@ -59,6 +59,20 @@ def refresh_cve_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.groupBy("column_name").agg(*[F.sum(name).alias(name) for name in versions]).fillna(0)
 
 
+def collect_wide_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the wide table from the older checkout, follow the newer, and say what became of each row."""
+    store = new_store(spark)
+    before = wide_table.collect_wide_table(store, load_for_parsing(spark, data_dir, "raw_cve_prev"))
+    after = wide_table.collect_wide_table(store, load_table(spark, data_dir, "raw_cve"))
+    return wide_table.wide_row_changes(before, after)
+
+
+def build_cve_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every record with its period of validity, and return them without their text."""
+    tree, feed = (load_table(spark, data_dir, name) for name in ("raw_cve", "cve_changes"))
+    return history.build_history(new_store(spark), tree, feed).read(history.HISTORY).drop("content")
+
+
 def metric_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severity metrics of every stored CVE as named values."""
     return fields.metric_entries(load_for_parsing(spark, data_dir, "stored_cve"))

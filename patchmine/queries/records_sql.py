@@ -121,15 +121,15 @@ names AS (
     UNION ALL SELECT DISTINCT id, name FROM metric_values WHERE NOT contains(name, 'x_legacy')
 ),
 cells AS (
-    SELECT name FROM names WHERE name NOT IN ('references', 'descriptions', 'problemTypes', 'impacts')
-    UNION ALL SELECT 'references' FROM cve WHERE reference_urls IS NOT NULL
-    UNION ALL SELECT 'descriptions' FROM cve WHERE descriptions IS NOT NULL
-    UNION ALL SELECT 'problemTypes' FROM cve WHERE problem_types IS NOT NULL
-    UNION ALL SELECT 'impacts' FROM cve WHERE impacts IS NOT NULL
+    SELECT path, name FROM names WHERE name NOT IN ('references', 'descriptions', 'problemTypes', 'impacts')
+    UNION ALL SELECT path, 'references' FROM cve WHERE reference_urls IS NOT NULL
+    UNION ALL SELECT path, 'descriptions' FROM cve WHERE descriptions IS NOT NULL
+    UNION ALL SELECT path, 'problemTypes' FROM cve WHERE problem_types IS NOT NULL
+    UNION ALL SELECT path, 'impacts' FROM cve WHERE impacts IS NOT NULL
 ),
 wide_columns AS (
     SELECT CASE name WHEN 'STATE' THEN 'meta_state' WHEN 'title' THEN 'meta_title' ELSE name END AS column_name,
-        count(*) AS filled
+        count(*) AS filled, list(path) AS paths
     FROM cells WHERE name NOT IN (SELECT name FROM names GROUP BY path, name HAVING count(*) > 1)
     GROUP BY ALL
 )"""
@@ -156,7 +156,22 @@ SELECT path, origin, name, value_type, text_value, number_value,
     CASE WHEN value_type = 'array' THEN json_array_length(value)::INT END AS items, json_value
 FROM typed"""
 
-BUILD_CVE_WIDE_TABLE_SQL = f"WITH RECURSIVE {CURRENT_TREE_CTES}, {_WIDE_COLUMN_CTES} FROM wide_columns"
+BUILD_CVE_WIDE_TABLE_SQL = f"""
+WITH RECURSIVE {CURRENT_TREE_CTES}, {_WIDE_COLUMN_CTES} SELECT column_name, filled FROM wide_columns"""
+
+COLLECT_WIDE_INCREMENTAL_SQL = f"""
+SELECT later.path, later.cve_id,
+    CASE WHEN earlier.path IS NULL THEN 'inserted' WHEN earlier.content <> later.content THEN 'updated'
+        ELSE 'kept'
+    END AS action,
+    filled_columns
+FROM (
+    WITH RECURSIVE tree AS (FROM raw_cve WHERE {IS_CVE_FILE} UNION ALL FROM raw_cve_prev WHERE NOT ({IS_CVE_FILE})),
+    {_WIDE_COLUMN_CTES}
+    SELECT path, cve_id, content, list(column_name ORDER BY column_name) AS filled_columns
+    FROM cve JOIN (SELECT column_name, unnest(paths) AS path FROM wide_columns) USING (path) GROUP BY ALL
+) later
+LEFT JOIN (WITH tree AS (FROM raw_cve_prev), {CVE_CTES} FROM cve) earlier ON earlier.path = later.path"""
 
 REFRESH_CVE_WIDE_TABLE_SQL = f"""
 SELECT column_name, coalesce(earlier.filled, 0) AS filled_before, coalesce(later.filled, 0) AS filled_after

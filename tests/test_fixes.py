@@ -1,12 +1,17 @@
 """A made-up store in which a commit is shared and stored twice, and an id lies under two paths."""
 
+from datetime import UTC, datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from patchmine.analytics import fixes
+from patchmine.analytics.patterns import replaced_calls
+from patchmine.functions.diff_text import mail_date
 from patchmine.operators.citations import cve_hunks
 from patchmine.plans.exports import FIX_PAIRS, export_fix_pairs
 from tests import samples
-from tests.helpers import frame, rows
+from tests.helpers import evaluate, frame, rows
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +57,40 @@ def test_a_shared_commit_counts_for_each_cve_and_each_id_counts_once(tables):
 def test_a_shared_commit_counts_once_for_its_project(tables):
     assert rows(fixes.repository_profiles(tables)) == [("r", 2, 2, None, None, 3, "C")]
     assert rows(fixes.most_fixed_files(tables)) == [("r", 1, "x.c", 2, 1, 2), ("r", 2, "y.go", 1, 1, 1)]
+
+
+def test_a_cve_with_two_commits_on_one_path_counts_once(spark, tables):
+    hunks = tables.hunks.withColumn("file_path", F.lit("x.c"))
+    assert rows(fixes.most_fixed_files(tables._replace(hunks=hunks))) == [("r", 1, "x.c", 2, 2, 3)]
+
+
+def test_many_cves_and_many_files_of_one_commit_are_not_multiplied(spark, tables):
+    links = spark.range(400_000).selectExpr("string(id) AS cve_id", "'r' AS repo", "'u' AS url")
+    files = spark.range(6000).selectExpr("'u' AS url", "int(id) AS file_pos", "string(id) AS file_id")
+    hunks = files.selectExpr("file_id", "file_id AS file_path", "array('') AS added_lines", "array() AS removed_lines")
+    ranking = fixes.most_fixed_files(tables._replace(repository=links, patches=files, hunks=hunks), k=2)
+    assert rows(ranking) == [("r", 1, "0", 400_000, 1, 1), ("r", 2, "1", 400_000, 1, 1)]
+
+
+def test_patterns_count_commits_and_cves_once(spark, tables):
+    lines = [
+        ("f1", ["if(strcpy(a)) strcpy (b)", None], ["if(strlcpy(a))"]),
+        ("f1", ["strcpy(", "split", "(c)"], ["strlcpy( strlcpy("]),
+        ("f2", ["strcpy("], ["second_copy("]),
+        ("f3", ["strcpy("], None),
+        ("f4", ["strcpy("], []),
+    ]
+    hunks = frame(spark, "file_id string, removed_lines array<string>, added_lines array<string>", lines)
+    assert rows(replaced_calls(tables._replace(hunks=hunks), 1)) == [("CWE-1", "strcpy", "strlcpy", 1, 2, 0.5)]
+
+
+def test_mail_dates(spark):
+    date = "Date: Sun, 5 Mar 2019 14:03:09 -0830"
+    mails = [f"From x\n{date} \r\nDate: Tue, 1 Jan 2000 00:00:00 +0000\n", date.replace(" 5", " 05").replace("-", "+")]
+    unreadable = [None, f"\n{date}", f"From x\n\n{date}", f"Date: \n{date}", date.lower()]
+    unreadable += [date.replace("5 Mar", "30 Feb"), date.replace("Mar", "Mrz")]
+    assert evaluate(spark, mail_date, mails + unreadable) == [
+        datetime(2019, 3, 5, 22, 33, 9, tzinfo=UTC),
+        datetime(2019, 3, 5, 5, 33, 9, tzinfo=UTC),
+        *[None] * len(unreadable),
+    ]

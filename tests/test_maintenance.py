@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from patchmine.analytics.overview import audit
 from patchmine.plans import maintenance
+from patchmine.plans.combine import extract_languages, merge_collections
 from patchmine.schemas import CVE
 from patchmine.sources.store import save_table
 from tests import samples
@@ -80,3 +81,34 @@ def test_only_columns_that_are_null_throughout_are_dropped(spark, store):
     result = maintenance.drop_empty_columns(tables, store)
     assert result.read("some").columns == ["a.b", "list"] and result.read("some").count() == 2
     assert "none" not in result
+
+
+def test_an_extract_is_self_contained_and_stays_the_same_when_cut_again(spark, store):
+    tables = appended_store(spark)
+    patches = tables.patches.withColumn("programming_language", F.expr("if(file_id = 'f4', 'Go', 'C')"))
+    once = extract_languages(tables._replace(patches=patches), "C", store)
+    cves, links, files, hunks = once.collection()
+    assert all(rows(table, "file_id") == [("f1",), ("f3",)] for table in (files, hunks, once.read("fix_pairs")))
+    assert (rows(cves, "cve_id"), rows(links, "cve_id")) == ([("A",)], [("A",), ("A",), ("gone",)])
+    twice = extract_languages(once.collection(), ["C"], store)
+    assert list(map(rows, twice.collection())) == list(map(rows, once.collection()))
+
+
+def test_a_merger_takes_each_cve_and_commit_from_one_side_and_keeps_clashing_file_ids_apart(spark, store):
+    def side(name, links, files):
+        return samples.collection(
+            spark,
+            cve=[{"cve_id": cve, "state": name} for cve in dict(links)],
+            repository=[{"cve_id": cve, "commit_hash": url, "url": url} for cve, url in links if url],
+            patches=[{"file_id": file_id, "url": url, "file_pos": 0} for file_id, url in files],
+            hunks=[{"file_id": file_id, "hunk": f"{name} {url}"} for file_id, url in files],
+        )
+
+    old = side("old", [("A", "a"), ("B", "b"), ("B", "shared")], [("f1", "a"), ("f2", "b"), ("f3", "shared")])
+    new = side("new", [("A", None), ("C", "shared")], [("f2", "shared")])
+    merged = merge_collections(old, new, store).collection()
+    assert rows(merged.cve, "cve_id", "state") == [("A", "new"), ("B", "old"), ("C", "new")]
+    assert rows(merged.repository, "cve_id", "url") == [("B", "b"), ("B", "shared"), ("C", "shared")]
+    code = merged.patches.join(merged.hunks.select("file_id", "hunk"), "file_id", "full")
+    assert rows(code, "url", "hunk") == [("b", "old b"), ("shared", "new shared")]
+    assert list(map(rows, merge_collections(merged, new, store).collection())) == list(map(rows, merged))

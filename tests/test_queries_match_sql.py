@@ -18,6 +18,7 @@ JSON_COLUMNS = {
     "metric_entries": ["json_value"],
     "export_text_table": ["added_lines", "removed_lines"],
 }
+COMPARED_WITH_PYTHON = {"build_cve_history", "retry_rejected_commits"}
 STORE_TOPICS = ("upkeep", "reports", "hunk_sizes", "fixes")
 NEVER_NULL = (*LINK_COLUMNS, "file_id", "file_pos", "hunk_pos", "file_path", "programming_language", "message")
 
@@ -70,8 +71,8 @@ def odd_tables(data_root, tmp_path_factory):
     return folder
 
 
-def test_only_estimates_and_predictions_lack_sql():
-    for name in QUERIES.keys() - STATED:
+def test_only_estimates_and_predictions_are_not_compared():
+    for name in QUERIES.keys() - STATED - COMPARED_WITH_PYTHON:
         assert name.startswith("approx_") or QUERIES[name].__module__.endswith("predictions")
 
 
