@@ -5,19 +5,20 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchmine.analytics import clusters, fixes, overview, rankings, sizes, sketches, trends
+from patchmine.analytics import clusters, fixes, overview, patterns, rankings, sizes, sketches, timing, trends
 from patchmine.functions.urls import CODE_HOST_DOMAINS
 from patchmine.learning import repairs, severity, suggestions, vulnerable_code, weakness
-from patchmine.learning.evaluation import Learned
+from patchmine.learning.evaluation import Learned, load_model, save_model
 from patchmine.operators import citations, fields, text_tables
 from patchmine.operators.frames import table_shapes
 from patchmine.operators.links import repository_table
-from patchmine.plans import exports, fetch, maintenance, wide_table
+from patchmine.plans import combine, exports, fetch, history, maintenance, wide_table
 from patchmine.plans.collect import MODES, collect
-from patchmine.plans.refresh import refresh_from_feed
+from patchmine.plans.refresh import refetch_rejected, refresh_from_feed
 from patchmine.plans.report import HEADLINES, write_report
 from patchmine.queries.catalog import all_queries
 from patchmine.schemas import (
@@ -26,6 +27,7 @@ from patchmine.schemas import (
     CORE_TABLES,
     CVE,
     INPUT_SCHEMAS,
+    REJECTS,
     REPOSITORY,
     TREE_SCHEMA,
     Collection,
@@ -46,6 +48,7 @@ ANALYSES: dict[str, Callable[[Collection], DataFrame]] = {
     "cwe_language_matrix": fixes.cwe_language_matrix,
     "repository_profiles": fixes.repository_profiles,
     "most_fixed_files": fixes.most_fixed_files,
+    "fix_patterns": patterns.replaced_calls,
     "top_cited_patch_languages": rankings.top_cited_patch_languages,
     "top_cited_hunk_languages": rankings.top_cited_hunk_languages,
     "top_cwes": lambda tables: rankings.top_cwes(tables.cve),
@@ -62,20 +65,26 @@ ANALYSES: dict[str, Callable[[Collection], DataFrame]] = {
     "approx_frequent_words": lambda tables: sketches.frequent_words(tables.hunks),
 }
 
-MODELS: dict[str, Callable[[Collection], Learned]] = {
-    "cve_weakness": lambda tables: weakness.predict_cve_weakness(tables.cve),
-    "cve_severity": lambda tables: severity.predict_severity(tables.cve),
+# Each takes the tables and a saved model, or None to train one.
+MODELS: dict[str, Callable[..., Learned]] = {
+    "cve_weakness": lambda tables, model: weakness.predict_cve_weakness(tables.cve, model),
+    "cve_severity": lambda tables, model: severity.predict_severity(tables.cve, model),
     "commit_weakness": weakness.classify_commits,
-    "vulnerable_code": lambda tables: vulnerable_code.predict_vulnerable_code(tables.hunks),
-    "fix_suggestions": lambda tables: suggestions.suggest_for_held_out(tables.hunks),
-    "repairs": lambda tables: repairs.repair_held_out(tables.hunks),
+    "vulnerable_code": lambda tables, model: vulnerable_code.predict_vulnerable_code(tables.hunks, model),
+    "fix_suggestions": lambda tables, model: suggestions.suggest_for_held_out(tables.hunks),
+    "repairs": lambda tables, model: repairs.repair_held_out(tables.hunks, model),
 }
 
 _OPTIONS = {
     "--store": {"required": True, "help": "folder of the store"},
     "--output": {"required": True, "help": "folder to write to"},
     "--save-to": {"help": "store to publish the result in; without it the first rows are printed"},
-    "--save-model": {"help": "new folder for the fitted Spark ML pipeline"},
+    "--save-model": {"help": "new folder for the fitted model"},
+    "--model": {"help": "folder of a saved model to apply instead of training one"},
+    "--old-store": {"required": True, "help": "folder of the store whose rows give way"},
+    "--languages": {"required": True, "nargs": "+", "help": "language labels, such as C and C++"},
+    "--seq": {"required": True, "type": int, "help": "the last change to take into account"},
+    "--wide": {"action": "store_true", "help": "also keep the cve table that has a column for every key"},
     "--tree": {"required": True, "help": "folder of JSON records, or a table of them ending in .parquet"},
     "--changes": {"required": True, "help": "Parquet table of record changes"},
     "--table": {"required": True, "choices": CORE_TABLES},
@@ -137,17 +146,33 @@ def _command(name: str, *options: str, choices: Sequence[str] = ()) -> Callable[
     return register
 
 
-@_command("collect", "--tree", "--store", "--mode", "--run-id", *_TEXTS)
+@_command("collect", "--tree", "--store", "--mode", "--run-id", "--wide", "--retry-failed", *_TEXTS)
 def _collect(spark: SparkSession, args: Namespace) -> Snapshot:
     """Collect a record tree into the four tables, or bring them up to date with it."""
-    return collect(Store(spark, args.store), _tree(spark, args), _texts(spark, args), args.mode, args.run_id)
+    store, tree, texts = Store(spark, args.store), _tree(spark, args), _texts(spark, args)
+    if args.retry_failed and args.fetch_into and REJECTS in store.snapshot():
+        _retry_rejected(spark, args)
+    collected = collect(store, tree, texts, args.mode, args.run_id)
+    if not args.wide:
+        return collected
+    wide = (wide_table.collect_wide_table if args.mode == "incremental" else wide_table.build_wide_table)(store, tree)
+    return replace(wide, report={**collected.report, **wide.shapes(wide_table.WIDE)})
 
 
 @_command("refresh", "--changes", "--store", "--retry-failed", *_TEXTS)
 def _refresh(spark: SparkSession, args: Namespace) -> Snapshot:
     """Merge a batch of record changes into a collected store."""
-    store = Store(spark, args.store)
-    return refresh_from_feed(store, _changes(spark, args), _texts(spark, args), args.retry_failed)
+    texts = _texts(spark, args)
+    if args.retry_failed and args.fetch_into:
+        _retry_rejected(spark, args)
+    return refresh_from_feed(Store(spark, args.store), _changes(spark, args), texts, args.retry_failed)
+
+
+@_command("retry-rejected", "--store", "--fetch-into", *_NETWORK)
+def _retry_rejected(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Request the rejected commits of a store again, and add those that now arrive whole."""
+    cache = _cache(spark, args) if args.fetch_into else None
+    return refetch_rejected(Store(spark, args.store), _source(spark, args), cache, args.waves)
 
 
 @_command("fetch", "--store", "--output", "--retry-failed", *_NETWORK)
@@ -226,14 +251,24 @@ def _analyze(spark: SparkSession, args: Namespace) -> Snapshot | DataFrame:
     return _deliver(ANALYSES[args.name](_tables(spark, args)), args)
 
 
-@_command("learn", "--store", "--output", "--save-model", choices=list(MODELS))
+@_command("lead-times", "--store", "--commit-text", "--fetch-into", "--output")
+def _lead_times(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Measure how long before its publication each CVE was fixed, from commit texts that were fetched earlier."""
+    _require_one_source_of_texts(args)
+    texts = spark.read.parquet(args.commit_text) if args.commit_text else _cache(spark, args).read(fetch.COMMIT_TEXT)
+    return _publish(timing.fix_lead_times(Store(spark, args.store).read(CVE), texts), args.output, "fix_lead_times")
+
+
+@_command("learn", "--store", "--output", "--model", "--save-model", choices=list(MODELS))
 def _learn(spark: SparkSession, args: Namespace) -> Snapshot:
-    """Train a model on a store, publish its predictions and print its test scores."""
-    learned = MODELS[args.name](_tables(spark, args))
+    """Train a model on a store or apply a saved one, publish its predictions and print its test scores."""
+    if args.name == "fix_suggestions" and (args.model or args.save_model):
+        raise SystemExit("fix_suggestions draws on the store itself and has no model to save or apply")
+    learned = MODELS[args.name](_tables(spark, args), load_model(spark, args.model) if args.model else None)
     if args.save_model:
         if learned.model is None:
-            raise SystemExit(f"{args.name} fitted no pipeline that could be saved")
-        learned.model.save(args.save_model)
+            raise SystemExit(f"{args.name} had no rows to learn from")
+        save_model(learned.model, args.save_model)
     return learned.publish(Store(spark, args.output), args.name)
 
 
@@ -243,6 +278,12 @@ def _query(spark: SparkSession, args: Namespace) -> Snapshot | DataFrame:
     return _deliver(all_queries()[args.name](spark, args.data), args)
 
 
+@_command("fix-pairs", "--store", "--languages", "--output")
+def _fix_pairs(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Publish the vulnerable and the fixed code of every hunk in some languages."""
+    return _publish(fixes.fix_pairs(_tables(spark, args).hunks, args.languages), args.output, combine.FIX_PAIRS)
+
+
 @_command("export-pairs", "--store", "--output")
 def _export_pairs(spark: SparkSession, args: Namespace) -> Snapshot:
     """Publish every before-and-after code pair with its CVE, one folder per language."""
@@ -275,7 +316,35 @@ def _upsert(spark: SparkSession, args: Namespace) -> Snapshot:
 @_command("compact", "--store", "--output")
 def _compact(spark: SparkSession, args: Namespace) -> Snapshot:
     """Publish the four tables without repeats and without rows that nothing refers to."""
-    return maintenance.compact(_tables(spark, args), Store(spark, args.output))
+    source = Store(spark, args.store).snapshot()
+    others = {name: source.read(name) for name in source.tables if name not in CORE_TABLES}
+    return maintenance.compact(_tables(spark, args), Store(spark, args.output), **others)
+
+
+@_command("merge", "--old-store", "--store", "--output")
+def _merge(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Publish a collected store together with the CVEs and commits that only an older one has."""
+    old = _tables(spark, Namespace(store=args.old_store))
+    return combine.merge_collections(old, _tables(spark, args), Store(spark, args.output))
+
+
+@_command("extract", "--store", "--languages", "--output")
+def _extract(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Publish a self-contained store of the fixes in some languages."""
+    return combine.extract_languages(_tables(spark, args), args.languages, Store(spark, args.output))
+
+
+@_command("history", "--tree", "--changes", "--store")
+def _history(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Publish every version of every record, from a checkout and the changes that followed it."""
+    return history.build_history(Store(spark, args.store), _tree(spark, args), _changes(spark, args))
+
+
+@_command("tree-at", "--store", "--seq", "--output")
+def _tree_at(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the records as they stood after some change, as a table that can be collected."""
+    history.tree_at(Store(spark, args.store).read(history.HISTORY), args.seq).write.parquet(args.output)
+    return table_shapes({args.output: spark.read.parquet(args.output)})
 
 
 @_command("drop-empty-columns", "--store", "--output")
@@ -315,13 +384,21 @@ def _source(spark: SparkSession, args: Namespace) -> ResponseSource:
     return LiveResponses(args.hosts, args.max_concurrent)
 
 
-def _texts(spark: SparkSession, args: Namespace) -> fetch.CommitTexts:
+def _require_one_source_of_texts(args: Namespace) -> None:
     if bool(args.commit_text) == bool(args.fetch_into):
         raise SystemExit("give either --commit-text or --fetch-into")
+
+
+def _cache(spark: SparkSession, args: Namespace) -> Store:
+    if args.fetch_into.rstrip("/") == args.store.rstrip("/"):
+        raise SystemExit("--fetch-into must be another folder than --store")
+    return Store(spark, args.fetch_into)
+
+
+def _texts(spark: SparkSession, args: Namespace) -> fetch.CommitTexts:
+    _require_one_source_of_texts(args)
     if args.fetch_into:
-        if args.fetch_into.rstrip("/") == args.store.rstrip("/"):
-            raise SystemExit("--fetch-into must be another folder than --store")
-        return fetch.texts_from_source(Store(spark, args.fetch_into), _source(spark, args), args.waves)
+        return fetch.texts_from_source(_cache(spark, args), _source(spark, args), args.waves)
     # Listed anew for every lookup, so that a stream sees the texts that were added while it runs.
     reader = spark.read.schema(COMMIT_TEXT_SCHEMA)
     return lambda urls: fetch.texts_from_table(spread_over_cores(reader.parquet(args.commit_text)))(urls)
@@ -336,8 +413,10 @@ def _run_stream(
 
 
 def _deliver(result: DataFrame, args: Namespace) -> Snapshot | DataFrame:
-    if not args.save_to:
-        return result
-    store = Store(result.sparkSession, args.save_to)
-    save_table(store, args.name, result)
+    return _publish(result, args.save_to, args.name) if args.save_to else result
+
+
+def _publish(result: DataFrame, folder: str, name: str) -> Snapshot:
+    store = Store(result.sparkSession, folder)
+    save_table(store, name, result)
     return store.snapshot()

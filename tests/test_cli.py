@@ -3,9 +3,10 @@ import json
 import pytest
 
 from patchmine.cli import ANALYSES, main
+from patchmine.schemas import RECORDED_RESPONSE_SCHEMA
 from patchmine.sources.store import Store
 from tests import samples
-from tests.helpers import rows
+from tests.helpers import assert_same_rows, frame, rows
 from tests.samples import change, commit_url, one_file_diff, path, record
 
 A, B = commit_url("a"), commit_url("b")
@@ -74,3 +75,39 @@ def test_a_text_store_is_imported_with_its_links(spark, data_root, tmp_path):
     imported = Store(spark, str(tmp_path)).snapshot()
     assert dict(imported.read("cve").dtypes)["reference_urls"] == "array<string>"
     assert imported.report["repository"]["rows"] == imported.read("repository").count() > 0
+
+
+def test_a_commit_that_failed_is_asked_for_again(spark, site):
+    for name, status in (("down", 503), ("up", 200)):
+        answers = [(0, f"{A}.diff", status, None, one_file_diff("late.c").encode(), samples.START)]
+        frame(spark, RECORDED_RESPONSE_SCHEMA, answers).write.parquet(f"{site}/{name}")
+    fetching = "--store {}/retried --fetch-into {}/cache --waves 1 --responses {}/"
+    run(site, f"collect --wide --tree {{}}/tree {fetching}down")
+    store = Store(spark, f"{site}/retried")
+    assert rows(store.read("rejects")) == [("diff", A, "missing")] and store.read("cve_wide").count() == 1
+    run(site, f"refresh --retry-failed --changes {{}}/feed {fetching}up")
+    assert rows(store.read("hunk_collection"), "file_path") == [("late.c",)]
+    assert rows(store.read("rejects")) == [("diff", B, "missing")]
+
+
+def test_a_compacted_store_can_be_refreshed_but_not_upserted(spark, site):
+    samples.feed(spark, change(2, path(1), None)).write.parquet(f"{site}/deletion")
+    run(site, "compact --store {}/store --output {}/compacted")
+    run(site, "refresh --changes {}/deletion --commit-text {}/texts --store {}/compacted")
+    assert rows(Store(spark, f"{site}/compacted").read("hunk_collection"), "file_path") == [("b.cpp",)]
+    with pytest.raises(ValueError, match="refresh it"):
+        run(site, "upsert --changes {}/feed --store {}/compacted")
+
+
+@pytest.mark.parametrize("command", ["fix-pairs", "extract"])
+def test_pairs_of_chosen_languages(spark, site, command):
+    run(site, f"{command} --store {{}}/store --languages C++ Go --output {{}}/{command}")
+    assert rows(Store(spark, f"{site}/{command}").read("fix_pairs"), "code_before") == [("old b.cpp\n",)]
+
+
+@pytest.mark.parametrize("name", ["cve_weakness", "cve_severity"])
+def test_a_saved_model_predicts_as_it_did(spark, data_root, tmp_path, name):
+    for option in ("--save-model", "--model"):
+        run(tmp_path, f"learn {name} --store {data_root}/sf0.001 --output {{}}/out {option} {{}}/model")
+    first, second = (Store(spark, f"{tmp_path}/out").snapshot(version).read(name).toArrow() for version in (1, 2))
+    assert_same_rows(first, second)
