@@ -11,13 +11,13 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.llm import warc_records
 from patchmine.llm.documents import arrow_schema, broadcast_if_few
 from patchmine.sources.filesystem import FileSystem
+from patchmine.sources.json_tree import arrow_location
 from patchmine.sources.scratch import Scratch
 
 ARCHIVE_COLUMNS = "path string, records long, bytes long"
@@ -134,7 +134,7 @@ def _encode_page(page: dict, stamp: str, level: int) -> bytes:
 def _write_file(folder_uri: str, members: Iterator[bytes], file_bytes: int) -> dict:
     """Fill one file from ``members``. Its name is new, so two attempts of a task never meet."""
     uri, records, size = f"{folder_uri}/{uuid.uuid4().hex}.warc.gz", 0, 0
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+    file_system, path = arrow_location(uri)
     with file_system.open_output_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         for member in members:
             records, size = records + 1, size + stream.write(member)
@@ -144,7 +144,7 @@ def _write_file(folder_uri: str, members: Iterator[bytes], file_bytes: int) -> d
 
 
 def _read_file(uri: str, max_record_bytes: int) -> Iterator[dict]:
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+    file_system, path = arrow_location(uri)
     with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as stream:
         for offset, stored_bytes, content in warc_records.gzip_members(stream, max_record_bytes):
             yield {"path": uri, "offset": offset, "stored_bytes": stored_bytes, **_describe(content)}
