@@ -1,9 +1,9 @@
 """Grouping near-duplicate documents: circulant MinHash, banding, and exact Jaccard similarity on the full sets.
 
 Documents with equal sets become one node first. A bucket is never expanded into all its pairs. Its members are compared
-with the most central one, which settles a group of near copies in linear work. Only where a bucket still spans several
-components do the members outside its largest one take turns as pivots, and they meet only other components. So the
-components are those that comparing all pairs of every bucket would give.
+with the most central one, which settles a group of near copies in linear work. A crowded bucket that still spans several
+components is broken up by rare shingles. In what remains, the members outside the largest component take turns as
+pivots and meet only other components. So no link is lost that comparing all pairs of every bucket would find.
 """
 
 from dataclasses import dataclass
@@ -18,10 +18,15 @@ from patchmine.operators.components import connected_components
 from patchmine.sources.scratch import Scratch
 
 # A bucket has about this many pivots in the first turn, and this many times more in each further one.
-_PIVOTS = 8
-_CROWDED_MEMBERS = 9
+_PIVOTS = 32
 _MEMBERS_PER_BLOCK = 256
 
+# An unsettled bucket of this size is broken up by an exact prefix filter.
+_CROWDED_MEMBERS = 9
+
+# ``reach`` is the most shingles that a node can share with another one that it first meets in this bucket.
+_MEMBER = ["bucket", "node", "n_shingles", "reach"]
+
 
 def find_near_duplicates(
     documents: DataFrame,
@@ -122,17 +127,16 @@ class _Linker:
 
     def components(self, members: DataFrame) -> DataFrame:
         """The ``component`` of every ``node`` that has a link."""
-        spokes = members.where(F.col("node") != F.col("hub"))
+        spokes = members.where(F.col("node") != F.col("hub")).withColumn("reach", F.col("n_shingles"))
         links, _ = self._verified(spokes.select(F.col("hub").alias("a"), F.col("node").alias("b")))
-        components, waiting, pivots = connected_components(links), spokes, _PIVOTS
-        while True:
-            labelled = waiting.select("bucket", "node", "n_shingles").join(components, "node", "left")
-            defaults = {"component": F.coalesce("component", "node"), "reach": F.col("n_shingles")}
-            contested, most = self._contested(labelled.withColumns(defaults))
-            if most["buckets"] and most["members"] >= _CROWDED_MEMBERS:
-                contested, most = self._contested(self._within_reach(contested))
-            if not most["buckets"]:
-                return components
+        components, pivots = connected_components(links), _PIVOTS
+        contested, most = self._contested(spokes, components)
+        if most["buckets"] and most["members"] >= _CROWDED_MEMBERS:
+            crowded = F.col("members") >= _CROWDED_MEMBERS
+            regrouped = self._by_rare_shingles(contested.where(crowded))
+            contested, most = self._contested(contested.where(~crowded).select(_MEMBER).union(regrouped), components)
+
+        while most["buckets"]:
             lot = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40
             is_pivot = (F.col("component") != F.col("largest")) & (lot * F.col("outsiders") < pivots)
             new_links, count = self._verified(self._pivot_pairs(contested, is_pivot))
@@ -140,8 +144,10 @@ class _Linker:
                 links = links.union(new_links)
                 components = connected_components(links)
             if most["outsiders"] <= pivots:
-                return components
-            waiting, pivots = contested.where(~is_pivot), pivots * _PIVOTS
+                break
+            contested, most = self._contested(contested.where(~is_pivot), components)
+            pivots *= _PIVOTS
+        return components
 
     def _similar(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return overlap * (100 + self.percent) >= (size + other_size) * self.percent
@@ -155,12 +161,13 @@ class _Linker:
         sizes = (F.size(column).cast("long") for column in (F.array_intersect("a_set", "b_set"), "a_set", "b_set"))
         return self.scratch.stage_and_count(joined.where(self._similar(*sizes)).select("a", "b"))
 
-    def _contested(self, members: DataFrame) -> tuple[DataFrame, dict]:
+    def _contested(self, members: DataFrame, components: DataFrame) -> tuple[DataFrame, dict]:
         """The members of buckets that span several components, and the number and greatest sizes of those buckets.
 
         Outsiders are the members that are not in the bucket's ``largest`` component.
         """
-        members = self.scratch.stage(members.select("bucket", "node", "n_shingles", "reach", "component"))
+        labelled = members.select(_MEMBER).join(components, "node", "left")
+        members = self.scratch.stage(labelled.withColumn("component", F.coalesce("component", "node")))
         parts = members.groupBy("bucket", "component").agg(
             F.count("*").alias("part"), F.min("n_shingles").alias("least")
         )
@@ -174,21 +181,19 @@ class _Linker:
         mixed, most = self.scratch.stage_and_measure(buckets.where(F.col("outsiders") > 0), **sizes)
         return members.join(broadcast_if_few(mixed, most["buckets"]), "bucket"), most
 
-    def _within_reach(self, members: DataFrame) -> DataFrame:
-        """In crowded buckets, lower each member's ``reach`` to the shingles it shares with any other component.
+    def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
+        """New buckets for some nodes, one per shingle, in which all similar ones are sure to meet.
 
-        A passage that many documents quote fills buckets with strangers. Their reach is too short for any link, which
-        rules them out without forming a pair.
+        Two similar sets share a shingle among the rarest of each, and from the first that they share on, they can
+        overlap by no more than the ``reach`` that is left. Documents that only quote the same passage, or that are
+        too heavily edited copies, begin with shingles of their own and so part here without forming a pair.
         """
-        crowded = F.col("members") >= _CROWDED_MEMBERS
-        nodes = members.where(crowded).select("node", "component").distinct()
-        held = nodes.join(self.sets, "node").select("node", "component", F.explode("shingles").alias("shingle"))
-        holders = held.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("crosses"))
-        crossing = broadcast_if_few(*self.scratch.stage_and_count(holders.where("crosses").select("shingle")))
-        overlaps = held.join(crossing, "shingle").groupBy("node").agg(F.count("*").alias("overlap"))
-        reaches = self._similar(F.col("overlap"), F.col("n_shingles"), F.greatest("overlap", "fewest_shingles"))
-        remaining = members.join(overlaps, "node", "left").where(~crowded | reaches)
-        return remaining.withColumn("reach", F.when(crowded, F.col("overlap")).otherwise(F.col("reach")))
+        nodes = self.sets.join(members, "node", "left_semi")
+        held = nodes.select("node", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("bucket"))
+        shared = self.scratch.stage_and_count(held.groupBy("bucket").count().where(F.col("count") > 1))
+        reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket")).cast("long")
+        ranked = held.join(broadcast_if_few(*shared), "bucket").withColumn("reach", reach)
+        return ranked.where(self._similar(F.col("reach"), F.col("n_shingles"), F.col("reach"))).select(_MEMBER)
 
     def _pivot_pairs(self, members: DataFrame, is_pivot: Column) -> DataFrame:
         """Each pivot with the members of other components in its bucket, which is dealt out in blocks."""
