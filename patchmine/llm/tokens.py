@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids, with a vocabulary file of the ``tokenizers`` library."""
 
 import itertools
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -35,6 +36,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_
     schema = arrow_schema(PIECE_COLUMNS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark gives a task one core. The library's own threads would only add their heaps.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for stretch in slices(batches, _VOCABULARY_BYTES):
             encoder = encoder or Encoder(definition.value)
@@ -42,6 +45,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_
             for rows, (ids, borders) in zip(parts, encoder.encode([rows["text"] for rows in parts])):
                 owners, *columns = _pieces(np.insert(ids, borders[1:], end_id), np.diff(borders) + 1, max_tokens)
                 yield pa.record_batch([*rows.drop_columns("text").take(owners).columns, *columns], schema=schema)
+            pa.default_memory_pool().release_unused()
 
     return documents.select(doc_id(), text_hash(), "text").mapInArrow(cut, PIECE_COLUMNS)
 
@@ -84,6 +88,8 @@ class Encoder:
 
     def _encode_by_word(self, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         vocabulary, numbered = _number_words(parts)
+        # Arrow would keep the room of all the words for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         ids, starts, counts = self._encode_vocabulary(vocabulary)
         for numbers, borders in numbered:
             own_counts = counts[numbers]
@@ -128,6 +134,8 @@ def _number_words(parts: list[pa.Array]) -> tuple[pa.Array, list[tuple[np.ndarra
         words = find_words(pc.replace_substring_regex(texts, "([A-Za-z])([.,])", r"\1 \2"), NON_SPACE, lower=False)
         strings.append(words.strings())
         borders.append(words.borders)
-    encoded = pa.chunked_array(strings).dictionary_encode().combine_chunks()
-    numbers = np.split(encoded.indices.to_numpy(), np.cumsum([len(own) for own in strings])[:-1])
+    encoded = pa.chunked_array(strings).dictionary_encode()
+    strings.clear()
+    encoded = encoded.combine_chunks()
+    numbers = np.split(encoded.indices.to_numpy(), np.cumsum([own[-1] for own in borders])[:-1])
     return encoded.dictionary, list(zip(numbers, borders))
