@@ -41,18 +41,18 @@ def cited_files(tables: Collection) -> DataFrame:
 def citing_cves(links: DataFrame, by: str, traits: DataFrame) -> DataFrame:
     """Per value of ``by`` and trait, the number of distinct ``cves`` that link to a commit with that trait.
 
-    ``links`` has ``by``, ``cve_id`` and ``url``. ``traits`` has ``url`` and the columns that make a trait, such as a
-    path that the commit changes. CVEs that cite the same commits are joined as one weighted row, so a commit with
-    many CVEs and many traits costs their sum and not their product.
+    ``links`` has ``by``, ``cve_id`` and ``url``. ``traits`` has distinct rows without nulls, of ``url`` and the columns
+    that make a trait, such as a path that the commit changes.
+
+    A CVE counts for all traits of its largest commit, and for those of its other commits that the largest one lacks.
+    So a commit with many CVEs and many traits costs their sum and not their product, whatever else those CVEs cite
+    that is smaller.
     """
-    scratch, trait = Scratch(links.sparkSession), traits.drop("url").columns
-    links = links.select(by, "cve_id", "url").distinct()
-    cited = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "url")) for half in range(2))).alias("cited")
-    alike = links.groupBy(by, "cve_id").agg(cited).groupBy(by, "cited")
-    stand_ins = scratch.stage(alike.agg(F.min("cve_id").alias("cve_id"), F.count("*").alias("cves")).drop("cited"))
-    weighted = scratch.stage(links.join(stand_ins, [by, "cve_id"]))
+    trait, weighted = traits.drop("url").columns, _weighted_links(links, by, traits)
     met = salted_join(weighted, traits, "url", hot=hot_keys(weighted, "url", partners=traits))
-    return met.drop("url").distinct().groupBy(by, *trait).agg(F.sum("cves").alias("cves"))
+    cves = F.sum("cves").alias("cves")
+    summed = met.drop("url").distinct().groupBy(by, F.col("largest").alias("url"), *trait).agg(cves)
+    return summed.join(traits, ["url", *trait], "left_anti").groupBy(by, *trait).agg(cves)
 
 
 def with_hunks(files: DataFrame, hunks: DataFrame, *hunk_columns: str) -> DataFrame:
@@ -119,5 +119,23 @@ def commit_summary(tables: Collection) -> DataFrame:
     )
 
 
+def _weighted_links(links: DataFrame, by: str, traits: DataFrame) -> DataFrame:
+    """Links whose ``cve_id`` stands for a number of ``cves``.
+
+    One link stands for all CVEs whose commit with the most traits is its ``url``, and has a null ``largest``. Each of
+    the others stands for the CVEs that cite the same set of commits, and names the ``largest`` of those.
+    """
+    scratch, stand_in = Scratch(links.sparkSession), F.min("cve_id").alias("cve_id")
+    sizes = scratch.stage(traits.groupBy("url").agg(F.count("*").alias("size")))
+    links = links.select(by, "cve_id", "url").join(sizes, "url").distinct()
+    cited = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "url")) for half in range(2))).alias("cited")
+    per_cve = links.groupBy(by, "cve_id").agg(cited, F.max(F.struct("size", "url"))["url"].alias("largest"))
+    alike = per_cve.groupBy(by, "cited", "largest").agg(stand_in, F.count("*").alias("cves"))
+    alike = scratch.stage(alike.drop("cited"))
+    to_largest = alike.groupBy(by, F.col("largest").alias("url")).agg(stand_in, F.sum("cves").alias("cves"))
+    to_others = links.drop("size").join(alike, [by, "cve_id"]).where(F.col("url") != F.col("largest"))
+    return scratch.stage(to_others.unionByName(to_largest, allowMissingColumns=True))
+
+
 def _size(lines: str) -> Column:
     return F.coalesce(F.array_size(lines), F.lit(0))

@@ -1,5 +1,7 @@
 """A made-up store in which a commit is shared and stored twice, and an id lies under two paths."""
 
+import random
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from patchmine.analytics import fixes
 from patchmine.analytics.patterns import replaced_calls
 from patchmine.functions.diff_text import mail_date
-from patchmine.operators.citations import cve_hunks
+from patchmine.operators.citations import citing_cves, cve_hunks
 from patchmine.plans.exports import FIX_PAIRS, export_fix_pairs
 from tests import samples
 from tests.helpers import evaluate, frame, rows
@@ -72,6 +74,27 @@ def test_many_cves_and_many_files_of_one_commit_are_not_multiplied(spark, tables
     assert rows(ranking) == [("r", 1, "0", 400_000, 1, 1), ("r", 2, "1", 400_000, 1, 1)]
 
 
+def test_a_large_commit_is_not_multiplied_by_cves_that_each_cite_another_one(spark):
+    cves = spark.range(200_000).selectExpr("string(id) AS cve_id", "'r' AS repo")
+    links = cves.withColumn("url", F.explode(F.array(F.lit("large"), "cve_id")))
+    large = spark.range(6000).selectExpr("'large' AS url", "string(id) AS path")
+    small = cves.selectExpr("cve_id AS url", "explode(array('0', 'news')) AS path")
+    counts = citing_cves(links, "repo", large.union(small))
+    assert rows(counts.groupBy("cves").count()) == [(200_000, 6001)]
+
+
+def test_citing_cves_are_those_of_the_plain_join(spark):
+    pick = random.Random(0).randrange
+    links = [(f"r{pick(2)}", f"cve{pick(90)}", f"u{pick(12)}") for _ in range(400)]
+    paths = sorted({(f"u{pick(10)}", f"p{pick(9)}") for _ in range(30)})
+    met = {(repo, path, cve) for repo, cve, url in links for changed_by, path in paths if url == changed_by}
+    expected = sorted((*key, cves) for key, cves in Counter(row[:2] for row in met).items())
+    linked = frame(spark, "repo string, cve_id string, url string", links)
+    changed = frame(spark, "url string, path string", paths)
+    assert rows(citing_cves(linked, "repo", changed)) == expected
+    assert rows(citing_cves(linked, "repo", changed.where("path = 'none'"))) == []
+
+
 def test_patterns_count_commits_and_cves_once(spark, tables):
     lines = [
         ("f1", ["if(strcpy(a)) strcpy (b)", None], ["if(strlcpy(a))"]),
