@@ -71,7 +71,7 @@ MODELS: dict[str, Callable[..., Learned]] = {
     "cve_severity": lambda tables, model: severity.predict_severity(tables.cve, model),
     "commit_weakness": weakness.classify_commits,
     "vulnerable_code": lambda tables, model: vulnerable_code.predict_vulnerable_code(tables.hunks, model),
-    "fix_suggestions": lambda tables, model: suggestions.suggest_for_held_out(tables.hunks),
+    "fix_suggestions": lambda tables, model: suggestions.suggest_for_held_out(tables.hunks, model),
     "repairs": lambda tables, model: repairs.repair_held_out(tables.hunks, model),
 }
 
@@ -262,8 +262,6 @@ def _lead_times(spark: SparkSession, args: Namespace) -> Snapshot:
 @_command("learn", "--store", "--output", "--model", "--save-model", choices=list(MODELS))
 def _learn(spark: SparkSession, args: Namespace) -> Snapshot:
     """Train a model on a store or apply a saved one, publish its predictions and print its test scores."""
-    if args.name == "fix_suggestions" and (args.model or args.save_model):
-        raise SystemExit("fix_suggestions draws on the store itself and has no model to save or apply")
     learned = MODELS[args.name](_tables(spark, args), load_model(spark, args.model) if args.model else None)
     if args.save_model:
         if learned.model is None:

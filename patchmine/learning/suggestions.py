@@ -21,12 +21,8 @@ _HUNK = ("file_id", "hunk_pos")
 _TYPICAL_ADDED_NAMES = 3
 
 
-def suggest_fixes(known: DataFrame, unseen: DataFrame) -> DataFrame:
-    """For each unseen hunk, a known hunk of its language and the names which that donor's fix adds.
-
-    Of an unseen hunk only the path, the old code and the removed lines are read. It gets no row if its
-    language has no known fix.
-    """
+def elect_prototypes(known: DataFrame) -> DataFrame:
+    """Per ``signature`` of the known hunks, the donor whose fix stands for them all, and the names that it adds."""
     added, old_names = name_tokens("added_lines"), name_tokens("code_before")
     donor = F.struct(
         F.abs(F.array_size(added) - _TYPICAL_ADDED_NAMES).alias("oddness"),
@@ -38,11 +34,16 @@ def suggest_fixes(known: DataFrame, unseen: DataFrame) -> DataFrame:
     )
     votes = _with_signatures(known).select(donor.alias("donor"), "signatures")
     elected = votes.select("donor", F.explode_outer("signatures").alias("signature")).groupBy("signature")
-    # Staged, so that both sides of the join are shuffled afresh and Spark can split hot signatures.
-    prototypes = Scratch(known.sparkSession).stage(
-        elected.agg(F.min("donor").alias("donor")).select("signature", "donor.*")
-    )
+    return elected.agg(F.min("donor").alias("donor")).select("signature", "donor.*")
 
+
+def suggest_fixes(unseen: DataFrame, prototypes: DataFrame) -> DataFrame:
+    """For each unseen hunk, a known hunk of its language and the names which that donor's fix adds.
+
+    Of an unseen hunk only the path, the old code and the removed lines are read. It gets no row if its
+    language has no known fix. ``prototypes`` should be a written table: both sides of the join are then shuffled
+    afresh, and Spark splits hot signatures.
+    """
     asking = _with_signatures(unseen).select(*_HUNK, "removed_names", "old_names", "first_shape", "signatures")
     candidates = asking.withColumn("signature", F.explode_outer("signatures")).join(prototypes, "signature")
     choice = F.struct(_expected_overlap(), "donor_file_id", "donor_hunk_pos", "donor_names")
@@ -50,17 +51,19 @@ def suggest_fixes(known: DataFrame, unseen: DataFrame) -> DataFrame:
     return best.select(*_HUNK, "best.donor_file_id", "best.donor_hunk_pos", "best.donor_names")
 
 
-def suggest_for_held_out(hunks: DataFrame) -> Learned:
+def suggest_for_held_out(hunks: DataFrame, prototypes: DataFrame | None = None) -> Learned:
     """Suggestions for the held-out hunks, with the ``overlap`` between the donor's fix and the true one."""
     replaces_lines = (F.array_size("removed_lines") > 0) & (F.array_size("added_lines") > 0)
     usable = hunks.where(F.col("code_before").isNotNull() & replaces_lines)
     held_out = is_held_out("code_before")
-    suggested = suggest_fixes(usable.where(~held_out), usable.where(held_out).drop("added_lines", "code_after"))
+    if prototypes is None:
+        prototypes = Scratch(hunks.sparkSession).stage(elect_prototypes(usable.where(~held_out)))
+    suggested = suggest_fixes(usable.where(held_out).drop("added_lines", "code_after"), prototypes)
     truth = usable.where(held_out).select(*_HUNK, name_tokens("added_lines").alias("true_names"))
     predictions = truth.join(suggested, list(_HUNK), "left").select(
         *_HUNK, "donor_file_id", "donor_hunk_pos", jaccard("true_names", "donor_names").alias("overlap")
     )
-    return Learned(predictions, partial(averages, mean_overlap=F.col("overlap")))
+    return Learned(predictions, partial(averages, mean_overlap=F.col("overlap")), prototypes)
 
 
 def _with_signatures(hunks: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def test_pairs_of_chosen_languages(spark, site, command):
     assert rows(Store(spark, f"{site}/{command}").read("fix_pairs"), "code_before") == [("old b.cpp\n",)]
 
 
-@pytest.mark.parametrize("name", ["cve_weakness", "cve_severity"])
+@pytest.mark.parametrize("name", ["cve_weakness", "cve_severity", "fix_suggestions"])
 def test_a_saved_model_predicts_as_it_did(spark, data_root, tmp_path, name):
     for option in ("--save-model", "--model"):
         run(tmp_path, f"learn {name} --store {data_root}/sf0.001 --output {{}}/out {option} {{}}/model")

@@ -130,7 +130,8 @@ def test_suggested_fixes_are_known_ones_of_the_same_language(tables, data, store
 def test_the_fix_of_the_same_mistake_is_suggested(spark):
     known = [fix("copy", "strcpy(a, b);\n", "strlcpy(a, b, sizeof(a));\n"), fix("free", "free(p);\n", "drop(p);\n")]
     unseen = [fix("x", "strcpy(to, text);\n", ""), fix("y", "free(q);\n", ""), fix("z", "free(q)\n", "", "Go")]
-    suggested = suggestions.suggest_fixes(*[samples.stored(spark, "hunks", hunks) for hunks in (known, unseen)])
+    prototypes = suggestions.elect_prototypes(samples.stored(spark, "hunks", known))
+    suggested = suggestions.suggest_fixes(samples.stored(spark, "hunks", unseen), prototypes)
     assert rows(suggested, "file_id", "donor_file_id") == [("x", "copy"), ("y", "free")]
 
 
