@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.llm.documents import broadcast_if_few, doc_id, measure_texts, sigmoid, slices, text_hash
-from patchmine.llm.words import ALPHANUMERIC, borders_of, chain, find_words, run_starts, sorted_distinct
+from patchmine.llm.words import ALPHANUMERIC, borders_of, chain, eight_bytes, find_words, mix, run_starts, sorted_distinct
 from patchmine.sources.scratch import Scratch
 
 # Words per feature and the distance between them: single words, adjacent pairs, and pairs that skip a word.
 GRAMS = ((1, 1), (2, 1), (2, 2))
 
+# A longer word also counts as its stem, its first bytes, so that the forms of one insult pool their examples.
+STEM_BYTES = 5
+
 # Hashed features are never negative.
 _BIAS = -1
 
@@ -116,10 +119,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the feature of every n-gram and skip-gram."""
+    """The text and the feature of every stem, n-gram and skip-gram."""
     words = find_words(texts, ALPHANUMERIC)
-    hashes = words.hashes()
-    rows, features = [], []
+    hashes, stemmed = words.hashes(), words.ends - words.starts > STEM_BYTES
+    stems = eight_bytes(words.data)[words.starts[stemmed]] & np.uint64(256**STEM_BYTES - 1)
+    rows, features = [words.owners[stemmed]], [mix(stems) >> 1]
     for width, step in GRAMS:
         first, grams = words.shingles(hashes, width, step)
         rows.append(words.owners[first])

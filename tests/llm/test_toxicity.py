@@ -41,6 +41,11 @@ def test_one_word_at_the_end_of_a_long_text_counts(spark, model):
     assert flagged == [False] * (len(ODD_TEXTS) + 1) + [True] * 2
 
 
+def test_an_unseen_form_of_a_learned_word_counts(spark, model):
+    table = documents(spark, [(1, "such nitwits"), (2, "sheer Nitwittery"), (3, "such nitrates")])
+    assert [score >= 0.7 for _, score in rows(score_toxicity(table, model))] == [True, True, False]
+
+
 def test_odd_labels_and_no_labels(spark):
     table = documents(spark, [(1, None), (2, "word"), (2, "word"), (None, "other")])
     odd = labels(spark, [(1, 1), (2, 0), (2, 1), (None, 0), (9, 0)])
