@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchmine.llm.documents import broadcast_if_few, doc_id, join_verdicts, map_slices, text_hash
+from patchmine.llm.documents import doc_id, map_slices, text_hash
+from patchmine.llm.joins import broadcast_if_few, join_groups, join_verdicts
 from patchmine.llm.words import ALPHANUMERIC, Words, borders_of, find_words, ranges
 from patchmine.sources.scratch import Scratch
 
@@ -56,7 +57,9 @@ def find_contamination(
     tokens, wanted = _stage_with_filter(scratch, tokens)
     prefixes, wanted = _stage_with_filter(scratch, _prefixes(tokens, scratch.stage(_frequencies(documents, wanted))))
     probed = scratch.stage(_probe(documents, wanted, reach=window_words - 1))
-    hits = scratch.stage(_verified(probed, broadcast_if_few(prefixes, wanted.rows * window_words), window_words - 1))
+    occurrences = probed.where(F.col("position") >= 0)
+    candidates = join_groups(occurrences, prefixes, wanted.rows * window_words, "shingle", "frequency")
+    hits = scratch.stage(_verified(candidates, reach=window_words - 1))
 
     found = hits.select("row", "words").distinct().join(item_windows, "words")
     items = found.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
@@ -144,7 +147,7 @@ def _prefixes(tokens: DataFrame, frequencies: DataFrame) -> DataFrame:
     rarity = Window.partitionBy("words").orderBy(F.col("frequency").asc_nulls_first(), "shingle", "offset")
     ranked = tokens.join(frequencies, "shingle", "left").withColumn("rank", F.row_number().over(rarity))
     in_prefix = F.col("rank") <= F.col("size") - F.col("needed") + 1
-    return ranked.where(in_prefix & F.col("frequency").isNotNull()).drop("rank", "frequency")
+    return ranked.where(in_prefix & F.col("frequency").isNotNull()).drop("rank")
 
 
 def _probe(documents: DataFrame, wanted: _ShingleFilter, reach: int) -> DataFrame:
@@ -170,10 +173,9 @@ def _probe(documents: DataFrame, wanted: _ShingleFilter, reach: int) -> DataFram
     return map_slices(numbered, probe, columns)
 
 
-def _verified(probed: DataFrame, prefixes: DataFrame, reach: int) -> DataFrame:
+def _verified(candidates: DataFrame, reach: int) -> DataFrame:
     """The ``row``, ``start`` and ``end`` of each occurrence of a window, and the window's ``words``."""
     length, start = F.size("words"), F.col("position") - F.col("offset")
-    candidates = probed.where(F.col("position") >= 0).join(prefixes, "shingle")
     in_bounds = candidates.where((length <= F.col("n_words")) & start.between(0, F.col("n_words") - length))
     words_before = (F.least("position", F.lit(reach)) - F.col("offset")).cast("int")
     shared = F.filter(

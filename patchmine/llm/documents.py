@@ -1,4 +1,4 @@
-"""What the corpus operators share: passing texts to NumPy in small slices, and carrying verdicts back.
+"""What the corpus operators share: naming documents, and passing their texts to NumPy in small slices.
 
 A table of documents has an integer ``doc_id`` and a ``text``. Ids should be unique, but nothing breaks where
 they are null or repeat: a verdict finds its rows by id and a hash of the text together.
@@ -19,9 +19,6 @@ from patchmine.llm.words import borders_of, run_starts
 # The arrays made from this much text fit a processor's cache, and a task's memory stays flat.
 SLICE_BYTES = 1 << 20
 
-# So many rows of a few numbers each make a broadcast of some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
-
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -66,17 +63,6 @@ def measure_texts(frame: DataFrame, measure: Callable[[pa.Array], Sequence], col
     return map_slices(frame, extend, ", ".join([*declared, columns]))
 
 
-def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
-    """Have a counted table of narrow rows broadcast if it is small. Otherwise its join shuffles."""
-    return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame
-
-
-def join_verdicts(documents: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Join the rows of ``documents`` with the ``verdicts`` that have their ``doc_id`` and ``text_hash``."""
-    same_id = documents["doc_id"].eqNullSafe(verdicts["doc_id"])
-    return documents.join(verdicts, same_id & (F.xxhash64(documents["text"]) == verdicts["text_hash"]), how)
-
-
 def ascii_lower(text: Column) -> Column:
     """A to Z in lower case and nothing else changed. ``translate`` is slow, so plain ASCII is spared it."""
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

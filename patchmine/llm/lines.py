@@ -7,7 +7,8 @@ list of lines to drop is too long to broadcast.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchmine.llm.documents import ascii_lower, broadcast_if_few, doc_id, join_verdicts, text_hash
+from patchmine.llm.documents import ascii_lower, doc_id, text_hash
+from patchmine.llm.joins import broadcast_if_few, join_groups, join_verdicts
 from patchmine.llm.line_index import LINE_HASH, LineIndex
 from patchmine.sources.scratch import Scratch
 
@@ -30,8 +31,8 @@ def dedupe_lines(documents: DataFrame, min_length: int = 40, min_documents: int
         occurrences = scratch.stage(_hashed_lines(documents, min_length))
         for in_batch in _descending_ranges(documents, batches):
             index.add(occurrences.where(in_batch))
-        common = scratch.stage_and_count(index.lines().where(F.col("documents") >= min_documents).drop("documents"))
-        dropped = occurrences.join(broadcast_if_few(*common), LINE_HASH).where(F.col("doc_id") != F.col("owner"))
+        common = scratch.stage_and_count(index.lines().where(F.col("documents") >= min_documents))
+        dropped = join_groups(occurrences, *common, LINE_HASH, "documents").where(F.col("doc_id") != F.col("owner"))
         per_document = dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("dropped"))
         drops, measured = Scratch(spark).stage_and_measure(per_document, lines=F.sum(F.size("dropped")))
 

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchmine.llm.documents import broadcast_if_few, doc_id, join_verdicts, measure_texts, text_hash
+from patchmine.llm.documents import doc_id, measure_texts, text_hash
+from patchmine.llm.joins import broadcast_if_few, join_groups, join_verdicts
 from patchmine.llm.minhash import CirculantMinHash, bands_needed, shingle_sets
 from patchmine.operators.components import connected_components
 from patchmine.sources.scratch import Scratch
@@ -55,20 +56,15 @@ def find_near_duplicates(
     with Scratch(spark) as scratch:
         signed = measure_texts(texts, minhash.sign, "n_shingles long, digest binary, buckets array<long>")
         signed = scratch.stage(signed.withColumn("node", F.monotonically_increasing_id()))
-        worded = signed.where(F.col("n_shingles") > 0)
-        first_of_set = worded.groupBy("digest").agg(F.min_by(F.struct("*"), _seniority()).alias("first"))
-        nodes = scratch.stage(first_of_set.select("first.*"))
+        first = F.min_by(F.struct("*"), _seniority()).alias("first")
+        by_set = signed.where(F.col("n_shingles") > 0).groupBy("digest").agg(first, F.count("*").alias("copies"))
+        nodes = scratch.stage(by_set.select("first.*", "copies"))
 
         members = _shared_buckets(scratch, nodes)
         sets = scratch.stage(_full_sets(scratch, texts, nodes.join(members, "node", "left_semi"), shingle_words))
         components = _Linker(scratch, sets, similarity_percent).components(members)
 
-        linked = nodes.join(components, "node")
-        heads = scratch.stage_and_count(linked.groupBy("component").agg(F.min(_seniority()).alias("head")))
-        headed = nodes.join(components.join(broadcast_if_few(*heads), "component"), "node", "left")
-        by_set = headed.select("digest", F.coalesce("head", _seniority()).alias("head"))
-        wordless = signed.where(F.col("n_shingles") == 0).withColumn("head", _seniority())
-        placed = worded.join(by_set, "digest").unionByName(wordless)
+        placed = _with_heads(scratch, signed, nodes, components)
         verdict = [F.col("head.doc_id").alias("component_id"), (F.col("node") == F.col("head.node")).alias("kept")]
         return Scratch(spark).stage(placed.select("doc_id", "text_hash", "n_shingles", *verdict))
 
@@ -92,6 +88,18 @@ def _seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash", "node")
 
 
+def _with_heads(scratch: Scratch, signed: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Each signed row with its ``head``, the most senior of the rows that have its set or are linked to it."""
+    linked = nodes.join(components, "node").groupBy("component")
+    heads = scratch.stage_and_count(linked.agg(F.min(_seniority()).alias("head"), F.count("*").alias("nodes")))
+    headed = nodes.join(join_groups(components, *heads, "component", "nodes"), "node", "left")
+    head = F.coalesce("head", _seniority()).alias("head")
+    in_company = headed.where(F.col("head").isNotNull() | (F.col("copies") > 1)).select("digest", "copies", head)
+    has_words = F.col("n_shingles") > 0
+    worded = join_groups(signed.where(has_words), *scratch.stage_and_count(in_company), "digest", "copies", "left")
+    return worded.unionByName(signed.where(~has_words), allowMissingColumns=True).withColumn("head", head)
+
+
 def _shared_buckets(scratch: Scratch, nodes: DataFrame) -> DataFrame:
     """Each ``node`` of a ``bucket`` that has several, with its ``n_shingles`` and the bucket's ``hub``.
 
@@ -101,9 +109,9 @@ def _shared_buckets(scratch: Scratch, nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = scratch.stage_and_count(entries.groupBy("bucket").count().where(F.col("count") > 1))
     company = F.sum("count").over(Window.partitionBy("node"))
-    members = scratch.stage(entries.join(broadcast_if_few(*shared), "bucket").withColumn("company", company))
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
-    return members.join(broadcast_if_few(*scratch.stage_and_count(hubs)), "bucket")
+    members = scratch.stage(join_groups(entries, *shared, "bucket", "count").withColumn("company", company))
+    hubs = members.groupBy("bucket", "count").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    return join_groups(members.drop("count"), *scratch.stage_and_count(hubs), "bucket", "count")
 
 
 def _full_sets(scratch: Scratch, texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -179,7 +187,7 @@ class _Linker:
         )
         sizes = {"buckets": F.count("*"), "members": F.max("members"), "outsiders": F.max("outsiders")}
         mixed, most = self.scratch.stage_and_measure(buckets.where(F.col("outsiders") > 0), **sizes)
-        return members.join(broadcast_if_few(mixed, most["buckets"]), "bucket"), most
+        return join_groups(members, mixed, most["buckets"], "bucket", "members"), most
 
     def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
         """New buckets for some nodes, one per shingle, in which all similar ones are sure to meet.
@@ -192,7 +200,7 @@ class _Linker:
         held = nodes.select("node", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("bucket"))
         shared = self.scratch.stage_and_count(held.groupBy("bucket").count().where(F.col("count") > 1))
         reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket")).cast("long")
-        ranked = held.join(broadcast_if_few(*shared), "bucket").withColumn("reach", reach)
+        ranked = join_groups(held, *shared, "bucket", "count").withColumn("reach", reach)
         return ranked.where(self._similar(F.col("reach"), F.col("n_shingles"), F.col("reach"))).select(_MEMBER)
 
     def _pivot_pairs(self, members: DataFrame, is_pivot: Column) -> DataFrame:

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patchmine.llm.documents import broadcast_if_few, doc_id, join_verdicts, measure_texts, text_hash
+from patchmine.llm.documents import doc_id, measure_texts, text_hash
+from patchmine.llm.joins import broadcast_if_few, join_groups, join_verdicts
 from patchmine.llm.words import NON_SPACE, Words, chain, find_words
 from patchmine.sources.scratch import Scratch
 
@@ -125,8 +126,9 @@ def judge_quality(
     thresholds = adaptive_thresholds(scratch.stage(sketch_signals(counts, rules)), rules, **threshold_options)
     kind = F.struct("lang", "source").alias("kind")
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
-    limits, kinds = scratch.stage_and_count(thresholds.groupBy(kind).agg(by_rule.alias("limits")))
-    joined = counts.select("*", kind).join(broadcast_if_few(limits, kinds * len(rules)), "kind", "left")
+    limits = thresholds.groupBy(kind).agg(by_rule.alias("limits"))
+    limits, kinds = scratch.stage_and_count(counts.groupBy(kind).count().join(limits, "kind", "left"))
+    joined = join_groups(counts.select("*", kind), limits, kinds * len(rules), "kind", "count")
 
     def name_if_failed(rule: Rule) -> Column:
         signal, own = F.expr(rule.signal), F.col("limits")[rule.name]

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.llm import warc_records
-from patchmine.llm.documents import arrow_schema, broadcast_if_few
+from patchmine.llm.documents import arrow_schema
+from patchmine.llm.joins import join_groups
 from patchmine.sources.filesystem import FileSystem
 from patchmine.sources.json_tree import arrow_location
 from patchmine.sources.scratch import Scratch
@@ -101,9 +102,9 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     # Pages can be crafted to share a SHA-1, so it does not decide what is equal.
     hashed = payloads.withColumn("sha256", F.unhex(F.sha2("payload", 256)))
     groups = hashed.groupBy("sha256").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-    repeated = Scratch(pages.sparkSession).stage_and_count(groups.where(F.col("copies") > 1).drop("copies"))
+    repeated = Scratch(pages.sparkSession).stage_and_count(groups.where(F.col("copies") > 1))
     refers_to = F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")).alias("refers_to")
-    return hashed.join(broadcast_if_few(*repeated), "sha256", "left").select("page_id", "url", "payload", refers_to)
+    return join_groups(hashed, *repeated, "sha256", "copies", "left").select("page_id", "url", "payload", refers_to)
 
 
 def _encode_page(page: dict, stamp: str, level: int) -> bytes:

@@ -11,8 +11,9 @@ def few_partitions(spark):
 
 @pytest.fixture
 def no_broadcasts(spark, monkeypatch):
-    """Run as if every table were too large to broadcast or to fit one partition."""
-    monkeypatch.setattr("patchmine.llm.documents.MAX_BROADCAST_ROWS", -1)
+    """Run as if every table were too large to broadcast or to fit one partition, and every group were hot."""
+    monkeypatch.setattr("patchmine.llm.joins.MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr("patchmine.llm.joins.PIECE_ROWS", 2)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, large):
         yield
