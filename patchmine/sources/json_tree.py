@@ -4,6 +4,7 @@ Spark's file sources gather the whole listing in one process and silently skip e
 start with ``_`` or ``.``. Here the listing is itself a DataFrame, which the executors extend level by level.
 """
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
@@ -60,12 +61,11 @@ def _open_folders(uri: str, to_the_bottom: bool, batches: Iterator[pa.RecordBatc
     file_system, root = arrow_location(uri)
 
     def contents(folder: str) -> Iterator[dict]:
-        for info in file_system.get_file_info(fs.FileSelector(f"{root}/{folder}")):
-            path = f"{folder}/{info.base_name}" if folder else info.base_name
-            is_folder = info.type == fs.FileType.Directory
+        for name, is_folder, is_file in _entries(file_system, f"{root}/{folder}"):
+            path = f"{folder}/{name}" if folder else name
             if is_folder and to_the_bottom:
                 yield from contents(path)
-            elif is_folder or (info.is_file and path.endswith(".json")):
+            elif is_folder or (is_file and path.endswith(".json")):
                 yield {"path": path, "is_folder": is_folder}
 
     given = (entry for batch in batches for entry in batch.to_pylist())
@@ -74,6 +74,19 @@ def _open_folders(uri: str, to_the_bottom: bool, batches: Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(chunk)
 
 
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, bool]]:
+    """The name of each entry of a folder, and whether it is a folder and whether a file.
+
+    A mounted folder, as a git checkout is, is streamed however large it is. Other stores only give whole listings.
+    """
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as listing:
+            yield from ((entry.name, entry.is_dir(), entry.is_file()) for entry in listing)
+    else:
+        listing = file_system.get_file_info(fs.FileSelector(folder))
+        yield from ((info.base_name, info.type == fs.FileType.Directory, info.is_file) for info in listing)
+
+
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = arrow_location(uri)
 

@@ -1,4 +1,8 @@
-from patchmine.sources.json_tree import read_json_tree
+import tracemalloc
+
+from pyarrow import fs
+
+from patchmine.sources.json_tree import _entries, read_json_tree
 from tests.helpers import rows
 
 
@@ -20,3 +24,17 @@ def test_every_json_file_is_read_whole(spark, tmp_path):
 
 def test_an_empty_tree_has_no_rows(spark, tmp_path):
     assert rows(read_json_tree(spark, str(tmp_path))) == []
+
+
+def test_a_mounted_folder_is_streamed_and_lists_what_any_store_would(tmp_path):
+    (tmp_path / "tree/folder").mkdir(parents=True)
+    for number in range(5_000):
+        (tmp_path / f"tree/{number}.json").touch()
+    mounted = fs.LocalFileSystem()
+    tracemalloc.start()
+    count = sum(1 for _ in _entries(mounted, f"{tmp_path}/tree"))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 5_001 and peak_bytes < 50_000
+    other_store = fs.SubTreeFileSystem(str(tmp_path), mounted)
+    assert sorted(_entries(mounted, f"{tmp_path}/tree")) == sorted(_entries(other_store, "tree"))
