@@ -3,7 +3,10 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from patchmine.llm import queries
+from patchmine.llm.lines import Delivery, drop_repeated_lines
 from patchmine.session import get_session
 
 COMMANDS = {
@@ -22,16 +25,25 @@ COMMANDS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An output folder that exists is refused and left as it is."""
-    args = _parser().parse_args(argv)
-    args.query(get_session("patchmine-corpus"), args.data).write.parquet(args.output)
+    options = vars(_parser().parse_args(argv))
+    query, data_dir, output = (options.pop(name) for name in ("query", "data", "output"))
+    query(get_session("patchmine-corpus"), data_dir, **options).write.parquet(output)
+
+
+def _clean_delivery(spark: SparkSession, data_dir: str, index: str, name: str) -> DataFrame:
+    """Newly arrived documents without the lines that are boilerplate among them and all earlier deliveries."""
+    return drop_repeated_lines(queries.read_table(spark, data_dir, "documents"), delivery=Delivery(index, name))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patchmine.llm", description="Examine a text corpus before training on it.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, query in COMMANDS.items():
+    for name, query in {**COMMANDS, "delivery": _clean_delivery}.items():
         subparser = subparsers.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__)
         subparser.set_defaults(query=query)
         subparser.add_argument("--data", required=True, help="folder with documents.parquet and the other inputs")
         subparser.add_argument("--output", required=True, help="new folder for the result")
+    delivery = subparsers.choices["delivery"]
+    delivery.add_argument("--index", required=True, help="folder of the line index, made by the first delivery")
+    delivery.add_argument("--name", required=True, help="name of this delivery, by which a rerun is recognised")
     return parser

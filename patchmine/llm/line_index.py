@@ -3,15 +3,21 @@
 A run is a Parquet table that is bucketed and sorted by hash, so a merge join reads it without a shuffle. Each batch
 adds one run to the lowest level, and a full level is compacted into one run of the next. A batch thus meets a
 logarithmic number of runs, and a hash is rewritten a logarithmic number of times.
+
+An index can be saved and taken up by a later job. A numbered manifest names the runs of each version, so a job that
+stops halfway leaves the last version whole, and saving writes only the runs that are new.
 """
 
+import json
 import uuid
 from functools import reduce
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchmine.sources.filesystem import FileSystem
 from patchmine.sources.scratch import Scratch
 
 # The halves of a line's hash. At a trillion lines, 64 bits would confuse thousands.
@@ -50,6 +56,9 @@ class LineIndex:
         lines = occurrences.groupBy(LINE_HASH).agg(
             F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("owner")
         )
+        # Otherwise every task would write a file to every bucket.
+        if self._buckets != int(self._spark.conf.get("spark.sql.shuffle.partitions")):
+            lines = lines.repartition(self._buckets, *LINE_HASH)
         batch = self._write(lines)
         try:
             lines = self._spark.table(batch)
@@ -84,12 +93,69 @@ class LineIndex:
             self._forget(runs)
             runs.clear()
 
-    def _write(self, entries: DataFrame) -> str:
-        run = f"line_run_{uuid.uuid4().hex}"
-        writer = entries.write.bucketBy(self._buckets, LINE_HASH).sortBy(LINE_HASH)
-        writer.saveAsTable(run, format="parquet", path=self._scratch.new_path())
+    def _write(self, entries: DataFrame, path: str | None = None) -> str:
+        run, writer = _new_run_name(), entries.write.bucketBy(self._buckets, LINE_HASH).sortBy(LINE_HASH)
+        writer.saveAsTable(run, format="parquet", path=path or self._scratch.new_path())
         return run
 
     def _forget(self, runs: list[str]) -> None:
         for run in runs:
             self._spark.sql(f"DROP TABLE IF EXISTS {run}")
+
+
+class SavedLineIndex(LineIndex):
+    """The index in ``folder``, which may be new, as the part of a corpus with the name ``delivery`` finds it.
+
+    If that delivery was saved before, the index is as it left it and ``is_saved`` holds, so that a repeated job counts
+    nothing twice. All deliveries must have the same ``min_length`` of lines. A folder takes one writer at a time, and
+    nothing in it is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, delivery: str, min_length: int, runs_per_level: int = 3):
+        super().__init__(spark, runs_per_level)
+        self._files = FileSystem(spark, folder)
+        self._folder = unquote(self._files.qualified(folder))
+        self._manifest = self._load(len(self._files.names(f"{self._folder}/_manifests")), min_length)
+        self._delivery, self.is_saved = delivery, delivery in self._manifest["deliveries"]
+        if self.is_saved:
+            self._manifest = self._load(self._manifest["deliveries"].index(delivery) + 1, min_length)
+        self._buckets = self._manifest["buckets"]
+        self._saved_as: dict[str, str] = {}
+        self.levels = [[self._declare(name) for name in level] for level in self._manifest["levels"]]
+
+    def save(self) -> None:
+        """Publish what was added as the delivery. Raises ``FileExistsError`` if another writer got there first."""
+        levels = [[self._saved_as.get(run) or self._copy(run) for run in level] for level in self.levels]
+        deliveries = [*self._manifest["deliveries"], self._delivery]
+        manifest = {**self._manifest, "deliveries": deliveries, "levels": levels}
+        self._files.create_text(self._manifest_path(len(deliveries)), json.dumps(manifest))
+        self.is_saved = True
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._folder}/_manifests/{version:010d}.json"
+
+    def _load(self, version: int, min_length: int) -> dict:
+        if version == 0:
+            return {"buckets": self._buckets, "min_length": min_length, "deliveries": [], "levels": []}
+        manifest = json.loads(self._files.read_text(self._manifest_path(version)))
+        if manifest["min_length"] != min_length:
+            raise ValueError(f"the index holds lines of at least {manifest['min_length']} characters, not {min_length}")
+        return manifest
+
+    def _declare(self, name: str) -> str:
+        """Tell the catalog how a saved run is laid out, which its files do not say."""
+        run, hashes = _new_run_name(), ", ".join(LINE_HASH)
+        columns = ", ".join(f"{column} long" for column in [*LINE_HASH, "documents", "owner"])
+        layout = f"CLUSTERED BY ({hashes}) SORTED BY ({hashes}) INTO {self._buckets:d} BUCKETS"
+        statement = f"CREATE TABLE {run} ({columns}) USING parquet {layout} LOCATION :path"
+        self._spark.sql(statement, {"path": f"{self._folder}/{name}"})
+        self._saved_as[run] = name
+        return run
+
+    def _copy(self, run: str) -> str:
+        self._forget([self._write(self._spark.table(run), f"{self._folder}/{run}")])
+        return run
+
+
+def _new_run_name() -> str:
+    return f"line_run_{uuid.uuid4().hex}"

@@ -4,18 +4,33 @@ Lines travel as hashes. The texts are read once to hash them and once to cut the
 list of lines to drop is too long to broadcast.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.llm.documents import ascii_lower, doc_id, text_hash
 from patchmine.llm.joins import broadcast_if_few, join_groups, join_verdicts
-from patchmine.llm.line_index import LINE_HASH, LineIndex
+from patchmine.llm.line_index import LINE_HASH, LineIndex, SavedLineIndex
 from patchmine.sources.scratch import Scratch
 
 WHITE_SPACE = " \t\n\v\f\r"
 
 
-def dedupe_lines(documents: DataFrame, min_length: int = 40, min_documents: int = 5, batches: int = 4) -> DataFrame:
+class Delivery(NamedTuple):
+    """A part of a corpus that arrives over time: the folder of the index that all parts share, and its own name."""
+
+    index_folder: str
+    name: str
+
+
+def dedupe_lines(
+    documents: DataFrame,
+    min_length: int = 40,
+    min_documents: int = 5,
+    batches: int = 4,
+    delivery: Delivery | None = None,
+) -> DataFrame:
     """Each row as the struct ``document``, with its ``n_lines``, its ``n_dropped`` and the ``kept_text``.
 
     Lines end at a line feed and are compared without outer ASCII white space and with A to Z in lower case. One of
@@ -23,14 +38,21 @@ def dedupe_lines(documents: DataFrame, min_length: int = 40, min_documents: int
     repeats, in the one with the largest id and is dropped from the others. The documents pass through a
     ``LineIndex`` in ``batches`` ranges of ids, from the largest down; their number does not affect the result.
 
+    The documents of a ``delivery`` are counted together with those of all earlier ones, whose ids they must not
+    reuse, and a line stays in the first delivery that had it. Running one again gives the same result.
+
     A null or empty text is one empty line. Rows with the same id count as one document, and rows without an id
     neither count nor lose lines. Every input row gives one row.
     """
     spark = documents.sparkSession
-    with Scratch(spark) as scratch, LineIndex(spark) as index:
+    index = SavedLineIndex(spark, *delivery, min_length) if delivery else LineIndex(spark)
+    with index, Scratch(spark) as scratch:
         occurrences = scratch.stage(_hashed_lines(documents, min_length))
-        for in_batch in _descending_ranges(documents, batches):
-            index.add(occurrences.where(in_batch))
+        if not (delivery and index.is_saved):
+            for in_batch in _descending_ranges(documents, batches):
+                index.add(occurrences.where(in_batch))
+            if delivery:
+                index.save()
         common = scratch.stage_and_count(index.lines().where(F.col("documents") >= min_documents))
         dropped = join_groups(occurrences, *common, LINE_HASH, "documents").where(F.col("doc_id") != F.col("owner"))
         per_document = dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("dropped"))

@@ -4,9 +4,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from patchmine.llm.line_index import LineIndex
-from patchmine.llm.lines import dedupe_lines, drop_repeated_lines
-from tests.helpers import frame, rows
+from patchmine.llm.cli import main
+from patchmine.llm.line_index import LineIndex, SavedLineIndex
+from patchmine.llm.lines import Delivery, dedupe_lines, drop_repeated_lines
+from tests.helpers import frame, rows, settings
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, prose
 
 
@@ -71,3 +72,37 @@ def test_full_levels_are_compacted_and_runs_are_merged_without_a_shuffle(spark):
         plan = unseen._jdf.queryExecution().executedPlan().toString()
         assert (plan.count("SortMergeJoin"), plan.count("Exchange")) == (2, 1)
         assert rows(unseen, "hash_low") == [(3,)]
+
+
+def test_deliveries_are_judged_with_the_earlier_ones_and_can_be_repeated(spark, tmp_path):
+    folder, menu, rare = str(tmp_path / "it's an index 100%"), "menu " * 10, "rare " * 10
+
+    def deliver(name, listed, **options):
+        kept = drop_repeated_lines(documents(spark, listed), batches=1, delivery=Delivery(folder, name), **options)
+        return rows(kept, "doc_id", "text")
+
+    may = [(1, f"{menu}\n{rare}"), (2, f"{menu}\n{rare}"), (3, f"{menu}\n{rare}"), (4, None)]
+    assert deliver("may", may) == may
+    june = documents(spark, [(5, f"{menu}\n{rare}"), (6, f"own\n{menu}")])
+    june.write.parquet(str(tmp_path / "documents.parquet"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        main(["delivery", "--data", str(tmp_path), "--output", f"{tmp_path}/out", "--index", folder, "--name", "june"])
+    assert rows(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "text") == [(5, rare), (6, "own")]
+    assert deliver("may", may) == may
+    with pytest.raises(ValueError, match="at least 40"):
+        deliver("july", [], min_length=10)
+    assert not spark.catalog.listTables(pattern="line_run_*")
+
+
+def test_only_a_saved_delivery_counts_and_saved_runs_need_no_shuffle(spark, tmp_path):
+    batch = frame(spark, "doc_id long, hash_high long, hash_low long", [(1, 7, 7)])
+    with SavedLineIndex(spark, str(tmp_path), "a", 40) as first, SavedLineIndex(spark, str(tmp_path), "b", 40) as rival:
+        first.add(batch)
+        first.save()
+        with pytest.raises(FileExistsError):
+            rival.save()
+    with SavedLineIndex(spark, str(tmp_path), "b", 40) as stopped:
+        stopped.add(batch)
+    with SavedLineIndex(spark, str(tmp_path), "b", 40) as index:
+        assert not index.is_saved and rows(index.lines()) == [(7, 7, 1, 1)]
+        assert index.unseen(batch)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
