@@ -3,7 +3,9 @@
 import itertools
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,13 @@ from patchmine.llm.words import NON_SPACE, borders_of, find_words, ranges
 
 PIECE_COLUMNS = "doc_id long, text_hash long, piece int, start long, length long, ids binary"
 
-# Each distinct word of this much text is encoded once. More text repeats more words, and takes more memory.
-_VOCABULARY_BYTES = 48 << 20
+# The words of this much text are looked up together. More text repeats more words, and takes more memory.
+_STRETCH_BYTES = 32 << 20
 _WORDS_PER_CALL = 1_000
 
+# A worker remembers this much of the words that it meets first, which include all frequent ones.
+_LEXICON_BYTES = 40 << 20
+
 # Has what a tokenizer might treat differently once a text is cut into words.
 _PROBE = "It's 12.5,  A.B., e.g.\tOK?. Née, x\u0301.\n\nThe END,'s  word. "
 
@@ -38,10 +43,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core. The library's own threads would only add their heaps.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
-        for stretch in slices(batches, _VOCABULARY_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            parts = list(slices([stretch]))
+        for stretch in slices(batches, _STRETCH_BYTES):
+            encoder, parts = _encoder_of_worker(definition.value), list(slices([stretch]))
             for rows, (ids, borders) in zip(parts, encoder.encode([rows["text"] for rows in parts])):
                 owners, *columns = _pieces(np.insert(ids, borders[1:], end_id), np.diff(borders) + 1, max_tokens)
                 yield pa.record_batch([*rows.drop_columns("text").take(owners).columns, *columns], schema=schema)
@@ -60,14 +63,25 @@ def _pieces(ids: np.ndarray, totals: np.ndarray, max_tokens: int) -> tuple:
     return owners, numbers, numbers * max_tokens, lengths, contents
 
 
+class _Lexicon(NamedTuple):
+    """Distinct ``words``, their adjoining ``ids``, and the ``counts`` of ids per word."""
+
+    words: pa.Array
+    ids: np.ndarray
+    counts: np.ndarray
+
+
 class Encoder:
     """Gives the ids of the library's ``encode`` without added special tokens.
 
     A vocabulary that marks the ends of words, drops white space and ignores case encodes a word the same wherever
     it stands. With one of those, only the distinct words are passed to the library, which is several times faster.
+    Up to ``lexicon_bytes`` of words and their ids are remembered from call to call, which never changes the result.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, lexicon_bytes: int = _LEXICON_BYTES):
+        self._lexicon_bytes = lexicon_bytes
+        self._lexicon = _Lexicon(pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int32))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -97,13 +111,25 @@ class Encoder:
 
     def _encode_vocabulary(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of some distinct words, and for each word where its ids start and how many they are."""
-        folded = pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words).dictionary_encode()
-        only_letters = pc.utf8_is_alpha(folded.dictionary).to_numpy(zero_copy_only=False)
+        known, folded = self._lexicon, pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
+        # Words are numbered as they first occur, so the known ones keep their places.
+        numbered = pa.concat_arrays([known.words, folded]).dictionary_encode()
+        new_ids, new_counts = self._encode_words(numbered.dictionary[len(known.words) :])
+        ids, counts = np.append(known.ids, new_ids), np.append(known.counts, new_counts.astype(np.int32))
+        extended = _Lexicon(numbered.dictionary, ids, counts)
+        if sum(part.nbytes for part in extended) <= self._lexicon_bytes:
+            self._lexicon = extended
+        places = numbered.indices[len(known.words) :].to_numpy()
+        return ids, borders_of(counts)[places], counts[places]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The adjoining ids of some words, and how many each has."""
+        only_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         plain, other = np.flatnonzero(only_letters), np.flatnonzero(~only_letters)
-        encoded = [self._encode_plain(folded.dictionary.take(plain)), self._encode_other(folded.dictionary.take(other))]
+        encoded = [self._encode_plain(words.take(plain)), self._encode_other(words.take(other))]
         ids, counts = map(np.concatenate, zip(*encoded))
-        places = np.argsort(np.concatenate([plain, other]))[folded.indices.to_numpy()]
-        return ids, borders_of(counts)[places], counts[places]
+        places = np.argsort(np.concatenate([plain, other]))
+        return ids[ranges(borders_of(counts)[places], counts[places])], counts[places]
 
     def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode words of letters many to a call, and tell them apart by their marked ends if each has just one."""
@@ -120,6 +146,12 @@ class Encoder:
         return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
 
 
+@lru_cache(maxsize=1)
+def _encoder_of_worker(definition: str) -> Encoder:
+    """Spark reuses a Python worker for many tasks, and they share the words that it has encoded."""
+    return Encoder(definition)
+
+
 def _portions(words: pa.Array) -> Iterator[list[str]]:
     return (words.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(words) or 1, _WORDS_PER_CALL))
 

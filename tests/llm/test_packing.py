@@ -54,6 +54,16 @@ def test_the_encoder_gives_the_ids_of_the_library(name, by_word):
     compare()
 
 
+@pytest.mark.parametrize("lexicon_bytes", [0, 5_000, 1 << 20])
+def test_remembered_words_never_change_the_ids(lexicon_bytes):
+    encoder = Encoder(Path(tokenizer_file()).read_text(), lexicon_bytes)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    for seed in [0, 1, 0, 2, 3, 2]:
+        text = f"{prose(seed, 150)}, it's {prose(seed + 1, 20).upper()}. 12{seed}"
+        ((ids, _),) = encoder.encode([pa.array([text])])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark):
     listed = [*enumerate(ODD_TEXTS), (20, "a " * 511), (21, "a " * 512), (None, prose(0, 50)), *[(22, prose(1, 9))] * 2]
     pieces = cut_into_pieces(documents(spark, listed), tokenizer_file(), end_id=1, max_tokens=512)
