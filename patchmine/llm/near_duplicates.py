@@ -1,9 +1,9 @@
 """Grouping near-duplicate documents: circulant MinHash, banding, and exact Jaccard similarity on the full sets.
 
 Documents with equal sets become one node first. A bucket is never expanded into all its pairs. Its members are compared
-with the most central one, which settles a group of near copies in linear work. A crowded bucket that still spans several
-components is broken up by rare shingles. In what remains, the members outside the largest component take turns as
-pivots and meet only other components. So no link is lost that comparing all pairs of every bucket would find.
+with the most central one, which settles a group of near copies in linear work. A crowded bucket that still spans
+several components is broken up by rare shingles. In what remains, the members outside the largest component take turns
+as pivots and meet only other components. So no link is lost that comparing all pairs of every bucket would find.
 """
 
 from dataclasses import dataclass

@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from patchmine.llm.documents import doc_id, measure_texts, sigmoid, slices, text_hash
 from patchmine.llm.joins import broadcast_if_few
-from patchmine.llm.words import ALPHANUMERIC, borders_of, chain, eight_bytes, find_words, mix, run_starts, sorted_distinct
+from patchmine.llm.words import (
+    ALPHANUMERIC,
+    borders_of,
+    chain,
+    eight_bytes,
+    find_words,
+    mix,
+    run_starts,
+    sorted_distinct,
+)
 from patchmine.sources.scratch import Scratch
 
 # Words per feature and the distance between them: single words, adjacent pairs, and pairs that skip a word.
