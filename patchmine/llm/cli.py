@@ -20,6 +20,10 @@ COMMANDS = {
     "language-model": queries.language_model_scores,
     "urls": queries.url_verdicts,
     "archives": queries.archived_pages,
+    "similar-vectors": queries.similar_vector_groups,
+    "conversation-faults": queries.conversation_faults,
+    "repair-conversations": queries.repaired_conversations,
+    "runs": queries.collapsed_runs,
 }
 
 

@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchmine.llm import context_tree, decontamination, licenses, lines, packing, quality, toxicity, urls, warc
+from patchmine.llm.conversations import repair_conversations, repaired_turns, summarise_repairs
 from patchmine.llm.near_duplicates import find_near_duplicates
+from patchmine.llm.periodic_runs import find_runs
+from patchmine.llm.similar_vectors import find_similar_vectors
 from patchmine.llm.tokens import cut_into_pieces
 from patchmine.llm.unigrams import train_unigrams
 from patchmine.llm.url_examples import starter_examples
@@ -141,6 +144,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(documents, shingle_words=2, similarity_percent=80).drop("text_hash")
 
 
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each embedding, where those of one label are linked from a cosine of 0.93 on."""
+    return find_similar_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of each conversation, and the cheapest edits that make its turns alternate."""
+    return summarise_repairs(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make them alternate."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def collapsed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each document loops over the same words, and its text without the repeats."""
+    return find_runs(read_table(spark, data_dir, "documents"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
