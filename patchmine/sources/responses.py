@@ -2,12 +2,12 @@
 
 import codecs
 import http.client
-import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.functions.urls import CODE_HOST_DOMAINS
+from patchmine.sources.request_budget import Clock, HostPace, asked_pause, is_refusal
 
 # Takes distinct commit urls and returns one row of ``RESPONSE_SCHEMA`` for each. A failed request has no body.
 ResponseSource = Callable[[DataFrame], DataFrame]
@@ -31,7 +32,7 @@ _ARROW_RESPONSE = pa.schema(
         "patch_body": pa.binary(),
     }
 )
-_TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
+_TRANSIENT_STATUSES = (408, 500, 502, 503, 504)
 
 
 @dataclass(frozen=True)
@@ -55,10 +56,23 @@ class RecordedResponses:
         return urls.join(answers, "url", "left").select("url", "diff.*", "patch.*")
 
 
+@dataclass
+class _Request:
+    url: str
+    failures: int = 0
+    charset: str | None = None
+    body: bytes | None = None
+
+
 @dataclass(frozen=True)
 class LiveResponses:
     """Requests from the code hosts, with at most ``max_concurrent`` requests in flight across the cluster.
 
+    Each host gets ``requests_per_second`` from the whole cluster, or what ``host_budgets`` names for it; every task
+    keeps to its share. A host that refuses a request as one too many is left alone for as long as it asks, while the
+    task serves other hosts. That uses up none of the ``attempts``, so throttling never makes a commit fail. If it goes on
+    for ``patience_seconds``, the job stops with ``HostThrottled``, and can be started again later.
+
     The URLs come from records that anyone can file, so only HTTP(S) URLs on ``allowed_hosts`` are opened,
     and the same goes for redirects. ``handlers`` can add a proxy or credentials.
     """
@@ -69,40 +83,81 @@ class LiveResponses:
     attempts: int = 3
     backoff_seconds: float = 2.0
     handlers: Sequence[urllib.request.BaseHandler] = ()
+    requests_per_second: float = 10.0
+    host_budgets: Mapping[str, float] = field(default_factory=dict)
+    patience_seconds: float = 7_200.0
+    clock: Clock = Clock()
+
+    def __post_init__(self) -> None:
+        if min(self.requests_per_second, self.max_concurrent, *self.host_budgets.values()) <= 0:
+            raise ValueError("a budget must allow some requests")
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         # A copy travels to the tasks, because an opener that was built here cannot be pickled.
-        return urls.repartition(self.max_concurrent, "url").mapInArrow(replace(self)._fetch_commits, RESPONSE_SCHEMA)
+        return urls.repartition(self.max_concurrent, "url").mapInArrow(replace(self)._fetch_batches, RESPONSE_SCHEMA)
 
     def request(self, url: str) -> tuple[str | None, bytes | None]:
         """The charset and body of one URL, or two ``None`` if it fails for good."""
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-            try:
-                with self._opener.open(url, timeout=self.timeout_seconds) as response:
-                    return response.headers.get_content_charset(), response.read()
-            except urllib.error.HTTPError as error:
-                if error.code not in _TRANSIENT_STATUSES:
-                    break
-            except (ValueError, http.client.InvalidURL):
-                break
-            except (OSError, http.client.HTTPException):
-                continue
-        return None, None
+        request = _Request(url)
+        while not self._try(request):
+            pass
+        return request.charset, request.body
+
+    def fetch(self, urls: Iterable[str]) -> Iterator[dict]:
+        """A row of ``RESPONSE_SCHEMA`` for each commit url. The next request always goes to the host that is ready first."""
+        queues, answered = defaultdict(deque), defaultdict(dict)
+        for url in urls:
+            queues[self._pace(url).host].extend((url, kind, _Request(f"{url}.{kind}")) for kind in _KINDS)
+        while waiting := [host for host, queue in queues.items() if queue]:
+            queue = queues[min(waiting, key=lambda host: self._paces[host].ready_at)]
+            url, kind, request = queue[0]
+            if self._try(request):
+                queue.popleft()
+                answered[url] |= {f"{kind}_charset": request.charset, f"{kind}_body": request.body}
+                if kind == _KINDS[-1]:
+                    yield {"url": url, **answered.pop(url)}
+
+    def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in self.fetch(batch["url"].to_pylist()))
+        return (pa.RecordBatch.from_pylist([row], _ARROW_RESPONSE) for row in rows)
+
+    def _try(self, request: _Request) -> bool:
+        """Send a request once its host is ready, and return whether that settled it, with or without an answer."""
+        pace, pause = self._pace(request.url), None
+        pace.take_turn()
+        try:
+            with self._opener.open(request.url, timeout=self.timeout_seconds) as response:
+                request.charset, request.body = response.headers.get_content_charset(), response.read()
+                pause, may_pass = asked_pause(response.headers, self.clock.now()), False
+        except urllib.error.HTTPError as error:
+            pause, may_pass = asked_pause(error.headers, self.clock.now()), error.code in _TRANSIENT_STATUSES
+            if is_refusal(error.code, error.headers):
+                pace.refused(pause)
+                return False
+        except (ValueError, http.client.InvalidURL):
+            may_pass = False
+        except (OSError, http.client.HTTPException):
+            may_pass = True
+        pace.served()
+        request.failures += may_pass
+        again = may_pass and request.failures < self.attempts
+        pace.pause(pause or again * self.backoff_seconds * 2 ** (request.failures - 1))
+        return not again
+
+    def _pace(self, url: str) -> HostPace:
+        return self._paces.get(url.partition("://")[2].partition("/")[0], self._paces[""])
+
+    @cached_property
+    def _paces(self) -> dict[str, HostPace]:
+        """The pace of each allowed host. All others share a nameless one without a budget, as nothing is sent to them."""
+        budgets = {host: self.host_budgets.get(host, self.requests_per_second) for host in self.allowed_hosts}
+        intervals = {"": 0.0} | {host: self.max_concurrent / budget for host, budget in budgets.items()}
+        return {host: HostPace(host, interval, self.patience_seconds, self.clock) for host, interval in intervals.items()}
 
     @cached_property
     def _opener(self) -> urllib.request.OpenerDirector:
         return urllib.request.build_opener(_HostGuard(self.allowed_hosts), *self.handlers)
 
-    def _fetch_commits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for url in batch["url"].to_pylist():
-                row = {"url": url}
-                for kind in _KINDS:
-                    row[f"{kind}_charset"], row[f"{kind}_body"] = self.request(f"{url}.{kind}")
-                yield pa.RecordBatch.from_pylist([row], _ARROW_RESPONSE)
-
 
 class _HostGuard(urllib.request.BaseHandler):
     """Sees every request of an opener before any handler that would send it."""

@@ -5,11 +5,14 @@ import io
 import urllib.request
 import urllib.response
 from datetime import timedelta
+from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
 
 from patchmine.plans.fetch import fetch_commits, texts_from_source
 from patchmine.schemas import INPUT_SCHEMAS
+from patchmine.sources.request_budget import Clock, HostThrottled, asked_pause
 from patchmine.sources.responses import LiveResponses, RecordedResponses, decode_responses
 from tests.helpers import frame, rows
 from tests.samples import START
@@ -91,6 +94,12 @@ def scripted_host(answer):
     return ScriptedHost()
 
 
+def stopped_clock() -> Clock:
+    """Time that passes only by sleeping, and then at once."""
+    slept = []
+    return Clock(partial(sum, slept), slept.append)
+
+
 def test_live_requests_stay_on_allowed_hosts_and_retry_only_what_may_pass():
     calls = []
 
@@ -100,10 +109,10 @@ def test_live_requests_stay_on_allowed_hosts_and_retry_only_what_may_pass():
             raise TimeoutError
         return int(url[-3:]), "Location: https://intranet.example/200", b""
 
-    live = LiveResponses(["code.example"], attempts=3, backoff_seconds=0, handlers=[scripted_host(answer)])
+    live = LiveResponses(["code.example"], attempts=3, handlers=[scripted_host(answer)], clock=stopped_clock())
     expected_calls = {
         "https://code.example/404": 1,
-        "https://code.example/429": 3,
+        "https://code.example/503": 3,
         "https://code.example/slow": 3,
         "https://code.example/302": 1,
         "https://intranet.example/200": 0,
@@ -131,3 +140,47 @@ def test_texts_are_fetched_on_demand_and_only_once(spark, store):
     assert rows(texts(urls(spark, "a", "c")), "url", "diff") == [("a", "A"), ("c", None)]
     assert rows(texts(urls(spark, "a", "b")), "url", "diff") == [("a", "A"), ("b", "B")]
     assert asked == [("a",), ("c",), ("b",)]
+
+
+@pytest.mark.parametrize(
+    ("header_lines", "seconds"),
+    [
+        ("Retry-After: 120", 120),
+        ("Retry-After: Thu, 01 Jan 1970 00:20:00 GMT", 200),
+        ("Retry-After: Fri, 01 Mar 2024 10:00:30 GMT\nDate: Fri, 01 Mar 2024 10:00:00 GMT", 30),
+        ("X-RateLimit-Remaining: 0\nX-RateLimit-Reset: 1060", 60),
+        ("X-RateLimit-Remaining: 5\nX-RateLimit-Reset: 1060", None),
+        ("Retry-After: soon", None),
+        ("", None),
+    ],
+)
+def test_the_pause_that_a_host_asks_for(header_lines, seconds):
+    assert asked_pause(email.message_from_string(header_lines), now=1000) == seconds
+
+
+def test_each_host_gets_its_budget_and_a_throttled_one_holds_up_no_other():
+    clock, sent = stopped_clock(), {"busy": [], "calm": []}
+
+    def answer(url):
+        sent[url[8:12]].append(clock.now())
+        return (429, "Retry-After: 600", b"") if "busy" in url and clock.now() < 1500 else (200, "", url.encode())
+
+    hosts, handlers = ["busy.example", "calm.example"], [scripted_host(answer)]
+    live = LiveResponses(hosts, 4, handlers=handlers, requests_per_second=2, host_budgets={hosts[0]: 1}, clock=clock)
+    fetched = list(live.fetch(f"https://{host}/{number}" for host in hosts for number in range(2)))
+    assert sent == {"busy": [0, 600, 1200, 1800, 1804, 1808, 1812], "calm": [0, 2, 4, 6]}
+    assert [row["url"][8:12] for row in fetched] == ["calm", "calm", "busy", "busy"]
+    assert all(row[f"{kind}_body"] == f"{row['url']}.{kind}".encode() for row in fetched for kind in ("diff", "patch"))
+
+
+def test_a_throttled_host_loses_no_commit_even_if_it_outlasts_the_job(spark, store):
+    def throttled_for_an_hour(patience_seconds: float) -> LiveResponses:
+        clock = stopped_clock()
+        handler = scripted_host(lambda url: (429, "", b"") if clock.now() < 3600 else (200, "", b"text"))
+        return LiveResponses(["code.example"], 2, handlers=[handler], patience_seconds=patience_seconds, clock=clock)
+
+    commits = urls(spark, *[f"https://code.example/{index}" for index in range(6)])
+    with pytest.raises(PySparkException, match=HostThrottled.__name__):
+        fetch_commits(store, commits, throttled_for_an_hour(patience_seconds=60))
+    fetched = fetch_commits(store, commits, throttled_for_an_hour(patience_seconds=7200))
+    assert rows(fetched, "diff", "patch", "error") == [("text", "text", None)] * 6
