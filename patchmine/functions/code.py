@@ -1,13 +1,13 @@
 """Lines of code with their variables taken out, so that the same mistake looks alike wherever it is made."""
 
 import re
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from patchmine.functions.binding import let
+from patchmine.functions.line_matching import common_lines
 
 # A name or number that is not being called. Called names stay, because they carry a line's meaning.
 _VARIABLE = r"(?<!\w)\w++(?!\()"
@@ -70,10 +70,14 @@ def _edits(before: str | None, after: str | None) -> list[tuple]:
         return []
     old, new = re.findall(_LINE, before), re.findall(_LINE, after)
     outcomes: list[list[str]] = [[] for _ in old]
-    for _, start, end, new_start, new_end in SequenceMatcher(None, old, new).get_opcodes():
+    start = new_start = 0
+    for end, new_end in [*common_lines(old, new), (len(old), len(new))]:
         last = min(max(start, end - 1), len(old) - 1)
         for place, line in enumerate(new[new_start:new_end], start):
             outcomes[min(place, last)].append(line)
+        if end < len(old):
+            outcomes[end].append(old[end])
+        start, new_start = end + 1, new_end + 1
 
     def relative(lines: list[str], anchor: str) -> str | None:
         indent = anchor[: len(anchor) - len(anchor.lstrip(" \t"))]
