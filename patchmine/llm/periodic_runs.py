@@ -18,6 +18,8 @@ from patchmine.llm.words import NON_SPACE, borders_of, find_words
 RUN_FIELDS = ("start", "length", "period")
 RUN_COLUMNS = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
 
+_JOINT_JUMPS = 8
+
 
 def find_runs(documents: DataFrame, min_repeats: int = 4, min_words: int = 6) -> DataFrame:
     """``doc_id``, ``n_words``, the ``runs`` of each whole text by start and period, and the ``collapsed`` text.
@@ -95,15 +97,23 @@ def runs_of(words: np.ndarray, borders: np.ndarray, min_repeats: int, min_words:
 
 
 def _next_smaller(ranks: np.ndarray) -> np.ndarray:
-    """For each suffix the next one that sorts before it, which is where its longest Lyndon prefix ends."""
-    count, ranks = len(ranks), np.append(ranks, ranks.min() - 1).tolist()
-    ends = [count] * count
-    for start in range(count - 1, -1, -1):
-        rank, end = ranks[start], start + 1
-        while ranks[end] > rank:
-            end = ends[end]
-        ends[start] = end
-    return np.fromiter(ends, np.int64, count)
+    """For each suffix the next one that sorts before it, which is where its longest Lyndon prefix ends.
+
+    A suffix skips all that a greater one has skipped. A few such jumps of all at once settle nearly every suffix, and
+    the others follow one by one from the right, which takes linear time whatever the text.
+    """
+    count, ranks = len(ranks), np.append(ranks, ranks.min() - 1)
+    unsettled, ends = np.arange(count), np.arange(1, count + 1)
+    for _ in range(_JOINT_JUMPS):
+        unsettled = unsettled[ranks[ends[unsettled]] > ranks[unsettled]]
+        ends[unsettled] = ends[ends[unsettled]]
+    rank_at, end_of = memoryview(ranks), memoryview(ends)
+    for start in unsettled[::-1].tolist():
+        rank, end = rank_at[start], end_of[start]
+        while rank_at[end] > rank:
+            end = end_of[end]
+        end_of[start] = end
+    return ends
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:

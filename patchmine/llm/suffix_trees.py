@@ -65,11 +65,11 @@ def _grow(text: list[int]) -> tuple[np.ndarray, ...]:
     The leaf of the suffix at ``i`` is ``~i``. The suffixes from ``first`` on have no leaf yet, and the longest of them
     ends at or below ``node``. An inner node remembers the start of one suffix through it, which spells its edge.
     """
-    branches, depths, starts, links = [{}], [0], [0], [0]
-    node = first = 0
+    root, node, first = {}, 0, 0
+    branches, depths, starts, links = [root], [0], [0], [0]
     for end, symbol in enumerate(text):
         unlinked = 0
-        while first <= end:
+        while first < end:
             edges, label = branches[node], text[first + depths[node]]
             if label in edges:
                 child, length = edges[label], end - first
@@ -95,6 +95,11 @@ def _grow(text: list[int]) -> tuple[np.ndarray, ...]:
                     links[unlinked], unlinked = node, 0
             first += 1
             node = links[node]
+        else:
+            # Only the symbol itself is left, as it is after most words of a text.
+            if symbol not in root:
+                root[symbol] = ~end
+                first += 1
     columns = depths, map(len, branches), chain.from_iterable(branches), chain.from_iterable(map(dict.values, branches))
     return tuple(np.fromiter(column, np.int64) for column in columns)
 
