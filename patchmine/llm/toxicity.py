@@ -1,8 +1,10 @@
 """A sparse toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
 The learner is that of McMahan et al., "Ad click prediction: a view from the trenches" (KDD 2013). Every feature
-has its own learning rate, and the L1 term leaves nearly all weights at exactly zero. Shards of the examples learn
-side by side and their weights are averaged.
+has its own learning rate, and the L1 term leaves nearly all weights at exactly zero.
+
+Spark counts the features over all examples and reduces each example to the few that tell the classes apart. The learner
+is sequential, and runs over those lists in a fixed order, so the model does not depend on how the work was divided.
 
 A long page can be toxic through one word in thousands. So features keep 63 bits of their hash, since in a table of
 millions of slots every long text would collide with some insult, and a feature counts by its presence, scaled by
@@ -10,6 +12,7 @@ how surely it tells the classes apart (after Wang and Manning, "Baselines and bi
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,16 +23,7 @@ from pyspark.sql import functions as F
 
 from patchmine.llm.documents import doc_id, measure_texts, sigmoid, slices, text_hash
 from patchmine.llm.joins import broadcast_if_few
-from patchmine.llm.words import (
-    ALPHANUMERIC,
-    borders_of,
-    chain,
-    eight_bytes,
-    find_words,
-    mix,
-    run_starts,
-    sorted_distinct,
-)
+from patchmine.llm.words import ALPHANUMERIC, chain, eight_bytes, find_words, mix, run_starts, sorted_distinct
 from patchmine.sources.scratch import Scratch
 
 # Words per feature and the distance between them: single words, adjacent pairs, and pairs that skip a word.
@@ -80,17 +74,18 @@ def learn_weights(
     labels: DataFrame,
     learner: Ftrl = Ftrl(),
     max_per_class: int = 20_000,
-    shard_bytes: int = 12 << 20,
+    shard_bytes: int = 4 << 20,
 ) -> DataFrame:
     """A model as a table of ``feature`` and ``weight``, learned from ``labels`` (``doc_id``, ``toxic``).
 
     At most ``max_per_class`` labelled documents of each class are learned from, chosen by a hash of their id. That
-    bounds the model too. They are read whole, in shards of about ``shard_bytes`` of text.
+    bounds what is gathered for the learner, and the model too. They are read whole. A task counts the features of about
+    ``shard_bytes`` of text, which has no effect on the result.
 
     Null labels and ids are left out. An id or a text that is labelled several times is one example, which is toxic
     if any of its labels says so. Without examples the table is empty.
     """
-    scratch = Scratch(documents.sparkSession)
+    spark = documents.sparkSession
     known = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     toxic, harmless = (
@@ -99,18 +94,21 @@ def learn_weights(
     )
     chosen = broadcast_if_few(toxic.union(harmless), 2 * max_per_class)
     texts = documents.select(doc_id(), F.coalesce("text", F.lit("")).alias("text"))
-    examples = scratch.stage(texts.join(chosen, "doc_id").select("text", text_hash(), "toxic"))
-    shards = math.ceil((examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
-
-    def learn(shard: pa.Table) -> pa.Table:
-        return _learn_shard(shard, learner)
+    labelled = texts.join(chosen, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    with Scratch(spark) as scratch:
+        examples, sizes = scratch.stage_and_measure(
+            labelled, bytes=F.sum(F.octet_length("text")), toxic=F.count_if("toxic"), harmless=F.count_if(~F.col("toxic"))
+        )
+        if sizes["bytes"] is None:
+            return spark.range(0).selectExpr("id AS feature", "0D AS weight")
+        shards = math.ceil((sizes["bytes"] + 1) / shard_bytes)
+        features, values = _telling_features(examples, shards, sizes["toxic"], sizes["harmless"])
+        listed, is_toxic = _reduced_examples(examples, features)
 
-    sharded = examples.withColumn("shard", F.pmod("text_hash", F.lit(shards)))
-    learned = scratch.stage(
-        sharded.repartition(shards, "shard").groupBy("shard").applyInArrow(learn, "feature long, weight double")
-    )
-    filled_shards = max(learned.where(F.col("feature") == _BIAS).count(), 1)
-    return learned.groupBy("feature").agg((F.sum("weight") / filled_shards).alias("weight"))
+    values = np.append(values, 1)
+    weights = values * ftrl([np.append(own, len(features)) for own in listed], values, is_toxic, learner)
+    stored = np.append(weights[:-1] != 0, True)
+    return spark.createDataFrame(pa.table({"feature": np.append(features, _BIAS)[stored], "weight": weights[stored]}))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -149,17 +147,50 @@ def _present(texts: pa.Array, features: pd.Index) -> tuple[np.ndarray, np.ndarra
     return np.divmod(sorted_distinct(rows[found] * width + columns[found]), width)
 
 
-def _shared_features(parts: list[pa.Array]) -> pd.Index:
-    """The features of at least two texts. One example is no evidence, and most features have no more."""
+def _telling_features(examples: DataFrame, shards: int, toxic: int, harmless: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose ``_evidence`` over all examples is not zero, in order, and that evidence.
+
+    Features are dealt into shards by their hash and travel in arrays, each with its example's label in the lowest bit.
+    One example is no evidence, and most features have no more.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            rows, grams = _hashed_grams(part["text"])
+            first = ~pd.Series(chain(grams.view(np.uint64), rows)).duplicated().to_numpy()
+            marked = np.sort(grams[first] << 1 | part["toxic"].to_numpy(zero_copy_only=False)[rows[first]])
+            shard = (marked >> 32) * shards >> 32
+            starts = run_starts(shard)
+            yield pa.record_batch({"shard": shard[starts], "marked": _lists(marked, starts)})
+
+    def weigh(shard: pa.Table) -> pa.Table:
+        marked = np.sort(shard["marked"].combine_chunks().flatten().to_numpy()).view(np.uint64)
+        starts = run_starts(marked >> 1)
+        in_all, in_toxic = np.diff(starts, append=len(marked)), np.add.reduceat(marked & 1, starts).astype(np.int64)
+        shared = in_all > 1
+        values = _evidence(in_toxic[shared], (in_all - in_toxic)[shared], toxic, harmless)
+        return pa.table({"feature": (marked[starts[shared]] >> 1).view(np.int64), "value": values}).filter(values != 0)
+
+    dealt = examples.mapInArrow(deal, "shard long, marked array<long>").groupBy("shard")
+    telling = dealt.applyInArrow(weigh, "feature long, value double").toArrow().sort_by("feature")
+    return telling["feature"].to_numpy(), telling["value"].to_numpy()
 
-    def once_per_text(texts: pa.Array) -> np.ndarray:
-        rows, grams = _hashed_grams(texts)
-        return grams[~pd.Series(chain(grams.view(np.uint64), rows)).duplicated().to_numpy()]
 
-    features = np.concatenate([once_per_text(texts) for texts in parts])
-    features.sort()
-    again = features[1:][features[1:] == features[:-1]]
-    return pd.Index(again[run_starts(again)])
+def _reduced_examples(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each example, in the order of a hash, the places among ``features`` of those that it has, and its label."""
+    shared = examples.sparkSession.sparkContext.broadcast(pd.Index(features))
+
+    def places(texts: pa.Array) -> list[pa.Array]:
+        rows, columns = _present(texts, shared.value)
+        return [_lists(columns, np.searchsorted(rows, np.arange(len(texts))))]
+
+    reduced = measure_texts(examples.select(text_hash(), "toxic", "text"), places, "places array<long>")
+    ordered = reduced.toArrow().sort_by("text_hash")
+    return ordered["places"].to_numpy(), ordered["toxic"].to_numpy()
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)), values)
 
 
 def _evidence(in_toxic: np.ndarray, in_harmless: np.ndarray, toxic: int, harmless: int) -> np.ndarray:
@@ -170,26 +201,6 @@ def _evidence(in_toxic: np.ndarray, in_harmless: np.ndarray, toxic: int, harmles
     return np.sign(ratio) * np.maximum(np.abs(ratio) - 2 * error, 0)
 
 
-def _learn_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
-    order = np.lexsort([~shard["toxic"].to_numpy(), shard["text_hash"].to_numpy()])
-    shard = shard.take(order[run_starts(shard["text_hash"].to_numpy()[order])])
-    toxic, parts = shard["toxic"].to_numpy(), [rows["text"] for rows in slices(shard.to_batches())]
-
-    features = _shared_features(parts)
-    pairs = [_present(texts, features) for texts in parts]
-    rows = np.concatenate([own + first for (own, _), first in zip(pairs, borders_of([len(texts) for texts in parts]))])
-    columns = np.concatenate([own for _, own in pairs])
-    in_toxic, in_all = np.bincount(columns, toxic[rows], len(features)), np.bincount(columns, None, len(features))
-    values = _evidence(in_toxic, in_all - in_toxic, toxic.sum(), (~toxic).sum())
-
-    telling = values[columns] != 0
-    examples = np.split(columns[telling], np.searchsorted(rows[telling], np.arange(1, len(toxic))))
-    values = np.append(values, 1)
-    weights = values * ftrl([np.append(own, len(features)) for own in examples], values, toxic, learner)
-    stored = np.append(weights[:-1] != 0, True)
-    return pa.table({"feature": np.append(features, _BIAS)[stored], "weight": weights[stored]})
-
-
 def ftrl(examples: list[np.ndarray], values: np.ndarray, labels: np.ndarray, learner: Ftrl) -> np.ndarray:
     """The weights learned from examples that list their features, where feature ``j`` has the value ``values[j]``.
 

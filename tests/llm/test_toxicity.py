@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 
@@ -60,3 +62,35 @@ def test_two_steps_worked_by_hand():
     learner = Ftrl(alpha=1, beta=1, l1=0.25, l2=0, passes=1, dropout=0)
     weights = ftrl([np.array([0, 1]), np.array([2])], np.array([2.0, 0.4, 1.0]), np.array([True, False]), learner)
     assert weights == pytest.approx([(1 - 0.25) / (1 + 1), 0, -0.5 / (1 + 0.5)])
+
+
+def test_weights_equal_those_of_the_published_algorithm_written_plainly():
+    chance, learner = np.random.default_rng(0), Ftrl(alpha=0.5, beta=1, l1=2, l2=0.1, passes=1, dropout=0)
+    present, values = chance.random((200, 30)) < 0.2, np.append(chance.uniform(0.5, 2, 29), 1)
+    present[:, -1], present[:, 0] = True, np.arange(200) % 2
+    examples, z, n = list(map(np.flatnonzero, present)), [0.0] * 30, [0.0] * 30
+
+    def weight(i: int) -> float:
+        l1, inertia = learner.l1 * (i < 29), (learner.beta + math.sqrt(n[i])) / learner.alpha + learner.l2
+        return 0 if abs(z[i]) <= l1 else -(z[i] - math.copysign(l1, z[i])) / inertia
+
+    for listed, label in zip(examples, present[:, 0]):
+        error = 1 / (1 + math.exp(-sum(weight(i) * values[i] for i in listed))) - label
+        for i in listed:
+            gradient = error * values[i]
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / learner.alpha * weight(i)
+            n[i] += gradient**2
+    expected = list(map(weight, range(30)))
+    assert ftrl(examples, values, present[:, 0], learner) == pytest.approx(expected) and expected.count(0) > 10
+
+
+def test_many_rare_insults_are_learned_alike_in_any_number_of_shards(spark):
+    # A hundred insults made up for the test, each seen twenty times.
+    insults = [f"{number:02d}zq" for number in range(100)]
+    listed = [(n, f"{prose(n, 8)} {insults[n // 3 % 100] * (n % 3 == 0)}") for n in range(6300)]
+    table, known = documents(spark, listed), labels(spark, [(n, int(n % 3 == 0)) for n in range(6000)])
+    text_bytes = sum(len(text.encode()) for _, text in listed)
+    one, *others = (learn_weights(table, known, shard_bytes=text_bytes // shards) for shards in (1, 9, 32))
+    assert all(rows(weights) == rows(one) for weights in others)
+    held_out = rows(score_toxicity(table.where("doc_id >= 6000"), ToxicityModel.from_table(one)))
+    assert all((score >= 0.7) == (number % 3 == 0) for number, score in held_out)
