@@ -4,6 +4,9 @@ What is a normal word length or share of symbols differs between German and Engl
 host. So each signal is summarised per language and source in a quantile sketch, and a document fails a rule where
 it lies far outside the quartiles of its own kind. Unlike cutting a fixed percentile, that spares a clean source.
 
+Most texts have no symbol or digit at all, so quartiles and their spread are those of the values above zero. Every margin
+is thus a multiple of a sketched spread, and none is set by hand.
+
 The sketch counts values in logarithmic buckets (Masson, Rim and Lee, "DDSketch", VLDB 2019). Sketches merge by
 adding counts, so a hot source is summed inside the tasks and the result does not depend on partitioning.
 """
@@ -34,32 +37,27 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _WITHIN_LINE = bytes(byte != ord("\n") for byte in range(256))
 COUNTS = ("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", *_COUNTED)
 
-# Buckets are 2 % wide, and values below the resolution share the first few. A billion is in bucket 1,500.
+# Buckets are 2 % wide. Zero has the first to itself, and values below the resolution share the next few.
 _BUCKET_WIDTH, _RESOLUTION = 0.02, 1e-4
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``signal``, as SQL over ``COUNTS``, that may not be unusually high, or if ``two_sided`` unusually low.
-
-    Quartiles that lie closer than ``min_spread`` count as that far apart. Most texts have no symbol at all, and
-    the first one must not make an outlier.
-    """
+    """A ``signal``, as SQL over ``COUNTS``, that may not be unusually high, or if ``two_sided`` unusually low."""
 
     name: str
     signal: str
-    min_spread: float
     two_sided: bool = False
 
 
 RULES = (
-    Rule("word_length", "try_divide(word_chars, n_words)", 0.6, two_sided=True),
-    Rule("symbols", "try_divide(n_symbols, word_chars)", 0.015),
-    Rule("punctuation", "try_divide(n_punctuation, word_chars)", 0.03),
-    Rule("capitals", "try_divide(n_capitals, word_chars)", 0.06),
-    Rule("digits", "try_divide(n_digits, word_chars)", 0.06),
-    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", 0.15),
-    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", 0.15),
+    Rule("word_length", "try_divide(word_chars, n_words)", two_sided=True),
+    Rule("symbols", "try_divide(n_symbols, word_chars)"),
+    Rule("punctuation", "try_divide(n_punctuation, word_chars)"),
+    Rule("capitals", "try_divide(n_capitals, word_chars)"),
+    Rule("digits", "try_divide(n_digits, word_chars)"),
+    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)"),
+    Rule("repeated_words", "try_divide(n_repeat_words, n_words)"),
 )
 
 
@@ -81,30 +79,44 @@ def sketch_signals(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     """
     signals = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), F.expr(rule.signal))))
     values = counts.select("lang", "source", F.explode(signals).alias("rule", "value")).dropna(subset="value")
-    bucket = F.floor(F.log1p(F.col("value") / _RESOLUTION) / _BUCKET_WIDTH + 0.5).alias("bucket")
+    bucket = F.ceil(F.log1p(F.col("value") / _RESOLUTION) / _BUCKET_WIDTH).alias("bucket")
     return values.groupBy("lang", "source", "rule", bucket).agg(F.count("*").alias("documents"))
 
 
 def adaptive_thresholds(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_documents: int = 100
+    sketches: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    reach: float = 6.0,
+    prior_documents: float = 30,
+    rare_share: float = 0.05,
 ) -> DataFrame:
     """``low`` and ``high`` per ``lang``, ``source`` and ``rule``: the quartiles, ``reach`` spreads wider.
 
-    A source with fewer than ``min_documents`` in a language takes the merged sketch of that language, and a language
-    with fewer that of the corpus. A null language or source is a kind like any other.
+    Where fewer than ``rare_share`` of the documents show a signal at all, those few cannot say what is normal, and
+    ``high`` shrinks in proportion to their share.
+
+    The figures of a source are blended with those of its language, and these with the corpus's. A kind's own weight
+    rises smoothly with its documents, and is a half at ``prior_documents``. A null language or source is a kind like
+    any other.
     """
     sketches = sketches.withColumn("language", F.struct("lang"))
-    own = _quartiles(sketches, "own", "language", "source", "rule")
-    by_language = _quartiles(sketches, "by_language", "language", "rule")
-    one_per_rule = F.broadcast(_quartiles(sketches, "overall", "rule"))
+    own = _summaries(sketches, "own", "language", "source", "rule")
+    by_language = _summaries(sketches, "by_language", "language", "rule")
+    one_per_rule = F.broadcast(_summaries(sketches, "overall", "rule"))
     levels = own.join(by_language, ["language", "rule"]).join(one_per_rule, "rule")
 
-    large_enough = [F.when(level["documents"] >= min_documents, level) for level in map(F.col, ["own", "by_language"])]
-    chosen = F.coalesce(*large_enough, "overall")
-    min_spread = F.coalesce(*(F.when(F.col("rule") == rule.name, rule.min_spread) for rule in rules))
-    margin = reach * F.greatest(chosen["upper"] - chosen["lower"], min_spread)
-    two_sided = F.col("rule").isin([rule.name for rule in rules if rule.two_sided])
-    low, high = F.when(two_sided, chosen["lower"] - margin), chosen["upper"] + margin
+    def blended(figure: str, evidence: str) -> Column:
+        value = F.col("overall")[figure]
+        for level in map(F.col, ["by_language", "own"]):
+            weight = level[evidence] ** 2 / (level[evidence] ** 2 + prior_documents**2)
+            value = weight * level[figure] + (1 - weight) * value
+        return value
+
+    figures = {"lower": blended("lower", "showing"), "upper": blended("upper", "showing")}
+    levels = levels.withColumns({**figures, "share": blended("share", "documents")})
+    margin = reach * (F.col("upper") - F.col("lower"))
+    low = F.when(F.col("rule").isin([rule.name for rule in rules if rule.two_sided]), F.col("lower") - margin)
+    high = (F.col("upper") + margin) * F.least(F.col("share") / rare_share, F.lit(1))
     return levels.select("language.lang", "source", "rule", low.alias("low"), high.alias("high"))
 
 
@@ -119,7 +131,8 @@ def judge_quality(
 
     Whatever its kind, a text fails the base if it has fewer than ``min_words`` or if more than ``max_repeat_percent``
     of them are repeats; so null and empty texts do. It is kept if it fails nothing, and a signal that equals a
-    threshold passes. Every input row counts and gives one row, whatever its id. Other columns are ignored.
+    threshold passes. Every input row counts and gives one row, whatever its id. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     scratch = Scratch(documents.sparkSession)
     counts = scratch.stage(measure_quality(documents))
@@ -148,15 +161,27 @@ def drop_low_quality(documents: DataFrame, **options) -> DataFrame:
     return join_verdicts(documents, broadcast_if_few(*counted), "left_anti")
 
 
-def _quartiles(sketches: DataFrame, name: str, *group: str) -> DataFrame:
-    """Merge the sketches of each group, and give its ``documents`` and its ``lower`` and ``upper`` quartile."""
+def _summaries(sketches: DataFrame, name: str, *group: str) -> DataFrame:
+    """Merge the sketches of each group into its ``documents``, those ``showing`` the signal, and their ``share``.
+
+    ``lower`` and ``upper`` are the outer edges of the buckets that hold the quartiles of those, and 0 without any.
+    """
     merged = sketches.groupBy(*group, "bucket").agg(F.sum("documents").alias("documents"))
-    whole = Window.partitionBy(*group)
-    share = F.sum("documents").over(whole.orderBy("bucket")) / F.sum("documents").over(whole)
-    value = F.expm1(F.col("bucket") * _BUCKET_WIDTH) * _RESOLUTION
-    lower, upper = (F.min(F.when(F.col("share") >= quantile, value)) for quantile in (0.25, 0.75))
-    summary = F.struct(F.sum("documents").alias("documents"), lower.alias("lower"), upper.alias("upper"))
-    return merged.withColumn("share", share).groupBy(*group).agg(summary.alias(name))
+    showing, whole = F.sum(F.when(F.col("bucket") > 0, F.col("documents")).otherwise(0)), Window.partitionBy(*group)
+    ranked = merged.withColumn("rank", F.try_divide(showing.over(whole.orderBy("bucket")), showing.over(whole)))
+
+    def edge(quantile: float, offset: int) -> Column:
+        bucket = F.min(F.when(F.col("rank") >= quantile, F.col("bucket") + offset))
+        return F.zeroifnull(F.expm1(bucket * _BUCKET_WIDTH) * _RESOLUTION)
+
+    summary = F.struct(
+        F.sum("documents").alias("documents"),
+        showing.alias("showing"),
+        (showing / F.sum("documents")).alias("share"),
+        edge(0.25, -1).alias("lower"),
+        edge(0.75, 0).alias("upper"),
+    )
+    return ranked.groupBy(*group).agg(summary.alias(name))
 
 
 def _count(texts: pa.Array) -> list[np.ndarray]:

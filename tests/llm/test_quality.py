@@ -40,19 +40,39 @@ def test_counts_equal_plain_counting(spark):
 
 
 def test_merged_sketches_give_the_quartiles_within_a_bucket(spark):
-    values, rules = np.random.default_rng(0).lognormal(size=2000), [Rule("size", "size", 0, two_sided=True)]
+    values, rules = np.random.default_rng(0).lognormal(size=2000), [Rule("size", "size", two_sided=True)]
     table = frame(spark, "lang string, source string, size double", [("en", "web", value) for value in values])
     merged = sketch_signals(table.where("size < 1"), rules).union(sketch_signals(table.where("size >= 1"), rules))
     (quartiles,) = rows(adaptive_thresholds(merged, rules, reach=0), "low", "high")
-    assert quartiles == pytest.approx(np.quantile(values, [0.25, 0.75]), rel=0.015)
+    middles_of_buckets = np.multiply(quartiles, np.exp([0.01, -0.01]))
+    assert middles_of_buckets == pytest.approx(np.quantile(values, [0.25, 0.75]), rel=0.015)
+
+
+def test_margins_follow_the_spread_and_move_smoothly_with_the_size_of_a_source(spark):
+    sources = {"narrow": np.linspace(9, 11, 2000), "wide": np.linspace(6, 14, 2000)}
+    sources |= {f"{count:03d}": np.linspace(40, 60, count) for count in range(1, 121)}
+    listed, rules = [("en", name, value) for name, own in sources.items() for value in own], [Rule("size", "size")]
+    sketches = sketch_signals(frame(spark, "lang string, source string, size double", listed), rules)
+    *by_size, narrow, wide = (high for _, high in rows(adaptive_thresholds(sketches, rules), "source", "high"))
+    assert (narrow, wide) == pytest.approx((10.5 + 6 * 1, 12 + 6 * 4), abs=2.5)
+    assert np.abs(np.diff(np.log(by_size))).max() < 0.08
+
+
+def test_verdicts_equal_those_of_exact_quantiles_outside_the_error_of_the_sketch(spark):
+    counts = np.random.default_rng(1).lognormal(2.5, 1.1, 1500).astype(int) * (np.arange(1500) % 3 > 0)
+    table = documents(spark, [(number, prose(number, 60) + "#" * count) for number, count in enumerate(counts)])
+    kept = np.array([row[1] for row in rows(judge_quality(table, [Rule("symbols", "n_symbols")]), "doc_id", "kept")])
+    lower, upper = np.quantile(counts[counts > 0], [0.25, 0.75], method="inverted_cdf")
+    exact = upper + 6 * (upper - lower)
+    assert kept[counts <= exact].all() and not kept[counts > 1.04 * exact].any() and not kept.all()
 
 
 def test_what_is_normal_in_one_source_is_an_outlier_in_another(spark, no_broadcasts):
-    listed = [(number, prose(number, 80), "en", "news") for number in range(-100, 100)]
+    listed = [(number, prose(number, 80), "en", "news") for number in range(-2000, 100)]
     listed += [(number, marked_up(number), "en", "tags") for number in range(100, 120)]
     listed += [(number, marked_up(number), None, None) for number in range(120, 140)]
     listed += [(200, marked_up(0), "en", "news"), (201, marked_up(0), "en", "tiny"), (202, marked_up(0), "la", "tags")]
-    judged = by_id(judge_quality(documents(spark, listed), min_documents=20))
+    judged = by_id(judge_quality(documents(spark, listed)))
     assert {number: row["failed_rules"] for number, row in judged.items() if not row["kept"]} == {
         number: ["symbols", "punctuation"] for number in (200, 201, 202)
     }
@@ -63,6 +83,6 @@ def test_the_base_limits_ties_and_odd_rows(spark):
     half, over_half = (" ".join(distinct[: 60 - repeated] + distinct[:repeated]) for repeated in (15, 16))
     kept = [(None, " ".join(distinct[:50])), (1, half), (1, half)]
     table = documents(spark, [*kept, (1, over_half), (None, " ".join(distinct[:49])), *enumerate(ODD_TEXTS)])
-    remaining = drop_low_quality(table, rules=[Rule("symbols", "n_symbols", 0)])
+    remaining = drop_low_quality(table, rules=[Rule("symbols", "n_symbols")])
     assert remaining.dtypes == table.dtypes and rows(remaining, "doc_id", "text") == kept
     assert drop_low_quality(documents(spark, [])).count() == 0
