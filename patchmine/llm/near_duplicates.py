@@ -56,11 +56,10 @@ def find_near_duplicates(
     with Scratch(spark) as scratch:
         signed = measure_texts(texts, minhash.sign, "n_shingles long, digest binary, buckets array<long>")
         signed = scratch.stage(signed.withColumn("node", F.monotonically_increasing_id()))
-        first = F.min_by(F.struct("*"), _seniority()).alias("first")
-        by_set = signed.where(F.col("n_shingles") > 0).groupBy("digest").agg(first, F.count("*").alias("copies"))
-        nodes = scratch.stage(by_set.select("first.*", "copies"))
+        worded = signed.where(F.col("n_shingles") > 0)
+        nodes = scratch.stage(_distinct_sets(worded))
 
-        members = _shared_buckets(scratch, nodes)
+        members = _shared_buckets(scratch, _without_copies(scratch, worded, nodes))
         sets = scratch.stage(_full_sets(scratch, texts, nodes.join(members, "node", "left_semi"), shingle_words))
         components = _Linker(scratch, sets, similarity_percent).components(members)
 
@@ -88,6 +87,21 @@ def _seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash", "node")
 
 
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """The most senior row of each set, with the set's ``copies`` and how many of them are ``repeats`` of that very row."""
+    rows = signed.groupBy("digest", "n_shingles", "doc_id", "text_hash")
+    rows = rows.agg(F.min("node").alias("node"), F.count("*").alias("repeats"))
+    first = F.min(F.struct(_seniority().alias("row"), "repeats")).alias("first")
+    sets = rows.groupBy("digest", "n_shingles").agg(first, F.sum("repeats").alias("copies"))
+    return sets.select("digest", "n_shingles", "copies", "first.row.*", "first.repeats").drop("nameless")
+
+
+def _without_copies(scratch: Scratch, signed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The signed rows that are nodes. The others are found by number alone, so signatures seldom have to move."""
+    copies = scratch.stage_and_count(signed.select("node").join(nodes, "node", "left_anti"))
+    return signed.join(broadcast_if_few(*copies), "node", "left_anti")
+
+
 def _with_heads(scratch: Scratch, signed: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Each signed row with its ``head``, the most senior of the rows that have its set or are linked to it."""
     linked = nodes.join(components, "node").groupBy("component")
@@ -116,13 +130,17 @@ def _shared_buckets(scratch: Scratch, nodes: DataFrame) -> DataFrame:
 
 def _full_sets(scratch: Scratch, texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The ``shingles`` of some nodes. They are made anew, since those of all documents would outweigh the corpus."""
-    wanted = broadcast_if_few(*scratch.stage_and_count(nodes.select("doc_id", "text_hash", "node")))
-    found = join_verdicts(texts, wanted, "inner").select("node", "text").dropDuplicates(["node"])
+    wanted, counted = scratch.stage_and_measure(
+        nodes.select("doc_id", "text_hash", "node", "repeats"), rows=F.count("*"), repeated=F.count_if(F.col("repeats") > 1)
+    )
+    found = join_verdicts(texts, broadcast_if_few(wanted, counted["rows"]), "inner").select("node", "repeats", "text")
+    if counted["repeated"]:
+        found = found.where("repeats = 1").union(found.where("repeats > 1").dropDuplicates(["node"]))
 
     def shingles(batch: pa.Array) -> list[pa.Array]:
         return [pa.array(shingle_sets(batch, width), pa.list_(pa.int64()))]
 
-    return measure_texts(found, shingles, "shingles array<long>")
+    return measure_texts(found.drop("repeats"), shingles, "shingles array<long>")
 
 
 @dataclass(frozen=True)
