@@ -19,6 +19,10 @@ from patchmine.llm.words import borders_of, run_starts
 # The arrays made from this much text fit a processor's cache, and a task's memory stays flat.
 SLICE_BYTES = 1 << 20
 
+# A batch is held several times over outside the heap on its way to Python, so Spark's usual size costs an executor some
+# hundreds of megabytes that no setting accounts for.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -42,12 +46,19 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
 
 
 def map_slices(frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence], columns: str) -> DataFrame:
-    """The rows that ``function`` makes of each slice of ``frame``, given as one array for each of ``columns``."""
-    schema = arrow_schema(columns)
+    """The rows that ``function`` makes of each slice of ``frame``, given as one array for each of ``columns``.
+
+    A session that has not chosen a size for Arrow batches is given one of a few slices.
+    """
+    schema, settings = arrow_schema(columns), frame.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             yield pa.record_batch(list(function(rows)), schema=schema)
+        # Arrow would keep the room of the task's largest slice for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(apply, columns)
 

@@ -3,9 +3,7 @@
 import itertools
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from patchmine.llm.documents import arrow_schema, doc_id, slices, text_hash
+from patchmine.llm.documents import doc_id, map_slices, text_hash
 from patchmine.llm.words import NON_SPACE, borders_of, find_words, ranges
 
 PIECE_COLUMNS = "doc_id long, text_hash long, piece int, start long, length long, ids binary"
 
-# The words of this much text are looked up together. More text repeats more words, and takes more memory.
-_STRETCH_BYTES = 32 << 20
 _WORDS_PER_CALL = 1_000
 
 # A worker remembers this much of the words that it meets first, which include all frequent ones.
-_LEXICON_BYTES = 40 << 20
+_LEXICON_BYTES = 24 << 20
 
 # Has what a tokenizer might treat differently once a text is cut into words.
 _PROBE = "It's 12.5,  A.B., e.g.\tOK?. Née, x\u0301.\n\nThe END,'s  word. "
@@ -34,23 +30,22 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_
 
     A row has ``PIECE_COLUMNS``: the number of the ``piece`` from 0, how many ids of the document precede its
     ``start``, and its ``ids`` as little-endian 32-bit integers. A null text is empty, and so gives one piece of one
-    id. Every input row is encoded, whatever its id, and other columns are ignored. The file is read where this is
-    called and travels to the executors.
+    id. Every input row is encoded, whatever its id, other columns are ignored, and an empty table gives an empty
+    one. The file is read where this is called and travels to the executors.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    schema = arrow_schema(PIECE_COLUMNS)
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_bytes()})
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark gives a task one core. The library's own threads would only add their heaps.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for stretch in slices(batches, _STRETCH_BYTES):
-            encoder, parts = _encoder_of_worker(definition.value), list(slices([stretch]))
-            for rows, (ids, borders) in zip(parts, encoder.encode([rows["text"] for rows in parts])):
-                owners, *columns = _pieces(np.insert(ids, borders[1:], end_id), np.diff(borders) + 1, max_tokens)
-                yield pa.record_batch([*rows.drop_columns("text").take(owners).columns, *columns], schema=schema)
-            pa.default_memory_pool().release_unused()
+    def cut(rows: pa.RecordBatch) -> list:
+        # A worker keeps a broadcast for as long as its tasks use it, so they share one encoder and it goes with them.
+        if "encoder" not in shared.value:
+            # Spark gives a task one core. The library's own threads would only add their heaps.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = Encoder(shared.value["definition"].decode())
+        ((ids, borders),) = shared.value["encoder"].encode([rows["text"]])
+        owners, *columns = _pieces(np.insert(ids, borders[1:], end_id), np.diff(borders) + 1, max_tokens)
+        return [*rows.drop_columns("text").take(owners).columns, *columns]
 
-    return documents.select(doc_id(), text_hash(), "text").mapInArrow(cut, PIECE_COLUMNS)
+    return map_slices(documents.select(doc_id(), text_hash(), "text"), cut, PIECE_COLUMNS)
 
 
 def _pieces(ids: np.ndarray, totals: np.ndarray, max_tokens: int) -> tuple:
@@ -63,12 +58,32 @@ def _pieces(ids: np.ndarray, totals: np.ndarray, max_tokens: int) -> tuple:
     return owners, numbers, numbers * max_tokens, lengths, contents
 
 
-class _Lexicon(NamedTuple):
-    """Distinct ``words``, their adjoining ``ids``, and the ``counts`` of ids per word."""
+class _Lexicon:
+    """Words with their ids, in flat arrays. A word is looked up by its hash and then compared in full."""
 
-    words: pa.Array
-    ids: np.ndarray
-    counts: np.ndarray
+    def __init__(self):
+        # The empty word, which no text has, stands behind all others, so that every search lands on some entry.
+        self._hashes, self._numbers = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
+        self._words, self._ids, self._borders = pa.array([""]), np.zeros(0, np.uint32), np.zeros(2, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in vars(self).values())
+
+    def look_up(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of some words are known, the adjoining ids of those, and how many each has."""
+        numbers = self._numbers[np.searchsorted(self._hashes, hashes)]
+        known = pc.equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)
+        starts, ends = self._borders[numbers[known]], self._borders[numbers[known] + 1]
+        return known, self._ids[ranges(starts, ends - starts)], ends - starts
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._numbers = np.insert(self._numbers, places, len(self._words) + order)
+        self._borders = np.append(self._borders, len(self._ids) + np.cumsum(counts, dtype=np.int32))
+        self._words, self._ids = pa.concat_arrays([self._words, words]), np.append(self._ids, ids)
 
 
 class Encoder:
@@ -76,12 +91,12 @@ class Encoder:
 
     A vocabulary that marks the ends of words, drops white space and ignores case encodes a word the same wherever
     it stands. With one of those, only the distinct words are passed to the library, which is several times faster.
-    Up to ``lexicon_bytes`` of words and their ids are remembered from call to call, which never changes the result.
+    About ``lexicon_bytes`` of words and their ids are remembered from call to call, which never changes the result.
     """
 
     def __init__(self, definition: str, lexicon_bytes: int = _LEXICON_BYTES):
         self._lexicon_bytes = lexicon_bytes
-        self._lexicon = _Lexicon(pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int32))
+        self._lexicon = _Lexicon()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -90,36 +105,35 @@ class Encoder:
         if suffix:
             vocabulary = self._tokenizer.get_vocab()
             self._word_ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
-            ((ids, _),) = self._encode_by_word([pa.array([_PROBE])])
+            ids, _ = self._encode_by_word(pa.array([_PROBE]))
             self.by_word = np.array_equal(ids, self._encode_each([_PROBE])[0])
 
     def encode(self, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each array of texts, the ids of all its texts and the borders between them."""
         if self.by_word:
-            return self._encode_by_word(parts)
+            return map(self._encode_by_word, parts)
         encoded = (self._encode_each(texts.fill_null("").to_pylist()) for texts in parts)
         return ((ids, borders_of(counts)) for ids, counts in encoded)
 
-    def _encode_by_word(self, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        vocabulary, numbered = _number_words(parts)
-        # Arrow would keep the room of all the words for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
-        ids, starts, counts = self._encode_vocabulary(vocabulary)
-        for numbers, borders in numbered:
-            own_counts = counts[numbers]
-            yield ids[ranges(starts[numbers], own_counts)], borders_of(own_counts)[borders]
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # A full stop or comma after a letter is a word of its own, or it would triple the number of distinct words.
+        words = find_words(pc.replace_substring_regex(texts, "([A-Za-z])([.,])", r"\1 \2"), NON_SPACE, lower=False)
+        spelt = words.strings().dictionary_encode()
+        folded = pc.if_else(pc.utf8_is_alpha(spelt.dictionary), pc.ascii_lower(spelt.dictionary), spelt.dictionary)
+        distinct = folded.dictionary_encode()
+        numbers = distinct.indices.take(spelt.indices).to_numpy()
+        ids, starts, counts = self._encode_vocabulary(distinct.dictionary)
+        return ids[ranges(starts[numbers], counts[numbers])], borders_of(counts[numbers])[words.borders]
 
     def _encode_vocabulary(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of some distinct words, and for each word where its ids start and how many they are."""
-        known, folded = self._lexicon, pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
-        # Words are numbered as they first occur, so the known ones keep their places.
-        numbered = pa.concat_arrays([known.words, folded]).dictionary_encode()
-        new_ids, new_counts = self._encode_words(numbered.dictionary[len(known.words) :])
-        ids, counts = np.append(known.ids, new_ids), np.append(known.counts, new_counts.astype(np.int32))
-        extended = _Lexicon(numbered.dictionary, ids, counts)
-        if sum(part.nbytes for part in extended) <= self._lexicon_bytes:
-            self._lexicon = extended
-        places = numbered.indices[len(known.words) :].to_numpy()
+        hashes = find_words(words, NON_SPACE, lower=False).hashes()
+        known, *remembered = self._lexicon.look_up(words, hashes)
+        encoded = self._encode_words(words.filter(~known))
+        if self._lexicon.nbytes < self._lexicon_bytes:
+            self._lexicon.add(words.filter(~known), hashes[~known], *encoded)
+        ids, counts = map(np.concatenate, zip(remembered, encoded))
+        places = np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known)) - 1
         return ids, borders_of(counts)[places], counts[places]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,28 +160,5 @@ class Encoder:
         return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
 
 
-@lru_cache(maxsize=1)
-def _encoder_of_worker(definition: str) -> Encoder:
-    """Spark reuses a Python worker for many tasks, and they share the words that it has encoded."""
-    return Encoder(definition)
-
-
 def _portions(words: pa.Array) -> Iterator[list[str]]:
     return (words.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(words) or 1, _WORDS_PER_CALL))
-
-
-def _number_words(parts: list[pa.Array]) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
-    """The distinct words of all parts, and for each part its words' places among them and its texts' borders.
-
-    A full stop or comma after a letter is a word of its own, or it would triple the number of distinct words.
-    """
-    strings, borders = [], []
-    for texts in parts:
-        words = find_words(pc.replace_substring_regex(texts, "([A-Za-z])([.,])", r"\1 \2"), NON_SPACE, lower=False)
-        strings.append(words.strings())
-        borders.append(words.borders)
-    encoded = pa.chunked_array(strings).dictionary_encode()
-    strings.clear()
-    encoded = encoded.combine_chunks()
-    numbers = np.split(encoded.indices.to_numpy(), np.cumsum([own[-1] for own in borders])[:-1])
-    return encoded.dictionary, list(zip(numbers, borders))

@@ -2,13 +2,17 @@ import bisect
 import itertools
 import os
 import random
+import subprocess
+import sys
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from patchmine.llm.packing import assemble_sequences, pack_pieces
@@ -111,3 +115,18 @@ def test_pieces_that_cannot_be_placed_and_no_pieces(spark):
     packed = rows(pack_pieces(pieces, 9))
     assert packed == [(None, "a", None, None), (0, "a", None, None), (9, "a", 0, 0), (10, "a", None, None)]
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file(), 1, 9), 9).count() == 0
+
+
+def test_the_tokenizing_task_runs_where_the_package_cannot_be_imported(spark, monkeypatch):
+    table = documents(spark, [])
+    monkeypatch.setattr(type(table), "mapInArrow", lambda _, task, columns: task)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: SimpleNamespace(value=value))
+    task = cut_into_pieces(table, tokenizer_file(), end_id=1, max_tokens=8)
+    batch = pa.record_batch({"doc_id": [1], "text_hash": [0], "text": ["two words"]})
+    worker = """
+import pickle, sys
+sys.modules["patchmine"] = None
+task, batch = pickle.load(sys.stdin.buffer)
+print(next(task([batch]))["length"][0])
+"""
+    assert subprocess.check_output([sys.executable, "-c", worker], input=cloudpickle.dumps((task, batch))) == b"3\n"
