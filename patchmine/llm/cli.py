@@ -15,6 +15,7 @@ COMMANDS = {
     "near-duplicates": queries.near_duplicate_groups,
     "contamination": queries.benchmark_overlap,
     "packing": queries.packed_sequences,
+    "sequences": queries.training_sequences,
     "licenses": queries.license_notices,
     "toxicity": queries.toxicity_scores,
     "language-model": queries.language_model_scores,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # So many rows of a few numbers each make a broadcast of some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS, NARROW_ROW_BYTES = 500_000, 64
 
 # A group is cut into pieces of this many rows, or of this share of all rows if that is more.
 PIECE_ROWS, PIECE_SHARE = 100_000, 1e-5

@@ -59,11 +59,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order.
 
-    ``pieces`` comes from ``cut_into_pieces``, and ``placements`` from packing them without their ids.
+    ``pieces`` comes from ``cut_into_pieces``, and ``placements`` from packing them without their ids. Ids of documents
+    may be null or repeat, pieces that got no place are left out, other columns are ignored, and no pieces give no rows.
     """
     identity = F.struct("doc_id", "text_hash", "piece").alias("identity")
     contents = pieces.select(identity, "ids").dropDuplicates(["identity"])
-    filled = placements.select(identity, "doc_id", "sequence_id", "offset").join(contents, "identity")
+    placed = placements.dropna(subset="sequence_id").select(identity, "doc_id", "sequence_id", "offset")
+    filled = placed.join(contents, "identity")
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     columns = [ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")]

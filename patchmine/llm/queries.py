@@ -14,7 +14,7 @@ from patchmine.llm.similar_vectors import find_similar_vectors
 from patchmine.llm.tokens import cut_into_pieces
 from patchmine.llm.unigrams import train_unigrams
 from patchmine.llm.url_examples import starter_examples
-from patchmine.sources.scratch import work_folder
+from patchmine.sources.scratch import Scratch, work_folder
 from patchmine.sources.tables import spread_over_cores
 
 # The licence names whose exact occurrences are counted apart from all other matches.
@@ -63,9 +63,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, and describe the records read back from them. A damaged one fails the query."""
     archives = warc.write_archives(read_table(spark, data_dir, "pages"), f"{work_folder(spark, 'warc')}/archives")
-    fault = F.raise_error(F.format_string("%s at byte %d: %s", "path", "offset", "error"))
     return warc.read_archives(archives).select(
-        F.when(F.col("error").isNull(), F.col("page_id")).otherwise(fault).alias("page_id"),
+        warc.unless_damaged("page_id"),
         "payload_bytes",
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
         "record_type",
@@ -95,12 +94,24 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of every training sequence, with the documents in it and where each begins."""
+    pieces = Scratch(spark).stage(token_pieces(read_table(spark, data_dir, "documents")))
+    return packing.assemble_sequences(pieces, packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS))
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack documents, with a checksum for each piece's ids. The folder defaults to ``TOKENIZER_DIR``."""
+    pieces = token_pieces(documents, tokenizer_dir)
+    described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "text_hash")
+    placed = packing.pack_pieces(described, SEQUENCE_TOKENS)
+    return placed.select(*placed.drop("text_hash").columns, "text_hash")
+
+
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of token ids that ``packing_plan`` places."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(documents, tokenizer_file, END_ID, SEQUENCE_TOKENS)
-    described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack_pieces(described, SEQUENCE_TOKENS)
+    return cut_into_pieces(documents, tokenizer_file, END_ID, SEQUENCE_TOKENS)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,19 @@ Executors reach the files through Arrow's file systems, so a folder may be local
 
 import io
 import itertools
+import math
 import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.llm import warc_records
 from patchmine.llm.documents import arrow_schema
-from patchmine.llm.joins import join_groups
+from patchmine.llm.joins import NARROW_ROW_BYTES, join_groups
 from patchmine.sources.filesystem import FileSystem
 from patchmine.sources.json_tree import arrow_location
 from patchmine.sources.scratch import Scratch
@@ -61,13 +62,13 @@ def write_archives(
     return spark.read.schema(ARCHIVE_COLUMNS).parquet(f"{folder}/_archives")
 
 
-def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_archives(archives: DataFrame, max_record_bytes: float = math.inf) -> DataFrame:
     """One row per gzip member of the files whose URIs are in the column ``path``, with ``RECORD_COLUMNS``.
 
     A revisit has no ``payload`` of its own; its digest and ``payload_bytes`` are those of the payload that it
-    stands for. A member that fails its checksum, framing or digests, or that exceeds ``max_record_bytes``, gives a
-    row with only its place and the ``error``, and does not affect the others. Null paths are skipped and repeated
-    ones read once.
+    stands for. A member that fails its checksum, framing or digests gives a row with only its place and the ``error``,
+    and does not affect the others. Records may have any size. For archives from strangers, ``max_record_bytes`` makes
+    larger ones such errors. Null paths are skipped, repeated ones are read once, and no paths give no rows.
     """
     schema = arrow_schema(RECORD_COLUMNS)
 
@@ -87,12 +88,26 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataF
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of all responses and revisits. A revisit without its response has no html."""
-    responses = records.where(F.col("record_type") == "response")
-    originals = responses.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload").distinct()
-    revisits = records.where(F.col("record_type") == "revisit").drop("payload")
-    restored = responses.unionByName(revisits.join(originals, ["refers_to", "payload_digest"], "left"))
-    return restored.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+    """``page_id``, ``url`` and ``html`` of all responses and revisits. A revisit without its response has no html.
+
+    A damaged record fails the job, since it may have been a page; filter those out first to do without them. Other
+    types of record and other columns are ignored, ids may be null or repeat, and no records give no pages.
+    """
+    scratch, key = Scratch(records.sparkSession), ["refers_to", "payload_digest"]
+    records = scratch.stage(records.select("page_id", "url", "payload", *key, unless_damaged("record_type")))
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    originals = responses.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload")
+    wanted = originals.join(revisits.groupBy(key).count(), key).distinct()
+    wanted, size = scratch.stage_and_measure(wanted, weight=F.sum(1 + F.octet_length("payload") / NARROW_ROW_BYTES))
+    restored = join_groups(revisits.drop("payload"), wanted, size["weight"] or 0, key, "count", "left")
+    pages = responses.unionByName(restored.drop("count"))
+    return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+
+
+def unless_damaged(column: str) -> Column:
+    """A column of the records that fails the job at a damaged one, naming its place and fault."""
+    fault = F.raise_error(F.format_string("%s at byte %d: %s", "path", "offset", "error"))
+    return F.when(F.col("error").isNull(), F.col(column)).otherwise(fault).alias(column)
 
 
 def _with_originals(pages: DataFrame) -> DataFrame:
@@ -144,7 +159,7 @@ def _write_file(folder_uri: str, members: Iterator[bytes], file_bytes: int) -> d
     return {"path": uri, "records": records, "bytes": size}
 
 
-def _read_file(uri: str, max_record_bytes: int) -> Iterator[dict]:
+def _read_file(uri: str, max_record_bytes: float) -> Iterator[dict]:
     file_system, path = arrow_location(uri)
     with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as stream:
         for offset, stored_bytes, content in warc_records.gzip_members(stream, max_record_bytes):

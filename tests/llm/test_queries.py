@@ -69,8 +69,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_root, tmp_path):
     table.write.parquet(str(tmp_path / "documents.parquet"))
     shutil.copy(data_root / "sf0.001" / "benchmark.parquet", tmp_path)
 
-    packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    written = [spark.read.parquet(str(tmp_path / "out" / f"{name}.parquet")) for name, _ in corpus_pipeline.STAGES[:-1]]
+    sequences = corpus_pipeline.write_sequences(spark, str(tmp_path), str(tmp_path / "out"))
+    *written, packed = (spark.read.parquet(f"{tmp_path}/out/{name}.parquet") for name, _ in corpus_pipeline.STAGES)
     assert all(stage.dtypes == table.dtypes for stage in written)
     assert [[number for (number,) in rows(stage, "doc_id")] for stage in written] == [
         [0, *clean, 20, 21],
@@ -82,3 +82,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_root, tmp_path):
     ids = {number: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for number, text in texts.items()}
     assert rows(packed, "doc_id", "ids_crc32") == [(n, zlib.crc32(np.array(own, "<u4"))) for n, own in ids.items()]
     assert count_sound_sequences(packed, 4096) == -(-sum(map(len, ids.values())) // 4096)
+    assembled = rows(sequences, "doc_ids", "ids")
+    assert sorted(number for numbers, _ in assembled for number in numbers) == list(ids)
+    assert all(np.frombuffer(own, "<u4").tolist() == sum(map(ids.get, numbers), []) for numbers, own in assembled)

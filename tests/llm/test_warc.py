@@ -1,9 +1,11 @@
+import base64
 import gzip
 import hashlib
 import io
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from patchmine.llm import warc_records
 from patchmine.llm.warc import read_archives, restore_pages, write_archives
@@ -53,7 +55,8 @@ def test_nulls_and_repeated_rows(spark, tmp_path):
 
 
 def test_no_pages_give_no_files_and_no_folder_is_reused(spark, tmp_path):
-    assert read_archives(write_archives(pages(spark, []), str(tmp_path / "empty"))).count() == 0
+    records = read_archives(write_archives(pages(spark, []), str(tmp_path / "empty")))
+    assert records.count() == restore_pages(records).count() == 0
     with pytest.raises(FileExistsError):
         write_archives(pages(spark, []), str(tmp_path / "empty"))
 
@@ -74,6 +77,27 @@ def test_damage_costs_only_the_damaged_records(spark, tmp_path):
     records = read_bytes(spark, tmp_path, b"".join(good + member for member in members), max_record_bytes=1000)
     expected = [row for error in members.values() for row in ((None, b"payload"), (error, None))]
     assert [row[1:] for row in rows(records, "offset", "error", "payload")] == expected
+    with pytest.raises(PySparkException, match="the block digest does not match"):
+        restore_pages(records)
+
+
+def test_archives_read_alike_with_plain_gzip_and_hashlib(spark, tmp_path):
+    listed = [(1, "http://a.test/", DECEPTIVE), (2, "http://a.test/", None), (3, "http://a.test/", DECEPTIVE)]
+    archives, found = write_archives(pages(spark, listed), str(tmp_path / "plain")), []
+
+    def sha1(content: bytes) -> str:
+        return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+
+    for (uri,) in rows(archives, "path"):
+        with gzip.open(Path.from_uri(uri)) as stream:
+            while stream.readline() == b"WARC/1.1\r\n":
+                fields = dict(line.decode().rstrip().split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+                block, page_id = stream.read(int(fields["Content-Length"])), int(fields["Page-ID"])
+                assert stream.read(4) == b"\r\n\r\n" and fields["WARC-Block-Digest"] == sha1(block)
+                assert fields["WARC-Payload-Digest"] == sha1((listed[page_id - 1][2] or "").encode())
+                found.append((page_id, fields["WARC-Type"], fields["WARC-Payload-Digest"], block.split(b"\r\n\r\n", 1)[1]))
+    read = rows(read_archives(archives), "page_id", "record_type", "payload_digest", "payload")
+    assert [(*row[:3], row[3] or b"") for row in read] == sorted(found) and len(found) == 3
 
 
 def test_other_writers_digests_and_folded_fields():
