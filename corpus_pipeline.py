@@ -4,13 +4,17 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the last return the columns that they were given, extra ones included. An empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patchmine.llm.decontamination import drop_contaminated
 from patchmine.llm.lines import drop_repeated_lines
 from patchmine.llm.near_duplicates import drop_near_duplicates
+from patchmine.llm.packing import assemble_sequences
 from patchmine.llm.quality import drop_low_quality
-from patchmine.llm.queries import packing_plan, read_table
+from patchmine.llm.queries import packing_plan, read_table, token_pieces
+from patchmine.session import get_session
 from patchmine.sources.scratch import work_folder
 
 
@@ -60,3 +64,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}.parquet")
         docs = read_table(spark, output_dir, name)
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """``run`` all stages, and put the token ids in the places that the last one chose, as ``sequences.parquet``."""
+    placements = run(spark, sf_dir, output_dir)
+    pieces = token_pieces(read_table(spark, output_dir, STAGES[-2][0]))
+    assemble_sequences(pieces, placements).write.parquet(f"{output_dir}/sequences.parquet")
+    return read_table(spark, output_dir, "sequences")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage and for the sequences")
+    options = parser.parse_args()
+    write_sequences(get_session("corpus-pipeline"), options.data, options.output)
