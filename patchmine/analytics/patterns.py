@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from patchmine.functions.identifiers import cwe_ids
 from patchmine.operators.citations import citing_cves, counted_files, cves_by_id
 from patchmine.operators.frames import computed_once
+from patchmine.operators.skew import grid_join, salted_join
 from patchmine.schemas import Collection
 from patchmine.sources.scratch import Scratch
 
@@ -21,14 +22,8 @@ def replaced_calls(tables: Collection, min_commits: int = 3) -> DataFrame:
     scratch = Scratch(tables.hunks.sparkSession)
     weaknesses = cves_by_id(tables.cve, "problem_types").withColumn("cwe_id", F.explode(cwe_ids("problem_types")))
     links = scratch.stage(tables.repository.join(weaknesses, "cve_id").select("cwe_id", "cve_id", "url"))
-    swaps = scratch.stage(_changed_calls(tables).join(links.select("cwe_id", "url").distinct(), "url"))
-
-    dropped = swaps.withColumn("old_call", F.explode("dropped"))
-    totals = dropped.groupBy("cwe_id", "old_call").agg(F.count_distinct("url").alias("dropping"))
-    # A call that too few commits drop is in no pattern, so it is never paired with the introduced ones.
-    common = dropped.join(scratch.stage(totals.where(F.col("dropping") >= min_commits)), ["cwe_id", "old_call"])
-    pairs = common.withColumn("new_call", F.explode("introduced")).select(*_PATTERN, "dropping", "url")
-    pairs = scratch.stage(pairs.distinct())
+    swaps = grid_join(_changed_calls(tables, scratch), links.select("cwe_id", "url").distinct(), "url")
+    pairs = scratch.stage(_frequent_pairs(scratch, swaps, min_commits))
 
     supported = pairs.groupBy(*_PATTERN, "dropping").agg(F.count("*").alias("commits"))
     cves = citing_cves(links, "cwe_id", pairs.select("url", "old_call", "new_call").distinct())
@@ -36,7 +31,27 @@ def replaced_calls(tables: Collection, min_commits: int = 3) -> DataFrame:
     return patterns.select(*_PATTERN, "commits", "cves", (F.col("commits") / F.col("dropping")).alias("confidence"))
 
 
-def _changed_calls(tables: Collection) -> DataFrame:
+def _frequent_pairs(scratch: Scratch, swaps: DataFrame, min_commits: int) -> DataFrame:
+    """Each pattern and ``url`` that shows it, with the number of commits ``dropping`` its old call.
+
+    A call that too few commits drop, or too few introduce, is in no pattern. Both kinds go before a hunk's are paired.
+    """
+    hunks = scratch.stage(swaps.withColumn("hunk", F.monotonically_increasing_id()))
+    sides = hunks.selectExpr("hunk", "url", "cwe_id", "stack(2, true, dropped, false, introduced) AS (is_old, calls)")
+    key = F.concat_ws(" ", "call", "is_old", "cwe_id")
+    calls = sides.withColumn("call", F.explode("calls")).drop("calls").withColumn("key", key)
+    support = calls.groupBy("key").agg(F.count_distinct("url").alias("commits")).where(F.col("commits") >= min_commits)
+
+    dropped = F.struct(F.col("call").alias("old_call"), F.col("commits").alias("dropping"))
+    frequent = salted_join(calls, scratch.stage(support), "key").groupBy("hunk", "url", "cwe_id").agg(
+        F.collect_list(F.when(F.col("is_old"), dropped)).alias("dropped"),
+        F.collect_list(F.when(~F.col("is_old"), F.col("call"))).alias("introduced"),
+    )
+    pairs = frequent.select("*", F.inline("dropped")).withColumn("new_call", F.explode("introduced"))
+    return pairs.select(*_PATTERN, "dropping", "url").distinct()
+
+
+def _changed_calls(tables: Collection, scratch: Scratch) -> DataFrame:
     """The ``url`` and the ``dropped`` and ``introduced`` calls of each hunk that drops any."""
 
     def calls(lines: str) -> Column:
@@ -49,4 +64,5 @@ def _changed_calls(tables: Collection) -> DataFrame:
         F.array_except("added", "removed").alias("introduced"),
     )
     files = counted_files(tables.patches.select("url", "file_pos", "file_id"))
-    return hunks.where(F.size("dropped") > 0).join(files, "file_id").select("url", "dropped", "introduced")
+    dropping = hunks.where(F.size("dropped") > 0).join(files, "file_id")
+    return scratch.stage(dropping.select("url", "dropped", "introduced"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from patchmine.functions.diff_text import mail_date
 from patchmine.operators.citations import cves_by_id
 from patchmine.operators.links import repository_table
+from patchmine.operators.skew import salted_join
 from patchmine.sources.scratch import Scratch
 
 _MICROSECONDS_PER_DAY = 86_400e6
@@ -17,9 +18,10 @@ def fix_lead_times(cves: DataFrame, commit_text: DataFrame) -> DataFrame:
     That is the time from the last fix to the publication, negative if the CVE was public first. A commit is dated
     by its patch mail, whatever its diff.
     """
-    cves = Scratch(cves.sparkSession).stage(cves.select("path", "cve_id", "date_published", "reference_urls"))
+    scratch = Scratch(cves.sparkSession)
+    cves = scratch.stage(cves.select("path", "cve_id", "date_published", "reference_urls"))
     dates = commit_text.select("url", mail_date("patch").alias("written"))
-    commits = repository_table(cves).select("cve_id", "url").distinct().join(dates, "url", "left")
+    commits = salted_join(scratch.stage(repository_table(cves).select("cve_id", "url").distinct()), dates, "url", "left")
     fixes = commits.groupBy("cve_id").agg(
         F.count("*").alias("commits"),
         F.count("written").alias("dated_commits"),

@@ -1,14 +1,14 @@
 """Joins from links through files to hunks.
 
-A commit may be cited by a third of all CVEs, so hunks are summed per commit before they meet the links
-wherever the result allows it, and the join on ``url`` is salted.
+A commit may be cited by a third of all CVEs, or hold a third of all files. So hunks are summed per commit before they
+meet the links wherever the result allows it, and the join on ``url`` cuts a hot commit on whichever side is large.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.operators.frames import count_by_source, first_per_key
-from patchmine.operators.skew import hot_keys, salted_join
+from patchmine.operators.skew import grid_join, hot_grids, hot_keys, salted_join
 from patchmine.schemas import Collection
 from patchmine.sources.scratch import Scratch
 
@@ -35,7 +35,7 @@ def cited_files(tables: Collection) -> DataFrame:
     """Each counted file once for every CVE that cites its commit, with the commit's url and message."""
     files = counted_files(tables.patches.select("url", "file_pos", "file_id", "message"))
     links = tables.repository.select("cve_id", "url").distinct()
-    return salted_join(links, files, "url", hot=hot_keys(tables.repository, "url", partners=tables.patches))
+    return grid_join(links, files, "url", hot_grids(tables.repository, tables.patches, "url"))
 
 
 def citing_cves(links: DataFrame, by: str, traits: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def citing_cves(links: DataFrame, by: str, traits: DataFrame) -> DataFrame:
     that is smaller.
     """
     trait, weighted = traits.drop("url").columns, _weighted_links(links, by, traits)
-    met = salted_join(weighted, traits, "url", hot=hot_keys(weighted, "url", partners=traits))
+    met = grid_join(weighted, traits, "url")
     cves = F.sum("cves").alias("cves")
     summed = met.drop("url").distinct().groupBy(by, F.col("largest").alias("url"), *trait).agg(cves)
     return summed.join(traits, ["url", *trait], "left_anti").groupBy(by, *trait).agg(cves)

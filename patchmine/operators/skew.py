@@ -1,51 +1,44 @@
 """Joins on keys that may hold a large share of all rows.
 
-Adaptive execution splits a skewed join by itself only when both sides come straight out of a shuffle. When
-one side is an aggregate on the join key, as with totals per commit, it cannot, and the keys are salted here.
+Adaptive execution splits a skewed join by itself only when both sides come straight out of a shuffle, and it goes by
+the bytes that enter. It cannot help where one side is an aggregate on the join key, as with totals per commit, or where
+two modest sides multiply. So the keys are counted here, by a partial aggregate, and the hot ones are cut into pieces.
 """
 
 import math
-from collections import Counter
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patchmine.operators.frames import count_by_source
+
 ROWS_PER_SALT_SETTING = "spark.patchmine.skew.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 10_000
 
-# A key that the sketch misses holds under a five-hundredth of the rows, and is joined unsalted.
-_TRACKED_KEYS = 3_000
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 4_096
+# A piece has no less than this share of the rows of all large keys. That is too little to hold up any cluster, and it
+# means that fewer than the inverse of it can be hot, so their list may be gathered and broadcast.
+_LEAST_SHARE = 1e-5
+
 
-# The tasks' sketches are merged by this many reducers, and only their top keys are added up in one place.
-_MERGE_GROUPS = 64
+def hot_keys(frame: DataFrame, key: str) -> dict[str, int]:
+    """The number of pieces to cut each value of ``key`` into, for all that need more than one."""
+    return {row[key]: row["pieces"] for row in _hot(count_by_source(key, load=frame))}
 
 
-def hot_keys(frame: DataFrame, key: str, partners: DataFrame | None = None) -> dict[str, int]:
-    """The number of pieces to cut each frequent value of ``key`` into, from sketches of the column.
+def hot_grids(left: DataFrame, right: DataFrame, key: str) -> dict[str, tuple[int, int]]:
+    """For each key whose rows multiply to more than a piece, the numbers of pieces of its left and its right side.
 
-    Where the other side of the join has many rows per key, pass it as ``partners``. Pieces are then sized by the
-    rows that come out of the join, the product of both sides.
+    Each side is copied for every piece of the other, which costs least if the pieces of both are equally large.
     """
-    rows_per_salt = int(frame.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
-    groups = frame.select(key, (F.spark_partition_id() % _MERGE_GROUPS).alias("_group")).dropna().groupBy("_group")
-    tops = groups.agg(sketch.alias("top")).select(F.inline("top")).toArrow()
-    tops = tops.group_by("item").aggregate([("count", "sum")])
-    counts = Counter(dict(zip(tops["item"].to_pylist(), tops["count_sum"].to_pylist())))
-    frequent = {value: rows for value, rows in counts.most_common(MAX_HOT_KEYS) if rows > 1}
-    matches = {}
-    if partners is not None and frequent:
-        named = F.broadcast(frame.sparkSession.createDataFrame(pa.table({key: list(frequent)})))
-        matches = dict(partners.join(named, key).groupBy(key).count().collect())
-    pieces = {
-        value: min(math.ceil(rows * matches.get(value, 1) / rows_per_salt), rows, MAX_SALTS)
-        for value, rows in frequent.items()
-    }
-    return {value: count for value, count in pieces.items() if count > 1}
+    sizes = count_by_source(key, left=left, right=right)
+    grids = {}
+    for row in _hot(sizes.withColumn("load", F.expr("greatest(left, 1) * greatest(right, 1)"))):
+        balanced = round(math.sqrt(row["pieces"] * row["left"] / max(row["right"], 1)))
+        left_pieces = max(min(balanced, row["pieces"], row["left"]), 1)
+        grids[row[key]] = left_pieces, math.ceil(row["pieces"] / left_pieces)
+    return grids
 
 
 def salted_join(
@@ -56,14 +49,45 @@ def salted_join(
     The left rows of a hot key are dealt into pieces and its right rows are repeated for each piece, so the
     result is that of the plain join. Pass ``hot`` where a cheaper frame than ``left`` has the same keys.
     """
-    if hot is None:
-        hot = hot_keys(left, key)
-    if not hot:
+    hot = hot_keys(left, key) if hot is None else hot
+    return _join_pieces(left, right, key, how, {value: (pieces, 1) for value, pieces in hot.items()})
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, key: str, grids: Mapping[str, tuple[int, int]] | None = None
+) -> DataFrame:
+    """An inner join on a string key that may be hot on either side or on both.
+
+    Both sides of such a key are dealt into pieces, and every pair of pieces meets in a cell of its own, so each pair of
+    rows meets exactly once. Pass ``grids`` where cheaper frames have the same keys.
+    """
+    return _join_pieces(left, right, key, "inner", hot_grids(left, right, key) if grids is None else grids)
+
+
+def _hot(loads: DataFrame) -> list[dict]:
+    """The rows whose ``load`` is more than a piece, with the number of ``pieces`` that it makes."""
+    rows_per_salt = int(loads.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    large = loads.dropna().where(F.col("load") > rows_per_salt)
+    total = large.agg(F.sum(F.col("load").cast("double"))).first()[0]
+    if total is None:
+        return []
+    pieces = F.ceil(F.col("load") / max(rows_per_salt, total * _LEAST_SHARE))
+    return large.withColumn("pieces", pieces).where("pieces > 1").toArrow().to_pylist()
+
+
+def _join_pieces(
+    left: DataFrame, right: DataFrame, key: str, how: str, grids: Mapping[str, tuple[int, int]]
+) -> DataFrame:
+    if not grids:
         return left.join(right, key, how)
+    lookup = F.broadcast(left.sparkSession.createDataFrame(pa.table({key: list(grids), "_grid": list(grids.values())})))
+
+    def pieces(axis: int) -> Column:
+        return F.coalesce(F.col("_grid")[axis], F.lit(1))
+
+    def dealt(side: DataFrame, axis: int) -> DataFrame:
+        # A row's piece follows from its values, so a task that is run again deals alike.
+        own = side.join(lookup, key, "left").withColumn(f"_piece{axis}", F.pmod(F.xxhash64(*side.columns), pieces(axis)))
+        return own.withColumn(f"_piece{1 - axis}", F.explode(F.sequence(F.lit(0), pieces(1 - axis) - 1))).drop("_grid")
 
-    pieces_per_key = pa.table({key: list(hot), "_pieces": list(hot.values())})
-    lookup = F.broadcast(left.sparkSession.createDataFrame(pieces_per_key))
-    pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = left.join(lookup, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), pieces))
-    repeated = right.join(lookup, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.drop("_pieces").join(repeated.drop("_pieces"), [key, "_salt"], how).drop("_salt")
+    return dealt(left, 0).join(dealt(right, 1), [key, "_piece0", "_piece1"], how).drop("_piece0", "_piece1")
