@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Groups of named columns, each of which may use those before it.
@@ -15,6 +16,14 @@ def quoted(name: str) -> Column:
     return F.col(_escaped(name))
 
 
+def as_column(spark: SparkSession, name: str, values: DataFrame | Sequence[str]) -> DataFrame:
+    """A table of one string column: that column of a frame, or the strings of a list."""
+    if isinstance(values, DataFrame):
+        return values.select(name)
+    listed = [values] if isinstance(values, str) else list(values)
+    return spark.createDataFrame(pa.table({name: pa.array(listed, pa.string())}))
+
+
 def with_steps(frame: DataFrame, steps: Steps) -> DataFrame:
     """Add each group of columns in turn."""
     return reduce(lambda result, columns: result.withColumns(columns), steps, frame)

@@ -22,6 +22,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
     def names(self, folder: str, last: int | None = None) -> list[str]:
         """The sorted names in a folder, or only the ``last`` of them. Hidden names are left out."""
         literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

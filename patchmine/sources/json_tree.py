@@ -4,9 +4,10 @@ Spark's file sources gather the whole listing in one process and silently skip e
 start with ``_`` or ``.``. Here the listing is itself a DataFrame, which the executors extend level by level.
 """
 
+import errno
 import os
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -14,7 +15,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchmine.operators.frames import computed_once
 from patchmine.sources.filesystem import FileSystem
+from patchmine.sources.scratch import Scratch
+
+# A checkout is given as a table of ``path`` and ``content``, or as the name of its folder.
+Checkout = DataFrame | str
 
 _ENTRIES = "path string, is_folder boolean"
 _ENTRIES_PER_BATCH = 10_000
@@ -27,49 +33,92 @@ def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
     return file_system, path.rstrip("/")
 
 
-def list_json_files(spark: SparkSession, root: str, spread_levels: int = 2) -> DataFrame:
+def list_json_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``path`` relative to ``root`` of every file at any depth whose name ends in ``.json``.
 
-    The folders found on each of the first ``spread_levels`` levels are dealt out to all executors. Below
-    that, a task walks its folders to the bottom.
+    Wherever the tree branches, the folders found are dealt out to all executors again. Each level is stored, so the
+    listing is made once, however often the result is read. Links to folders are not followed.
     """
-    uri = FileSystem(spark, root).qualified(root)
-    tasks = spark.sparkContext.defaultParallelism
-    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
-    for _ in range(spread_levels):
-        entries = entries.mapInArrow(partial(_open_folders, uri, False), _ENTRIES).repartition(tasks, "path")
-    return entries.mapInArrow(partial(_open_folders, uri, True), _ENTRIES).select("path")
+    uri, scratch = _checkout_uri(spark, root), Scratch(spark)
+    frontier, folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1, []
+    while folders:
+        dealt = frontier.repartition(min(folders, spark.sparkContext.defaultParallelism), "path")
+        entries = dealt.mapInArrow(partial(_open_folders, uri), _ENTRIES)
+        entries, found = scratch.stage_and_measure(entries, folders=F.count_if("is_folder"))
+        levels.append(entries.where("NOT is_folder").select("path"))
+        frontier, folders = entries.where("is_folder").select("path"), found["folders"]
+    return reduce(DataFrame.union, levels)
 
 
 def read_json_tree(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
-    """``path``, ``content`` and ``n_bytes`` of every ``.json`` file below ``root``, empty ones included.
+    """``path``, ``content`` and ``n_bytes`` of every ``.json`` file below ``root``, empty ones included."""
+    return read_files(root, list_json_files(spark, root), partitions)
+
+
+def checkout_files(spark: SparkSession, checkout: Checkout) -> DataFrame:
+    return read_json_tree(spark, checkout) if isinstance(checkout, str) else checkout
+
 
-    Files are dealt out by name, so a folder that holds most of them is still read by all executors.
+def read_files(root: str, paths: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Add to each row the ``content`` and ``n_bytes`` of its ``path`` below ``root``, or nulls if that is no file.
+
+    A path must be spelt as a listing would give it, so none leads out of the folder. A file that exists but cannot be
+    read fails the job, as does a ``root`` that does not exist; neither must pass for a deletion.
+
+    Files are dealt out by name, so a folder that holds most of them is still read by all executors. Reading is
+    an expression on the path, so Spark applies later filters on the path first, and opens only what passes.
     """
-    uri = FileSystem(spark, root).qualified(root)
-    paths = list_json_files(spark, root).repartition(partitions or spark.sparkContext.defaultParallelism, "path")
-    files = paths.mapInArrow(partial(_read_files, uri), "path string, bytes binary")
-    return files.select(
-        "path",
+    spark = paths.sparkSession
+    uri = _checkout_uri(spark, root)
+
+    @F.arrow_udf("binary")
+    def file_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        read = partial(_read_file, *arrow_location(uri))
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                yield pa.array(map(read, batch.slice(start, _FILES_PER_BATCH).to_pylist()), pa.binary())
+
+    dealt = paths.repartition(partitions or spark.sparkContext.defaultParallelism, "path")
+    return computed_once(dealt, bytes=file_bytes("path")).select(
+        *paths.columns,
         F.make_valid_utf8(F.col("bytes").cast("string")).alias("content"),
         F.octet_length("bytes").cast("bigint").alias("n_bytes"),
     )
 
 
-def _open_folders(uri: str, to_the_bottom: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files through and replace each folder by what it holds."""
-    file_system, root = arrow_location(uri)
+def pack_json_tree(spark: SparkSession, root: str, output: str) -> None:
+    """Copy a checkout into a new Parquet table in order of its paths, so that a scan can skip whole folders."""
+    with Scratch(spark) as scratch:
+        files = scratch.stage(read_json_tree(spark, root))
+        files.repartitionByRange("path").sortWithinPartitions("path").write.parquet(output)
 
-    def contents(folder: str) -> Iterator[dict]:
-        for name, is_folder, is_file in _entries(file_system, f"{root}/{folder}"):
-            path = f"{folder}/{name}" if folder else name
-            if is_folder and to_the_bottom:
-                yield from contents(path)
-            elif is_folder or (is_file and path.endswith(".json")):
-                yield {"path": path, "is_folder": is_folder}
 
-    given = (entry for batch in batches for entry in batch.to_pylist())
-    found = (item for entry in given for item in (contents(entry["path"]) if entry["is_folder"] else [entry]))
+def _checkout_uri(spark: SparkSession, root: str) -> str:
+    files = FileSystem(spark, root)
+    if not files.is_folder(root):
+        raise NotADirectoryError(f"there is no checkout at {root}")
+    return files.qualified(root)
+
+
+def _open_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each folder holds. An only subfolder is opened at once, since there would be nothing to deal out."""
+    file_system, root = arrow_location(uri)
+
+    def contents(folder: str | None) -> Iterator[dict]:
+        while folder is not None:
+            first, branches = None, False
+            for name, is_folder, is_file in _entries(file_system, f"{root}/{folder}"):
+                path = f"{folder}/{name}" if folder else name
+                if is_folder and first is None:
+                    first = path
+                elif is_folder or (is_file and path.endswith(".json")):
+                    branches |= is_folder
+                    yield {"path": path, "is_folder": is_folder}
+            if branches:
+                yield {"path": first, "is_folder": True}
+            folder = None if branches else first
+
+    found = (entry for batch in batches for folder in batch["path"].to_pylist() for entry in contents(folder))
     while chunk := list(islice(found, _ENTRIES_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk)
 
@@ -81,19 +130,19 @@ def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, boo
     """
     if isinstance(file_system, fs.LocalFileSystem):
         with os.scandir(folder) as listing:
-            yield from ((entry.name, entry.is_dir(), entry.is_file()) for entry in listing)
+            yield from ((entry.name, entry.is_dir(follow_symlinks=False), entry.is_file()) for entry in listing)
     else:
         listing = file_system.get_file_info(fs.FileSelector(folder))
         yield from ((info.base_name, info.type == fs.FileType.Directory, info.is_file) for info in listing)
 
 
-def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = arrow_location(uri)
-
-    def read(path: str) -> bytes:
+def _read_file(file_system: fs.FileSystem, root: str, path: str | None) -> bytes | None:
+    if path is None or "\0" in path or {"", ".", ".."} & set(path.split("/")):
+        return None
+    try:
         with file_system.open_input_file(f"{root}/{path}") as file:
             return file.read()
-
-    paths = (path for batch in batches for path in batch["path"].to_pylist())
-    while chunk := list(islice(paths, _FILES_PER_BATCH)):
-        yield pa.record_batch({"path": chunk, "bytes": [read(path) for path in chunk]})
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG and file_system.get_file_info(f"{root}/{path}").is_file:
+            raise
+        return None

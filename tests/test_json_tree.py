@@ -1,9 +1,11 @@
 import tracemalloc
 
+import pytest
 from pyarrow import fs
+from pyspark.sql import functions as F
 
-from patchmine.sources.json_tree import _entries, read_json_tree
-from tests.helpers import rows
+from patchmine.sources.json_tree import _entries, list_json_files, read_files, read_json_tree
+from tests.helpers import frame, rows
 
 
 def test_every_json_file_is_read_whole(spark, tmp_path):
@@ -38,3 +40,28 @@ def test_a_mounted_folder_is_streamed_and_lists_what_any_store_would(tmp_path):
     assert count == 5_001 and peak_bytes < 50_000
     other_store = fs.SubTreeFileSystem(str(tmp_path), mounted)
     assert sorted(_entries(mounted, f"{tmp_path}/tree")) == sorted(_entries(other_store, "tree"))
+
+
+def test_a_tree_under_one_deep_folder_is_listed_by_many_tasks(spark, tmp_path):
+    paths = sorted(f"{'deep/' * 30}{side}/only/{number}/x.json" for side in "ab" for number in range(40))
+    for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).touch()
+    (tmp_path / "deep/loop").symlink_to(tmp_path)
+    listing = list_json_files(spark, str(tmp_path))
+    assert [path for (path,) in rows(listing)] == paths
+    per_task = listing.sparkSession.read.parquet(*listing.inputFiles()).where("NOT is_folder")
+    sizes = [size for _, size in rows(per_task.groupBy(F.input_file_name()).count())]
+    assert len(sizes) >= min(spark.sparkContext.defaultParallelism, 6)
+
+
+def test_listed_paths_that_name_no_file_of_the_checkout_are_missing(spark, tmp_path):
+    root = tmp_path / "tree"
+    (root / "folder.json").mkdir(parents=True)
+    for file in (root / "a.json", tmp_path / "outside.json"):
+        file.write_text("{}")
+    missing = [None, "", "b.json", "folder.json", "a.json/b", "./a.json", "/a.json", "../outside.json", "a\0", "x" * 300]
+    paths = frame(spark, "path string", [(path,) for path in ["a.json", *missing]])
+    assert dict(rows(read_files(str(root), paths), "path", "content")) == {"a.json": "{}", **dict.fromkeys(missing)}
+    with pytest.raises(NotADirectoryError):
+        read_files(str(tmp_path / "unmounted"), paths)
