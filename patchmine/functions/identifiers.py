@@ -3,12 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stores are laid out by these two numbers, so changing them needs a full collection.
+_IDS_PER_RANGE, _RANGES_PER_YEAR = 100_000, 1_000
+
 
 def id_year(cve_id: Column | str) -> Column:
     """The second ``-`` field of an id, or null if it is no integer. This is not the publication year."""
     return F.regexp_extract(cve_id, r"^[^-]*-([0-9]+)(?:-|\z)", 1).try_cast("int")
 
 
+def id_range(key: str) -> Column:
+    """The range of consecutive ids that a column of CVE ids or record paths falls in, or 0 if it names no id.
+
+    ``CVE-2024-300001`` is in range 2024003. Most changes concern recent ids, and so few ranges.
+    """
+    year, number = (rf"try_cast(regexp_extract(`{key}`, r'(\d{{4}})-(\d+)\D*\z', {part}) AS long)" for part in (1, 2))
+    return F.expr(f"int(coalesce({year} * {_RANGES_PER_YEAR} + {number} div {_IDS_PER_RANGE} % {_RANGES_PER_YEAR}, 0))")
+
+
 def is_json_file(path: Column | str) -> Column:
     return F.endswith(path, F.lit(".json"))
 

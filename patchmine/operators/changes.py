@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from patchmine.functions.identifiers import content_digest, is_cve_file
 from patchmine.sources.scratch import Scratch
-from patchmine.sources.tables import could_match
 
 # The bitmap of changed paths has at most 2 ** 21 cells of 64 bits.
 _CELL_BITS = 21
@@ -16,30 +15,35 @@ def file_digests(tree: DataFrame) -> DataFrame:
     return tree.select("path", content_digest("content").alias("digest"))
 
 
-def changes_since(known: DataFrame, tree: DataFrame) -> DataFrame:
-    """The paths at which ``tree`` differs from ``known`` digests, with ``change_type`` and new ``content``.
+def with_former(files: DataFrame, known: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``former``, the whole row that ``known`` has for each ``path``."""
+    return files.join(known.select("path", F.struct("*").alias("former")), "path", how)
+
+
+def differing_files(known: DataFrame, digests: DataFrame) -> DataFrame:
+    """Each ``path`` whose ``digest`` is not the known one, with its ``former`` row. Either is null for an absent file."""
+    return with_former(digests, known, "full").where("NOT digest <=> former.digest")
 
-    Both sides are compared as digests. The tree is then read again behind a bitmap of the changed paths, whose
-    size is fixed however many they are, so hardly any unchanged text is shuffled.
-    """
-    old, new = F.col("digest"), F.col("new_digest")
-    both = known.join(file_digests(tree).toDF("path", "new_digest"), "path", "full")
-    change_type = F.when(old.isNull(), "added").when(new.isNull(), "deleted").otherwise("modified")
-    differing = both.where(~old.eqNullSafe(new)).withColumn("change_type", change_type).drop("digest", "new_digest")
-    differing = Scratch(tree.sparkSession).stage(differing)
 
-    cell = F.shiftrightunsigned(F.xxhash64("path"), 64 - _CELL_BITS).alias("cell")
+def with_contents(files: DataFrame, tree: DataFrame) -> DataFrame:
+    """Add to a stored table of paths their ``content`` in a tree, which is null where it lacks them.
+
+    The tree is read behind a bitmap of the paths, whose size is fixed however many they are, so hardly any other text
+    is shuffled.
+    """
+    cell = F.shiftrightunsigned(F.xxhash64("path"), 64 - _CELL_BITS)
     bit = F.expr("shiftleft(1L, int(xxhash64(path) & 63))")
-    bitmap = F.broadcast(differing.groupBy(cell).agg(F.bit_or(bit).alias("bits")))
-    likely = tree.select("path", "content", cell).join(bitmap, "cell").where(bit.bitwiseAND(F.col("bits")) != 0)
-    return differing.join(likely.select("path", "content"), "path", "left")
+    bitmap = F.broadcast(files.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")))
+    likely = tree.join(bitmap, (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+    return files.join(likely.select("path", "content"), "path", "left")
 
 
 def snapshot_changes(old_tree: DataFrame, new_tree: DataFrame) -> DataFrame:
-    """Every file that is ``added``, ``modified`` or ``deleted`` between two checkouts."""
-    return changes_since(file_digests(old_tree), new_tree).select(
-        "path", "change_type", "content", is_cve_file("path").alias("is_cve_file")
-    )
+    """Every file that is ``added``, ``modified`` or ``deleted`` between two checkouts, which are compared as digests."""
+    change_type = F.when(F.isnull("former.digest"), "added").when(F.isnull("digest"), "deleted").otherwise("modified")
+    differing = differing_files(file_digests(old_tree), file_digests(new_tree))
+    differing = Scratch(new_tree.sparkSession).stage(differing.select("path", change_type.alias("change_type")))
+    return with_contents(differing, new_tree).withColumn("is_cve_file", is_cve_file("path"))
 
 
 def latest_changes(feed: DataFrame) -> DataFrame:
@@ -57,12 +61,11 @@ def latest_changes_with_versions(feed: DataFrame) -> DataFrame:
 
 
 def unapplied_changes(feed: DataFrame, applied: DataFrame) -> DataFrame:
-    """``path``, ``seq`` and new ``content`` (null for a deletion) of the files that a feed moves forward.
+    """``path``, ``seq``, new ``content`` (null for a deletion) and ``former`` row of the files that a feed moves forward.
 
     ``applied`` holds the highest ``seq`` seen so far per path. Changes at or below it are repeats or arrived
     late, and must not undo what came after them.
     """
-    seen = applied.where(could_match(feed.select("path"))).selectExpr("path AS seen_path", "seq AS seen_seq")
-    superseded = (F.col("path") == F.col("seen_path")) & (F.col("seq") <= F.col("seen_seq"))
-    content = F.when(F.col("change_type") != "deleted", F.col("content"))
-    return latest_changes(feed).join(seen, superseded, "left_anti").select("path", "seq", content.alias("content"))
+    content = F.when(F.col("change_type") != "deleted", F.col("content")).alias("content")
+    newer = with_former(latest_changes(feed), applied).where("former.seq IS NULL OR seq > former.seq")
+    return newer.select("path", "seq", content, "former")

@@ -28,7 +28,7 @@ CVE_COLUMNS = (
     "metrics",
     "content",
 )
-TREE_FILE_COLUMNS = ("path", "seq", "digest", "status")
+TREE_FILE_COLUMNS = ("path", "seq", "digest", "status", "cve_id")
 
 
 def catalog(tree: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ class Background:
         self._pool = ThreadPoolExecutor(threads)
         self._started: list[Future] = []
 
-    def run(self, action: Callable, *args) -> Future:
-        """Start ``action(*args)`` and return at once."""
-        future = self._pool.submit(inheritable_thread_target(self._spark)(action), *args)
+    def run(self, action: Callable, *args, **options) -> Future:
+        """Start ``action(*args, **options)`` and return at once."""
+        future = self._pool.submit(inheritable_thread_target(self._spark)(action), *args, **options)
         self._started.append(future)
         return future
 

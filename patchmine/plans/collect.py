@@ -1,18 +1,22 @@
 """The collection job: from a record tree and commit texts to the four stored tables."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.functions.identifiers import is_json_file
 from patchmine.operators import diffs
+from patchmine.operators.frames import as_column
 from patchmine.operators.links import repository_table
 from patchmine.operators.records import TREE_FILE_COLUMNS, cve_rows, examine_files, gated_records, record_rejects
 from patchmine.plans.background import Background
 from patchmine.plans.fetch import CommitTexts
-from patchmine.plans.refresh import refresh_from_checkout
-from patchmine.schemas import CORE_TABLES, CVE, HUNKS, PATCHES, REJECTS, REPOSITORY, TREE_FILES
+from patchmine.plans.link_counts import count_links
+from patchmine.plans.refresh import TREE_INDEX, refresh_from_checkout, refresh_from_paths
+from patchmine.schemas import COMMIT_LINKS, CORE_TABLES, CVE, HUNKS, PATCHES, REJECTS, REPOSITORY, TREE_FILES
+from patchmine.sources.json_tree import Checkout, checkout_files
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Draft, Snapshot, Store
 
@@ -22,9 +26,9 @@ MODES = ("full", "incremental", "fresh")
 
 
 def collect(
-    store: Store, tree: DataFrame, texts: CommitTexts, mode: str = "full", run_id: str | None = None
+    store: Store, tree: Checkout, texts: CommitTexts, mode: str = "full", run_id: str | None = None
 ) -> Snapshot:
-    """Collect a tree into the store and publish all tables together.
+    """Collect a tree, given as a table or as a folder, into the store and publish all tables together.
 
     ``full`` rebuilds the tables, but leaves an existing store alone if the tree has no usable record.
     ``fresh`` rebuilds them in any case and forgets every other table of the store. ``incremental``
@@ -36,12 +40,12 @@ def collect(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     before = store.snapshot()
-    if mode == "incremental" and TREE_FILES in before:
+    if mode == "incremental" and TREE_INDEX.exists_in(before):
         return refresh_from_checkout(store, tree, texts)
 
     draft = before.next_draft(fresh=mode == "fresh", run_id=run_id)
     if not draft.resumed:
-        write_record_tables(draft, tree)
+        write_record_tables(draft, checkout_files(store.spark, tree))
         draft.save_progress()
     if mode != "fresh" and CVE in before and not draft.tables[CVE].rows_written:
         logger.warning("the tree has no usable record, so %s stays as it is", store.root)
@@ -50,6 +54,18 @@ def collect(
     return draft.publish(**draft.shapes(*CORE_TABLES, REJECTS))
 
 
+def collect_changed_paths(store: Store, root: str, paths: DataFrame | Sequence[str], texts: CommitTexts) -> Snapshot:
+    """Bring a store up to date with the checkout folder ``root``, given the paths that changed, as a pull reports them.
+
+    ``paths`` is a list or a table with ``path``, relative to the folder. Only the CVE files among them are opened, and
+    the rest of the checkout is neither listed nor compared. A listed file replaces the earlier one, or removes it if it
+    is missing. Paths may repeat or be unknown. Where nothing was collected yet, the whole checkout is.
+    """
+    if not TREE_INDEX.exists_in(store.snapshot()):
+        return collect(store, root, texts)
+    return refresh_from_paths(store, root, as_column(store.spark, "path", paths), texts)
+
+
 def collect_cves(store: Store, tree: DataFrame) -> Snapshot:
     """Publish only the cve table and the rejected records. Without usable records a stored table stays."""
     before = store.snapshot()
@@ -71,15 +87,17 @@ def write_record_tables(draft: Draft, tree: DataFrame, *cve_columns: str) -> Non
     with Scratch(spark) as scratch, Background(spark) as background:
         records = scratch.stage(examine_files(files))
         cves = cve_rows(records)
-        background.run(draft.replace, TREE_FILES, records.select(*TREE_FILE_COLUMNS))
-        background.run(draft.replace, CVE, cves.select(*cve_columns) if cve_columns else cves)
-        draft.replace(REPOSITORY, repository_table(cves))
+        TREE_INDEX.write(draft, records.select(*TREE_FILE_COLUMNS), background)
+        stored = cves.select("id_year", *cve_columns) if cve_columns else cves
+        background.run(draft.replace, CVE, stored, partition_by=["id_year"], bucket_by="cve_id")
+        draft.replace(REPOSITORY, repository_table(cves), bucket_by="cve_id")
 
 
 def _write_commit_tables(draft: Draft, texts: CommitTexts) -> None:
     """Split each cited commit once, however many CVEs cite it, and list what had to be skipped."""
     spark = draft.store.spark
-    cited = draft.read(REPOSITORY).select("url").distinct()
+    draft.replace(COMMIT_LINKS, count_links(draft.read(REPOSITORY)))
+    cited = draft.read(COMMIT_LINKS).select("url")
     with Scratch(spark) as scratch, Background(spark) as background:
         commits = scratch.stage(diffs.check_commits(texts(cited)))
         files = diffs.changed_files(commits)

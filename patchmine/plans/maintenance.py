@@ -13,12 +13,34 @@ from patchmine.operators.records import cve_table
 from patchmine.operators.skew import hot_keys, salted_join
 from patchmine.plans.background import Background
 from patchmine.schemas import CORE_TABLES, CVE, HUNKS, PATCHES, REPOSITORY, TREE_FILES, Collection
+from patchmine.sources.key_filters import KeyFilter
 from patchmine.sources.scratch import Scratch
-from patchmine.sources.store import Snapshot, Store
+from patchmine.sources.store import Draft, Snapshot, Store
 
 UPSERTED = "cve_upserted"
 COLUMN_USE = "column_use"
 
+_BUCKET_KEYS = {CVE: "cve_id", REPOSITORY: "cve_id", TREE_FILES: "path"}
+
+
+def adopt_tables(tables: Mapping[str, DataFrame], target: Store) -> Snapshot:
+    """Publish plain tables unchanged as a store, laid out so that later upserts and withdrawals touch little of it."""
+    draft = target.draft()
+    with Background(target.spark) as background:
+        for name, table in tables.items():
+            background.run(_write_for_merges, draft, name, table)
+    return draft.publish(**draft.shapes(*tables))
+
+
+def settle_store(store: Store) -> Snapshot:
+    """Work all pending merges into their tables now, so that no file in use holds a replaced or withdrawn row."""
+    before = store.snapshot()
+    draft, unsettled = before.next_draft(), [name for name, entry in before.tables.items() if entry.pending]
+    with Background(store.spark) as background:
+        for name in unsettled:
+            background.run(draft.settle, name)
+    return draft.publish(**draft.shapes(*unsettled)) if unsettled else before
+
 
 def upsert_cves(store: Store, feed: DataFrame) -> Snapshot:
     """Replace or insert cve rows by ``cve_id`` with the newest usable record of each id in the feed.
@@ -38,8 +60,8 @@ def upsert_cves(store: Store, feed: DataFrame) -> Snapshot:
     with Scratch(store.spark) as scratch, Background(store.spark) as background:
         incoming, count = scratch.stage_and_count(newest.select("row.*"))
         ids = incoming.select("cve_id")
+        known = draft.search(CVE, KeyFilter.of_ids(ids)).select("cve_id").distinct().join(ids, "cve_id", "left_semi")
         background.run(draft.merge, CVE, incoming, ids)
-        known = stored.select("cve_id").distinct().join(ids, "cve_id", "left_semi")
         actions = ids.join(known.withColumn("action", F.lit("updated")), "cve_id", "left")
         draft.replace(UPSERTED, actions.fillna({"action": "inserted"}))
         updated = draft.read(UPSERTED).where(F.col("action") == "updated").count()
@@ -57,10 +79,10 @@ def compact(tables: Collection, target: Store, **other_tables: DataFrame) -> Sna
         shapes = background.run(table_shapes(tables.by_name()).collect)
         hot_urls = background.run(hot_keys, tables.patches, "url")
         for name, table in {CVE: tables.cve, **other_tables}.items():
-            background.run(draft.replace, name, table)
+            background.run(_write_for_merges, draft, name, table)
 
         links = dedupe_links(tables.repository).join(tables.cve.select("cve_id"), "cve_id", "left_semi")
-        draft.replace(REPOSITORY, links.select(*tables.repository.columns))
+        _write_for_merges(draft, REPOSITORY, links.select(*tables.repository.columns))
 
         cited = draft.read(REPOSITORY).select("url").distinct()
         files = salted_join(counted_files(tables.patches), cited, "url", "left_semi", hot_urls.result())
@@ -88,3 +110,8 @@ def drop_empty_columns(tables: Mapping[str, DataFrame], target: Store) -> Snapsh
             if columns := [quoted(column) for column in table.columns if (name, column) in kept]:
                 background.run(draft.replace, name, table.select(*columns))
     return draft.publish()
+
+
+def _write_for_merges(draft: Draft, name: str, table: DataFrame) -> None:
+    by_year = ["id_year"] if name == CVE and "id_year" in table.columns else []
+    draft.replace(name, table, partition_by=by_year, bucket_by=_BUCKET_KEYS.get(name))

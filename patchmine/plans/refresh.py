@@ -1,42 +1,52 @@
 """Carrying changed record files into a collected store.
 
-Only the changed files are parsed, only their CVEs are relinked, and only commits that gain their first or
-lose their last link are written. The stored tables are searched for the batch's keys and are not rewritten.
+Only the changed files are parsed, only their CVEs are relinked, and only commits that gain their first or lose their
+last link are written. Records and links are searched in the buckets of the batch's ids, the fate of a commit follows
+from its stored number of links, and the stored files and hunks are not read at all.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchmine.functions.identifiers import is_cve_file
 from patchmine.operators import diffs
-from patchmine.operators.changes import changes_since, unapplied_changes
-from patchmine.operators.frames import union_by_name
 from patchmine.operators.links import LINK_KEY, repository_table
 from patchmine.operators.records import TREE_FILE_COLUMNS, cve_rows, examine_files, record_rejects
+from patchmine.plans import link_counts
 from patchmine.plans.background import Background
 from patchmine.plans.fetch import CommitTexts, fetch_commits, texts_from_table
-from patchmine.schemas import CVE, HUNKS, PATCHES, REJECTS, REPOSITORY, TREE_FILES
+from patchmine.plans.file_index import FileIndex
+from patchmine.schemas import CVE, HUNKS, PATCHES, REJECTS, REPOSITORY, TREE_FILES, TREE_FOLDERS
+from patchmine.sources.json_tree import Checkout
+from patchmine.sources.key_filters import KeyFilter
 from patchmine.sources.responses import ResponseSource
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import MAX_BROADCAST_KEYS, Draft, Snapshot, Store
-from patchmine.sources.tables import could_match
+
+TREE_INDEX = FileIndex(TREE_FILES, TREE_FOLDERS)
 
 
 def refresh_from_feed(store: Store, feed: DataFrame, texts: CommitTexts, retry_rejected: bool = False) -> Snapshot:
     """Merge a batch of the change feed. Per path the highest ``seq`` ever seen decides, so replays are safe."""
     before = store.snapshot()
-    return _refresh(before, unapplied_changes(feed, before.read(TREE_FILES)), texts, retry_rejected)
+    return _refresh(before, TREE_INDEX.changes_in_feed(before, feed), texts, retry_rejected)
 
 
-def refresh_from_checkout(store: Store, tree: DataFrame, texts: CommitTexts, retry_rejected: bool = True) -> Snapshot:
+def refresh_from_checkout(store: Store, tree: Checkout, texts: CommitTexts, retry_rejected: bool = True) -> Snapshot:
     """Merge the CVE files at which a checkout differs from the digests that the store remembers.
 
     With ``retry_rejected``, cited commits that had no usable text before are looked up again.
     """
     before = store.snapshot()
-    known = before.read(TREE_FILES).where(is_cve_file("path")).select("path", "seq", "digest")
-    changed = changes_since(known, tree.where(is_cve_file("path"))).select("path", "seq", "content")
-    return _refresh(before, changed, texts, retry_rejected)
+    with Scratch(store.spark) as scratch:
+        return _refresh(before, TREE_INDEX.changes_in_checkout(before, tree, scratch), texts, retry_rejected)
+
+
+def refresh_from_paths(
+    store: Store, root: str, paths: DataFrame, texts: CommitTexts, retry_rejected: bool = False
+) -> Snapshot:
+    """Merge the CVE files that a table of ``path`` lists, as they are in the checkout folder ``root``."""
+    before = store.snapshot()
+    return _refresh(before, TREE_INDEX.changes_at_paths(before, root, paths), texts, retry_rejected)
 
 
 def refetch_rejected(store: Store, source: ResponseSource, cache: Store | None = None, waves: int = 1) -> Snapshot:
@@ -79,18 +89,16 @@ def merge_records(
 
     The result has the former links of every affected CVE with ``links`` -1 and the new ones with +1.
     """
-    stored, stored_links = draft.read(CVE), draft.read(REPOSITORY)
-    paths, incoming = records.select("path"), cve_rows(records).select(*stored.columns)
-    background.run(draft.merge, TREE_FILES, records.select(*TREE_FILE_COLUMNS), paths)
-    background.run(draft.merge, CVE, incoming, paths)
+    TREE_INDEX.merge(draft, records.select(*TREE_FILE_COLUMNS, "former"), background)
 
     # Each file has at most a former and a new id. Too many to broadcast are staged, which lets Spark split
     # a hot id in the joins below.
-    former = stored.where(could_match(paths)).join(paths, "path", "left_semi")
-    ids = former.select("cve_id").union(incoming.select("cve_id")).distinct()
+    ids = records.select(F.explode(F.array("cve_id", "former.cve_id")).alias("cve_id")).dropna().distinct()
+    affected = KeyFilter.of_ids(ids)
     ids = F.broadcast(ids) if 2 * record_count <= MAX_BROADCAST_KEYS else scratch.stage(ids)
-    affected = could_match(ids)
-    stored, stored_links = stored.where(affected), stored_links.where(affected)
+    stored, stored_links = draft.search(CVE, affected), draft.search(REPOSITORY, affected)
+    paths, incoming = records.select("path"), cve_rows(records).select(*stored.columns)
+    background.run(draft.merge, CVE, incoming, records.where("former.status = 'ok'").select("path"))
 
     # An id may lie under several paths, so its links are rebuilt from its unchanged rows too.
     current = stored.join(ids, "cve_id", "left_semi").join(paths, "path", "left_anti").unionByName(incoming)
@@ -102,7 +110,7 @@ def merge_records(
 
 
 def _refresh(before: Snapshot, changed: DataFrame, texts: CommitTexts, retry_rejected: bool) -> Snapshot:
-    """Publish the effect of ``changed`` files (``path``, ``seq``, ``content``), unless there is none."""
+    """Publish the effect of the files that ``TREE_INDEX`` found ``changed``, unless there is none."""
     spark, draft = before.store.spark, before.next_draft()
     with Scratch(spark) as scratch, Background(spark) as background:
         records, changed_files = scratch.stage_and_count(examine_files(changed))
@@ -111,18 +119,21 @@ def _refresh(before: Snapshot, changed: DataFrame, texts: CommitTexts, retry_rej
         moves = merge_records(draft, records, changed_files, scratch, background).select("url", "links")
         if retry_rejected:
             moves = moves.union(before.read(REJECTS).where("stage = 'diff'").selectExpr("item AS url", "0 AS links"))
-        unsettled = scratch.stage(_unsettled_commits(before, moves))
-        written = _merge_commits(draft, unsettled, records, texts, scratch)
+        counts = scratch.stage(link_counts.counts_after(before, moves).where("links != earlier_links OR rejected"))
+        background.run(link_counts.merge_counts, draft, counts)
+        written = _merge_commits(draft, counts, records, texts, scratch)
     if not changed_files and not written["new_files"]:
         return before
     return draft.publish(changed_files=changed_files, **written)
 
 
 def _merge_commits(
-    draft: Draft, unsettled: DataFrame, records: DataFrame, texts: CommitTexts, scratch: Scratch
+    draft: Draft, counts: DataFrame, records: DataFrame, texts: CommitTexts, scratch: Scratch
 ) -> dict[str, int]:
     """Split the newly cited commits, drop the orphaned ones, and renew the rejects of all that was examined."""
-    wanted, orphaned = unsettled.where("cited").select("url"), unsettled.where("stored").select("url")
+    cited, stored = F.expr("links > 0"), F.expr("earlier_links > 0 AND NOT rejected")
+    unsettled = counts.where(~(cited & stored))
+    wanted, orphaned = unsettled.where(cited).select("url"), unsettled.where(stored).select("url")
     commits = scratch.stage(diffs.check_commits(texts(wanted)))
     files = diffs.changed_files(commits)
     with Background(draft.store.spark) as background:
@@ -132,18 +143,3 @@ def _merge_commits(
         examined = records.selectExpr("'record' AS stage", "path AS item").union(unsettled.selectExpr("'diff'", "url"))
         new_rejects = draft.merge(REJECTS, rejects, examined)
     return {"new_files": new_files.result(), "new_hunks": new_hunks.result(), "rejects": new_rejects}
-
-
-def _unsettled_commits(before: Snapshot, moves: DataFrame) -> DataFrame:
-    """Whether each moved url ends up ``cited`` and is ``stored`` so far, without those that are both."""
-    moved = moves.select("url").distinct()
-    affected = could_match(moved)
-    # Counting comes first, so a hot url is one row by the time it is joined. If ``moved`` is small enough to
-    # broadcast, Catalyst filters before counting instead.
-    earlier_links = before.read(REPOSITORY).where(affected).groupBy("url").agg(F.count("*").alias("links"))
-    first_files = before.read(PATCHES).where(affected & (F.col("file_pos") == 0)).select("url", "file_pos")
-    evidence = union_by_name([moves, *[rows.join(moved, "url", "left_semi") for rows in (earlier_links, first_files)]])
-    state = evidence.groupBy("url").agg(
-        (F.sum("links") > 0).alias("cited"), (F.count("file_pos") > 0).alias("stored")
-    )
-    return state.where("NOT (cited AND stored)")

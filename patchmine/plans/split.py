@@ -9,9 +9,9 @@ from patchmine.operators import diffs
 from patchmine.operators.frames import union_by_name
 from patchmine.plans.background import Background
 from patchmine.schemas import HUNKS, PATCHES, REJECTS
+from patchmine.sources.key_filters import KeyFilter
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Snapshot, Store
-from patchmine.sources.tables import could_match
 
 _ROWS_OF = {HUNKS: diffs.hunk_rows, PATCHES: diffs.patch_rows}
 
@@ -39,8 +39,9 @@ def add_commits(store: Store, commit_text: DataFrame) -> Snapshot:
     draft = store.draft()
     unseen = diffs.with_message(commit_text).dropDuplicates(["url"])
     if PATCHES in draft:
-        stored = draft.read(PATCHES).where(could_match(commit_text.select("url")))
-        unseen = unseen.join(stored.where("file_pos = 0"), "url", "left_anti")
+        offered = commit_text.select("url").distinct()
+        stored = draft.search(PATCHES, KeyFilter.of(offered)).where("file_pos = 0").join(offered, "url", "left_semi")
+        unseen = unseen.join(stored, "url", "left_anti")
     with Scratch(store.spark) as scratch, Background(store.spark) as background:
         commits, count = scratch.stage_and_count(diffs.check_commits(unseen))
         files = diffs.changed_files(commits)

@@ -1,9 +1,9 @@
 """The open-schema cve table, with one column for every key found in any record.
 
 ``cve_wide`` is published together with ``cve_fields``, which holds each record's named values, with
-``cve_wide_columns``, what is known about each name, and with ``cve_wide_changes``, the digest and last change of
-each path. Keeping the values of dropped names lets a refresh bring a column back without parsing the
-unchanged records again.
+``cve_wide_columns``, which counts the records that have each name by the kind of its value, and with an index of the
+files. A refresh takes the former names of the changed records out of those counts and adds their new ones, so no other
+record is counted again. Keeping the values of dropped names lets it bring a column back without parsing them again.
 """
 
 import hashlib
@@ -18,18 +18,20 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 
 from patchmine.functions.identifiers import content_digest, is_cve_file
 from patchmine.functions.record_leaves import LEGACY_MARK, record_leaves
-from patchmine.operators.changes import changes_since, unapplied_changes
 from patchmine.operators.fields import with_metric_values
-from patchmine.operators.frames import Steps, filled_counts, with_steps
+from patchmine.operators.frames import Steps, filled_counts, union_by_name, with_steps
 from patchmine.operators.records import cve_table
 from patchmine.plans.background import Background
+from patchmine.plans.file_index import FileIndex
+from patchmine.sources.json_tree import Checkout, checkout_files
+from patchmine.sources.key_filters import KeyFilter
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Draft, Snapshot, Store
 
 FIELDS = "cve_fields"
 COLUMNS = "cve_wide_columns"
 WIDE = "cve_wide"
-APPLIED = "cve_wide_changes"
+WIDE_INDEX = FileIndex("cve_wide_changes", "cve_wide_folders")
 
 # Record keys whose columns hold the typed lists of the cve table, and keys whose columns are renamed.
 LIST_COLUMNS = {
@@ -40,6 +42,9 @@ LIST_COLUMNS = {
 }
 RENAMES = {"STATE": "meta_state", "title": "meta_title"}
 
+# The kinds of value that are counted for each name, beside all its ``records``.
+_COUNTED_KINDS = {"lists": "list", "numbers": "number", "booleans": "boolean", "clashes": "repeated"}
+
 _SCALAR_TYPES = {"string": StringType(), "double": DoubleType(), "boolean": BooleanType()}
 
 
@@ -64,17 +69,17 @@ class Layout(NamedTuple):
         return set(earlier.columns) <= set(self.columns) and not revived
 
 
-def build_wide_table(store: Store, tree: DataFrame) -> Snapshot:
+def build_wide_table(store: Store, tree: Checkout) -> Snapshot:
     """Write one wide row per cve row of the tree.
 
     Legacy fields, columns without a value, and names that some record yields from two keys are dropped.
     """
-    draft = store.draft()
-    with Background(store.spark) as background:
+    draft, tree = store.draft(), checkout_files(store.spark, tree)
+    with Scratch(store.spark) as scratch, Background(store.spark) as background:
+        background.run(draft.replace, FIELDS, _record_fields(cve_table(tree)), bucket_by="path")
         files = tree.where(is_cve_file("path")).withColumn("seq", F.lit(None).cast("bigint"))
-        background.run(draft.replace, APPLIED, _versions(files))
-        draft.replace(FIELDS, _record_fields(cve_table(tree)))
-    layout = _discover_layout(draft)
+        WIDE_INDEX.write(draft, scratch.stage(_versions(files)), background)
+    layout = _write_layout(draft, _name_counts(draft.read(FIELDS)))
     rows = draft.replace(WIDE, _widen(draft.read(FIELDS), layout))
     return draft.publish(rows=rows, columns=len(layout.columns), repeated_names=layout.repeated)
 
@@ -85,15 +90,24 @@ def refresh_wide_table(store: Store, feed: DataFrame) -> Snapshot:
     New keys only add columns. The table is rewritten only if a column goes, returns or changes its type.
     """
     before = store.snapshot()
-    return _merge_files(before, unapplied_changes(feed, before.read(APPLIED)))
+    return _merge_files(before, WIDE_INDEX.changes_in_feed(before, feed))
 
 
-def collect_wide_table(store: Store, tree: DataFrame) -> Snapshot:
+def collect_wide_table(store: Store, tree: Checkout) -> Snapshot:
     """Merge the CVE files at which a checkout differs from what the table was made of, or build it if there is none."""
     before = store.snapshot()
-    if APPLIED not in before or "digest" not in before.read(APPLIED).columns:
+    if not WIDE_INDEX.exists_in(before):
         return build_wide_table(store, tree)
-    return _merge_files(before, changes_since(before.read(APPLIED), tree.where(is_cve_file("path"))))
+    with Scratch(store.spark) as scratch:
+        return _merge_files(before, WIDE_INDEX.changes_in_checkout(before, tree, scratch))
+
+
+def collect_wide_paths(store: Store, root: str, paths: DataFrame) -> Snapshot:
+    """``collect_wide_table`` for a checkout folder in which only the files in a table of ``path`` may have changed."""
+    before = store.snapshot()
+    if not WIDE_INDEX.exists_in(before):
+        return build_wide_table(store, root)
+    return _merge_files(before, WIDE_INDEX.changes_at_paths(before, root, paths))
 
 
 def wide_column_counts(snapshot: Snapshot) -> DataFrame:
@@ -117,23 +131,24 @@ def _labels(wide: DataFrame) -> dict[str, str]:
     return {column.name: column.metadata["label"] for column in wide.schema if "label" in column.metadata}
 
 
-def _versions(files: DataFrame) -> DataFrame:
-    return files.select("path", "seq", content_digest("content").alias("digest"))
+def _versions(files: DataFrame, *also: str) -> DataFrame:
+    return files.select("path", "seq", content_digest("content").alias("digest"), *also)
 
 
 def _merge_files(before: Snapshot, changed: DataFrame) -> Snapshot:
-    """Publish the effect of ``changed`` files (``path``, ``seq``, ``content``), unless there are none."""
+    """Publish the effect of the files that ``WIDE_INDEX`` found ``changed``, unless there are none."""
     store, draft = before.store, before.next_draft()
     with Scratch(store.spark) as scratch, Background(store.spark) as background:
         changed, count = scratch.stage_and_count(changed)
         if not count:
             return before
-        paths = changed.select("path")
         earlier_layout = background.run(_read_layout, before)
-        background.run(draft.merge, APPLIED, _versions(changed), paths)
-        fields = scratch.stage(_record_fields(cve_table(changed)))
+        former = background.run(_former_fields, before, changed.select("path"), scratch)
+        WIDE_INDEX.merge(draft, _versions(changed, "former"), background)
+        fields, former = scratch.stage(_record_fields(cve_table(changed))), former.result()
+        paths = former.select("path")
         draft.merge(FIELDS, fields, paths)
-        layout = _discover_layout(draft)
+        layout = _write_layout(draft, before.read(COLUMNS), _name_counts(fields), _name_counts(former, sign=-1))
         if layout.extends(earlier_layout.result()):
             draft.merge(WIDE, _widen(fields, layout), paths)
         else:
@@ -178,21 +193,25 @@ def _field_steps() -> Steps:
     )
 
 
-def _discover_layout(draft: Draft) -> Layout:
-    """Describe every name in ``cve_wide_columns`` and derive the table's columns from that."""
-    kind = F.col("kind")
-    data_type = (
-        F.when(F.every(kind == "list"), "list")
-        .when(F.every(kind == "number"), "double")
-        .when(F.every(kind == "boolean"), "boolean")
-        .otherwise("string")
-    )
-    names = draft.read(FIELDS).select(F.inline("keys")).groupBy("name").agg(
-        data_type.alias("data_type"),
-        F.count("*").alias("records"),
-        F.count_if(kind == "repeated").alias("clashes"),
+def _former_fields(snapshot: Snapshot, paths: DataFrame, scratch: Scratch) -> DataFrame:
+    stored = snapshot.search(FIELDS, KeyFilter.of_ids(paths))
+    return scratch.stage(stored.select("path", "keys").join(paths, "path", "left_semi"))
+
+
+def _name_counts(fields: DataFrame, sign: int = 1) -> DataFrame:
+    """What some records add to the counts of their names, or with a ``sign`` of -1 take out of them."""
+    kinds = [F.when(F.col("kind") == kind, sign).otherwise(0).alias(name) for name, kind in _COUNTED_KINDS.items()]
+    return fields.select(F.inline("keys")).select("name", F.lit(sign).alias("records"), *kinds)
+
+
+def _write_layout(draft: Draft, *counts: DataFrame) -> Layout:
+    """Add up counts into ``cve_wide_columns``, and derive the table's columns from that."""
+    sums = [F.sum(name).alias(name) for name in ("records", *_COUNTED_KINDS)]
+    data_type = F.expr(
+        "CASE records WHEN lists THEN 'list' WHEN numbers THEN 'double' WHEN booleans THEN 'boolean' ELSE 'string' END"
     )
-    draft.replace(COLUMNS, names)
+    names = union_by_name(counts).groupBy("name").agg(*sums).where("records > 0")
+    draft.replace(COLUMNS, names.withColumn("data_type", data_type))
     return _read_layout(draft)
 
 

@@ -12,9 +12,20 @@ CORE_TABLES = (CVE, REPOSITORY, PATCHES, HUNKS)
 
 REJECTS = "rejects"
 TREE_FILES = "tree_files"
-
-# The columns by which a refresh looks up stored rows.
-LOOKUP_COLUMNS = {TREE_FILES: ("path",), CVE: ("path", "cve_id"), REPOSITORY: ("cve_id", "url"), PATCHES: ("url",)}
+TREE_FOLDERS = "tree_folders"
+COMMIT_LINKS = "commit_links"
+PRODUCT_INDEX = "product_index"
+
+# The columns by which stored rows are looked up.
+LOOKUP_COLUMNS = {
+    TREE_FILES: ("path",),
+    CVE: ("path", "cve_id"),
+    REPOSITORY: ("cve_id", "url"),
+    PATCHES: ("url",),
+    COMMIT_LINKS: ("url",),
+    REJECTS: ("item",),
+    PRODUCT_INDEX: ("product",),
+}
 
 
 class Collection(NamedTuple):

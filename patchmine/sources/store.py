@@ -4,8 +4,10 @@ Every write goes to a new folder, and a numbered manifest names the folders that
 follow the newest manifest, so they see all of a job's writes or none, and nothing is overwritten while it
 is being read. A store takes one writer at a time.
 
-A merge writes only the changed rows and the keys that they replace. Reading drops the older rows with those
-keys by a broadcast, and the table is rewritten before they outgrow one. Small folders are folded together.
+A merge writes only the changed rows and the keys that they replace, and reading drops the older rows with those keys
+by a broadcast. Before the keys outgrow one, the merges are settled: the files that hold replaced rows are written
+again, and all other files stay. A table can be bucketed by ranges of CVE ids, which gathers the rows that change
+together in few files, and lets a search open only the buckets of its keys.
 """
 
 import json
@@ -13,13 +15,18 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patchmine.functions.identifiers import id_range
+from patchmine.operators.frames import quoted
 from patchmine.schemas import CORE_TABLES, LOOKUP_COLUMNS, Collection
 from patchmine.sources.filesystem import FileSystem
+from patchmine.sources.key_filters import KeyFilter, is_among
 from patchmine.sources.scratch import write_observed
 
 logger = logging.getLogger(__name__)
@@ -31,11 +38,17 @@ MAX_FOLDERS = 32
 
 _PART = "_part"
 _REPLACES = "_replaces"
+_BUCKET = "_bucket"
+_FILE = "_stored_file"
 
 
 @dataclass(frozen=True)
 class TableEntry:
-    """What a manifest says about one table. The counts include rows that later merges replaced."""
+    """What a manifest says about one table. The counts include rows that pending merges replaced.
+
+    The first ``settled`` of the ``folders`` are laid out in partitions and buckets, and hold the table as of its last
+    settling, but for their ``retired_files``. Each later folder is flat, and holds the rows and keys of pending merges.
+    """
 
     schema: dict
     folders: list[str] = field(default_factory=list)
@@ -44,6 +57,19 @@ class TableEntry:
     merges: int = 0
     replaced_keys: int = 0
     folder_rows: dict[str, int] = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
+    bucket_by: str | None = None
+    settled: int = 1
+    retired_files: list[str] = field(default_factory=list)
+
+    @property
+    def levels(self) -> list[str]:
+        """The columns that name the subfolders of a settled folder."""
+        return [*self.partition_by, _BUCKET] if self.bucket_by else self.partition_by
+
+    @property
+    def pending(self) -> list[str]:
+        return self.folders[self.settled :]
 
     def stored_schema(self) -> StructType:
         """The columns in the files: those of the table, the number of the merge, and the mark of a replaced key."""
@@ -94,6 +120,15 @@ class Store:
             if name[:10].isdigit() and int(name[:10]) <= newest and f"{table}/{name}" not in used
         ]
 
+    def unused_files(self, keep_versions: int = 2) -> list[str]:
+        """Files in used folders that all of the newest versions have retired, for a retention job to remove."""
+        kept = [self.snapshot(version) for version in self.versions(last=max(keep_versions, 1))]
+        entries = [entry for snapshot in kept for entry in snapshot.tables.values()]
+        unused = {file for entry in entries for file in entry.retired_files}
+        for entry in entries:
+            unused -= {file for file in unused.difference(entry.retired_files) if _folder_of(file) in entry.folders}
+        return [f"{self.root}/{unquote(file)}" for file in sorted(unused)]
+
     def load_manifest(self, path: str) -> tuple[dict[str, TableEntry], dict]:
         manifest = json.loads(self.files.read_text(path))
         return {name: TableEntry(**entry) for name, entry in manifest["tables"].items()}, manifest["report"]
@@ -143,24 +178,53 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table without the rows that later merges replaced. Raises ``LookupError`` if there is none."""
+        return self._read(name, id_ranges=None)
+
+    def search(self, name: str, keys: KeyFilter) -> DataFrame:
+        """The rows of a table that may have one of some keys. If it is bucketed by them, other buckets stay unopened."""
+        by_bucket = name in self and self.tables[name].bucket_by == keys.column
+        return self._read(name, keys.id_ranges if by_bucket else None).where(keys.condition())
+
+    def _read(self, name: str, id_ranges: Sequence[int] | None) -> DataFrame:
         spark, folders, entry = self.store.spark, self.folders(name), self.tables[name]
         schema = StructType.fromJson(entry.schema)
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return spark.range(0).select(*nulls).limit(0)
-        if not entry.replaced_keys:
+            return _no_rows(spark, schema)
+        if not (entry.replaced_keys or entry.levels or entry.retired_files):
             return spark.read.schema(schema).parquet(*folders)
-
-        reader = spark.read.schema(entry.stored_schema())
-        rows = reader.parquet(*folders).where(f"{_REPLACES} IS NULL")
-        markers = reader.parquet(*folders[1:]).where(_REPLACES)
+        rows = self._without_replaced(entry, self._scan(entry, entry.folders, id_ranges))
+        return rows.select(*map(quoted, schema.names)) if entry.levels else rows.drop(_PART, _REPLACES, _FILE)
+
+    def _scan(self, entry: TableEntry, folders: list[str], id_ranges: Sequence[int] | None = None) -> DataFrame:
+        """The rows in some folders of a table, replaced or not, each with the name of its file within the store."""
+        spark, root = self.store.spark, self.store.root
+
+        def scan(schema: StructType, own: list[str], levels: int) -> DataFrame:
+            file = F.substring_index("_metadata.file_path", "/", -levels - 3)
+            return spark.read.schema(schema).parquet(*(f"{root}/{folder}" for folder in own)).withColumn(_FILE, file)
+
+        nested = [folder for folder in folders if entry.levels and folder not in entry.pending]
+        scans = [scan(entry.stored_schema().add(_BUCKET, "integer"), [folder], len(entry.levels)) for folder in nested]
+        wanted = F.lit(True) if id_ranges is None else is_among(_BUCKET, id_ranges)
+        scans = [buckets.where(wanted).drop(_BUCKET) for buckets in scans]
+        if flat := [folder for folder in folders if folder not in nested]:
+            scans.append(scan(entry.stored_schema(), flat, 0))
+        rows = reduce(DataFrame.unionByName, scans).where(f"{_REPLACES} IS NULL")
+        return rows.where(~is_among(_FILE, entry.retired_files)) if entry.retired_files else rows
+
+    def _without_replaced(self, entry: TableEntry, rows: DataFrame) -> DataFrame:
+        return self._join_replaced(entry, rows, "left_anti") if entry.replaced_keys else rows
+
+    def _join_replaced(self, entry: TableEntry, rows: DataFrame, how: str) -> DataFrame:
+        """Join rows with the keys that were replaced after they were written."""
+        pending = [f"{self.store.root}/{folder}" for folder in entry.pending]
+        markers = self.store.spark.read.schema(entry.stored_schema()).parquet(*pending).where(_REPLACES)
         replaced = markers.selectExpr(*[f"`{column}` AS `newer_{column}`" for column in (*entry.merge_key, _PART)])
         same_key = " AND ".join(f"`{column}` = `newer_{column}`" for column in entry.merge_key)
-        outdated = F.expr(f"{same_key} AND coalesce({_PART}, 0) < newer_{_PART}")
-        # Only the rewrite that follows a large merge sees more keys than this.
+        # Only the settling that follows a large merge sees more keys than this.
         if entry.replaced_keys <= MAX_BROADCAST_KEYS:
             replaced = F.broadcast(replaced)
-        return rows.join(replaced, outdated, "left_anti").drop(_PART, _REPLACES)
+        return rows.join(replaced, F.expr(f"{same_key} AND coalesce({_PART}, 0) < newer_{_PART}"), how)
 
 
 @dataclass
@@ -173,33 +237,44 @@ class Draft(Snapshot):
     progress_path: str | None = None
     resumed: bool = False
 
-    def declare(self, name: str, schema: StructType) -> None:
+    def declare(self, name: str, schema: StructType, bucket_by: str | None = None) -> None:
         """Create a table without rows, unless it exists."""
-        self.tables.setdefault(name, TableEntry(schema.jsonValue()))
+        self.tables.setdefault(name, TableEntry(schema.jsonValue(), bucket_by=bucket_by))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Make ``rows`` the whole table. A table that is partitioned into folders can only be replaced."""
-        folder, written = self._write(name, rows, *partition_by)
-        count = written["rows"]
-        self.tables[name] = TableEntry(rows.schema.jsonValue(), [folder] if count else [], count)
-        return count
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), bucket_by: str | None = None) -> int:
+        """Make ``rows`` the whole table, in a layout that later merges keep.
+
+        It gets a subfolder for each value of the columns ``partition_by``, and below those a bucket for each range of the
+        CVE ids or record paths in the column ``bucket_by``.
+        """
+        entry = TableEntry(rows.schema.jsonValue(), partition_by=list(partition_by), bucket_by=bucket_by)
+        written = self._write_laid_out(name, entry, rows)
+        self.tables[name] = replace(entry, folders=list(written), rows_written=sum(written.values()), folder_rows=written)
+        return self.tables[name].rows_written
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, or create it."""
         return self.merge(name, rows, replaced_keys=None)
 
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Drop the stored rows that match one of the distinct ``keys``. Only the keys are written."""
+        if self.folders(name):
+            self.merge(name, _no_rows(self.store.spark, keys.schema), keys)
+
     def merge(self, name: str, rows: DataFrame, replaced_keys: DataFrame | None) -> int:
         """Drop the stored rows that match a row of ``replaced_keys``, then add ``rows``.
 
         ``replaced_keys`` holds each key once. Columns that only ``rows`` has are null in older rows.
         """
         entry = self.tables.get(name)
-        if entry is None or not entry.folders:
+        if entry is None:
             return self.replace(name, rows)
+        if not entry.folders:
+            return self.replace(name, rows, entry.partition_by, entry.bucket_by)
         schema = _widened(StructType.fromJson(entry.schema), rows.schema)
         key = entry.merge_key if replaced_keys is None else replaced_keys.columns
         if entry.replaced_keys and key != entry.merge_key:
-            self.replace(name, self.read(name))
+            self.settle(name)
             return self.merge(name, rows, replaced_keys)
 
         part = rows.withColumn(_REPLACES, F.lit(None).cast("boolean"))
@@ -210,7 +285,8 @@ class Draft(Snapshot):
         folder, written = self._write(name, part.withColumn(_PART, F.lit(number)), keys=F.count(_REPLACES))
         added = written["rows"] - written["keys"]
         if written["rows"]:
-            self.tables[name] = TableEntry(
+            self.tables[name] = entry = replace(
+                entry,
                 schema=schema.jsonValue(),
                 folders=[*entry.folders, folder],
                 rows_written=entry.rows_written + added,
@@ -219,12 +295,46 @@ class Draft(Snapshot):
                 replaced_keys=entry.replaced_keys + written["keys"],
                 folder_rows={**entry.folder_rows, folder: written["rows"]},
             )
-        if self.tables[name].replaced_keys > MAX_BROADCAST_KEYS:
-            self.replace(name, self.read(name))
-        elif len(self.tables[name].folders) > MAX_FOLDERS:
+        outside_layout = sum(entry.folder_rows[folder] for folder in entry.pending) if entry.levels else 0
+        if max(entry.replaced_keys, outside_layout - entry.replaced_keys) > MAX_BROADCAST_KEYS:
+            self.settle(name)
+        elif len(entry.pending) >= MAX_FOLDERS:
             self._fold_newest_folders(name)
         return added
 
+    def settle(self, name: str) -> None:
+        """Work a table's pending merges into its layout. Merges do this by themselves when it is due.
+
+        A scan of the key columns finds the files that hold replaced rows. Their other rows are written to a new folder
+        together with the merged ones, and they are retired. A folder without any file left goes, and the newest
+        ones are taken along where there are too many.
+        """
+        entry = self.tables[name]
+        if not entry.pending:
+            return
+        settled = entry.folders[: entry.settled]
+        outdated, kept = self._outdated_files(entry), {folder: entry.folder_rows.get(folder, 0) for folder in settled}
+        for file, count in outdated.items():
+            kept[_folder_of(file)] -= count
+        kept = {folder: count for folder, count in kept.items() if count > 0}
+        if len(kept) >= MAX_FOLDERS:
+            kept = dict(list(kept.items())[: _first_to_fold(list(kept.values()))])
+
+        moving = [self._scan(entry, [folder for folder in entry.folders if folder not in kept])]
+        if retiring := [file for file in outdated if _folder_of(file) in kept]:
+            moving.append(self._scan(entry, sorted(set(map(_folder_of, retiring)))).where(is_among(_FILE, retiring)))
+        rows = self._without_replaced(entry, reduce(DataFrame.unionByName, moving)).drop(_PART, _REPLACES, _FILE)
+        folder_rows = kept | self._write_laid_out(name, entry, rows)
+        self.tables[name] = replace(
+            entry,
+            folders=list(folder_rows),
+            settled=len(folder_rows),
+            folder_rows=folder_rows,
+            rows_written=sum(folder_rows.values()),
+            replaced_keys=0,
+            retired_files=[file for file in (*entry.retired_files, *retiring) if _folder_of(file) in kept],
+        )
+
     def save_progress(self) -> None:
         """Let a rerun with the same run id skip the writes made so far."""
         if self.progress_path:
@@ -242,12 +352,27 @@ class Draft(Snapshot):
         path, keys = f"{self.store.root}/{folder}", LOOKUP_COLUMNS.get(name, ())
         return folder, write_observed(frame, path, *partition_by, lookup_columns=keys, rows=F.count("*"), **measures)
 
+    def _write_laid_out(self, name: str, entry: TableEntry, rows: DataFrame) -> dict[str, int]:
+        """Write a settled folder, and return it with its number of rows unless it has none."""
+        if entry.bucket_by:
+            # Rebalancing gives a bucket few files, and still splits one that is too large for a task.
+            rows = rows.withColumn(_BUCKET, id_range(entry.bucket_by)).hint("rebalance", *entry.levels)
+        folder, written = self._write(name, rows, *entry.levels)
+        return {folder: written["rows"]} if written["rows"] else {}
+
+    def _outdated_files(self, entry: TableEntry) -> dict[str, int]:
+        """The settled files in which pending merges replaced a row, with the number of all their rows."""
+        if not entry.replaced_keys:
+            return {}
+        rows = self._scan(entry, entry.folders[: entry.settled])
+        files = self._join_replaced(entry, rows, "left_semi").select(_FILE).distinct().toArrow()[_FILE].to_pylist()
+        return dict(rows.where(is_among(_FILE, files)).groupBy(_FILE).count().collect())
+
     def _fold_newest_folders(self, name: str) -> None:
-        """Copy the newest folders into one, back to one that outweighs them all, so that rows are seldom copied."""
+        """Copy the newest pending folders into one, keys and all."""
         entry = self.tables[name]
-        sizes, first = [entry.folder_rows.get(folder, 0) for folder in entry.folders], len(entry.folders) - 2
-        while first > 1 and sizes[first - 1] <= sum(sizes[first:]):
-            first -= 1
+        sizes = [entry.folder_rows.get(folder, 0) for folder in entry.folders]
+        first = entry.settled + _first_to_fold(sizes[entry.settled :])
         newest = self.store.spark.read.schema(entry.stored_schema()).parquet(*self.folders(name)[first:])
         folder, written = self._write(name, newest)
         folders = [*entry.folders[:first], folder]
@@ -259,6 +384,22 @@ class Draft(Snapshot):
         self.store.files.create_text(path, json.dumps({"report": self.report, "tables": tables}))
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
+
+
+def _folder_of(file: str) -> str:
+    return "/".join(file.split("/")[:2])
+
+
+def _first_to_fold(sizes: list[int]) -> int:
+    """Two of the newest folders or more, back to one that outweighs them all, so that rows are seldom copied."""
+    first = len(sizes) - 2
+    while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+        first -= 1
+    return first
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column cannot change its type."""
     known = {column.name.lower(): column.dataType.simpleString() for column in stored}

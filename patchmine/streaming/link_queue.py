@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from patchmine.functions.identifiers import is_cve_file
 from patchmine.operators.links import LINK_KEY, cited_commits, first_citations
 from patchmine.operators.records import cve_table
+from patchmine.sources.key_filters import KeyFilter
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Store
 from patchmine.streaming.feed import for_each_batch
@@ -21,23 +22,27 @@ _QUEUE_SCHEMA = "cve_id string, commit_hash string, first_seq bigint, url string
 def create_link_queue(store: Store, tree: DataFrame) -> None:
     """Start an empty queue, which the links that the tree has already will never enter."""
     draft = store.draft()
-    draft.replace(KNOWN_LINKS, cited_commits(cve_table(tree)).select(*LINK_KEY).distinct())
-    draft.declare(LINK_QUEUE, StructType.fromDDL(_QUEUE_SCHEMA))
+    draft.replace(KNOWN_LINKS, cited_commits(cve_table(tree)).select(*LINK_KEY).distinct(), bucket_by="cve_id")
+    draft.declare(LINK_QUEUE, StructType.fromDDL(_QUEUE_SCHEMA), bucket_by="cve_id")
     draft.publish()
 
 
 def enqueue_links(store: Store, changes: DataFrame) -> None:
     """Queue the new links of a batch. A late change takes over an entry if it cited the link earlier."""
     draft = store.draft()
-    queue = draft.read(LINK_QUEUE)
     versions = changes.where((F.col("change_type") != "deleted") & is_cve_file("path"))
     citations = cited_commits(cve_table(versions, "seq", "changed_at"), "seq", "changed_at")
-    links = first_citations(citations, "seq").withColumnRenamed("seq", "first_seq").select(*queue.columns)
+    links = first_citations(citations, "seq").withColumnRenamed("seq", "first_seq")
 
     same_link = [F.col(f"new.{name}") == F.col(f"queued.{name}") for name in LINK_KEY]
     not_earlier = F.col("new.first_seq") >= F.col("queued.first_seq")
-    unknown = links.join(draft.read(KNOWN_LINKS), list(LINK_KEY), "left_anti")
     with Scratch(store.spark) as scratch:
+        links = scratch.stage(links.select(StructType.fromDDL(_QUEUE_SCHEMA).names))
+        ids = KeyFilter.of_ids(links.select("cve_id"))
+        known, queue = (
+            draft.search(name, ids).join(links, list(LINK_KEY), "left_semi") for name in (KNOWN_LINKS, LINK_QUEUE)
+        )
+        unknown = links.join(known, list(LINK_KEY), "left_anti")
         entries, count = scratch.stage_and_count(
             unknown.alias("new").join(queue.alias("queued"), [*same_link, not_earlier], "left_anti")
         )

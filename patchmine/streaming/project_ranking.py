@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patchmine.operators.changes import unapplied_changes
 from patchmine.operators.ranking import top_k, with_share
 from patchmine.operators.records import examine_files
 from patchmine.plans.background import Background
 from patchmine.plans.collect import write_record_tables
-from patchmine.plans.refresh import merge_records
-from patchmine.schemas import REPOSITORY, TREE_FILES
+from patchmine.plans.refresh import TREE_INDEX, merge_records
+from patchmine.schemas import REPOSITORY
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Draft, Store
 from patchmine.streaming.feed import for_each_batch
@@ -31,7 +30,7 @@ def update_project_ranking(store: Store, changes: DataFrame, k: int = 10) -> Non
     """Apply a batch of changes: the links that move adjust the counts, and no other link is recounted."""
     draft = store.draft()
     with Scratch(store.spark) as scratch, Background(store.spark) as background:
-        records, count = scratch.stage_and_count(examine_files(unapplied_changes(changes, draft.read(TREE_FILES))))
+        records, count = scratch.stage_and_count(examine_files(TREE_INDEX.changes_in_feed(draft, changes)))
         if not count:
             return
         moves = merge_records(draft, records, count, scratch, background)

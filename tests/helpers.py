@@ -49,6 +49,33 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, json_columns=()) -> N
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def plan_metrics(collected: DataFrame, node_name: str, metric: str) -> list[int]:
+    """A metric of every node of one kind, in a plan that has run without adaptive execution."""
+    nodes, values = [collected._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName().strip() == node_name:
+            values.append(node.metrics().apply(metric).value())
+    return values
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
+@contextmanager
+def unreadable(files):
+    """Spoil some Parquet files on purpose for the time of a block, so that a job which opens any of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     earlier = {key: spark.conf.get(key, None) for key in values}

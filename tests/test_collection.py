@@ -3,7 +3,7 @@ import pytest
 from patchmine.plans.collect import collect, collect_cves
 from patchmine.plans.fetch import texts_from_table
 from patchmine.plans.refresh import cve_actions, refresh_from_feed
-from patchmine.schemas import CORE_TABLES, CVE, HUNKS, REJECTS, REPOSITORY
+from patchmine.schemas import COMMIT_LINKS, CORE_TABLES, CVE, HUNKS, REJECTS, REPOSITORY, TREE_FOLDERS
 from patchmine.sources.store import Store, save_table
 from tests import samples
 from tests.helpers import rows
@@ -39,7 +39,7 @@ def texts(spark):
 
 
 def contents(snapshot):
-    return {name: rows(snapshot.read(name)) for name in (*CORE_TABLES, REJECTS)}
+    return {name: rows(snapshot.read(name)) for name in (*CORE_TABLES, REJECTS, COMMIT_LINKS, TREE_FOLDERS)}
 
 
 def rebuilt(spark, tmp_path, files, texts):

@@ -1,14 +1,12 @@
 import json
 
-import pytest
-
 from patchmine.operators import fields
 from patchmine.operators.records import cve_table
 from patchmine.plans import wide_table
 from patchmine.plans.wide_table import WIDE, build_wide_table, collect_wide_table, refresh_wide_table
 from patchmine.sources.store import Store
 from tests import samples
-from tests.helpers import frame, rows
+from tests.helpers import data_files, frame, rows, unreadable
 from tests.samples import change, commit_url, path, record
 
 URL = commit_url("a")
@@ -120,3 +118,14 @@ def test_numbers_in_arrays_stay_as_written(spark):
     content = record(1, URL, odd="here").replace('"here"', written)
     flat = fields.flatten_fields(cve_table(samples.tree(spark, {"a.json": content})))
     assert rows(flat.where("name = 'odd'"), "json_value") == [(written,)]
+
+
+def test_a_refresh_counts_only_the_changed_records_and_gets_the_counts_of_a_build(spark, store, tmp_path):
+    old = {f"cves/2001/CVE-2001-000{number}.json": record(number, URL, size=number) for number in range(3)}
+    first = build_wide_table(store, samples.tree(spark, {**old, path(7): record(7, URL, size=7, flag=True)}))
+    edits = {path(7): record(7, URL, note="x"), path(8): record(8, URL, flag=False)}
+    with unreadable(file for file in data_files(store.root) if "_bucket=2001" in str(file)):
+        refreshed = refresh_wide_table(store, samples.feed(spark, *(change(1, *edit) for edit in edits.items())))
+    rebuilt = build_wide_table(Store(spark, str(tmp_path / "rebuilt")), samples.tree(spark, {**old, **edits}))
+    assert rows(refreshed.read(wide_table.COLUMNS)) == rows(rebuilt.read(wide_table.COLUMNS))
+    assert wide_rows(refreshed) == wide_rows(rebuilt) and refreshed.folders(WIDE)[0] == first.folders(WIDE)[0]

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from patchmine.operators.changes import snapshot_changes
-from patchmine.operators.skew import ROWS_PER_SALT_SETTING, hot_keys, salted_join
+from patchmine.operators.citations import cited_files
+from patchmine.operators.skew import ROWS_PER_SALT_SETTING, grid_join, hot_grids, hot_keys, salted_join
 from patchmine.plans.fetch import texts_from_table
 from patchmine.queries.catalog import all_queries
-from patchmine.sources.tables import could_match, load_table, rows_with_keys
-from tests.helpers import rows, settings
+from patchmine.schemas import Collection
+from patchmine.sources.key_filters import KeyFilter
+from patchmine.sources.tables import load_table, rows_with_keys
+from tests.helpers import plan_metrics, rows, settings
 from tests.test_queries_match_sql import assert_matches_sql
 
 LARGE_TABLES = {
@@ -29,16 +32,6 @@ def plan_of(spark, data_root, capsys):
     return explain
 
 
-def plan_metrics(collected, node_name: str, metric: str) -> list[int]:
-    """A metric of every node of one kind, in a plan that has run without adaptive execution."""
-    nodes, values = [collected._jdf.queryExecution().executedPlan()], []
-    for node in nodes:
-        nodes += [node.children().apply(index) for index in range(node.children().size())]
-        if node.nodeName().strip() == node_name:
-            values.append(node.metrics().apply(metric).value())
-    return values
-
-
 def skewed_sides(spark):
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 30 == 1, "hot but unmatched")
     left = spark.range(6000).withColumn("key", key.when(F.col("id") > 2, F.col("id").cast("string")))
@@ -57,7 +50,32 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
 def test_salts_follow_the_product_of_both_sides(spark):
     links, files = (spark.range(count).select(F.lit("u").alias("url")) for count in (9000, 300))
     assert hot_keys(links, "url") == {}
-    assert hot_keys(links, "url", partners=files) == {"u": 270}
+    assert hot_grids(links, files, "url") == {"u": (90, 3)}
+    assert hot_grids(files, links, "url") == {"u": (3, 90)}
+
+
+def test_a_grid_join_equals_the_plain_one_whichever_side_is_hot(spark):
+    left, _ = skewed_sides(spark)
+    key = "CASE WHEN id < 20 THEN 'hot' WHEN id < 900 THEN '4' WHEN id > 905 THEN string(id) END AS key"
+    right = spark.range(1200).selectExpr(key, "id AS value")
+    with settings(spark, {**LARGE_TABLES, ROWS_PER_SALT_SETTING: "50"}):
+        assert hot_grids(left, right, "key") == {"hot": (283, 3), "4": (1, 18), "hot but unmatched": (4, 1)}
+        assert rows(grid_join(left, right, "key")) == rows(left.join(right, "key"))
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    with settings(spark, {ROWS_PER_SALT_SETTING: "10"}):
+        hot = hot_keys(spark.range(100_000).selectExpr("string(id % 5000) AS key"), "key")
+    assert hot == {str(key): 2 for key in range(5000)}
+
+
+def test_a_huge_commit_with_two_links_is_spread_over_all_tasks(spark):
+    links = spark.range(2).selectExpr("string(id) AS cve_id", "'u' AS url")
+    files = spark.range(6000).selectExpr("'u' AS url", "id AS file_pos", "string(id) AS file_id", "'' AS message")
+    with settings(spark, {**LARGE_TABLES, ROWS_PER_SALT_SETTING: "50"}):
+        joined = cited_files(Collection(None, links, files, None))
+        sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 12_000 and max(sizes) < sum(sizes) / 5
 
 
 def test_checkouts_are_compared_without_shuffling_unchanged_texts(spark):
@@ -75,7 +93,7 @@ def test_a_small_batch_reads_a_small_share_of_a_stored_table(spark, store):
     paths = spark.range(12).selectExpr("md5(string(id)) AS path")
     draft.merge("cve", paths.withColumn("state", F.lit("new")), paths)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = draft.read("cve").where(could_match(paths)).select("state")
+        found = draft.search("cve", KeyFilter.of(paths)).select("state")
         assert found.collect() == [("new",)] * 12
         assert sum(plan_metrics(found, "Scan parquet", "numOutputRows")) < 40_000 / 9
 
