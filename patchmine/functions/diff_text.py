@@ -89,6 +89,11 @@ def has_line(header: Column, prefix: str) -> Column:
     return header.contains("\n" + prefix)
 
 
+def extended_header(header: Column) -> Column:
+    """A file's header lines from ``diff --git`` on, without the two that name its sides before the first hunk."""
+    return F.concat(F.lit("diff --git "), F.regexp_replace(header, r"(?d)\n--- .*\n\+\+\+ .*\n\z", "\n"))
+
+
 def side_timestamp(header: Column, marker: str) -> Column:
     """The time stamp after the name on the ``---`` or ``+++`` line. Git itself writes none."""
     return first_group(header, rf"(?d)\n[{marker}]{{3}} [^\t\n]*\t(.+)")

@@ -65,8 +65,12 @@ def check_commits(commit_text: DataFrame) -> DataFrame:
     The status is ``missing`` without a diff, ``no_file`` if the text is no git diff, ``count_mismatch`` if a
     hunk contradicts its header, as in a cut-off download, and otherwise ``ok``.
     """
-    commits = computed_once(with_message(commit_text), file_sections=diff_text.file_sections("diff"))
-    return commits.drop("diff").withColumn("status", _status())
+    return with_status(with_message(commit_text)).drop("diff")
+
+
+def with_status(commits: DataFrame) -> DataFrame:
+    """Add the ``file_sections`` and ``status`` of ``check_commits`` to any table with a ``diff``."""
+    return computed_once(commits, file_sections=diff_text.file_sections("diff")).withColumn("status", _status())
 
 
 def diff_verdicts(commits: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def _file_steps() -> Steps:
             "file_id": file_id("url", "file_pos"),
             "file_path": diff_text.without_side_prefix(surviving_name),
             "is_binary_file": binary,
-            "patch_info": F.concat(F.lit("diff --git "), header),
+            "patch_info": diff_text.extended_header(header),
             "source_timestamp": diff_text.side_timestamp(header, REMOVED),
             "target_timestamp": diff_text.side_timestamp(header, ADDED),
             "hunk_sections": diff_text.hunk_sections("sections"),

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from patchmine.operators.citations import cited_files, cves_by_id, with_hunks
 from patchmine.operators.skew import hot_keys, salted_join
 from patchmine.operators.text_tables import from_text_table, table_checksum, to_text_table
+from patchmine.operators.whole_diffs import whole_diffs
 from patchmine.schemas import Collection
 from patchmine.sources.delimited import read_delimited, write_delimited
 from patchmine.sources.store import Snapshot, Store
 
+COMMIT_DIFFS = "commit_diffs"
 FIX_PAIRS = "cve_fix_pairs"
 FIX_PAIR_COLUMNS = (
     "cve_id",
@@ -39,6 +41,13 @@ def export_fix_pairs(tables: Collection, target: Store) -> Snapshot:
     return draft.publish(rows=draft.replace(FIX_PAIRS, rows, partition_by=["language"]))
 
 
+def export_commit_diffs(tables: Collection, target: Store) -> Snapshot:
+    """Publish the ``whole_diffs`` of all stored commits in place of an earlier export, and report the damaged ones."""
+    draft = target.draft()
+    commits = draft.replace(COMMIT_DIFFS, whole_diffs(tables))
+    return draft.publish(commits=commits, damaged=draft.read(COMMIT_DIFFS).where("has_gaps OR status != 'ok'").count())
+
+
 def export_as_text(table: DataFrame, folder: str) -> DataFrame:
     """Write a table as CSV files of text to a new folder, and return that text as read back.
 
