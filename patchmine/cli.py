@@ -16,10 +16,11 @@ from patchmine.learning.evaluation import Learned, load_model, save_model
 from patchmine.operators import citations, fields, text_tables
 from patchmine.operators.frames import table_shapes
 from patchmine.operators.links import repository_table
-from patchmine.plans import combine, exports, fetch, history, maintenance, wide_table
-from patchmine.plans.collect import MODES, collect
+from patchmine.plans import combine, exports, fetch, history, maintenance, products, wide_table
+from patchmine.plans.collect import MODES, collect, collect_changed_paths
 from patchmine.plans.refresh import refetch_rejected, refresh_from_feed
 from patchmine.plans.report import HEADLINES, write_report
+from patchmine.plans.withdraw import withdraw_cves
 from patchmine.queries.catalog import all_queries
 from patchmine.schemas import (
     CHANGE_FEED_SCHEMA,
@@ -27,13 +28,14 @@ from patchmine.schemas import (
     CORE_TABLES,
     CVE,
     INPUT_SCHEMAS,
+    PRODUCT_INDEX,
     REJECTS,
     REPOSITORY,
     TREE_SCHEMA,
     Collection,
 )
 from patchmine.session import get_session
-from patchmine.sources.json_tree import list_json_files, read_json_tree
+from patchmine.sources.json_tree import list_json_files, pack_json_tree, read_json_tree
 from patchmine.sources.responses import LiveResponses, RecordedResponses, ResponseSource
 from patchmine.sources.store import Snapshot, Store, save_table
 from patchmine.sources.tables import load_collection, spread_over_cores
@@ -86,6 +88,10 @@ _OPTIONS = {
     "--seq": {"required": True, "type": int, "help": "the last change to take into account"},
     "--wide": {"action": "store_true", "help": "also keep the cve table that has a column for every key"},
     "--tree": {"required": True, "help": "folder of JSON records, or a table of them ending in .parquet"},
+    "--changed-paths": {"help": "text file with a changed path per line; only those files of the tree are opened"},
+    "--ids": {"required": True, "help": "text file with a CVE id per line"},
+    "--product": {"required": True, "help": "the product's name, exactly as the records have it"},
+    "--vendor": {"help": "only this vendor's product of that name"},
     "--changes": {"required": True, "help": "Parquet table of record changes"},
     "--table": {"required": True, "choices": CORE_TABLES},
     "--flat-cve": {"required": True, "help": "Parquet cve table whose values are all text"},
@@ -97,6 +103,8 @@ _OPTIONS = {
     "--responses": {"help": "Parquet table of recorded HTTP responses to use in place of the network"},
     "--hosts": {"nargs": "+", "default": CODE_HOST_DOMAINS, "help": "the only hosts to send requests to"},
     "--max-concurrent": {"type": int, "default": 8, "help": "requests in flight at once"},
+    "--requests-per-second": {"type": float, "default": 10.0, "help": "budget of each host for the whole cluster"},
+    "--patience": {"type": float, "default": 7_200.0, "help": "seconds to wait for a throttled host before stopping"},
     "--waves": {"type": int, "default": 8, "help": "parts in which fetched texts are published"},
     "--retry-failed": {"action": "store_true", "help": "try commits again that had no usable text"},
     "--feed": {"required": True, "help": "landing folder to which Parquet files are added"},
@@ -104,7 +112,7 @@ _OPTIONS = {
     "--interval": {"help": "keep polling, as in '5 minutes'; without it the job ends once it has caught up"},
     "--max-batch-bytes": {"type": int, "help": "split a backlog into batches of about this size"},
 }
-_NETWORK = ("--responses", "--hosts", "--max-concurrent", "--waves")
+_NETWORK = ("--responses", "--hosts", "--max-concurrent", "--requests-per-second", "--patience", "--waves")
 _TEXTS = ("--commit-text", "--fetch-into", *_NETWORK)
 _STREAM = ("--feed", "--store", "--checkpoint", "--interval", "--max-batch-bytes")
 
@@ -146,16 +154,24 @@ def _command(name: str, *options: str, choices: Sequence[str] = ()) -> Callable[
     return register
 
 
-@_command("collect", "--tree", "--store", "--mode", "--run-id", "--wide", "--retry-failed", *_TEXTS)
+@_command("collect", "--tree", "--store", "--mode", "--changed-paths", "--run-id", "--wide", "--retry-failed", *_TEXTS)
 def _collect(spark: SparkSession, args: Namespace) -> Snapshot:
     """Collect a record tree into the four tables, or bring them up to date with it."""
-    store, tree, texts = Store(spark, args.store), _tree(spark, args), _texts(spark, args)
+    if args.changed_paths and (args.mode == "fresh" or _is_packed(args.tree)):
+        raise SystemExit("--changed-paths needs a checkout folder, and does not go with a fresh collection")
+    store, texts = Store(spark, args.store), _texts(spark, args)
     if args.retry_failed and args.fetch_into and REJECTS in store.snapshot():
         _retry_rejected(spark, args)
-    collected = collect(store, tree, texts, args.mode, args.run_id)
+    if args.changed_paths:
+        inputs = store, args.tree, _lines(spark, args.changed_paths, "path")
+        collected, widen = collect_changed_paths(*inputs, texts), wide_table.collect_wide_paths
+    else:
+        inputs = store, _tree(spark, args) if _is_packed(args.tree) else args.tree
+        collected = collect(*inputs, texts, args.mode, args.run_id)
+        widen = wide_table.collect_wide_table if args.mode == "incremental" else wide_table.build_wide_table
     if not args.wide:
         return collected
-    wide = (wide_table.collect_wide_table if args.mode == "incremental" else wide_table.build_wide_table)(store, tree)
+    wide = widen(*inputs)
     return replace(wide, report={**collected.report, **wide.shapes(wide_table.WIDE)})
 
 
@@ -186,7 +202,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> Snapshot:
 @_command("pack-tree", "--tree", "--output")
 def _pack_tree(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a folder of many small JSON files into one Parquet table."""
-    read_json_tree(spark, args.tree).write.parquet(args.output)
+    pack_json_tree(spark, args.tree, args.output)
     return table_shapes({args.output: spark.read.parquet(args.output)})
 
 
@@ -288,6 +304,24 @@ def _export_pairs(spark: SparkSession, args: Namespace) -> Snapshot:
     return exports.export_fix_pairs(_tables(spark, args), Store(spark, args.output))
 
 
+@_command("export-diffs", "--store", "--output")
+def _export_diffs(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Publish one whole diff per stored commit with its CVEs, and flag the damaged ones."""
+    return exports.export_commit_diffs(_tables(spark, args), Store(spark, args.output))
+
+
+@_command("index-products", "--tree", "--store")
+def _index_products(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Publish the index from products and versions to their CVEs and fix commits."""
+    return products.build_product_index(Store(spark, args.store), _tree(spark, args))
+
+
+@_command("product-fixes", "--store", "--product", "--vendor")
+def _product_fixes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Print the affected versions, CVEs and fix commits of one indexed product."""
+    return products.fixes_of_product(Store(spark, args.store).read(PRODUCT_INDEX), args.product, args.vendor)
+
+
 @_command("export-text", "--store", "--table", "--output")
 def _export_text(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export one of the four tables as CSV text that restores without loss."""
@@ -311,6 +345,24 @@ def _upsert(spark: SparkSession, args: Namespace) -> Snapshot:
     return maintenance.upsert_cves(Store(spark, args.store), _changes(spark, args))
 
 
+@_command("adopt", "--data", "--store")
+def _adopt(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Make a store of four plain stored_*.parquet tables, so that rows can be upserted and withdrawn."""
+    return maintenance.adopt_tables(load_collection(spark, args.data, declared=False).by_name(), Store(spark, args.store))
+
+
+@_command("withdraw", "--ids", "--store")
+def _withdraw(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Delete CVEs with their links and the commits that nobody else cites."""
+    return withdraw_cves(Store(spark, args.store), _lines(spark, args.ids, "cve_id"))
+
+
+@_command("settle", "--store")
+def _settle(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Rewrite the files that hold replaced or withdrawn rows, and no others."""
+    return maintenance.settle_store(Store(spark, args.store))
+
+
 @_command("compact", "--store", "--output")
 def _compact(spark: SparkSession, args: Namespace) -> Snapshot:
     """Publish the four tables without repeats and without rows that nothing refers to."""
@@ -360,12 +412,20 @@ def _list_tables(spark: SparkSession, args: Namespace) -> DataFrame:
     return table_shapes(tables or _tables(spark, args).by_name())
 
 
+def _is_packed(tree: str) -> bool:
+    return tree.rstrip("/").endswith(".parquet")
+
+
 def _tree(spark: SparkSession, args: Namespace, read_folder: Callable = read_json_tree) -> DataFrame:
-    if args.tree.rstrip("/").endswith(".parquet"):
+    if _is_packed(args.tree):
         return spread_over_cores(spark.read.schema(TREE_SCHEMA).parquet(args.tree))
     return read_folder(spark, args.tree)
 
 
+def _lines(spark: SparkSession, file: str, column: str) -> DataFrame:
+    return spark.read.text(file).toDF(column)
+
+
 def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(CHANGE_FEED_SCHEMA).parquet(args.changes)
 
@@ -379,7 +439,8 @@ def _tables(spark: SparkSession, args: Namespace) -> Collection:
 def _source(spark: SparkSession, args: Namespace) -> ResponseSource:
     if args.responses:
         return RecordedResponses(spark.read.schema(INPUT_SCHEMAS["http_responses"]).parquet(args.responses))
-    return LiveResponses(args.hosts, args.max_concurrent)
+    budget = {"requests_per_second": args.requests_per_second, "patience_seconds": args.patience}
+    return LiveResponses(args.hosts, args.max_concurrent, **budget)
 
 
 def _require_one_source_of_texts(args: Namespace) -> None:

@@ -9,8 +9,9 @@ from patchmine.functions.urls import CODE_HOST_DOMAINS
 from patchmine.operators import links
 from patchmine.operators.records import cve_table
 from patchmine.operators.text_tables import type_flat_cves
-from patchmine.queries.workspace import saved
-from patchmine.schemas import REPOSITORY
+from patchmine.plans import products
+from patchmine.queries.workspace import new_store, saved
+from patchmine.schemas import PRODUCT_INDEX, REPOSITORY
 from patchmine.sources.tables import load_for_parsing, load_table
 
 # The code hosts under the reserved domain by which anonymised records name them.
@@ -44,6 +45,11 @@ def dedupe_stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.dedupe_links(load_table(spark, data_dir, "stored_repository")).select(*links.LINK_COLUMNS, "copies")
 
 
+def build_product_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the index from each vendor's products and versions to their CVEs and the commits that fix them."""
+    return products.build_product_index(new_store(spark), load_for_parsing(spark, data_dir, "raw_cve")).read(PRODUCT_INDEX)
+
+
 def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that the newer checkout adds, removes or rewrites."""
     return links.link_changes(_cves(spark, data_dir, "raw_cve_prev"), _cves(spark, data_dir))

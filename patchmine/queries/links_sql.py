@@ -112,3 +112,13 @@ WITH RECURSIVE members AS (
     FROM stored_repository
 ), {_CLUSTER_CTES}
 SELECT node AS repo, root AS family_id, nodes AS family_repos, counted AS family_cves FROM clusters"""
+
+BUILD_PRODUCT_INDEX_SQL = f"""
+WITH {CURRENT_LINK_CTES},
+items AS (SELECT cve_id, unnest(json_extract(cna, '$.affected[*]')) AS item FROM documents WHERE status = 'ok'),
+entries AS (SELECT *, unnest(coalesce(nullif(json_extract(item, '$.versions[*]'), []), [NULL])) AS entry FROM items),
+fixes AS (SELECT cve_id, list(DISTINCT url ORDER BY url) AS urls FROM links GROUP BY cve_id)
+SELECT DISTINCT item ->> 'vendor' AS vendor, item ->> 'product' AS product, entry ->> 'version' AS version,
+    entry ->> 'status' AS version_status, entry ->> 'lessThan' AS less_than,
+    entry ->> 'lessThanOrEqual' AS less_than_or_equal, cve_id, coalesce(urls, []) AS commit_urls
+FROM entries LEFT JOIN fixes USING (cve_id)"""

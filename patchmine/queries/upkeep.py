@@ -1,15 +1,18 @@
 """Queries that check, repair, import and export stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patchmine.analytics import overview
+from patchmine.functions.identifiers import is_json_file
 from patchmine.operators import frames
+from patchmine.operators.records import parse_records
 from patchmine.operators.skew import salted_join
 from patchmine.operators.text_tables import type_flat_cves
-from patchmine.plans import exports, maintenance
+from patchmine.plans import exports, maintenance, withdraw
 from patchmine.queries.workspace import new_store, saved
 from patchmine.schemas import CVE
-from patchmine.sources.scratch import work_folder
+from patchmine.sources.scratch import Scratch, work_folder
 from patchmine.sources.tables import STORED_INPUTS, load_collection, load_for_parsing, load_table
 
 
@@ -34,13 +37,37 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_cves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the change feed into a copy of the stored cve table, and say what became of each id."""
-    draft = new_store(spark).draft()
-    draft.replace(CVE, load_table(spark, data_dir, "stored_cve"))
-    merged = maintenance.upsert_cves(draft.publish().store, load_for_parsing(spark, data_dir, "cve_changes"))
+    store = maintenance.adopt_tables({CVE: load_table(spark, data_dir, "stored_cve")}, new_store(spark)).store
+    merged = maintenance.upsert_cves(store, load_for_parsing(spark, data_dir, "cve_changes"))
     cves = merged.read(CVE).select("cve_id", "state", "date_updated", "meta_title", "reference_urls", "problem_types")
     return cves.join(merged.read(maintenance.UPSERTED), "cve_id", "left").fillna({"action": "kept"})
 
 
+def withdraw_cves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the rejected CVEs from a copy of the stored tables, and say what is left of each CVE and its commits."""
+    old = load_collection(spark, data_dir)
+    records = parse_records(load_for_parsing(spark, data_dir, "raw_cve").where(is_json_file("path")))
+    states = old.cve.select("cve_id", "state").union(records.select("cve_id", "state"))
+    ids = Scratch(spark).stage(states.where("state = 'REJECTED'").select("cve_id"))
+    new = withdraw.withdraw_cves(maintenance.adopt_tables(old.by_name(), new_store(spark)).store, ids).collection()
+
+    sums = {name: F.zeroifnull(F.sum(name)).alias(name) for name in ("files", "hunks")}
+    per_file = frames.count_by_source("file_id", files=new.patches, hunks=new.hunks)
+    per_url = old.patches.select("file_id", "url").join(per_file, "file_id").groupBy("url").agg(*sums.values())
+    cited = salted_join(old.repository.select("cve_id", "url").distinct(), per_url, "url")
+    counts = frames.count_by_source(
+        "cve_id", had_record=old.cve, had_links=old.repository, listed=ids, records=new.cve, links=new.repository
+    )
+    known = counts.where("had_record + had_links > 0")
+    summary = known.selectExpr("cve_id", "listed > 0 AS withdrawn", "records > 0 AS has_record", "links")
+    return summary.join(cited.groupBy("cve_id").agg(*sums.values()), "cve_id", "left").fillna(0, list(sums))
+
+
+def export_commit_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export one whole diff per stored commit, with its CVEs and whether it is damaged."""
+    return exports.export_commit_diffs(load_collection(spark, data_dir), new_store(spark)).read(exports.COMMIT_DIFFS)
+
+
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored tables without their all-null columns, and say which columns were kept."""
     tables = dict(zip(STORED_INPUTS, load_collection(spark, data_dir, declared=False)))

@@ -1,6 +1,7 @@
 """What the queries of ``upkeep`` return, in DuckDB SQL."""
 
-from patchmine.queries.records_sql import CVE_CTES, IS_CVE_FILE, iso_timestamp_sql
+from patchmine.queries.commits_sql import DIFF_CTES
+from patchmine.queries.records_sql import CURRENT_TREE_CTES, CVE_CTES, IS_CVE_FILE, iso_timestamp_sql
 from patchmine.schemas import CORE_TABLES
 from patchmine.sources.tables import STORED_INPUTS
 
@@ -89,3 +90,44 @@ SELECT file_id, hunk_pos::VARCHAR AS hunk_pos, file_path, hunk_length::VARCHAR A
     to_json(added_lines)::VARCHAR AS added_lines, to_json(removed_lines)::VARCHAR AS removed_lines,
     code_before, code_after
 FROM stored_hunks"""
+
+WITHDRAW_CVES_SQL = f"""
+WITH {CURRENT_TREE_CTES}, {CVE_CTES},
+ids AS (
+    SELECT cve_id FROM stored_cve WHERE state = 'REJECTED'
+    UNION SELECT cve_id FROM documents WHERE state = 'REJECTED' AND cve_id IS NOT NULL
+),
+links AS (FROM stored_repository ANTI JOIN ids USING (cve_id)),
+files AS (
+    SELECT DISTINCT cve_id, file_id FROM stored_repository JOIN stored_patches USING (url) SEMI JOIN links USING (url)
+)
+SELECT cve_id, cve_id IN (FROM ids) AS withdrawn,
+    cve_id IN (SELECT cve_id FROM stored_cve EXCEPT FROM ids) AS has_record,
+    (SELECT count(*) FROM links WHERE cve_id = known.cve_id) AS links,
+    (SELECT count(*) FROM files WHERE cve_id = known.cve_id) AS files,
+    (SELECT count(*) FROM files JOIN stored_hunks USING (file_id) WHERE cve_id = known.cve_id) AS hunks
+FROM (SELECT cve_id FROM stored_cve UNION SELECT cve_id FROM stored_repository) known"""
+
+EXPORT_COMMIT_DIFFS_SQL = f"""
+WITH first_copies AS (
+    FROM stored_patches QUALIFY row_number() OVER (PARTITION BY url, file_pos ORDER BY file_id) = 1
+),
+file_texts AS (
+    SELECT url, file_pos, message, list(hunk_pos ORDER BY hunk_pos) FILTER (hunk_pos IS NOT NULL) AS places,
+        CASE WHEN count(hunk_pos) = 0 THEN [patch_info]
+            ELSE [patch_info, '--- ', source_file, chr(10), '+++ ', target_file, chr(10)] || list(hunk ORDER BY hunk_pos)
+        END AS pieces
+    FROM first_copies LEFT JOIN stored_hunks USING (file_id)
+    GROUP BY url, file_pos, message, patch_info, source_file, target_file
+),
+commit_text AS MATERIALIZED (
+    SELECT url, first(message ORDER BY file_pos) AS message,
+        string_agg(coalesce(array_to_string(pieces, ''), ''), '' ORDER BY file_pos) AS diff,
+        bool_or(list_count(pieces) < len(pieces) OR coalesce(places <> range(len(places)), false))
+            OR list(file_pos ORDER BY file_pos) <> range(count(*)) AS has_gaps
+    FROM file_texts GROUP BY url
+),
+{DIFF_CTES},
+citing AS (SELECT url, list(DISTINCT cve_id ORDER BY cve_id) AS cve_ids FROM stored_repository GROUP BY url)
+SELECT url, coalesce(cve_ids, []) AS cve_ids, message, diff, status, has_gaps
+FROM commit_text JOIN verdicts USING (url) LEFT JOIN citing USING (url)"""
