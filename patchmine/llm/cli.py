@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(query=query)
         subparser.add_argument("--data", required=True, help="folder with documents.parquet and the other inputs")
         subparser.add_argument("--output", required=True, help="new folder for the result")
+    subparsers.choices["urls"].add_argument("--examples", help="Parquet table of url and blocked to learn from")
     delivery = subparsers.choices["delivery"]
     delivery.add_argument("--index", required=True, help="folder of the line index, made by the first delivery")
     delivery.add_argument("--name", required=True, help="name of this delivery, by which a rerun is recognised")

@@ -54,9 +54,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by ``URL_RULES`` or else by a model of the starter examples."""
-    model = urls.train_url_model(starter_examples(spark))
+def url_verdicts(spark: SparkSession, data_dir: str, examples: str | None = None) -> DataFrame:
+    """Whether each page is allowed, by ``URL_RULES`` or else by a model of your own or the built-in labelled URLs."""
+    model = urls.train_url_model(spark.read.parquet(examples) if examples else starter_examples(spark))
     return urls.filter_urls(read_table(spark, data_dir, "pages"), URL_RULES, model)
 
 

@@ -19,7 +19,7 @@ GRAM_LENGTHS = range(3, 6)
 HASH_BITS = 20
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_ONE_DIGIT = str.maketrans("123456789", "0" * 9)
+_ALIKE = str.maketrans("123456789-_/", "0" * 9 + "...")
 _SLICE_BYTES = 1 << 17
 
 
@@ -70,9 +70,10 @@ def train_url_model(examples: DataFrame, max_examples: int = 50_000, l2: float =
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], model: np.ndarray, threshold: float = 0.5) -> DataFrame:
     """``page_id``, ``host``, ``path``, the deciding ``rule``, the ``verdict`` and the model's ``score`` of each page.
 
-    The longest rule that fits decides, and of equally long ones a blocking one. Where none fits, ``rule`` is null
-    and the page is blocked if its score exceeds ``threshold``. Every input row gives one row, whatever its id. A
-    URL that is null or has no ``://`` has an empty host and path. Other columns are ignored.
+    The longest rule that fits decides, and of equally long ones a blocking one. Where none fits, ``rule`` is null and
+    the page is blocked if its score exceeds ``threshold``. Every input row gives one row, whatever its id. A URL that
+    is null or has no ``://`` has an empty host and path. Other columns are ignored, and an empty table gives an empty
+    one.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
@@ -106,15 +107,17 @@ def _scores(addresses: list[str], model: np.ndarray) -> np.ndarray:
 def _features(addresses: list[str]) -> tuple[np.ndarray, ...]:
     """The row, slot and value of each feature.
 
-    Host and path are scaled apart, so a long path drowns no host. All digits are alike, so ids are not learned.
+    Host and path are scaled apart, so a long path drowns no host, but share their weights, so a word learned in one
+    counts in the other. All digits are alike, so ids are not learned, and so are the signs between words.
     """
     entries = []
-    split = [address.lower().translate(_ONE_DIGIT).partition("/") for address in addresses]
-    for field, texts in enumerate([[f".{host}." for host, _, _ in split], [f"/{path}/" for _, _, path in split]]):
+    split = [address.lower().partition("/") for address in addresses]
+    for field in (0, 2):
+        texts = [f".{parts[field].translate(_ALIKE)}." for parts in split]
         characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         lengths = np.array([len(text) for text in texts], int)
         owners = np.repeat(np.arange(len(texts)), lengths)
-        hashes = np.full(len(characters), field + 1, np.uint64)
+        hashes = np.ones(len(characters), np.uint64)
         for length in range(1, GRAM_LENGTHS.stop):
             last = characters[length - 1 :]
             hashes = chain(hashes[: len(last)], last)

@@ -1,10 +1,18 @@
+import itertools
+import re
+from collections import Counter
+from functools import reduce
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from patchmine.llm.queries import URL_RULES
 from patchmine.llm.url_examples import starter_examples
-from patchmine.llm.urls import UrlRule, filter_urls, train_url_model
+from patchmine.llm.urls import HASH_BITS, UrlRule, filter_urls, train_url_model, url_host
+from patchmine.llm.words import chain
 from tests.helpers import frame, rows
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import lowered, prose, with_clashing_columns
 
 
 def pages(spark, urls):
@@ -37,12 +45,38 @@ def test_of_equally_long_rules_the_blocking_one_wins(spark, model):
     assert rows(filter_urls(pages(spark, ["http://a.test/abc"] * 2), rules, model), "verdict") == [("block",)] * 2
 
 
-def test_held_out_urls_are_judged_right(spark, model):
-    known = {url for url, _ in rows(starter_examples(spark))}
-    unseen = [row for row in rows(starter_examples(spark, 1000, seed=1)) if row[0] not in known]
-    unseen += [(f"https://{prose(seed, 1)}.example.org/{seed}", False) for seed in range(200)]
-    judged = rows(filter_urls(pages(spark, [url for url, _ in unseen]), [], model), "page_id", "verdict")
-    assert sum((verdict == "block") == unseen[page][1] for page, verdict in judged) >= 0.97 * len(unseen)
+def test_precision_and_recall_on_held_out_hosts(spark):
+    examples, outcomes = starter_examples(spark).withColumn("fold", F.crc32(url_host("url")) % 5), Counter()
+    for fold in range(5):
+        held_out = examples.where(F.col("fold") == fold).select("url", F.col("blocked").alias("page_id"))
+        judged = filter_urls(held_out, [], train_url_model(examples.where(F.col("fold") != fold)))
+        outcomes.update(rows(judged, "page_id", "verdict"))
+    caught = outcomes[True, "block"]
+    assert caught / (caught + outcomes[False, "block"]) > 0.85 and caught / (caught + outcomes[True, "allow"]) > 0.65
+
+
+def test_hosts_that_resemble_no_example_are_allowed(spark, model):
+    unknown = pages(spark, [f"https://{prose(seed, 1)}.example.org/{seed}" for seed in range(200)])
+    assert filter_urls(unknown, [], model).where("verdict = 'allow'").count() >= 0.97 * 200
+
+
+def test_rules_and_scores_equal_a_plain_reading(spark, model):
+    hosts = ["", "com", "A.example.COM", "www.example.com", "b.www.example.com", "casino_7.net", "internet", "é.test"]
+    parts = list(itertools.product(hosts, ["", "/", "/en/", "/en", "/es/1", "/fr/free-porn"], ["", "?/en/", "#/es/"]))
+    judged = rows(filter_urls(pages(spark, ["x://" + "".join(own) for own in parts]), URL_RULES, model))
+    for (host, path, _), (_, *found, score) in zip(parts, judged, strict=True):
+        log_odds = model[-1]
+        for field in (host, path[1:]):
+            text = re.sub("[-_/]", ".", re.sub("[0-9]", "0", f".{field.lower()}."))
+            for gram in (text[at : at + length] for length in (3, 4, 5) for at in range(len(text) - length + 1)):
+                (hashed,) = reduce(chain, map(ord, gram), np.ones(1, np.uint64))
+                log_odds += model[int(hashed) >> (64 - HASH_BITS)] / len(text) ** 0.5
+        assert score == pytest.approx(1 / (1 + np.exp(-log_odds)), rel=1e-4)
+
+        host, learned = lowered(host), (None, "block" if score > 0.5 else "allow")
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        ruled = [(rule.host + rule.path, rule.verdict) for rule in fitting]
+        assert found == [host, path, *max(ruled, key=lambda rule: len(rule[0]), default=learned)]
 
 
 def test_no_examples_no_pages_and_a_very_long_url(spark):
