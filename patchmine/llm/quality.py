@@ -4,8 +4,8 @@ What is a normal word length or share of symbols differs between German and Engl
 host. So each signal is summarised per language and source in a quantile sketch, and a document fails a rule where
 it lies far outside the quartiles of its own kind. Unlike cutting a fixed percentile, that spares a clean source.
 
-Most texts have no symbol or digit at all, so quartiles and their spread are those of the values above zero. Every margin
-is thus a multiple of a sketched spread, and none is set by hand.
+Most texts have no symbol or digit at all, so quartiles and their spread are those of the values above zero. Every
+margin is thus a multiple of a sketched spread, and none is set by hand.
 
 The sketch counts values in logarithmic buckets (Masson, Rim and Lee, "DDSketch", VLDB 2019). Sketches merge by
 adding counts, so a hot source is summed inside the tasks and the result does not depend on partitioning.
@@ -43,21 +43,30 @@ _BUCKET_WIDTH, _RESOLUTION = 0.02, 1e-4
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``signal``, as SQL over ``COUNTS``, that may not be unusually high, or if ``two_sided`` unusually low."""
+    """A ``signal``, as SQL over ``COUNTS``, that may not be unusually high, or if ``two_sided`` unusually low.
+
+    A signal that is the rate of some ``occurrences`` must be too high even without two standard errors of their count.
+    So the first few symbols of a text never make it an outlier, however rare they are.
+    """
 
     name: str
     signal: str
     two_sided: bool = False
+    occurrences: str | None = None
+
+    @classmethod
+    def of_rate(cls, name: str, occurrences: str, per: str) -> "Rule":
+        return cls(name, f"try_divide({occurrences}, {per})", occurrences=occurrences)
 
 
 RULES = (
     Rule("word_length", "try_divide(word_chars, n_words)", two_sided=True),
-    Rule("symbols", "try_divide(n_symbols, word_chars)"),
-    Rule("punctuation", "try_divide(n_punctuation, word_chars)"),
-    Rule("capitals", "try_divide(n_capitals, word_chars)"),
-    Rule("digits", "try_divide(n_digits, word_chars)"),
-    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)"),
-    Rule("repeated_words", "try_divide(n_repeat_words, n_words)"),
+    Rule.of_rate("symbols", "n_symbols", per="word_chars"),
+    Rule.of_rate("punctuation", "n_punctuation", per="word_chars"),
+    Rule.of_rate("capitals", "n_capitals", per="word_chars"),
+    Rule.of_rate("digits", "n_digits", per="word_chars"),
+    Rule.of_rate("repeated_lines", "n_dup_lines", per="n_lines"),
+    Rule.of_rate("repeated_words", "n_repeat_words", per="n_words"),
 )
 
 
@@ -86,7 +95,7 @@ def sketch_signals(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 def adaptive_thresholds(
     sketches: DataFrame,
     rules: Sequence[Rule] = RULES,
-    reach: float = 6.0,
+    reach: float = 3.0,
     prior_documents: float = 30,
     rare_share: float = 0.05,
 ) -> DataFrame:
@@ -145,7 +154,8 @@ def judge_quality(
 
     def name_if_failed(rule: Rule) -> Column:
         signal, own = F.expr(rule.signal), F.col("limits")[rule.name]
-        return F.when((signal < own["low"]) | (signal > own["high"]), rule.name)
+        noise = F.try_divide(2 * signal, F.sqrt(rule.occurrences)) if rule.occurrences else 0
+        return F.when((signal < own["low"]) | (signal - noise > own["high"]), rule.name)
 
     n_words = F.col("n_words")
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)

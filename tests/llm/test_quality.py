@@ -54,7 +54,7 @@ def test_margins_follow_the_spread_and_move_smoothly_with_the_size_of_a_source(s
     listed, rules = [("en", name, value) for name, own in sources.items() for value in own], [Rule("size", "size")]
     sketches = sketch_signals(frame(spark, "lang string, source string, size double", listed), rules)
     *by_size, narrow, wide = (high for _, high in rows(adaptive_thresholds(sketches, rules), "source", "high"))
-    assert (narrow, wide) == pytest.approx((10.5 + 6 * 1, 12 + 6 * 4), abs=2.5)
+    assert (narrow, wide) == pytest.approx((10.5 + 3 * 1, 12 + 3 * 4), abs=1.5)
     assert np.abs(np.diff(np.log(by_size))).max() < 0.08
 
 
@@ -63,7 +63,7 @@ def test_verdicts_equal_those_of_exact_quantiles_outside_the_error_of_the_sketch
     table = documents(spark, [(number, prose(number, 60) + "#" * count) for number, count in enumerate(counts)])
     kept = np.array([row[1] for row in rows(judge_quality(table, [Rule("symbols", "n_symbols")]), "doc_id", "kept")])
     lower, upper = np.quantile(counts[counts > 0], [0.25, 0.75], method="inverted_cdf")
-    exact = upper + 6 * (upper - lower)
+    exact = upper + 3 * (upper - lower)
     assert kept[counts <= exact].all() and not kept[counts > 1.04 * exact].any() and not kept.all()
 
 
@@ -72,6 +72,7 @@ def test_what_is_normal_in_one_source_is_an_outlier_in_another(spark, no_broadca
     listed += [(number, marked_up(number), "en", "tags") for number in range(100, 120)]
     listed += [(number, marked_up(number), None, None) for number in range(120, 140)]
     listed += [(200, marked_up(0), "en", "news"), (201, marked_up(0), "en", "tiny"), (202, marked_up(0), "la", "tags")]
+    listed.append((203, prose(203, 80) + " Smith & Sons", "en", "news"))
     judged = by_id(judge_quality(documents(spark, listed)))
     assert {number: row["failed_rules"] for number, row in judged.items() if not row["kept"]} == {
         number: ["symbols", "punctuation"] for number in (200, 201, 202)
