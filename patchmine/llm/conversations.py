@@ -46,8 +46,8 @@ def repair_conversations(turns: DataFrame, editor: Editor = Editor(), block_byte
     are known by their initials. ``illegal`` counts neighbours that may not follow each other, and ``gaps`` the turn
     numbers that are skipped.
 
-    Rows are taken by turn, nulls first, and then by role and text. A null role or text is empty, and the rows without an
-    id are one conversation. Other columns are ignored, and an empty table gives an empty one.
+    Rows are taken by turn, nulls first, and then by role and text. A null role or text is empty, and the rows without
+    an id are one conversation. Other columns are ignored, and an empty table gives an empty one.
     """
     scratch = Scratch(turns.sparkSession)
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
@@ -91,7 +91,7 @@ def _repair_whole(rows: DataFrame, editor: Editor) -> DataFrame:
 
 
 def _cut(scratch: Scratch, rows: DataFrame, block_bytes: int) -> DataFrame:
-    """The rows with a ``block`` that ascends along their order, and whether an earlier block has ``seen`` their like."""
+    """The rows with a ``block`` that ascends along them, and whether an earlier block has ``seen`` their like."""
 
     def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passed = np.zeros(1, np.int64)
@@ -109,10 +109,11 @@ def _cut(scratch: Scratch, rows: DataFrame, block_bytes: int) -> DataFrame:
 
     key = ["conversation", "digest"]
     hashed = cut.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
-    spans = hashed.groupBy(key).agg(F.min("block").alias("first"), F.max("block").alias("last"), F.count("*").alias("n"))
+    extent = F.min("block").alias("first"), F.max("block").alias("last")
+    spans = hashed.groupBy(key).agg(*extent, F.count("*").alias("rows"))
     recurring = scratch.stage_and_count(spans.where(F.col("first") < F.col("last")))
     seen = F.coalesce(F.col("block") > F.col("first"), F.lit(False)).alias("seen")
-    return join_groups(hashed, *recurring, key, "n", "left").select(*cut.columns, seen)
+    return join_groups(hashed, *recurring, key, "rows", "left").select(*cut.columns, seen)
 
 
 def _gather(rows: DataFrame) -> DataFrame:
@@ -129,7 +130,8 @@ def _gather(rows: DataFrame) -> DataFrame:
 
     def kind(row: Column) -> Column:
         letter = F.when(_initial(row).isin("s", "u", "a"), _initial(row)).otherwise("o")
-        return F.when(row["fault"].isNull(), letter).when(row["fault"] == "truncated", F.upper(letter)).otherwise(UNUSABLE)
+        fault = row["fault"]
+        return F.when(fault.isNull(), letter).when(fault == "truncated", F.upper(letter)).otherwise(UNUSABLE)
 
     def over_neighbours(measure) -> Column:
         each = F.transform("rows", lambda row, index: measure(F.get("rows", index - 1), row))
@@ -211,7 +213,8 @@ def _apply(solved: DataFrame) -> DataFrame:
 
 
 def _add_up_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = ((batch["conv_id"][row], batch.slice(row, 1).to_pylist()[0]) for batch in batches for row in range(len(batch)))
+    singles = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    blocks = ((single["conv_id"][0], *single.to_pylist()) for single in singles)
     for conv_id, own in groupby(blocks, itemgetter(0)):
         totals, audit, digest, separator = Counter(), [], hashlib.sha256(), ""
         for _, block in own:

@@ -88,7 +88,7 @@ def _seniority() -> Column:
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """The most senior row of each set, with the set's ``copies`` and how many of them are ``repeats`` of that very row."""
+    """The most senior row of each set, with the set's ``copies`` and the ``repeats`` of that very row among them."""
     rows = signed.groupBy("digest", "n_shingles", "doc_id", "text_hash")
     rows = rows.agg(F.min("node").alias("node"), F.count("*").alias("repeats"))
     first = F.min(F.struct(_seniority().alias("row"), "repeats")).alias("first")
@@ -130,9 +130,8 @@ def _shared_buckets(scratch: Scratch, nodes: DataFrame) -> DataFrame:
 
 def _full_sets(scratch: Scratch, texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The ``shingles`` of some nodes. They are made anew, since those of all documents would outweigh the corpus."""
-    wanted, counted = scratch.stage_and_measure(
-        nodes.select("doc_id", "text_hash", "node", "repeats"), rows=F.count("*"), repeated=F.count_if(F.col("repeats") > 1)
-    )
+    wanted = nodes.select("doc_id", "text_hash", "node", "repeats")
+    wanted, counted = scratch.stage_and_measure(wanted, rows=F.count("*"), repeated=F.count_if(F.col("repeats") > 1))
     found = join_verdicts(texts, broadcast_if_few(wanted, counted["rows"]), "inner").select("node", "repeats", "text")
     if counted["repeated"]:
         found = found.where("repeats = 1").union(found.where("repeats > 1").dropDuplicates(["node"]))

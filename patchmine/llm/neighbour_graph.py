@@ -1,8 +1,9 @@
 """A graph of similar vectors by NN-descent (Dong, Charikar and Li, WWW 2011).
 
-A neighbour of a neighbour is likely to be a neighbour. Each pass joins the neighbour lists with themselves, measures the
-pairs that are new, and offers each to the lists of both its ends, until no new pair turns up. The first lists come from
-the leaves of random projection trees, since a descent from random lists cannot find a lone pair among unrelated vectors.
+A neighbour of a neighbour is likely to be a neighbour. Each pass joins the neighbour lists with themselves, measures
+the pairs that are new, and offers each to the lists of both its ends, until no new pair turns up. The first lists come
+from the leaves of random projection trees, since a descent from random lists cannot find a lone pair among unrelated
+vectors.
 
 A table of nodes has a ``node`` number, a ``vector``, and a ``space``; only the nodes of one space are compared.
 """
@@ -35,8 +36,8 @@ class NeighbourGraph:
     """All pairs measured so far, and the neighbour lists that follow from them.
 
     A list has room for ``neighbours``. It is saturated when all of them are links, and then doubles. A node that
-    saturates ``max_neighbours`` is crowded: its links are too many to list, so it stops looking for more, and the caller
-    counts them in another way. No list keeps a node that is further off than two links could reach.
+    saturates ``max_neighbours`` is crowded: its links are too many to list, so it stops looking for more, and the
+    caller counts them in another way. No list keeps a node that is further off than two links could reach.
     """
 
     def __init__(self, scratch: Scratch, nodes: DataFrame, min_cosine: float, neighbours: int, max_neighbours: int):
@@ -51,7 +52,7 @@ class NeighbourGraph:
         return self._measured.where(F.col("cosine") >= self._min_cosine).select("a", "b")
 
     def lists(self) -> DataFrame:
-        """Each ``node`` and ``neighbour`` on its list, whether that is ``fresh``, and whether the node is ``crowded``."""
+        """Each ``node`` and listed ``neighbour``, whether that is ``fresh``, and whether the node is ``crowded``."""
         near = self._measured.where(F.col("cosine") >= self._horizon)
         nearest = _nearest(_both_ways(near), self._max_neighbours)
         links = F.count_if(F.col("cosine") >= self._min_cosine).over(Window.partitionBy("node"))

@@ -1,11 +1,12 @@
 """Grouping embeddings that nearly point the same way, as paraphrases and translations of one text do.
 
-Equal vectors become one node. NN-descent finds the links between nodes, a sample of nodes is compared with all others to
-audit its recall, and the search goes on with new trees while that is too low.
+Equal vectors become one node. NN-descent finds the links between nodes, a sample of nodes is compared with all others
+to audit its recall, and the search goes on with new trees while that is too low.
 
 Near copies can be far too many to list their pairs. In a group where a neighbour list reached its greatest size, the
 links are counted exactly instead. Vectors within half the threshold's angle of the group's centre are all linked with
-each other, which settles a group of near copies in linear work. Only the others are compared, in tiles that give counts.
+each other, which settles a group of near copies in linear work. Only the others are compared, in tiles that give
+counts.
 """
 
 import logging
@@ -62,8 +63,8 @@ def find_similar_vectors(embeddings: DataFrame, min_cosine: float = 0.93, search
 
     A row links with nothing if its label is null, or if its vector is null, empty or zero or has a component that is
     null or not finite. Vectors of different lengths are not compared. Every input row gives one row and counts as a
-    vector of its own, whatever its id, so all rows that repeat the smallest id are kept, and a null id is kept only in a
-    group without any other. Other columns are ignored, and an empty table gives an empty one.
+    vector of its own, whatever its id, so all rows that repeat the smallest id are kept, and a null id is kept only in
+    a group without any other. Other columns are ignored, and an empty table gives an empty one.
     """
     if not 0 < min_cosine < 1 or not 0 < search.neighbours <= search.max_neighbours or search.attempts < 1:
         raise ValueError("the cosine must lie between 0 and 1, and a search needs neighbours and an attempt")
@@ -130,7 +131,8 @@ def _search(scratch: Scratch, nodes: DataFrame, min_cosine: float, search: Searc
 def _exact_reach(nodes: DataFrame, min_cosine: float, sample_size: int) -> DataFrame:
     """For the nodes of a sample that have a link: their ``copies``, and their ``true_reach`` by brute force."""
     sample = nodes.orderBy("digest").limit(sample_size).select("space", "node", "copies", "vector").toArrow()
-    groups = (rows for batch in sample.sort_by("space").combine_chunks().to_batches() for rows in stretches(batch, "space"))
+    batches = sample.sort_by("space").combine_chunks().to_batches()
+    groups = (rows for batch in batches for rows in stretches(batch, "space"))
     queries = nodes.sparkSession.sparkContext.broadcast(
         {rows["space"][0].as_py(): (rows.select(["node", "copies"]), unit_rows(rows["vector"])) for rows in groups}
     )
@@ -172,7 +174,8 @@ def _reach_in_crowds(scratch: Scratch, members: DataFrame, min_cosine: float) ->
     centres, stored = scratch.stage_and_measure(
         means.groupBy("component", "members").agg(centre), numbers=F.sum(F.size("centre"))
     )
-    is_central = F.coalesce(cosine("vector", "centre") >= math.cos(math.acos(min_cosine) / 2 - _ANGLE_MARGIN), F.lit(False))
+    half_angle = math.acos(min_cosine) / 2 - _ANGLE_MARGIN
+    is_central = F.coalesce(cosine("vector", "centre") >= math.cos(half_angle), F.lit(False))
     centred = join_groups(members.drop("members"), centres, stored["numbers"], "component", "members")
     members = scratch.stage(centred.select("component", "node", "copies", "vector", is_central.alias("central")))
 
@@ -205,7 +208,7 @@ def _compare_tiles(members: DataFrame, min_cosine: float) -> DataFrame:
     lot = F.xxhash64("node")
     block = F.when(F.col("central"), outer + F.pmod(lot, central)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(F.col("central"), outer).otherwise(outer + central) - 1)
-    dealt = members.where(outer > 0).withColumns({"block": block}).withColumn("partner", F.explode(partners))
+    dealt = members.where(outer > 0).withColumn("block", block).withColumn("partner", F.explode(partners))
     sides = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
     tiles = dealt.select("component", "node", "copies", "vector", "block", *sides).groupBy("component", "low", "high")
     return tiles.applyInArrow(compare_if_filled, "node long, copies long")

@@ -96,9 +96,8 @@ def learn_weights(
     texts = documents.select(doc_id(), F.coalesce("text", F.lit("")).alias("text"))
     labelled = texts.join(chosen, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
     with Scratch(spark) as scratch:
-        examples, sizes = scratch.stage_and_measure(
-            labelled, bytes=F.sum(F.octet_length("text")), toxic=F.count_if("toxic"), harmless=F.count_if(~F.col("toxic"))
-        )
+        classes = {"toxic": F.count_if("toxic"), "harmless": F.count_if(~F.col("toxic"))}
+        examples, sizes = scratch.stage_and_measure(labelled, bytes=F.sum(F.octet_length("text")), **classes)
         if sizes["bytes"] is None:
             return spark.range(0).selectExpr("id AS feature", "0D AS weight")
         shards = math.ceil((sizes["bytes"] + 1) / shard_bytes)

@@ -66,7 +66,8 @@ class Editor:
             for row, move in enumerate(moves)
             for inserted, role in move.turns
         ]
-        return {"cost": sum(move.cost for move in moves), "audit": "".join(move.audit for move in moves), "turns": turns}
+        audit = "".join(move.audit for move in moves)
+        return {"cost": sum(move.cost for move in moves), "audit": audit, "turns": turns}
 
     @cached_property
     def _moves(self) -> dict[str, list[dict[int, Move]]]:
@@ -114,7 +115,7 @@ def crossings(steps: Sequence[Passage], entered: int, left: int) -> list[int]:
 
 
 def _sweep_forwards(steps: Sequence[Passage], entered: int) -> dict[int, int]:
-    """The least cost of each state after the steps. Offers come in the order of their audits, and the result keeps it."""
+    """The least cost of each state after the steps. Offers come in the order of their audits, which is kept."""
     reached = {entered: 0}
     for step in steps:
         earlier, reached = reached, {}

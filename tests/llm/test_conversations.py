@@ -87,8 +87,9 @@ def test_a_conversation_worked_by_hand(spark):
 def test_odd_conversations_equal_a_plain_search_however_they_are_cut(spark, no_broadcasts, block_bytes):
     chance, roles = random.Random(3), ["user", "assistant"] * 3 + ["system", "tool", "", None]
     texts = [None, "", " \t\v", " ", "cut of", "é?\r\n", *(f"Line {number}." for number in range(12))]
+    numbers = [None, *range(-2, 12)]
     conversations = {
-        conv_id: [(chance.choice([None, *range(-2, 12)]), chance.choice(roles), chance.choice(texts)) for _ in range(size)]
+        conv_id: [(chance.choice(numbers), chance.choice(roles), chance.choice(texts)) for _ in range(size)]
         for conv_id, size in zip([None, *range(60)], itertools.cycle([14, 1, 2, 3, 5, 8]))
     }
     listed = [(conv_id, *row) for conv_id, own in conversations.items() for row in own]

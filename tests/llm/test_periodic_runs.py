@@ -72,7 +72,8 @@ def test_nested_runs_are_listed_and_collapsed(spark):
 
 
 def test_summaries_of_ties_near_misses_and_odd_rows(spark):
-    texts = [*ODD_TEXTS, "a " * 5, "a b " * 3 + "a", "x " * 8 + "a b " * 8 + "é " * 8, "a b c " * 4 + "a " + "d e " * 4 + "d"]
+    texts = [*ODD_TEXTS, "a " * 5, "a b " * 3 + "a"]
+    texts += ["x " * 8 + "a b " * 8 + "é " * 8, "a b c " * 4 + "a " + "d e " * 4 + "d"]
     listed = [*enumerate(texts), (9, texts[9]), (None, "z " * 6)]
     expected = [(number, *plain_summary(spaced_words(text))) for number, text in listed]
     assert sorted(rows(summarise_runs(find_runs(documents(spark, listed)))), key=str) == sorted(expected, key=str)

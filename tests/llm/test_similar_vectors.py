@@ -22,9 +22,9 @@ def as_table(spark, vectors: np.ndarray, labels: np.ndarray):
 
 def clusters(seed: int, *shapes: tuple[int, int, float]) -> np.ndarray:
     """For each ``(count, size, noise)``, that many random directions with ``size`` noisy copies each."""
-    chance = np.random.default_rng(seed)
+    normal = np.random.default_rng(seed).standard_normal
     groups = [
-        np.repeat(chance.standard_normal((count, 32)), size, axis=0) + noise * chance.standard_normal((count * size, 32))
+        np.repeat(normal((count, 32)), size, axis=0) + noise * normal((count * size, 32))
         for count, size, noise in shapes
     ]
     return np.concatenate(groups).astype(np.float32)
@@ -62,7 +62,8 @@ def test_a_failed_audit_is_reported_and_brings_more_trees(spark):
     expected, recalls = sum(row[1] for row in compared_plainly(vectors, labels)), []
     for attempts in (1, 4):
         careless = Search(leaf_size=16, miss_rate=0.4, min_recall=0.9, attempts=attempts)
-        found = rows(find_similar_vectors(as_table(spark, vectors, labels), search=careless), "n_links", "audited_recall")
+        verdicts = find_similar_vectors(as_table(spark, vectors, labels), search=careless)
+        found = rows(verdicts, "n_links", "audited_recall")
         recalls.append(found[0][1])
         assert recalls[-1] == pytest.approx(sum(links for links, _ in found) / expected)
     assert recalls[0] < 0.9 <= recalls[1]

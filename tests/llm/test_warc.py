@@ -95,7 +95,8 @@ def test_archives_read_alike_with_plain_gzip_and_hashlib(spark, tmp_path):
                 block, page_id = stream.read(int(fields["Content-Length"])), int(fields["Page-ID"])
                 assert stream.read(4) == b"\r\n\r\n" and fields["WARC-Block-Digest"] == sha1(block)
                 assert fields["WARC-Payload-Digest"] == sha1((listed[page_id - 1][2] or "").encode())
-                found.append((page_id, fields["WARC-Type"], fields["WARC-Payload-Digest"], block.split(b"\r\n\r\n", 1)[1]))
+                payload = block.partition(b"\r\n\r\n")[2]
+                found.append((page_id, fields["WARC-Type"], fields["WARC-Payload-Digest"], payload))
     read = rows(read_archives(archives), "page_id", "record_type", "payload_digest", "payload")
     assert [(*row[:3], row[3] or b"") for row in read] == sorted(found) and len(found) == 3
 
