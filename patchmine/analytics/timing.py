@@ -21,7 +21,8 @@ def fix_lead_times(cves: DataFrame, commit_text: DataFrame) -> DataFrame:
     scratch = Scratch(cves.sparkSession)
     cves = scratch.stage(cves.select("path", "cve_id", "date_published", "reference_urls"))
     dates = commit_text.select("url", mail_date("patch").alias("written"))
-    commits = salted_join(scratch.stage(repository_table(cves).select("cve_id", "url").distinct()), dates, "url", "left")
+    links = scratch.stage(repository_table(cves).select("cve_id", "url").distinct())
+    commits = salted_join(links, dates, "url", "left")
     fixes = commits.groupBy("cve_id").agg(
         F.count("*").alias("commits"),
         F.count("written").alias("dated_commits"),

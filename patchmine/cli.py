@@ -348,7 +348,8 @@ def _upsert(spark: SparkSession, args: Namespace) -> Snapshot:
 @_command("adopt", "--data", "--store")
 def _adopt(spark: SparkSession, args: Namespace) -> Snapshot:
     """Make a store of four plain stored_*.parquet tables, so that rows can be upserted and withdrawn."""
-    return maintenance.adopt_tables(load_collection(spark, args.data, declared=False).by_name(), Store(spark, args.store))
+    tables = load_collection(spark, args.data, declared=False)
+    return maintenance.adopt_tables(tables.by_name(), Store(spark, args.store))
 
 
 @_command("withdraw", "--ids", "--store")

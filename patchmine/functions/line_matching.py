@@ -38,7 +38,7 @@ def _equal_start(old: np.ndarray, new: np.ndarray) -> int:
 
 
 def _lengths(old: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """How many lines ``old`` has in common with each prefix of ``new``. A bit of ``level`` says that this does not rise."""
+    """How many lines ``old`` shares with each prefix of ``new``. ``level`` has a 1 wherever that does not rise."""
     every = level = (1 << len(new)) - 1
     for line in old:
         matching = level & int.from_bytes(np.packbits(new == line, bitorder="little"), "little")

@@ -21,7 +21,7 @@ def with_former(files: DataFrame, known: DataFrame, how: str = "left") -> DataFr
 
 
 def differing_files(known: DataFrame, digests: DataFrame) -> DataFrame:
-    """Each ``path`` whose ``digest`` is not the known one, with its ``former`` row. Either is null for an absent file."""
+    """Each ``path`` whose ``digest`` is not the known one, with its ``former`` row. An absent file's are null."""
     return with_former(digests, known, "full").where("NOT digest <=> former.digest")
 
 
@@ -39,7 +39,7 @@ def with_contents(files: DataFrame, tree: DataFrame) -> DataFrame:
 
 
 def snapshot_changes(old_tree: DataFrame, new_tree: DataFrame) -> DataFrame:
-    """Every file that is ``added``, ``modified`` or ``deleted`` between two checkouts, which are compared as digests."""
+    """Every file that is ``added``, ``modified`` or ``deleted`` between two checkouts, by their digests."""
     change_type = F.when(F.isnull("former.digest"), "added").when(F.isnull("digest"), "deleted").otherwise("modified")
     differing = differing_files(file_digests(old_tree), file_digests(new_tree))
     differing = Scratch(new_tree.sparkSession).stage(differing.select("path", change_type.alias("change_type")))
@@ -61,7 +61,7 @@ def latest_changes_with_versions(feed: DataFrame) -> DataFrame:
 
 
 def unapplied_changes(feed: DataFrame, applied: DataFrame) -> DataFrame:
-    """``path``, ``seq``, new ``content`` (null for a deletion) and ``former`` row of the files that a feed moves forward.
+    """``path``, ``seq``, new ``content`` (null for a deletion) and ``former`` row of the files that a feed advances.
 
     ``applied`` holds the highest ``seq`` seen so far per path. Changes at or below it are repeats or arrived
     late, and must not undo what came after them.

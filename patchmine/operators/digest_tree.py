@@ -1,8 +1,8 @@
 """Comparing a checkout with an earlier one from the top down: id ranges, then folders, then files.
 
-The digest of a folder is the exclusive or of 128-bit hashes of its files' paths and digests. So it needs no order, tasks
-combine it before the shuffle, and a file is taken out by adding it again. It shows any change but one contrived to
-cancel out. A folder that spans several id ranges, as in a flat checkout, counts as one folder for each.
+The digest of a folder is the exclusive or of 128-bit hashes of its files' paths and digests. So it needs no order,
+tasks combine it before the shuffle, and a file is taken out by adding it again. It shows any change but one contrived
+to cancel out. A folder that spans several id ranges, as in a flat checkout, counts as one folder for each.
 """
 
 import operator

@@ -87,7 +87,8 @@ def _join_pieces(
 
     def dealt(side: DataFrame, axis: int) -> DataFrame:
         # A row's piece follows from its values, so a task that is run again deals alike.
-        own = side.join(lookup, key, "left").withColumn(f"_piece{axis}", F.pmod(F.xxhash64(*side.columns), pieces(axis)))
+        piece = F.pmod(F.xxhash64(*side.columns), pieces(axis))
+        own = side.join(lookup, key, "left").withColumn(f"_piece{axis}", piece)
         return own.withColumn(f"_piece{1 - axis}", F.explode(F.sequence(F.lit(0), pieces(1 - axis) - 1))).drop("_grid")
 
     return dealt(left, 0).join(dealt(right, 1), [key, "_piece0", "_piece1"], how).drop("_piece0", "_piece1")

@@ -38,7 +38,8 @@ def whole_diffs(tables: Collection) -> DataFrame:
     )
     citing = tables.repository.groupBy("url").agg(F.sort_array(F.collect_set("cve_id")).alias("cve_ids"))
     cve_ids = F.coalesce("cve_ids", F.array()).alias("cve_ids")
-    return with_status(commits.join(citing, "url", "left")).select("url", cve_ids, "message", "diff", "status", "has_gaps")
+    checked = with_status(commits.join(citing, "url", "left"))
+    return checked.select("url", cve_ids, "message", "diff", "status", "has_gaps")
 
 
 def _joined_in_order(place: str, text: str) -> Column:

@@ -17,10 +17,11 @@ from patchmine.sources.store import Draft, Snapshot
 
 @dataclass(frozen=True)
 class FileIndex:
-    """Two tables: ``files`` has the ``path``, last ``seq`` and ``digest`` of every file seen, and ``folders`` their sums.
+    """Two tables: the ``path``, last ``seq`` and ``digest`` of all ``files`` seen, and the digests of ``folders``.
 
     The ``changes_...`` methods return the CVE files that have to be processed: their ``path``, ``seq``, new ``content``
-    (null for a deletion) and ``former``, their row of ``files`` if they have one. Nothing else has to be searched by path.
+    (null for a deletion) and ``former``, their row of ``files`` if they have one. Nothing else has to be searched by
+    path.
     """
 
     files: str
@@ -48,7 +49,7 @@ class FileIndex:
         return changes.unapplied_changes(feed, self._known(snapshot, paths))
 
     def changes_at_paths(self, snapshot: Snapshot, root: str, paths: DataFrame) -> DataFrame:
-        """The listed files that differ in the checkout folder ``root``. No other file is opened, and no folder listed."""
+        """The listed files that differ in the checkout folder ``root``. Nothing else in it is opened or listed."""
         paths = paths.where(is_cve_file("path")).select("path").distinct()
         files = changes.with_former(read_files(root, paths), self._known(snapshot, paths))
         differs = ~content_digest("content").eqNullSafe(F.col("former.digest"))

@@ -36,8 +36,8 @@ def counts_after(snapshot: Snapshot, moves: DataFrame) -> DataFrame:
     if REJECTS in snapshot:
         rejects = snapshot.search(REJECTS, replace(urls, column="item")).where("stage = 'diff'")
         known.append(rejects.selectExpr("item AS url", "true AS rejected"))
-    evidence = [moves.selectExpr("url", "links", "false AS rejected"), union_by_name(known).join(moved, "url", "left_semi")]
-    return union_by_name(evidence).groupBy("url").agg(
+    earlier = union_by_name(known).join(moved, "url", "left_semi")
+    return union_by_name([earlier, moves.selectExpr("url", "links", "false AS rejected")]).groupBy("url").agg(
         F.zeroifnull(F.sum("earlier_links")).alias("earlier_links"),
         F.sum("links").alias("links"),
         F.max("rejected").alias("rejected"),

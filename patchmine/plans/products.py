@@ -42,7 +42,9 @@ def build_product_index(store: Store, tree: DataFrame) -> Snapshot:
     return draft.publish(**draft.shapes(PRODUCT_INDEX))
 
 
-def fixes_of_product(index: DataFrame, product: str, vendor: str | None = None, version: str | None = None) -> DataFrame:
+def fixes_of_product(
+    index: DataFrame, product: str, vendor: str | None = None, version: str | None = None
+) -> DataFrame:
     """The entries with exactly these values. Bloom filters and sorted pages spare the scan nearly all others."""
     wanted = {"product": product, "vendor": vendor, "version": version}
     for name, value in wanted.items():

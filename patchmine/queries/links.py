@@ -47,7 +47,8 @@ def dedupe_stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_product_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the index from each vendor's products and versions to their CVEs and the commits that fix them."""
-    return products.build_product_index(new_store(spark), load_for_parsing(spark, data_dir, "raw_cve")).read(PRODUCT_INDEX)
+    tree = load_for_parsing(spark, data_dir, "raw_cve")
+    return products.build_product_index(new_store(spark), tree).read(PRODUCT_INDEX)
 
 
 def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:

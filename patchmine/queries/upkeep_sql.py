@@ -115,7 +115,8 @@ WITH first_copies AS (
 file_texts AS (
     SELECT url, file_pos, message, list(hunk_pos ORDER BY hunk_pos) FILTER (hunk_pos IS NOT NULL) AS places,
         CASE WHEN count(hunk_pos) = 0 THEN [patch_info]
-            ELSE [patch_info, '--- ', source_file, chr(10), '+++ ', target_file, chr(10)] || list(hunk ORDER BY hunk_pos)
+            ELSE [patch_info, '--- ', source_file, chr(10), '+++ ', target_file, chr(10)]
+                || list(hunk ORDER BY hunk_pos)
         END AS pieces
     FROM first_copies LEFT JOIN stored_hunks USING (file_id)
     GROUP BY url, file_pos, message, patch_info, source_file, target_file

@@ -32,7 +32,7 @@ class KeyFilter:
 
     @classmethod
     def of_ids(cls, keys: DataFrame) -> "KeyFilter":
-        """``of`` for CVE ids or record paths. Their ranges are listed however many they are: a year has few of those."""
+        """``of`` for CVE ids or record paths. Their ranges are always listed, since a year has few of those."""
         (column,) = keys.columns
         ranged = keys.dropna().withColumn("id_range", id_range(column))
         first = ranged.distinct().limit(MAX_LISTED_KEYS + 1).toArrow()

@@ -12,7 +12,7 @@ _FIRST_PAUSE, _LONGEST_PAUSE = 1, 300
 
 
 class HostThrottled(RuntimeError):
-    """A host refuses requests for longer than a job may wait. Its commits have not failed, and are asked for next time."""
+    """A host refuses requests for longer than a job may wait. Its commits are asked for again in the next run."""
 
 
 class Clock(NamedTuple):

@@ -70,8 +70,8 @@ class LiveResponses:
 
     Each host gets ``requests_per_second`` from the whole cluster, or what ``host_budgets`` names for it; every task
     keeps to its share. A host that refuses a request as one too many is left alone for as long as it asks, while the
-    task serves other hosts. That uses up none of the ``attempts``, so throttling never makes a commit fail. If it goes on
-    for ``patience_seconds``, the job stops with ``HostThrottled``, and can be started again later.
+    task serves other hosts. That uses up none of the ``attempts``, so throttling never makes a commit fail. If it goes
+    on for ``patience_seconds``, the job stops with ``HostThrottled``, and can be started again later.
 
     The URLs come from records that anyone can file, so only HTTP(S) URLs on ``allowed_hosts`` are opened,
     and the same goes for redirects. ``handlers`` can add a proxy or credentials.
@@ -104,7 +104,7 @@ class LiveResponses:
         return request.charset, request.body
 
     def fetch(self, urls: Iterable[str]) -> Iterator[dict]:
-        """A row of ``RESPONSE_SCHEMA`` for each commit url. The next request always goes to the host that is ready first."""
+        """A row of ``RESPONSE_SCHEMA`` for each commit url. Each request goes to the host that is ready first."""
         queues, answered = defaultdict(deque), defaultdict(dict)
         for url in urls:
             queues[self._pace(url).host].extend((url, kind, _Request(f"{url}.{kind}")) for kind in _KINDS)
@@ -149,10 +149,10 @@ class LiveResponses:
 
     @cached_property
     def _paces(self) -> dict[str, HostPace]:
-        """The pace of each allowed host. All others share a nameless one without a budget, as nothing is sent to them."""
+        """The pace of each allowed host. All others share a nameless one, as nothing is sent to them."""
         budgets = {host: self.host_budgets.get(host, self.requests_per_second) for host in self.allowed_hosts}
         intervals = {"": 0.0} | {host: self.max_concurrent / budget for host, budget in budgets.items()}
-        return {host: HostPace(host, interval, self.patience_seconds, self.clock) for host, interval in intervals.items()}
+        return {host: HostPace(host, gap, self.patience_seconds, self.clock) for host, gap in intervals.items()}
 
     @cached_property
     def _opener(self) -> urllib.request.OpenerDirector:

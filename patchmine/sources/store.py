@@ -181,7 +181,7 @@ class Snapshot:
         return self._read(name, id_ranges=None)
 
     def search(self, name: str, keys: KeyFilter) -> DataFrame:
-        """The rows of a table that may have one of some keys. If it is bucketed by them, other buckets stay unopened."""
+        """The rows of a table that may have one of some keys. If it is bucketed by them, other buckets stay shut."""
         by_bucket = name in self and self.tables[name].bucket_by == keys.column
         return self._read(name, keys.id_ranges if by_bucket else None).where(keys.condition())
 
@@ -241,16 +241,19 @@ class Draft(Snapshot):
         """Create a table without rows, unless it exists."""
         self.tables.setdefault(name, TableEntry(schema.jsonValue(), bucket_by=bucket_by))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), bucket_by: str | None = None) -> int:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), bucket_by: str | None = None
+    ) -> int:
         """Make ``rows`` the whole table, in a layout that later merges keep.
 
-        It gets a subfolder for each value of the columns ``partition_by``, and below those a bucket for each range of the
-        CVE ids or record paths in the column ``bucket_by``.
+        It gets a subfolder for each value of the columns ``partition_by``, and below those a bucket for each range of
+        the CVE ids or record paths in the column ``bucket_by``.
         """
         entry = TableEntry(rows.schema.jsonValue(), partition_by=list(partition_by), bucket_by=bucket_by)
         written = self._write_laid_out(name, entry, rows)
-        self.tables[name] = replace(entry, folders=list(written), rows_written=sum(written.values()), folder_rows=written)
-        return self.tables[name].rows_written
+        count = sum(written.values())
+        self.tables[name] = replace(entry, folders=list(written), rows_written=count, folder_rows=written)
+        return count
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, or create it."""

@@ -111,3 +111,29 @@ def test_a_saved_model_predicts_as_it_did(spark, data_root, tmp_path, name):
         run(tmp_path, f"learn {name} --store {data_root}/sf0.001 --output {{}}/out {option} {{}}/model")
     first, second = (Store(spark, f"{tmp_path}/out").snapshot(version).read(name).toArrow() for version in (1, 2))
     assert_same_rows(first, second)
+
+
+def test_a_store_follows_listed_paths_and_gives_up_withdrawn_ids(spark, site, tmp_path):
+    collect = "collect --tree {}/tree --changed-paths {}/pulled --store {}/store --wide"
+    (tmp_path / "tree" / path(1)).parent.mkdir(parents=True)
+    for number, url in enumerate((A, B), start=1):
+        (tmp_path / "tree" / path(number)).write_text(record(number, url))
+        (tmp_path / "pulled").write_text(f"README.md\n{path(number)}\n")
+        run(tmp_path, f"{collect} --commit-text {site}/texts")
+    assert rows(Store(spark, f"{tmp_path}/store").read("cve_wide"), "path") == [(path(1),), (path(2),)]
+
+    (tmp_path / "ids").write_text(samples.cve_id(1))
+    run(tmp_path, "withdraw --ids {}/ids --store {}/store")
+    run(tmp_path, "settle --store {}/store")
+    run(tmp_path, "export-diffs --store {}/store --output {}/diffs")
+    exported = Store(spark, f"{tmp_path}/diffs").read("commit_diffs")
+    assert rows(exported, "url", "cve_ids", "diff") == [(B, [samples.cve_id(2)], one_file_diff("b.cpp"))]
+
+
+def test_the_fixes_of_an_indexed_product_are_printed(spark, tmp_path, capsys):
+    files = {path(number): record(number, A, affected=[{"product": f"tool{number}"}]) for number in (1, 2)}
+    samples.tree(spark, files).write.parquet(f"{tmp_path}/tree.parquet")
+    run(tmp_path, "index-products --tree {}/tree.parquet --store {}/index")
+    run(tmp_path, "product-fixes --store {}/index --product tool2")
+    printed = capsys.readouterr().out
+    assert samples.cve_id(2) in printed and A in printed and samples.cve_id(1) not in printed

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from patchmine.analytics import fixes
 from patchmine.analytics.patterns import replaced_calls
+from patchmine.analytics.timing import fix_lead_times
 from patchmine.functions.diff_text import mail_date
 from patchmine.operators.citations import citing_cves, cve_hunks
+from patchmine.operators.records import cve_table
 from patchmine.plans.exports import FIX_PAIRS, export_fix_pairs
 from tests import samples
 from tests.helpers import evaluate, frame, rows
@@ -117,3 +119,40 @@ def test_mail_dates(spark):
         datetime(2019, 3, 5, 5, 33, 9, tzinfo=UTC),
         *[None] * len(unreadable),
     ]
+
+
+def test_lead_times_worked_by_hand(spark):
+    early, late, undated = map(samples.commit_url, "abc")
+
+    def record(number: int, day: int, *urls: str) -> str:
+        return samples.record(number, *urls, metadata={"datePublished": f"2020-03-{day:02d}T00:00:00Z"})
+
+    files = {
+        "a/CVE-1.json": record(1, 11, early, undated),
+        "b/CVE-1.json": record(1, 25, late),
+        "CVE-2.json": record(2, 8, late),
+        "CVE-3.json": record(3, 8, undated),
+    }
+    dates = {early: "Sun, 1 Mar 2020 00:00:00 +0000", late: "Tue, 10 Mar 2020 14:00:00 +0200", undated: "yesterday"}
+    mails = frame(spark, "url string, patch string", [(url, f"From x\nDate: {day}\n\n") for url, day in dates.items()])
+    times = fix_lead_times(cve_table(samples.tree(spark, files)), mails)
+    assert rows(times, "cve_id", "commits", "dated_commits", "lead_days") == [
+        (samples.cve_id(1), 3, 2, 0.5),
+        (samples.cve_id(2), 1, 1, -2.5),
+        (samples.cve_id(3), 1, 0, None),
+    ]
+
+
+def test_calls_that_no_other_commit_introduces_are_never_paired(spark):
+    def calls(prefix: str) -> list[str]:
+        return [f"{prefix}{number}();\n" for number in range(10_000)]
+
+    names = ["a", "b", "c"]
+    tables = samples.collection(
+        spark,
+        cve=[{"cve_id": "x", "problem_types": ["CWE-1"]}],
+        repository=[{"cve_id": "x", "url": name} for name in names],
+        patches=[{"url": name, "file_id": name, "file_pos": 0} for name in names],
+        hunks=[{"file_id": own, "removed_lines": calls("old"), "added_lines": ["ok()", *calls(own)]} for own in names],
+    )
+    assert rows(replaced_calls(tables).groupBy("new_call", "commits", "cves").count()) == [("ok", 3, 1, 10_000)]

@@ -60,7 +60,8 @@ def test_listed_paths_that_name_no_file_of_the_checkout_are_missing(spark, tmp_p
     (root / "folder.json").mkdir(parents=True)
     for file in (root / "a.json", tmp_path / "outside.json"):
         file.write_text("{}")
-    missing = [None, "", "b.json", "folder.json", "a.json/b", "./a.json", "/a.json", "../outside.json", "a\0", "x" * 300]
+    missing = [None, "", "b.json", "folder.json", "a.json/b", "a\0", "x" * 300]
+    missing += ["./a.json", "/a.json", "../outside.json"]
     paths = frame(spark, "path string", [(path,) for path in ["a.json", *missing]])
     assert dict(rows(read_files(str(root), paths), "path", "content")) == {"a.json": "{}", **dict.fromkeys(missing)}
     with pytest.raises(NotADirectoryError):

@@ -14,7 +14,7 @@ from tests.test_collection import DIFFS, FILES, SECOND_PATH, B, contents, rebuil
 
 
 def test_only_commits_that_lose_their_last_link_go_and_nothing_is_copied(spark, store, monkeypatch):
-    links = [("gone", "own"), ("gone", "own"), ("gone", "shared"), ("kept", "shared"), ("kept", "shared"), ("bare", "x")]
+    links = [("gone", "own"), ("kept", "shared")] * 2 + [("gone", "shared"), ("bare", "x")]
     tables = samples.collection(
         spark,
         cve=[{"cve_id": "gone"}, {"cve_id": "kept"}],
