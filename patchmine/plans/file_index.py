@@ -67,7 +67,7 @@ class FileIndex:
             id_ranges=F.collect_set("id_range"),
             depth=F.max(digest_tree.folder_depth()),
         )
-        known = snapshot.search(self.files, KeyFilter("path", id_ranges=extent["id_ranges"]))
+        known = snapshot.search(self.files, KeyFilter("path", id_ranges=extent["id_ranges"])).where(is_cve_file("path"))
         sides = (digest_tree.files_in(side, folders) for side in (known, digests))
         differing = scratch.stage(changes.differing_files(*sides))
         if isinstance(checkout, str):

@@ -116,7 +116,7 @@ def test_an_incremental_collection_follows_the_checkout_and_newly_fetched_texts(
 ):
     # Takes the route of a batch that is too large to broadcast.
     monkeypatch.setattr("patchmine.plans.refresh.MAX_BROADCAST_KEYS", 0)
-    ignored = "cves/cve-2020-0000010.json"
+    ignored = "cves/2020/cve-2020-0000010.json"
     before = collect(store, samples.tree(spark, {**FILES, ignored: record(10, C)}), texts)
     files = {**FILES, path(1): record(11, A), path(6): record(6, D)}
     del files[path(4)]
