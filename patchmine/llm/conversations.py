@@ -84,10 +84,10 @@ def _weight() -> Column:
 
 
 def _repair_whole(rows: DataFrame, editor: Editor) -> DataFrame:
-    blocks = _gather(rows.withColumns({"block": F.lit(0).cast("long"), "seen": F.lit(False)}))
+    blocks, zero = _gather(rows.withColumn("seen", F.lit(False)), ["conversation"]), F.lit(0).cast("long")
     ends = {"kinds": F.concat("kinds", F.lit(END)), "entered": F.lit(START), "left": F.lit(START)}
     solved = blocks.withColumns(ends).withColumn("repair", _repair(editor))
-    return _apply(solved.withColumns({"whole": F.lit(True), "first_turn": F.lit(0).cast("long")}))
+    return _apply(solved.withColumns({"block": zero, "whole": F.lit(True), "first_turn": zero}))
 
 
 def _cut(scratch: Scratch, rows: DataFrame, block_bytes: int) -> DataFrame:
@@ -116,14 +116,14 @@ def _cut(scratch: Scratch, rows: DataFrame, block_bytes: int) -> DataFrame:
     return join_groups(hashed, *recurring, key, "rows", "left").select(*cut.columns, seen)
 
 
-def _gather(rows: DataFrame) -> DataFrame:
+def _gather(rows: DataFrame, block: list[str]) -> DataFrame:
     """Each block with its ordered ``rows``, their ``kinds``, and the counts that need no look beyond it."""
-    repeats = F.row_number().over(Window.partitionBy(*_BLOCK, "role", "text").orderBy("turn")) > 1
+    repeats = F.row_number().over(Window.partitionBy(*block, "role", "text").orderBy("turn")) > 1
     trimmed = F.rtrim("text", F.lit(" \t\n\v\f\r"))
     complete = trimmed.endswith(".") | trimmed.endswith("!") | trimmed.endswith("?")
     fault = F.when(trimmed == "", "blank").when(F.col("seen"), "duplicate").when(~complete, "truncated")
-    examined = rows.repartition(*_BLOCK).withColumn("seen", F.col("seen") | repeats).withColumn("fault", fault)
-    blocks = examined.groupBy(_BLOCK).agg(
+    examined = rows.repartition(*block).withColumn("seen", F.col("seen") | repeats).withColumn("fault", fault)
+    blocks = examined.groupBy(block).agg(
         F.sort_array(F.collect_list(F.struct(*_ORDER, "seen", "fault"))).alias("rows"),
         *(F.count_if(F.col("fault") == name).alias(name) for name in FAULTS),
     )
@@ -161,7 +161,7 @@ def _repair_in_blocks(scratch: Scratch, rows: DataFrame, editor: Editor) -> Data
     def edge_row(place: int) -> Column:
         return F.element_at("rows", place).dropFields("text")
 
-    blocks, along = scratch.stage(_gather(rows)), Window.partitionBy("conversation").orderBy("block")
+    blocks, along = scratch.stage(_gather(rows, _BLOCK)), Window.partitionBy("conversation").orderBy("block")
     passages = blocks.select(*_BLOCK, passage("kinds").alias("passage"))
     schema = blocks.select(_BLOCK).schema.add("entered", "long").add("left", "long").add("ending", "string")
     states = passages.groupBy("conversation").applyInArrow(lambda table: _cross_cuts(table, editor), schema)

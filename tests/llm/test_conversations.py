@@ -117,3 +117,8 @@ def test_a_very_long_text_an_empty_table_and_free_edits(spark):
     assert summarise_repairs(repair_conversations(table(spark, []))).count() == 0
     with pytest.raises(ValueError, match="cost"):
         Editor(insert=0)
+
+
+def test_short_conversations_are_shuffled_once(spark, capsys):
+    summarise_repairs(repair_conversations(table(spark, [(1, 0, "user", "Hi."), (2, 0, "user", "Ho.")]))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
