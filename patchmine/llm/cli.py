@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from patchmine.llm import queries
+from patchmine.llm.context_tree import DEFAULT_DEPTH, MAX_DEPTH
 from patchmine.llm.lines import Delivery, drop_repeated_lines
 from patchmine.session import get_session
 
@@ -19,6 +20,8 @@ COMMANDS = {
     "licenses": queries.license_notices,
     "toxicity": queries.toxicity_scores,
     "language-model": queries.language_model_scores,
+    "train-language-model": queries.trained_context_tree,
+    "score-texts": queries.saved_model_scores,
     "urls": queries.url_verdicts,
     "archives": queries.archived_pages,
     "similar-vectors": queries.similar_vector_groups,
@@ -49,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--data", required=True, help="folder with documents.parquet and the other inputs")
         subparser.add_argument("--output", required=True, help="new folder for the result")
     subparsers.choices["urls"].add_argument("--examples", help="Parquet table of url and blocked to learn from")
+    training, scoring = subparsers.choices["train-language-model"], subparsers.choices["score-texts"]
+    training.add_argument("--depth", type=int, default=DEFAULT_DEPTH, help=f"bytes of context, up to {MAX_DEPTH}")
+    scoring.add_argument("--model", required=True, help="folder that train-language-model wrote")
     delivery = subparsers.choices["delivery"]
     delivery.add_argument("--index", required=True, help="folder of the line index, made by the first delivery")
     delivery.add_argument("--name", required=True, help="name of this delivery, by which a rerun is recognised")

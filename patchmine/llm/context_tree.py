@@ -5,63 +5,122 @@ each node of which makes a Krichevsky-Trofimov estimate from its counts. A node'
 its own and the product of its children's, which mixes all depths by how well each explains the training texts.
 
 Those probabilities depend on counts and not on order. So the corpus is reduced to counts of grams, a byte with its
-context, and each gram gets the code length that a sequential coder would give it after reading all training texts.
-Subtrees below two bytes of context are weighted by the executors, and only the two levels above them, at most
-65,535 nodes, in one place.
+context. Weighted probabilities then climb from the leaves with one shuffle per level, and to score texts the mixture
+descends in the same way. It gives each of their grams, known or not, the code length that a sequential coder would give
+it after reading all training texts.
 
-A gram is the little-endian integer of its bytes. A node is its decision (1 to 255) followed by its context, the latest
-byte first, so dropping a node's last byte gives its parent.
+A shuffle gathers families: the grams whose contexts differ only in the oldest byte. A family has at most 256 * 256 of
+them, whatever the corpus and the depth. A gram's ``key`` is the little-endian integer of its bytes, so dropping the
+lowest byte gives the gram one level up.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchmine.llm.key_tables import KeyTable, count_keys, sum_over_keys
-from patchmine.llm.words import borders_of, eight_bytes, ranges, text_bytes
+from patchmine.llm.words import borders_of, eight_bytes, ranges, run_starts, text_bytes
+from patchmine.operators.frames import union_by_name
 from patchmine.sources.scratch import Scratch
 
-# One task weights a whole subtree. At the greatest depth that is at most 256 ** 3 grams, whatever the corpus.
-SUBTREE_DEPTH, MAX_DEPTH = 2, 4
+# A gram of the greatest depth has seven bytes, the most that fit a key.
+DEFAULT_DEPTH, MAX_DEPTH = 4, 6
 
 # No UTF-8 text has this byte. It is the context before a text, and the symbol that ends one.
 _BOUNDARY = b"\xff"
 
+_LOG_GAMMA_OF_HALVES = np.array([math.lgamma(halves / 2) for halves in range(1, 201)])
 
-def train_context_tree(documents: DataFrame, trains: Column, depth: int = MAX_DEPTH) -> KeyTable:
-    """The code length in ``bits`` of every gram of ``documents``, learned from the rows where ``trains`` holds.
 
-    Texts are read whole, as UTF-8 with A to Z in lower case. A null text is empty. Without training texts, every
-    byte costs eight bits.
+class GramCounts(NamedTuple):
+    """A stored table of each gram's ``key``, how often it is ``seen``, and how often it is ``trained``."""
+
+    rows: DataFrame
+    depth: int
+
+
+@dataclass(frozen=True)
+class ContextTree:
+    """A trained model. Write its ``rows`` anywhere to save it, and give them to ``from_rows`` to get it back.
+
+    A row is a gram with ``level`` bytes of context: its ``key`` and how often it was ``trained``. A gram passes through
+    eight nodes, and a node's counts are sums over the grams that pass through it. So is the log-probability of its
+    children, of which each gram above the leaves holds a part in ``log_split``.
     """
-    if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"the depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH} bytes")
-    spark, grams_of = documents.sparkSession, partial(_grams, depth=depth)
-    with Scratch(spark) as scratch:
-        counts = scratch.stage(count_keys(documents, trains, grams_of))
-        subtree = F.shiftright("key", 8 * (depth - SUBTREE_DEPTH)).bitwiseAND(0xFFFF)
-        grouped = counts.withColumn("subtree", subtree).repartition("subtree").sortWithinPartitions("subtree")
-        sums = "ones double, total double, log_split double"
-        roots = grouped.mapInArrow(partial(_summarise_subtrees, depth=depth), f"node long, {sums}")
-        top = roots.groupBy("node").sum("ones", "total", "log_split").toArrow().sort_by("node")
-        mixture = _weigh_top(*(column.to_numpy() for column in top.columns))
-        coded = grouped.mapInArrow(partial(_code_grams, depth=depth, top=mixture), "key long, seen long, bits double")
-        return KeyTable(grams_of, "n_bytes", Scratch(spark).stage(coded), ("bits",))
-
-
-def code_lengths(documents: DataFrame, tree: KeyTable, *other_models: KeyTable) -> DataFrame:
+
+    rows: DataFrame
+    depth: int
+
+    @classmethod
+    def train(cls, grams: GramCounts) -> Self:
+        """Weigh all levels. Without trained grams, every byte will cost eight bits."""
+        scratch, columns = Scratch(grams.rows.sparkSession), "key long, trained long, log_split array<double>"
+        leaves = grams.rows.where("trained > 0").select("key", "trained")
+        levels = {grams.depth: leaves.withColumn("log_split", F.lit(None).cast("array<double>"))}
+        for level in range(grams.depth, 0, -1):
+            climb = partial(_climb, are_leaves=level == grams.depth)
+            levels[level - 1] = scratch.stage(_in_families(_placed(levels[level], level)).mapInArrow(climb, columns))
+        rows = union_by_name([table.withColumn("level", F.lit(level)) for level, table in levels.items()])
+        return cls(rows, grams.depth)
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame) -> Self:
+        return cls(rows, rows.agg(F.max("level")).first()[0] or 1)
+
+    def price(self, grams: GramCounts) -> KeyTable:
+        """The code length in ``bits`` of each counted gram. One with an unknown context is priced by shorter ones."""
+        if grams.depth != self.depth:
+            raise ValueError(f"the tree has depth {self.depth}, but the grams were counted with {grams.depth}")
+        wanted, above = {self.depth: grams.rows.select("key", "seen")}, []
+        for level in range(self.depth, 0, -1):
+            shorter = F.shiftright("key", 8).alias("key")
+            wanted[level - 1] = wanted[level].groupBy(shorter).agg(F.sum("seen").alias("seen"))
+
+        def families(level: int) -> DataFrame:
+            known = self.rows.where(F.col("level") == level).select("key", "trained", "log_split")
+            return _in_families(_placed(known, level), _placed(wanted[level], level), *above)
+
+        for level in range(self.depth):
+            mixtures = families(level).mapInArrow(_descend, "key long, mixed array<double>, share array<double>")
+            above = [mixtures.withColumn("place", F.shiftleft(F.col("key") % 256**level, 16))]
+        priced = families(self.depth).mapInArrow(_price_leaves, "key long, seen long, bits double")
+        rows = Scratch(priced.sparkSession).stage(priced)
+        return KeyTable(partial(_grams, depth=self.depth), "n_bytes", rows, ("bits",))
+
+
+def count_grams(documents: DataFrame, trains: Column | bool = True, depth: int = DEFAULT_DEPTH) -> GramCounts:
+    """The grams of all documents, of which those in the rows where ``trains`` holds also count as trained.
+
+    Texts are read whole, as UTF-8 with A to Z in lower case. A null text is empty, and a repeated row counts again.
+    """
+    if not 1 <= depth <= MAX_DEPTH:
+        raise ValueError(f"the depth must be from 1 to {MAX_DEPTH} bytes")
+    counts = count_keys(documents, F.lit(trains), partial(_grams, depth=depth))
+    return GramCounts(Scratch(documents.sparkSession).stage(counts), depth)
+
+
+def code_lengths(documents: DataFrame, prices: KeyTable, *other_models: KeyTable) -> DataFrame:
     """``doc_id``, ``n_bytes`` with one for the end, ``bits`` and ``bits_per_byte`` of each whole text.
 
-    ``other_models`` add their columns in the same pass. Every input row gives one row, whatever its id, and other
-    columns are ignored.
+    ``prices`` are those of the grams of these documents, and ``other_models`` add their columns in the same pass. Every
+    input row gives one row, whatever its id. Other columns are ignored, and an empty table gives an empty one.
     """
-    return sum_over_keys(documents, tree, *other_models).withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
+    lengths = sum_over_keys(documents, prices, *other_models)
+    return lengths.withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
+
+
+def score_texts(documents: DataFrame, tree: ContextTree) -> DataFrame:
+    """``code_lengths`` of any documents, whether or not the tree has met them."""
+    return code_lengths(documents, tree.price(count_grams(documents, trains=False, depth=tree.depth)))
 
 
 def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,98 +132,109 @@ def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(grams, past_the_end).view(np.int64), borders_of(lengths + 1)
 
 
-@dataclass(frozen=True)
-class _Level:
-    """Nodes of one depth: their counts, weighted log-probability, and the ``trust`` put in their own estimate."""
+def _placed(grams: DataFrame, level: int) -> DataFrame:
+    """Add ``place``: the context, latest byte first, and then the symbol. In that order a node's grams are adjacent."""
+    return grams.withColumn("place", F.shiftleft(F.col("key") % 256**level, 8) + F.shiftright("key", 8 * level))
 
-    nodes: np.ndarray
-    ones: np.ndarray
-    total: np.ndarray
-    log_weighted: np.ndarray
+
+def _in_families(*placed: DataFrame) -> DataFrame:
+    return union_by_name(placed).repartition(F.shiftright("place", 16)).sortWithinPartitions("place")
+
+
+def _whole_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``place`` so that no family is divided."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        families = batch["place"].to_numpy() >> 16
+        last_begins = int(np.searchsorted(families, families[-1]))
+        if last_begins or (held and held[0]["place"][0].as_py() >> 16 != families[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last_begins)])
+            held = []
+        held.append(batch.slice(last_begins))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class _Paths(NamedTuple):
+    """By gram and bit: the ``estimate`` of that bit by the gram's node, and the ``trust`` put in it.
+
+    A node's ``log_weighted`` probability stands at its first gram, and is zero at the others.
+    """
+
+    estimate: np.ndarray
     trust: np.ndarray
+    log_weighted: np.ndarray
 
-    @property
-    def trusted_estimate(self) -> np.ndarray:
-        """What each node adds to the probability of a 1. Deeper nodes share the remaining ``1 - trust``."""
-        return self.trust * (self.ones + 0.5) / (self.total + 1)
 
-    def parents(self) -> tuple["_Level", np.ndarray]:
-        """The level above, and the place of each node's parent in it."""
-        nodes, parent = np.unique(self.nodes >> 8, return_inverse=True)
-        sums = (np.bincount(parent, column) for column in (self.ones, self.total, self.log_weighted))
-        return _weigh(nodes, *sums), parent
+def _weigh(grams: pa.Table, are_leaves: bool) -> _Paths:
+    """Weigh the nodes of whole contexts against their children. Leaves have none, and are fully trusted."""
+    places, trained = grams["place"].to_numpy(), grams["trained"].fill_null(0).to_numpy()
+    log_split = _by_bit(grams["log_split"])
+    paths = _Paths(np.empty_like(log_split), np.ones_like(log_split), np.zeros_like(log_split))
+    for bit in range(8):
+        nodes, is_one = run_starts(places >> (8 - bit)), (places >> (7 - bit)) & 1
+        node = np.repeat(np.arange(len(nodes)), np.diff(nodes, append=len(places)))
+        ones, total = np.add.reduceat(trained * is_one, nodes), np.add.reduceat(trained, nodes)
+        paths.estimate[:, bit] = (np.where(is_one, ones[node], (total - ones)[node]) + 0.5) / (total[node] + 1)
+        log_own = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - _log_gamma(total + 1.0) - math.log(math.pi)
+        if are_leaves:
+            paths.log_weighted[nodes, bit] = log_own
+        else:
+            log_both = np.logaddexp(log_own, np.add.reduceat(log_split[:, bit], nodes))
+            paths.trust[:, bit] = np.exp(log_own - log_both)[node]
+            paths.log_weighted[nodes, bit] = log_both - math.log(2)
+    return paths
+
+
+def _climb(batches: Iterator[pa.RecordBatch], are_leaves: bool) -> Iterator[pa.RecordBatch]:
+    """The rows of the level above: each family adds up to the grams of one context."""
+    for grams in _whole_families(batches):
+        keys, shorter = np.unique(grams["key"].to_numpy() >> 8, return_inverse=True)
+        trained = np.bincount(shorter, grams["trained"].to_numpy()).astype(np.int64)
+        log_split = np.column_stack([np.bincount(shorter, part) for part in _weigh(grams, are_leaves).log_weighted.T])
+        yield pa.record_batch({"key": keys, "trained": trained, "log_split": _as_lists(log_split)})
+
+
+def _mix(batches: Iterator[pa.RecordBatch], are_leaves: bool) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """The wanted grams of a level, and by bit the probability mixed so far and the share left to deeper levels.
+
+    A family comes with its known grams, its wanted ones, and the mixtures of the grams one level up, if there is one.
+    """
+    for rows in _whole_families(batches):
+        grams = rows.filter(pc.or_(rows["trained"].is_valid(), rows["seen"].is_valid()))
+        is_wanted = grams["seen"].is_valid().to_numpy()
+        wanted, mixed, share = grams.select(["key", "seen"]).filter(is_wanted), 0.0, 1.0
+        if "mixed" in rows.column_names:
+            above = rows.filter(rows["mixed"].is_valid())
+            shorter = pd.Index(above["key"].to_numpy()).get_indexer(wanted["key"].to_numpy() >> 8)
+            mixed, share = _by_bit(above["mixed"])[shorter], _by_bit(above["share"])[shorter]
+        estimate, trust, _ = (values[is_wanted] for values in _weigh(grams, are_leaves))
+        yield wanted, mixed + share * trust * estimate, share * (1 - trust)
 
 
-def _weigh(nodes: np.ndarray, ones: np.ndarray, total: np.ndarray, log_split: np.ndarray | None = None) -> _Level:
-    """Weigh nodes against ``log_split``, the sum over their children. Leaves have none."""
-    log_own = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - _log_gamma(total + 1.0) - math.log(math.pi)
-    if log_split is None:
-        return _Level(nodes, ones, total, log_own, np.ones(len(nodes)))
-    log_both = np.logaddexp(log_own, log_split)
-    return _Level(nodes, ones, total, log_both - math.log(2), np.exp(log_own - log_both))
+def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for grams, mixed, share in _mix(batches, are_leaves=False):
+        yield from pa.table({"key": grams["key"], "mixed": _as_lists(mixed), "share": _as_lists(share)}).to_batches()
+
+
+def _price_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for grams, mixed, _ in _mix(batches, are_leaves=True):
+        yield from grams.append_column("bits", pa.array(-np.log2(mixed).sum(axis=1))).to_batches()
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:
     """The log-gamma function of positive multiples of a half: Stirling's series, and a table where that is weak."""
-    small = np.array([math.lgamma(halves / 2) for halves in range(1, 201)])
     series = (values - 0.5) * np.log(values) - values + math.log(2 * math.pi) / 2
     series += (1 / 12 - 1 / (360 * values * values)) / values
-    return np.where(values <= 100, small[np.minimum(2 * values, 200).astype(int) - 1], series)
+    return np.where(values <= 100, _LOG_GAMMA_OF_HALVES[np.minimum(2 * values, 200).astype(int) - 1], series)
 
 
-def _whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by ``subtree`` so that none is divided."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        subtrees = batch["subtree"].to_numpy()
-        last_begins = int(np.searchsorted(subtrees, subtrees[-1]))
-        if last_begins:
-            yield pa.Table.from_batches([*held, batch.slice(0, last_begins)])
-            held = []
-        held.append(batch.slice(last_begins))
-    if held:
-        yield pa.Table.from_batches(held)
+def _by_bit(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of eight numbers as the rows of a matrix, with zeros for a null list."""
+    matrix = np.zeros((len(lists), 8))
+    matrix[lists.is_valid().to_numpy()] = pc.list_flatten(lists).to_numpy().reshape(-1, 8)
+    return matrix
 
 
-def _weigh_subtrees(grams: pa.Table, depth: int) -> Iterator[tuple[_Level, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each bit: the subtrees' roots, and for each gram its root, its bit and its subtree's probability of a 1."""
-    keys, trained = grams["key"].to_numpy(), grams["trained"].to_numpy()
-    symbols, contexts = np.divmod(keys, 256**depth)
-    for known_bits in range(8):
-        decisions, bits = (256 + symbols) >> (8 - known_bits), (symbols >> (7 - known_bits)) & 1
-        leaves, place = np.unique(decisions * 256**depth + contexts, return_inverse=True)
-        level = _weigh(leaves, np.bincount(place, trained * bits), np.bincount(place, trained))
-        one = level.trusted_estimate[place]
-        for _ in range(depth - SUBTREE_DEPTH):
-            level, parent = level.parents()
-            place = parent[place]
-            one = level.trusted_estimate[place] + (1 - level.trust[place]) * one
-        yield level, place, bits, one
-
-
-def _summarise_subtrees(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    for grams in _whole_subtrees(batches):
-        for roots, *_ in _weigh_subtrees(grams, depth):
-            columns = [roots.nodes >> 8, roots.ones, roots.total, roots.log_weighted]
-            yield pa.record_batch(columns, names=["node", "ones", "total", "log_split"])
-
-
-def _weigh_top(*sums: np.ndarray) -> np.ndarray:
-    """By node of depth 1: what it and the root add to the probability of a 1, and the share left to the subtree."""
-    level = _weigh(*sums)
-    roots, root = level.parents()
-    passed_on = 1 - roots.trust[root]
-    mixture = np.zeros((2, 256**2))
-    mixture[0, level.nodes] = roots.trusted_estimate[root] + passed_on * level.trusted_estimate
-    mixture[1, level.nodes] = passed_on * (1 - level.trust)
-    return mixture
-
-
-def _code_grams(batches: Iterator[pa.RecordBatch], depth: int, top: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for grams in _whole_subtrees(batches):
-        length = np.zeros(len(grams))
-        for roots, place, bits, one_below in _weigh_subtrees(grams, depth):
-            added, share = top[:, roots.nodes[place] >> 8]
-            one = added + share * one_below
-            length -= np.log2(np.where(bits, one, 1 - one))
-        yield from grams.select(["key", "seen"]).append_column("bits", pa.array(length)).to_batches()
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(8 * np.arange(len(matrix) + 1), matrix.ravel())

@@ -76,8 +76,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-probability of each document under unigrams and a context tree, with a seventh of them held out."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
     unigrams, train_tokens = train_unigrams(documents, ~held_out)
-    tree = context_tree.train_context_tree(documents, ~held_out)
-    return context_tree.code_lengths(documents, tree, unigrams).select(
+    grams = context_tree.count_grams(documents, ~held_out)
+    prices = context_tree.ContextTree.train(grams).price(grams)
+    return context_tree.code_lengths(documents, prices, unigrams).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -89,6 +90,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trained_context_tree(spark: SparkSession, data_dir: str, depth: int = context_tree.DEFAULT_DEPTH) -> DataFrame:
+    """A language model of all documents, as a table by which other documents can be scored later."""
+    grams = context_tree.count_grams(read_table(spark, data_dir, "documents"), depth=depth)
+    return context_tree.ContextTree.train(grams).rows
+
+
+def saved_model_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    """The bits per byte of each document under a language model that was trained on other documents."""
+    tree = context_tree.ContextTree.from_rows(spark.read.parquet(model))
+    return context_tree.score_texts(read_table(spark, data_dir, "documents"), tree)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return packing_plan(read_table(spark, data_dir, "documents"))

@@ -1,12 +1,15 @@
 import math
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from patchmine.llm.context_tree import code_lengths, train_context_tree
+from patchmine.llm.cli import main
+from patchmine.llm.context_tree import ContextTree, code_lengths, count_grams, score_texts
 from patchmine.llm.key_tables import sum_over_keys
+from patchmine.llm.queries import language_model_scores
 from patchmine.llm.unigrams import train_unigrams
 from tests.helpers import rows, settings
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered, prose, spaced_words
@@ -19,6 +22,11 @@ def trains():
     return F.col("doc_id") % 4 != 1
 
 
+def own_prices(table, depth: int = 4):
+    grams = count_grams(table, trains(), depth)
+    return ContextTree.train(grams).price(grams)
+
+
 class SequentialCoder:
     """Context-tree weighting as it is usually run: bit by bit, with the ratio of own to split probability per node."""
 
@@ -46,17 +54,40 @@ class SequentialCoder:
         return mixed
 
 
-@pytest.mark.parametrize("depth, broadcast_keys", [(2, 0), (3, 10**6), (4, 200)])
-def test_code_lengths_equal_those_of_a_sequential_coder(spark, depth, broadcast_keys):
+def sequential_lengths(training: list, texts: list, depth: int) -> list[float]:
     coder = SequentialCoder(depth)
-    for text in TRAINING:
+    for text in training:
         coder.code(text, learn=True)
+    return [coder.code(text, learn=False) for text in texts]
+
+
+@pytest.mark.parametrize("depth, broadcast_keys", [(2, 0), (3, 10**6), (4, 200), (6, 200)])
+def test_code_lengths_equal_those_of_a_sequential_coder(spark, depth, broadcast_keys):
     table = documents(spark, enumerate(TEXTS))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
-        tree = train_context_tree(table, trains(), depth)
-        coded = rows(sum_over_keys(table, tree, broadcast_keys=broadcast_keys))
+        coded = rows(sum_over_keys(table, own_prices(table, depth), broadcast_keys=broadcast_keys))
     assert [row[1] for row in coded] == [len((text or "").encode()) + 1 for text in TEXTS]
-    assert [row[2] for row in coded] == pytest.approx([coder.code(text, learn=False) for text in TEXTS], rel=1e-9)
+    assert [row[2] for row in coded] == pytest.approx(sequential_lengths(TRAINING, TEXTS, depth), rel=1e-9)
+
+
+def test_a_saved_model_scores_unseen_texts_as_a_sequential_coder_does(spark, tmp_path):
+    unseen = [prose(99, 80), prose(3, 40)[::-1], "\x00ЖЖ ☃ ~~", "", None]
+    old, new, model, scores = (str(tmp_path / name) for name in ("old", "new", "model", "scores"))
+    documents(spark, enumerate(TRAINING)).write.parquet(f"{old}/documents.parquet")
+    documents(spark, enumerate(unseen)).write.parquet(f"{new}/documents.parquet")
+    main(["train-language-model", "--data", old, "--output", model, "--depth", "3"])
+    main(["score-texts", "--data", new, "--output", scores, "--model", model])
+    bits = [bits for _, bits in rows(spark.read.parquet(scores), "doc_id", "bits")]
+    assert bits == pytest.approx(sequential_lengths(TRAINING, unseen, 3), rel=1e-9)
+
+
+def test_the_query_scores_held_out_documents_without_learning_from_them(spark, tmp_path):
+    documents(spark, enumerate(TEXTS)).write.parquet(str(tmp_path / "documents.parquet"))
+    held_out = [zlib.crc32(str(number).encode()) % 7 == 2 for number in range(len(TEXTS))]
+    lengths = sequential_lengths([text for text, out in zip(TEXTS, held_out) if not out], TEXTS, 4)
+    _, flags, scores = zip(*rows(language_model_scores(spark, str(tmp_path)), "doc_id", "held_out", "score"))
+    assert any(held_out) and list(flags) == held_out
+    assert scores == pytest.approx([-bits * math.log10(2) for bits in lengths], rel=1e-9)
 
 
 def test_unigram_scores_equal_plain_counting(spark):
@@ -75,7 +106,7 @@ def test_unigram_scores_equal_plain_counting(spark):
 def test_unseen_prose_is_cheaper_than_junk_and_repeated_rows_stay_apart(spark):
     text = prose(1, 200)
     table = documents(spark, [(0, prose(0, 300_000)), (1, text), (1, text), (None, text), (5, text[::-1])])
-    coded = rows(code_lengths(table, train_context_tree(table, trains())), "doc_id", "bits_per_byte")
+    coded = rows(code_lengths(table, own_prices(table)), "doc_id", "bits_per_byte")
     nameless, _, first, second, junk = (cost for _, cost in coded)
     assert nameless == pytest.approx(first) == second
     assert first < 2 and junk > 6
@@ -83,8 +114,10 @@ def test_unseen_prose_is_cheaper_than_junk_and_repeated_rows_stay_apart(spark):
 
 def test_without_training_a_byte_costs_eight_bits(spark):
     table, empty = documents(spark, [(1, "é")]), documents(spark, [])
-    assert by_id(code_lengths(table, train_context_tree(table, trains())))[1]["bits"] == pytest.approx(24)
-    nothing = train_context_tree(empty, trains())
+    assert by_id(code_lengths(table, own_prices(table)))[1]["bits"] == pytest.approx(24)
+    untrained = ContextTree.from_rows(ContextTree.train(count_grams(empty, depth=2)).rows)
+    assert by_id(score_texts(table, untrained))[1]["bits"] == pytest.approx(24)
+    nothing = own_prices(empty)
     assert code_lengths(empty, nothing, train_unigrams(empty, trains())[0]).count() == 0
     with pytest.raises(PySparkException, match="not counted over these documents"):
         code_lengths(table, nothing).collect()
