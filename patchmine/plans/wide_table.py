@@ -63,10 +63,12 @@ class Layout(NamedTuple):
     columns: list[WideColumn]
     repeated: list[str]
 
-    def extends(self, earlier: "Layout") -> bool:
-        """Whether rows written with the earlier layout are still right, with null in the new columns."""
-        revived = any(column.name in earlier.repeated for column in self.columns)
-        return set(earlier.columns) <= set(self.columns) and not revived
+    def fits_rows_of(self, earlier: "Layout") -> bool:
+        """Whether rows written with the earlier layout are right in the columns that stay, and null in new ones."""
+        names = {*earlier.repeated, *(column.name for column in earlier.columns)}
+        stored = {column.stored_as.lower() for column in earlier.columns}
+        new = set(self.columns) - set(earlier.columns)
+        return not any(column.name in names or column.stored_as.lower() in stored for column in new)
 
 
 def build_wide_table(store: Store, tree: Checkout) -> Snapshot:
@@ -87,7 +89,8 @@ def build_wide_table(store: Store, tree: Checkout) -> Snapshot:
 def refresh_wide_table(store: Store, feed: DataFrame) -> Snapshot:
     """Merge a batch of the change feed, so that the table equals a build from the resulting tree.
 
-    New keys only add columns. The table is rewritten only if a column goes, returns or changes its type.
+    Columns come and go without touching other rows. The table is rewritten only if one returns, or changes its type
+    or its name.
     """
     before = store.snapshot()
     return _merge_files(before, WIDE_INDEX.changes_in_feed(before, feed))
@@ -110,6 +113,17 @@ def collect_wide_paths(store: Store, root: str, paths: DataFrame) -> Snapshot:
     return _merge_files(before, WIDE_INDEX.changes_at_paths(before, root, paths))
 
 
+def withdraw_wide_rows(draft: Draft, ids: DataFrame, scratch: Scratch) -> None:
+    """Take the records with one of the ``cve_id`` out of the wide table, and with them the columns that only they fill.
+
+    Their files stay in the index, so they come back only if those change.
+    """
+    stored = draft.search(FIELDS, KeyFilter.of(ids)).join(ids, "cve_id", "left_semi")
+    former, count = scratch.stage_and_count(stored.select("path", "keys"))
+    if count:
+        _merge_fields(draft, stored.limit(0), former, _read_layout(draft))
+
+
 def wide_column_counts(snapshot: Snapshot) -> DataFrame:
     """``column_name`` and ``filled`` for each column of the written wide table but its ``path``."""
     wide = snapshot.read(WIDE)
@@ -145,17 +159,25 @@ def _merge_files(before: Snapshot, changed: DataFrame) -> Snapshot:
         earlier_layout = background.run(_read_layout, before)
         former = background.run(_former_fields, before, changed.select("path"), scratch)
         WIDE_INDEX.merge(draft, _versions(changed, "former"), background)
-        fields, former = scratch.stage(_record_fields(cve_table(changed))), former.result()
-        paths = former.select("path")
-        draft.merge(FIELDS, fields, paths)
-        layout = _write_layout(draft, before.read(COLUMNS), _name_counts(fields), _name_counts(former, sign=-1))
-        if layout.extends(earlier_layout.result()):
-            draft.merge(WIDE, _widen(fields, layout), paths)
-        else:
-            draft.replace(WIDE, _widen(draft.read(FIELDS), layout))
+        fields = scratch.stage(_record_fields(cve_table(changed)))
+        layout = _merge_fields(draft, fields, former.result(), earlier_layout.result())
     return draft.publish(changed_files=count, columns=len(layout.columns), repeated_names=layout.repeated)
 
 
+def _merge_fields(draft: Draft, fields: DataFrame, former: DataFrame, earlier: Layout) -> Layout:
+    """Replace the ``former`` records by those in ``fields``, in all three tables, and return the new layout."""
+    paths = former.select("path")
+    draft.merge(FIELDS, fields, paths)
+    layout = _write_layout(draft, draft.read(COLUMNS), _name_counts(fields), _name_counts(former, sign=-1))
+    rows = _widen(fields, layout)
+    if layout.fits_rows_of(earlier) and not draft.dropped_among(WIDE, rows.columns):
+        draft.keep_columns(WIDE, rows.columns)
+        draft.merge(WIDE, rows, paths)
+    else:
+        draft.replace(WIDE, _widen(draft.read(FIELDS), layout))
+    return layout
+
+
 def _record_fields(cves: DataFrame) -> DataFrame:
     """Per record: its typed lists, the ``keys`` that it fills or repeats, and its ``values`` as flat JSON."""
     named = with_metric_values(cves.withColumn("leaves", record_leaves("content")))

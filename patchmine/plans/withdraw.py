@@ -10,6 +10,7 @@ from patchmine.operators.frames import as_column
 from patchmine.operators.links import LINK_KEY
 from patchmine.plans import link_counts
 from patchmine.plans.background import Background
+from patchmine.plans.wide_table import WIDE, withdraw_wide_rows
 from patchmine.schemas import CORE_TABLES, CVE, HUNKS, PATCHES, REJECTS, REPOSITORY, TREE_FILES
 from patchmine.sources.key_filters import KeyFilter
 from patchmine.sources.scratch import Scratch
@@ -20,16 +21,18 @@ def withdraw_cves(store: Store, ids: DataFrame | Sequence[str]) -> Snapshot:
     """Delete the rows and links of some CVEs, given as a list or as a table with ``cve_id``.
 
     A commit that thereby loses its last link loses its files and hunks. Everything else stays as it is, and is not
-    copied. The four tables are published together, and the report gives their rows before and after. If no id is
-    stored, as when they were withdrawn before, nothing is published.
+    copied. The four tables, and the wide one if the store has it, are published together, and the report gives their
+    rows before and after. If no id is stored, as when they were withdrawn before, nothing is published.
 
     In a collected store, a withdrawn record stays out until its file changes or a full collection runs.
     """
     before = store.snapshot()
-    draft = before.next_draft()
+    draft, tables = before.next_draft(), [*CORE_TABLES, WIDE] if WIDE in before else CORE_TABLES
     with Scratch(store.spark) as scratch, Background(store.spark) as background:
-        shapes = background.run(before.shapes, *CORE_TABLES)
+        shapes = background.run(before.shapes, *tables)
         ids = scratch.stage(as_column(store.spark, "cve_id", ids).distinct())
+        if WIDE in before:
+            background.run(withdraw_wide_rows, draft, ids, scratch)
         near = KeyFilter.of_ids(ids)
         cves, links = (before.search(name, near).join(ids, "cve_id", "left_semi") for name in (CVE, REPOSITORY))
         background.run(_delete_records, draft, cves, scratch)
@@ -40,8 +43,8 @@ def withdraw_cves(store: Store, ids: DataFrame | Sequence[str]) -> Snapshot:
         background.run(link_counts.merge_counts, draft, counts)
         _delete_commits(draft, counts.where("links = 0").select("url"), background)
 
-    earlier, later = shapes.result(), draft.shapes(*CORE_TABLES)
-    report = {name: {"before": earlier[name]["rows"], "after": later[name]["rows"]} for name in CORE_TABLES}
+    earlier, later = shapes.result(), draft.shapes(*tables)
+    report = {name: {"before": earlier[name]["rows"], "after": later[name]["rows"]} for name in tables}
     return replace(before, report=report) if earlier == later else draft.publish(**report)
 
 

@@ -48,6 +48,7 @@ class TableEntry:
 
     The first ``settled`` of the ``folders`` are laid out in partitions and buckets, and hold the table as of its last
     settling, but for their ``retired_files``. Each later folder is flat, and holds the rows and keys of pending merges.
+    Files may still hold the ``dropped_columns``, which are named in lower case.
     """
 
     schema: dict
@@ -61,6 +62,7 @@ class TableEntry:
     bucket_by: str | None = None
     settled: int = 1
     retired_files: list[str] = field(default_factory=list)
+    dropped_columns: list[str] = field(default_factory=list)
 
     @property
     def levels(self) -> list[str]:
@@ -173,6 +175,11 @@ class Snapshot:
 
         return {name: shape(name) for name in names}
 
+    def dropped_among(self, name: str, columns: Sequence[str]) -> list[str]:
+        """Those of some columns that cannot be merged into a table, because their old values would show again."""
+        dropped = set(self.tables[name].dropped_columns)
+        return [column for column in columns if column.lower() in dropped]
+
     def collection(self) -> Collection:
         return Collection(*[self.read(name) for name in CORE_TABLES])
 
@@ -264,6 +271,14 @@ class Draft(Snapshot):
         if self.folders(name):
             self.merge(name, _no_rows(self.store.spark, keys.schema), keys)
 
+    def keep_columns(self, name: str, columns: Sequence[str]) -> None:
+        """Drop all other columns but the table's keys, without writing a file. Only ``replace`` revives one."""
+        entry = self.tables[name]
+        kept, schema = {*columns, *entry.merge_key, *entry.partition_by, entry.bucket_by}, entry.schema
+        dropped = [column["name"].lower() for column in schema["fields"] if column["name"] not in kept]
+        narrow = schema | {"fields": [column for column in schema["fields"] if column["name"] in kept]}
+        self.tables[name] = replace(entry, schema=narrow, dropped_columns=[*entry.dropped_columns, *dropped])
+
     def merge(self, name: str, rows: DataFrame, replaced_keys: DataFrame | None) -> int:
         """Drop the stored rows that match a row of ``replaced_keys``, then add ``rows``.
 
@@ -274,6 +289,8 @@ class Draft(Snapshot):
             return self.replace(name, rows)
         if not entry.folders:
             return self.replace(name, rows, entry.partition_by, entry.bucket_by)
+        if dropped := self.dropped_among(name, rows.columns):
+            raise ValueError(f"columns {dropped} were dropped from {name}; replace the table to bring them back")
         schema = _widened(StructType.fromJson(entry.schema), rows.schema)
         key = entry.merge_key if replaced_keys is None else replaced_keys.columns
         if entry.replaced_keys and key != entry.merge_key:

@@ -106,3 +106,13 @@ def test_settling_on_demand_takes_deleted_rows_out_of_all_files_in_use(spark, st
     draft = store.draft()
     draft.append("cve", cves(spark, "again"))
     assert len(buckets_of(data_files(draft.folders("cve")[0]))) == 6
+
+
+def test_a_dropped_column_costs_no_write_and_cannot_be_merged_back(spark, store):
+    draft = store.draft()
+    draft.replace("cve", cves(spark, "old"), **LAYOUT)
+    files = data_files(store.root)
+    draft.keep_columns("cve", [])
+    assert draft.publish().read("cve").columns == ["cve_id", "id_year"] and data_files(store.root) == files
+    with pytest.raises(ValueError, match="were dropped"):
+        store.draft().append("cve", cves(spark, "new").withColumnRenamed("state", "STATE"))

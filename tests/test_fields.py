@@ -129,3 +129,15 @@ def test_a_refresh_counts_only_the_changed_records_and_gets_the_counts_of_a_buil
     rebuilt = build_wide_table(Store(spark, str(tmp_path / "rebuilt")), samples.tree(spark, {**old, **edits}))
     assert rows(refreshed.read(wide_table.COLUMNS)) == rows(rebuilt.read(wide_table.COLUMNS))
     assert wide_rows(refreshed) == wide_rows(rebuilt) and refreshed.folders(WIDE)[0] == first.folders(WIDE)[0]
+
+
+def test_a_column_goes_without_a_rewrite_and_may_return_with_another_type(spark, store):
+    files = {path(1): record(1, URL, size=1), path(2): record(2, URL, size=2, rare="x")}
+    first = build_wide_table(store, samples.tree(spark, files))
+    with unreadable(data_files(f"{store.root}/{WIDE}")):
+        narrow = refresh_wide_table(store, samples.feed(spark, change(1, path(2), record(2, URL, size=3))))
+    assert sorted(narrow.read(WIDE).columns) == ["cveId", "path", "references", "size"]
+    assert rows(narrow.read(WIDE), "size") == [(1.0,), (3.0,)]
+
+    returned = refresh_wide_table(store, samples.feed(spark, change(2, path(1), record(1, URL, Rare=True))))
+    assert rows(returned.read(WIDE), "path", "Rare", "size") == [(path(1), True, None), (path(2), None, 3.0)]

@@ -5,12 +5,15 @@ from patchmine.plans.collect import collect
 from patchmine.plans.fetch import texts_from_table
 from patchmine.plans.maintenance import adopt_tables
 from patchmine.plans.refresh import refresh_from_feed
+from patchmine.plans.wide_table import COLUMNS, WIDE, build_wide_table, collect_wide_table
 from patchmine.plans.withdraw import withdraw_cves
 from patchmine.schemas import CORE_TABLES, CVE, HUNKS, PATCHES, REPOSITORY, TREE_FOLDERS
+from patchmine.sources.store import Store
 from tests import samples
 from tests.helpers import rows
 from tests.samples import change, cve_id, path, record
 from tests.test_collection import DIFFS, FILES, SECOND_PATH, B, contents, rebuilt
+from tests.test_fields import wide_rows
 
 
 def test_only_commits_that_lose_their_last_link_go_and_nothing_is_copied(spark, store, monkeypatch):
@@ -49,3 +52,15 @@ def test_a_collected_store_equals_one_without_the_records_and_can_still_be_refre
     refreshed = refresh_from_feed(store, samples.feed(spark, change(1, path(3), returning[path(3)])), texts)
     left = {name: text for name, text in FILES.items() if name not in (path(2), path(5), SECOND_PATH)} | returning
     assert contents(refreshed) | {TREE_FOLDERS: None} == rebuilt(spark, tmp_path, left, texts) | {TREE_FOLDERS: None}
+
+
+def test_the_wide_table_loses_the_record_and_its_own_column_without_being_copied(spark, store, tmp_path):
+    files = {path(1): record(1, B, size=1), path(2): record(2, B, size=2, own="x")}
+    adopt_tables(samples.collection(spark, cve=[{"cve_id": cve_id(1)}]).by_name(), store)
+    before = build_wide_table(store, samples.tree(spark, files))
+    after = withdraw_cves(store, [cve_id(2)])
+    assert after.report[WIDE] == {"before": 2, "after": 1} and after.folders(WIDE)[0] == before.folders(WIDE)[0]
+
+    fresh = build_wide_table(Store(spark, str(tmp_path / "fresh")), samples.tree(spark, {path(1): files[path(1)]}))
+    assert wide_rows(after) == wide_rows(fresh) and rows(after.read(COLUMNS)) == rows(fresh.read(COLUMNS))
+    assert collect_wide_table(store, samples.tree(spark, files)).version == after.version
