@@ -24,6 +24,7 @@ from patchmine.plans.withdraw import withdraw_cves
 from patchmine.queries.catalog import all_queries
 from patchmine.schemas import (
     CHANGE_FEED_SCHEMA,
+    COMMIT_TEXT,
     COMMIT_TEXT_SCHEMA,
     CORE_TABLES,
     CVE,
@@ -271,7 +272,7 @@ def _analyze(spark: SparkSession, args: Namespace) -> Snapshot | DataFrame:
 def _lead_times(spark: SparkSession, args: Namespace) -> Snapshot:
     """Measure how long before its publication each CVE was fixed, from commit texts that were fetched earlier."""
     _require_one_source_of_texts(args)
-    texts = spark.read.parquet(args.commit_text) if args.commit_text else _cache(spark, args).read(fetch.COMMIT_TEXT)
+    texts = spark.read.parquet(args.commit_text) if args.commit_text else _cache(spark, args).read(COMMIT_TEXT)
     return _publish(timing.fix_lead_times(Store(spark, args.store).read(CVE), texts), args.output, "fix_lead_times")
 
 

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patchmine.operators.diffs import with_message
-from patchmine.schemas import COMMIT_TEXT_SCHEMA
+from patchmine.schemas import COMMIT_TEXT, COMMIT_TEXT_SCHEMA
+from patchmine.sources.key_filters import KeyFilter
 from patchmine.sources.responses import ResponseSource, decode_responses
 from patchmine.sources.scratch import Scratch
 from patchmine.sources.store import Store
 from patchmine.sources.tables import rows_with_keys
 
-COMMIT_TEXT = "commit_text"
-
 # Takes distinct commit urls and returns ``url``, ``message`` and ``diff`` for those that it knows.
 CommitTexts = Callable[[DataFrame], DataFrame]
 
@@ -26,7 +25,12 @@ def texts_from_table(commit_text: DataFrame) -> CommitTexts:
 
 def texts_from_source(cache: Store, source: ResponseSource, waves: int = 1) -> CommitTexts:
     """Fetch commits on demand. ``cache`` keeps them, and must not be the store that is being collected."""
-    return lambda urls: texts_from_table(fetch_commits(cache, urls, source, waves=waves))(urls)
+
+    def texts(urls: DataFrame) -> DataFrame:
+        cached = fetch_commits(cache, urls, source, waves=waves)
+        return texts_from_table(cached.where(KeyFilter.of(urls).condition()))(urls)
+
+    return texts
 
 
 def fetch_commits(
@@ -48,13 +52,17 @@ def fetch_commits(
     if COMMIT_TEXT not in draft:
         draft.declare(COMMIT_TEXT, StructType.fromDDL(COMMIT_TEXT_SCHEMA))
         draft.publish()
-    stored = draft.read(COMMIT_TEXT).where(F.lit(not anew))
-    done = (stored.where(F.col("error").isNull()) if retry_failed else stored).select("url")
-    if known is not None:
-        done = done.union(known.select("url"))
 
     with Scratch(store.spark) as scratch:
-        pending, count = scratch.stage_and_count(links.select("url").distinct().join(done, "url", "left_anti"))
+        wanted = scratch.stage(links.select("url").distinct())
+        near = KeyFilter.of(wanted)
+        stored = draft.search(COMMIT_TEXT, near).where(F.lit(not anew))
+        done = (stored.where(F.col("error").isNull()) if retry_failed else stored).select("url")
+        if known is not None:
+            done = done.union(known.select("url").where(near.condition()))
+        # An anti join cannot broadcast its left side, so alone it would shuffle every stored url for a few new ones.
+        done = done.join(wanted, "url", "left_semi")
+        pending, count = scratch.stage_and_count(wanted.join(done, "url", "left_anti"))
         waves = min(waves, count)
         for wave in range(waves):
             urls = pending.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave)

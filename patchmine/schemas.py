@@ -14,6 +14,7 @@ REJECTS = "rejects"
 TREE_FILES = "tree_files"
 TREE_FOLDERS = "tree_folders"
 COMMIT_LINKS = "commit_links"
+COMMIT_TEXT = "commit_text"
 PRODUCT_INDEX = "product_index"
 
 # The columns by which stored rows are looked up.
@@ -23,6 +24,7 @@ LOOKUP_COLUMNS = {
     REPOSITORY: ("cve_id", "url"),
     PATCHES: ("url",),
     COMMIT_LINKS: ("url",),
+    COMMIT_TEXT: ("url",),
     REJECTS: ("item",),
     PRODUCT_INDEX: ("product",),
 }

@@ -11,10 +11,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from patchmine.plans.fetch import fetch_commits, texts_from_source
-from patchmine.schemas import INPUT_SCHEMAS
+from patchmine.schemas import COMMIT_TEXT, INPUT_SCHEMAS
 from patchmine.sources.request_budget import Clock, HostThrottled, asked_pause
 from patchmine.sources.responses import LiveResponses, RecordedResponses, decode_responses
-from tests.helpers import frame, rows
+from patchmine.sources.store import save_table
+from tests.helpers import frame, plan_metrics, rows, settings
 from tests.samples import START
 
 
@@ -184,3 +185,16 @@ def test_a_throttled_host_loses_no_commit_even_if_it_outlasts_the_job(spark, sto
         fetch_commits(store, commits, throttled_for_an_hour(patience_seconds=60))
     fetched = fetch_commits(store, commits, throttled_for_an_hour(patience_seconds=7200))
     assert rows(fetched, "diff", "patch", "error") == [("text", "text", None)] * 6
+
+
+def test_a_few_commits_are_found_without_reading_the_rest_of_the_cache(spark, store):
+    columns = ("md5(string(id)) AS url", "string(id) AS diff", "'' AS patch", "string(NULL) AS error")
+    cached = spark.range(0, 8_000, numPartitions=8).selectExpr(*columns)
+    save_table(store, COMMIT_TEXT, cached)
+    (url,) = cached.where("diff = '4321'").select("url").first()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        texts = texts_from_source(store, recording(spark, ("new.diff", 200, None, b"d", 0)))
+        found = texts(urls(spark, url, "new")).select("url", "diff")
+        assert dict(found.collect()) == {url: "4321", "new": "d"}
+        assert sum(plan_metrics(found, "Scan parquet", "numOutputRows")) <= 1_001
+    assert store.snapshot().report["fetched"] == 1
