@@ -22,19 +22,24 @@ def create_project_ranking(store: Store, tree: DataFrame, k: int = 10) -> None:
     """Rank the projects of a tree, in a store of its own that holds no more than linking needs."""
     draft = store.draft()
     write_record_tables(draft, tree, "path", "cve_id", "reference_urls")
-    _write_ranking(draft, draft.read(REPOSITORY).select("repo", F.lit(1).alias("links")), k)
+    draft.replace(PROJECT_LINKS, draft.read(REPOSITORY).groupBy("repo").agg(F.count("*").alias("links")))
+    _write_ranking(draft, k)
     draft.publish()
 
 
 def update_project_ranking(store: Store, changes: DataFrame, k: int = 10) -> None:
-    """Apply a batch of changes: the links that move adjust the counts, and no other link is recounted."""
+    """Apply a batch of changes. Only the projects whose number of links changes are shuffled and written."""
     draft = store.draft()
     with Scratch(store.spark) as scratch, Background(store.spark) as background:
         records, count = scratch.stage_and_count(examine_files(TREE_INDEX.changes_in_feed(draft, changes)))
         if not count:
             return
         moves = merge_records(draft, records, count, scratch, background)
-        _write_ranking(draft, draft.read(PROJECT_LINKS).union(moves.select("repo", "links")), k)
+        gains = scratch.stage(_totals(moves).where("links != 0"))
+        projects = gains.select("repo")
+        earlier = draft.read(PROJECT_LINKS).join(projects, "repo", "left_semi")
+        draft.merge(PROJECT_LINKS, _totals(earlier.union(gains)).where("links > 0"), projects)
+        _write_ranking(draft, k)
     draft.publish(changed_files=count)
 
 
@@ -45,7 +50,9 @@ def start_project_ranking(
     return for_each_batch(feed, lambda batch: update_project_ranking(store, batch, k), checkpoint, interval)
 
 
-def _write_ranking(draft: Draft, link_counts: DataFrame, k: int) -> None:
-    totals = link_counts.groupBy("repo").agg(F.sum("links").alias("links"))
-    draft.replace(PROJECT_LINKS, totals.where(F.col("links") > 0))
+def _totals(link_counts: DataFrame) -> DataFrame:
+    return link_counts.groupBy("repo").agg(F.sum("links").alias("links"))
+
+
+def _write_ranking(draft: Draft, k: int) -> None:
     draft.replace(PROJECT_RANKING, with_share(top_k(draft.read(PROJECT_LINKS), "links", "repo", k), "links"))

@@ -86,3 +86,16 @@ def test_the_ranking_forgets_removed_links_and_ignores_late_edits(spark, store,
     batch = samples.feed(spark, change(4, path(1), record(1, old)), change(6, path(2), None))
     final = deliver(project_ranking.start_project_ranking, batch)
     assert rows(final.read(project_ranking.PROJECT_RANKING)) == [(1, "https://github.com.example/acme/new", 1, 100.0)]
+
+
+def test_a_batch_writes_only_the_counts_that_it_changes(spark, store):
+    files = {path(number): record(number, commit_url("a", f"acme/p{number}")) for number in range(20)}
+    project_ranking.create_project_ranking(store, samples.tree(spark, files))
+    moved, retitled = record(1, commit_url("a", "acme/p2")), record(3, commit_url("a", "acme/p3"), title="t")
+    batch = samples.feed(spark, change(1, path(1), moved), change(2, path(3), retitled))
+    project_ranking.update_project_ranking(store, batch, k=1)
+    after = store.snapshot()
+    written = spark.read.parquet(after.folders(project_ranking.PROJECT_LINKS)[-1])
+    assert {repo.rpartition("/")[2] for (repo,) in rows(written, "repo")} == {"p1", "p2"}
+    assert after.read(project_ranking.PROJECT_LINKS).count() == 19
+    assert rows(after.read(project_ranking.PROJECT_RANKING)) == [(1, "https://github.com.example/acme/p2", 2, 100.0)]
