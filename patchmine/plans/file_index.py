@@ -37,10 +37,7 @@ class FileIndex:
 
     def merge(self, draft: Draft, files: DataFrame, background: Background) -> None:
         """Record a stored table of changed files. Their ``former`` digests are taken out of those of their folders."""
-        terms = folder_terms(files).union(folder_terms(files.select("path", "former.digest")))
-        touched = terms.select(FOLDER_KEY).distinct()
-        stored = draft.read(self.folders).join(touched, FOLDER_KEY, "left_semi")
-        background.run(draft.merge, self.folders, folder_digests(stored, terms), touched)
+        background.run(self._merge_folders, draft, files)
         background.run(draft.merge, self.files, files.drop("former"), files.select("path"))
 
     def changes_in_feed(self, snapshot: Snapshot, feed: DataFrame) -> DataFrame:
@@ -76,5 +73,11 @@ class FileIndex:
             changed = changes.with_contents(differing, tree.where(digest_tree.could_lie_in(folders, extent["depth"])))
         return changed.select("path", "former.seq", "content", "former")
 
+    def _merge_folders(self, draft: Draft, files: DataFrame) -> None:
+        terms = folder_terms(files).union(folder_terms(files.select("path", "former.digest")))
+        touched = terms.select(FOLDER_KEY).distinct()
+        stored = draft.read(self.folders).join(touched, FOLDER_KEY, "left_semi")
+        draft.merge(self.folders, folder_digests(stored, terms), touched)
+
     def _known(self, snapshot: Snapshot, paths: DataFrame) -> DataFrame:
         return snapshot.search(self.files, KeyFilter.of_ids(paths)).join(paths.distinct(), "path", "left_semi")

@@ -96,13 +96,13 @@ def merge_records(
     ids = records.select(F.explode(F.array("cve_id", "former.cve_id")).alias("cve_id")).dropna().distinct()
     affected = KeyFilter.of_ids(ids)
     ids = F.broadcast(ids) if 2 * record_count <= MAX_BROADCAST_KEYS else scratch.stage(ids)
-    stored, stored_links = draft.search(CVE, affected), draft.search(REPOSITORY, affected)
+    stored_links, stored = background.run(draft.search, REPOSITORY, affected), draft.search(CVE, affected)
     paths, incoming = records.select("path"), cve_rows(records).select(*stored.columns)
     background.run(draft.merge, CVE, incoming, records.where("former.status = 'ok'").select("path"))
 
     # An id may lie under several paths, so its links are rebuilt from its unchanged rows too.
     current = stored.join(ids, "cve_id", "left_semi").join(paths, "path", "left_anti").unionByName(incoming)
-    gone = stored_links.join(ids, "cve_id", "left_semi").withColumn("links", F.lit(-1))
+    gone = stored_links.result().join(ids, "cve_id", "left_semi").withColumn("links", F.lit(-1))
     moves = scratch.stage(gone.unionByName(repository_table(current).withColumn("links", F.lit(1))))
     new_links, old_keys = moves.where("links > 0").drop("links"), moves.where("links < 0").select(*LINK_KEY)
     background.run(draft.merge, REPOSITORY, new_links, old_keys)

@@ -1,5 +1,6 @@
 """Small summaries of a batch's keys, by which a scan skips the parts of a table that cannot hold any of them."""
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from patchmine.functions.identifiers import id_range
 # More keys than this would be found in nearly every row group of the buckets that they fall in.
 MAX_LISTED_KEYS = 1_000
 
+_PLAIN_TEXT = re.compile(r"[\w./:-]*", re.ASCII)
+
 
 @dataclass(frozen=True)
 class KeyFilter:
@@ -34,11 +37,11 @@ class KeyFilter:
     def of_ids(cls, keys: DataFrame) -> "KeyFilter":
         """``of`` for CVE ids or record paths. Their ranges are always listed, since a year has few of those."""
         (column,) = keys.columns
-        ranged = keys.dropna().withColumn("id_range", id_range(column))
-        first = ranged.distinct().limit(MAX_LISTED_KEYS + 1).toArrow()
-        if len(first) <= MAX_LISTED_KEYS:
-            return cls(column, first[column].to_pylist(), first["id_range"].unique().to_pylist())
-        return cls(column, None, ranged.select("id_range").distinct().toArrow()["id_range"].to_pylist())
+        first = keys.dropna().distinct().limit(MAX_LISTED_KEYS + 1)
+        ranges = keys.dropna().select(id_range(column).alias("id_range")).distinct()
+        found = first.unionByName(ranges, allowMissingColumns=True).toArrow()
+        values, id_ranges = (part.drop_null().to_pylist() for part in found.columns)
+        return cls(column, values if len(values) <= MAX_LISTED_KEYS else None, id_ranges)
 
     def condition(self) -> Column:
         """A test of the column that Parquet answers for whole row groups, from their statistics and Bloom filters."""
@@ -47,5 +50,12 @@ class KeyFilter:
 
 def is_among(expression: str, values: Iterable[str | int]) -> Column:
     """``isin`` for long lists. It is one SQL text, because a call into the JVM for each value takes far longer."""
-    literals = [f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}" for value in values]
-    return F.expr(f"{expression} IN ({', '.join(literals)})") if literals else F.lit(False)
+    literals = ", ".join(map(_literal, values))
+    return F.expr(f"{expression} IN ({literals})") if literals else F.lit(False)
+
+
+def _literal(value: str | int) -> str:
+    """Text that a session's parser settings could read in another way is given by its bytes, which plans slower."""
+    if not isinstance(value, str):
+        return f"{value:d}"
+    return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"

@@ -28,6 +28,7 @@ from patchmine.schemas import CORE_TABLES, LOOKUP_COLUMNS, Collection
 from patchmine.sources.filesystem import FileSystem
 from patchmine.sources.key_filters import KeyFilter, is_among
 from patchmine.sources.scratch import write_observed
+from patchmine.sources.tables import gather_by_folder
 
 logger = logging.getLogger(__name__)
 
@@ -375,8 +376,7 @@ class Draft(Snapshot):
     def _write_laid_out(self, name: str, entry: TableEntry, rows: DataFrame) -> dict[str, int]:
         """Write a settled folder, and return it with its number of rows unless it has none."""
         if entry.bucket_by:
-            # Rebalancing gives a bucket few files, and still splits one that is too large for a task.
-            rows = rows.withColumn(_BUCKET, id_range(entry.bucket_by)).hint("rebalance", *entry.levels)
+            rows = gather_by_folder(rows.withColumn(_BUCKET, id_range(entry.bucket_by)), entry.levels)
         folder, written = self._write(name, rows, *entry.levels)
         return {folder: written["rows"]} if written["rows"] else {}
 

@@ -12,7 +12,7 @@ STORED_INPUTS = ("stored_cve", "stored_repository", "stored_patches", "stored_hu
 
 _FEW_FILES = 16
 _MAX_FILES_TO_NAME = 5_000
-_MIN_BYTES_PER_TASK = 2 << 20
+_MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK = 2 << 20, 32 << 20
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,6 +49,18 @@ def spread_over_cores(table: DataFrame) -> DataFrame:
     return table.repartition(tasks) if 2 * len(sizes) < tasks else table
 
 
+def gather_by_folder(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Shuffle rows for a write that is partitioned by ``levels``, so that each folder gets few files.
+
+    Rebalancing splits a folder that is too large for a task. But it gives all of a small table to one task, which then
+    opens and commits the files one after another. So the folders of such a table are dealt over the cores instead.
+    """
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimated_bytes > _MAX_BYTES_PER_TASK:
+        return rows.hint("rebalance", *levels)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *levels)
+
+
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of the distinct ``keys``, without reading the wide columns of other files.
 

@@ -9,9 +9,10 @@ import pytest
 from patchmine.functions.identifiers import id_range
 from patchmine.plans.maintenance import settle_store
 from patchmine.sources import store as store_module
+from patchmine.sources import tables
 from patchmine.sources.key_filters import KeyFilter
 from patchmine.sources.store import Store
-from tests.helpers import data_files, evaluate, frame, rows, unreadable
+from tests.helpers import data_files, evaluate, frame, rows, settings, unreadable
 
 LAYOUT = {"partition_by": ["id_year"], "bucket_by": "cve_id"}
 
@@ -116,3 +117,27 @@ def test_a_dropped_column_costs_no_write_and_cannot_be_merged_back(spark, store)
     assert draft.publish().read("cve").columns == ["cve_id", "id_year"] and data_files(store.root) == files
     with pytest.raises(ValueError, match="were dropped"):
         store.draft().append("cve", cves(spark, "new").withColumnRenamed("state", "STATE"))
+
+
+def test_small_buckets_are_written_side_by_side_and_a_large_one_is_split(spark, store, monkeypatch):
+    draft = store.draft()
+    draft.replace("small", cves(spark, "old"), **LAYOUT)
+    files = data_files(draft.folders("small")[0])
+    writing_tasks = {file.name.split("-")[1] for file in files}
+    assert len(files) == 6 and len(writing_tasks) >= min(spark.sparkContext.defaultParallelism, 2)
+
+    monkeypatch.setattr(tables, "_MAX_BYTES_PER_TASK", 1_000)
+    one_bucket = spark.range(0, 20_000, numPartitions=8).selectExpr("concat('CVE-2020-', id) AS cve_id")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}):
+        draft.replace("large", one_bucket, bucket_by="cve_id")
+    files = data_files(draft.folders("large")[0])
+    assert len(files) > 1 and buckets_of(files) == {"2020000"}
+
+
+def test_a_filter_finds_keys_that_look_like_sql(spark):
+    keys = ["CVE-2020-0001", "", "it's", "a\\b", "${env:HOME}", "é", "a\n", "--", "https://host.example/a_b"]
+    table = frame(spark, "key string", zip([*keys, "other", None]))
+    found = KeyFilter.of_ids(frame(spark, "key string", zip([*keys, *keys, None])))
+    assert sorted(found.values) == sorted(keys) and sorted(found.id_ranges) == [0, 2020000]
+    assert rows(table.where(found.condition())) == sorted(zip(keys))
+    assert KeyFilter.of_ids(table.limit(0)) == KeyFilter("key", [], [])
