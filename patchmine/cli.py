@@ -18,6 +18,7 @@ from patchmine.operators.frames import table_shapes
 from patchmine.operators.links import repository_table
 from patchmine.plans import combine, exports, fetch, history, maintenance, products, wide_table
 from patchmine.plans.collect import MODES, collect, collect_changed_paths
+from patchmine.plans.reconcile import reconcile
 from patchmine.plans.refresh import refetch_rejected, refresh_from_feed
 from patchmine.plans.report import HEADLINES, write_report
 from patchmine.plans.withdraw import withdraw_cves
@@ -365,6 +366,12 @@ def _settle(spark: SparkSession, args: Namespace) -> Snapshot:
     return maintenance.settle_store(Store(spark, args.store))
 
 
+@_command("reconcile", "--store", *_TEXTS)
+def _reconcile(spark: SparkSession, args: Namespace) -> Snapshot:
+    """Make the other tables follow from the cve table again, writing only the keys that differ."""
+    return reconcile(Store(spark, args.store), _texts(spark, args))
+
+
 @_command("compact", "--store", "--output")
 def _compact(spark: SparkSession, args: Namespace) -> Snapshot:
     """Publish the four tables without repeats and without rows that nothing refers to."""

@@ -9,8 +9,9 @@ from patchmine.operators.frames import count_by_source, union_by_name
 from patchmine.operators.links import repository_table
 from patchmine.operators.skew import salted_join
 from patchmine.plans import combine
-from patchmine.plans.collect import collect
+from patchmine.plans.collect import collect, collect_cves
 from patchmine.plans.fetch import CommitTexts, fetch_commits, texts_from_table
+from patchmine.plans.reconcile import reconcile
 from patchmine.plans.refresh import cve_actions, refetch_rejected, refresh_from_feed
 from patchmine.queries.workspace import new_store, saved
 from patchmine.schemas import HUNKS, PATCHES, REJECTS
@@ -39,6 +40,13 @@ def refresh_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.commit_summary(after.collection())
 
 
+def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild only the cve table of an older store, let the other tables follow it, and give each commit's rows."""
+    store = _collected(spark, data_dir, "raw_cve_prev").store
+    collect_cves(store, load_for_parsing(spark, data_dir, "raw_cve"))
+    return citations.commit_summary(reconcile(store, _texts(spark, data_dir)).collection())
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files added, modified or deleted between the two checkouts."""
     return changes.snapshot_changes(load_table(spark, data_dir, "raw_cve_prev"), load_table(spark, data_dir, "raw_cve"))

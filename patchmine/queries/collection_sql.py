@@ -44,6 +44,10 @@ REFRESH_FROM_CHANGES_SQL = f"""
 WITH {CHANGED_TREE_CTES}, {COLLECTION_CTES}
 SELECT url, count(*) AS links, files, hunks, min(cve_id) AS first_cve_id FROM sized_links GROUP BY ALL"""
 
+RECONCILE_STORE_SQL = f"""
+WITH {CURRENT_TREE_CTES}, {COLLECTION_CTES}
+SELECT url, count(*) AS links, files, hunks, min(cve_id) AS first_cve_id FROM sized_links GROUP BY ALL"""
+
 SNAPSHOT_CHANGES_SQL = f"""
 SELECT path,
     CASE WHEN earlier.content IS NULL THEN 'added' WHEN later.content IS NULL THEN 'deleted' ELSE 'modified'

@@ -125,6 +125,7 @@ def test_a_store_follows_listed_paths_and_gives_up_withdrawn_ids(spark, site, tm
     (tmp_path / "ids").write_text(samples.cve_id(1))
     run(tmp_path, "withdraw --ids {}/ids --store {}/store")
     run(tmp_path, "settle --store {}/store")
+    run(tmp_path, f"reconcile --store {{}}/store --commit-text {site}/texts")
     run(tmp_path, "export-diffs --store {}/store --output {}/diffs")
     exported = Store(spark, f"{tmp_path}/diffs").read("commit_diffs")
     assert rows(exported, "url", "cve_ids", "diff") == [(B, [samples.cve_id(2)], one_file_diff("b.cpp"))]
