@@ -1,8 +1,10 @@
 """Turning documents into pieces of token ids, with a vocabulary file of the ``tokenizers`` library."""
 
 import itertools
+import json
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from patchmine.llm.documents import doc_id, map_slices, text_hash
-from patchmine.llm.words import NON_SPACE, borders_of, find_words, ranges
+from patchmine.llm.words import NON_SPACE, Words, borders_of, find_words, ranges, text_bytes
 
 PIECE_COLUMNS = "doc_id long, text_hash long, piece int, start long, length long, ids binary"
 
@@ -21,8 +24,22 @@ _WORDS_PER_CALL = 1_000
 # A worker remembers this much of the words that it meets first, which include all frequent ones.
 _LEXICON_BYTES = 24 << 20
 
+# A mark after a letter starts a word of its own, or each mark would make a new word of every word that it follows.
+# Those left out are usual in special tokens.
+_MARKS = "".join(mark for mark in string.punctuation if mark not in "_|>]")
+_IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
+
 # Has what a tokenizer might treat differently once a text is cut into words.
-_PROBE = "It's 12.5,  A.B., e.g.\tOK?. Née, x\u0301.\n\nThe END,'s  word. "
+_PROBE = "It's 12.5,  A.B., e.g.\tOK?. Née, x\u0301.\n\nThe END,'s  word. (Où; да!) Naß: ναι? "
+
+# Latin, Greek and Cyrillic letters. The dotted capital I is not among them: its lower case ends in no letter.
+_LETTER_RANGES = [range(0x41, 0x130), range(0x131, 0x180), range(0x386, 0x3CF), range(0x400, 0x460)]
+_LETTERS = "".join(filter(str.isalpha, map(chr, itertools.chain(*_LETTER_RANGES))))
+
+# Steps of normalizers and pre-tokenizers, and patterns of such steps, that leave a run of these letters in one piece
+# and treat each letter the same whatever its neighbours. The second pattern is that of the CLIP vocabularies.
+_LETTERWISE_STEPS = {"NFC", "Lowercase", "ByteLevel", "Whitespace", "WhitespaceSplit"}
+_LETTERWISE_PATTERNS = {r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -58,6 +75,25 @@ def _pieces(ids: np.ndarray, totals: np.ndarray, max_tokens: int) -> tuple:
     return owners, numbers, numbers * max_tokens, lengths, contents
 
 
+def _letter_ends() -> np.ndarray:
+    """For any two adjoining bytes of UTF-8, whether the second ends one of ``_LETTERS``."""
+    table = np.zeros((256, 256), bool)
+    for letter in _LETTERS:
+        table[..., *letter.encode()] = True
+    return table
+
+
+def _split_words(texts: pa.Array, letter_ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, cut at white space and between a letter and a mark, and the borders between texts."""
+    data, text_borders = text_bytes(texts)
+    marks = np.flatnonzero(np.frombuffer(data.translate(_IS_MARK), bool))
+    shifted = np.frombuffer(b"  " + data, np.uint8)
+    cuts = np.sort(np.concatenate([text_borders, marks[letter_ends[shifted[marks], shifted[marks + 1]]]]))
+    stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    words = find_words(stretches, NON_SPACE, lower=False)
+    return words.strings(), np.searchsorted(words.starts, text_borders)
+
+
 class _Lexicon:
     """Words with their ids, in flat arrays. A word is looked up by its hash and then compared in full."""
 
@@ -72,7 +108,9 @@ class _Lexicon:
 
     def look_up(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which of some words are known, the adjoining ids of those, and how many each has."""
-        numbers = self._numbers[np.searchsorted(self._hashes, hashes)]
+        # Searches in rising order follow nearly the same path, and so stay in the processor's cache.
+        order, numbers = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        numbers[order] = self._numbers[np.searchsorted(self._hashes, hashes[order])]
         known = pc.equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)
         starts, ends = self._borders[numbers[known]], self._borders[numbers[known] + 1]
         return known, self._ids[ranges(starts, ends - starts)], ends - starts
@@ -86,6 +124,38 @@ class _Lexicon:
         self._words, self._ids = pa.concat_arrays([self._words, words]), np.append(self._ids, ids)
 
 
+def _is_letterwise(step: dict) -> bool:
+    if step["type"] == "Sequence":
+        return all(map(_is_letterwise, step.get("normalizers", []) + step.get("pretokenizers", [])))
+    return step["type"] in _LETTERWISE_STEPS or step.get("pattern", {}).get("Regex") in _LETTERWISE_PATTERNS
+
+
+class _Speller:
+    """Passes words of ``_LETTERS`` to a tokenizer's model, spelt as its normalizer and pre-tokenizer spell each letter.
+
+    Those two steps take nearly as long as the model. If they might look beyond a letter, no word is covered.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._letters, self._spellings, self._model_only = "", {ord(" "): " "}, Tokenizer(tokenizer.model)
+        self._model_only.pre_tokenizer = WhitespaceSplit()
+        steps = normalizer, pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        if all(step is not None and _is_letterwise(json.loads(step.__getstate__())) for step in steps):
+            for letter in _LETTERS:
+                parts = pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(letter))
+                self._spellings[ord(letter)] = "".join(part for part, _ in parts)
+            if self.encode(_LETTERS).tolist() == tokenizer.encode(_LETTERS, add_special_tokens=False).ids:
+                self._letters = _LETTERS
+
+    def covers(self, words: pa.Array) -> np.ndarray:
+        return pc.binary_length(pc.utf8_ltrim(words, self._letters)).to_numpy() == 0
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of covered words with spaces between them."""
+        (encoding,) = self._model_only.encode_batch_fast([text.translate(self._spellings)], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+
 class Encoder:
     """Gives the ids of the library's ``encode`` without added special tokens.
 
@@ -104,9 +174,13 @@ class Encoder:
         self.by_word = bool(suffix)
         if suffix:
             vocabulary = self._tokenizer.get_vocab()
-            self._word_ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
-            ids, _ = self._encode_by_word(pa.array([_PROBE]))
-            self.by_word = np.array_equal(ids, self._encode_each([_PROBE])[0])
+            self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            self._letter_ends, self._speller = _letter_ends(), _Speller(self._tokenizer)
+            added = self._tokenizer.get_added_tokens_decoder().values()
+            probe = _PROBE + " ".join(f"{part} a{part}a" for part in [*_MARKS, *added])
+            ids, _ = self._encode_by_word(pa.array([probe]))
+            self.by_word = np.array_equal(ids, self._encode_each([probe])[0])
 
     def encode(self, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each array of texts, the ids of all its texts and the borders between them."""
@@ -116,40 +190,45 @@ class Encoder:
         return ((ids, borders_of(counts)) for ids, counts in encoded)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # A full stop or comma after a letter is a word of its own, or it would triple the number of distinct words.
-        words = find_words(pc.replace_substring_regex(texts, "([A-Za-z])([.,])", r"\1 \2"), NON_SPACE, lower=False)
-        spelt = words.strings().dictionary_encode()
+        words, borders = _split_words(texts, self._letter_ends)
+        spelt = words.dictionary_encode()
         folded = pc.if_else(pc.utf8_is_alpha(spelt.dictionary), pc.ascii_lower(spelt.dictionary), spelt.dictionary)
-        distinct = folded.dictionary_encode()
-        numbers = distinct.indices.take(spelt.indices).to_numpy()
-        ids, starts, counts = self._encode_vocabulary(distinct.dictionary)
-        return ids[ranges(starts[numbers], counts[numbers])], borders_of(counts[numbers])[words.borders]
+        ids, *stretches = self._encode_vocabulary(folded)
+        starts, counts = (part.take(spelt.indices.to_numpy()) for part in stretches)
+        return ids[ranges(starts, counts)], borders_of(counts)[borders]
 
     def _encode_vocabulary(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of some distinct words, and for each word where its ids start and how many they are."""
-        hashes = find_words(words, NON_SPACE, lower=False).hashes()
+        """The ids of some words, and for each word where its ids start and how many they are."""
+        hashes = _hashes(words)
         known, *remembered = self._lexicon.look_up(words, hashes)
-        encoded = self._encode_words(words.filter(~known))
+        new = words.filter(~known).dictionary_encode()
+        encoded, numbers = self._encode_words(new.dictionary), new.indices.to_numpy()
         if self._lexicon.nbytes < self._lexicon_bytes:
-            self._lexicon.add(words.filter(~known), hashes[~known], *encoded)
+            _, firsts = np.unique(numbers, return_index=True)
+            self._lexicon.add(new.dictionary, hashes[~known][firsts], *encoded)
         ids, counts = map(np.concatenate, zip(remembered, encoded))
-        places = np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known)) - 1
+        places = np.cumsum(known) - 1
+        places[~known] = known.sum() + numbers
         return ids, borders_of(counts)[places], counts[places]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The adjoining ids of some words, and how many each has."""
         only_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        plain, other = np.flatnonzero(only_letters), np.flatnonzero(~only_letters)
-        encoded = [self._encode_plain(words.take(plain)), self._encode_other(words.take(other))]
+        covered = self._speller.covers(words)
+        spelt, plain, other = map(np.flatnonzero, [covered, only_letters & ~covered, ~only_letters & ~covered])
+        encoded = [
+            self._encode_plain(words.take(spelt), self._speller.encode),
+            self._encode_plain(words.take(plain), lambda text: self._encode_each([text])[0]),
+            self._encode_other(words.take(other)),
+        ]
         ids, counts = map(np.concatenate, zip(*encoded))
-        places = np.argsort(np.concatenate([plain, other]))
+        places = np.argsort(np.concatenate([spelt, plain, other]))
         return ids[ranges(borders_of(counts)[places], counts[places])], counts[places]
 
-    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_plain(self, words: pa.Array, encode: Callable[[str], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words of letters many to a call, and tell them apart by their marked ends if each has just one."""
-        calls = [self._encode_each([" ".join(some)])[0] for some in _portions(words)]
-        ids = np.concatenate(calls)
-        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        ids = np.concatenate([encode(" ".join(some)) for some in _portions(words)])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
         return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_other(words)
 
     def _encode_other(self, words: pa.Array) -> tuple[np.ndarray, ...]:
@@ -160,5 +239,13 @@ class Encoder:
         return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """The hash of each word, taken as a text of that one word."""
+    (data, borders), numbers = text_bytes(words), np.arange(len(words) + 1)
+    return Words(data, borders, borders[:-1], borders[1:], numbers, numbers[:-1]).hashes()
+
+
 def _portions(words: pa.Array) -> Iterator[list[str]]:
-    return (words.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(words) or 1, _WORDS_PER_CALL))
+    # ``to_pylist`` makes an Arrow scalar of each word first, which takes ten times as long.
+    strings = words.to_numpy(zero_copy_only=False).tolist()
+    return (strings[start : start + _WORDS_PER_CALL] for start in range(0, len(words) or 1, _WORDS_PER_CALL))

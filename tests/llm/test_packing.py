@@ -2,6 +2,7 @@ import bisect
 import itertools
 import os
 import random
+import string
 import subprocess
 import sys
 from pathlib import Path
@@ -13,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from patchmine.llm.packing import assemble_sequences, pack_pieces
 from patchmine.llm.tokens import Encoder, cut_into_pieces
@@ -68,6 +69,55 @@ def test_remembered_words_never_change_the_ids(lexicon_bytes):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_punctuation_does_not_have_a_known_word_encoded_again(monkeypatch):
+    encoder, tokenizer = Encoder(Path(tokenizer_file()).read_text()), Tokenizer.from_file(tokenizer_file())
+    words, marks = ["word", "Word", "café", "groß", "miał", "λέξη", "слово"], '.,;:!?)"'
+    list(encoder.encode([pa.array([*words, *marks])]))
+
+    passed, encode_words = [], encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda new: passed.extend(new.to_pylist()) or encode_words(new))
+    text = " ".join(word + mark for word in [*words, "new", "New"] for mark in marks)
+    ((ids, _),) = encoder.encode([pa.array([text])])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert passed == ["new"]
+
+
+def test_words_of_common_letters_are_not_normalized_one_by_one(monkeypatch):
+    encoder, tokenizer = Encoder(Path(tokenizer_file()).read_text()), Tokenizer.from_file(tokenizer_file())
+    passed, encode_each = [], encoder._encode_each
+    monkeypatch.setattr(encoder, "_encode_each", lambda texts: passed.extend(texts) or encode_each(texts))
+    text = "Unseen Größenmaß ÉTÉ ΟΔΟΣ Привет 中文 x86"
+    ((ids, _),) = encoder.encode([pa.array([text])])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert " ".join(passed).split() == ["中文", "x86"]
+
+
+def test_a_normalizer_that_looks_beyond_a_letter_is_applied_to_whole_words():
+    tokenizer, text = Tokenizer.from_file(tokenizer_file()), "colours and flavour"
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("our", "or")])
+    encoder = Encoder(tokenizer.to_str())
+    ((ids, _),) = encoder.encode([pa.array([text])])
+    assert encoder.by_word and ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_marks_after_any_character_get_the_ids_of_the_library():
+    encoder, tokenizer = Encoder(Path(tokenizer_file()).read_text()), Tokenizer.from_file(tokenizer_file())
+    characters = [*map(chr, range(0x800)), *"\u0958\u212a中😀"]
+    marked = [" ".join(f"{mark}a{last}{mark}'s" for mark in string.punctuation) + last for last in characters]
+    for texts in ([None, *marked, ""], [None, " "], []):
+        ((ids, borders),) = encoder.encode([pa.array(["left out", *texts])[1:]])
+        found = [ids[start:end].tolist() for start, end in itertools.pairwise(borders)]
+        assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert encoder.by_word
+
+
+def test_an_added_token_with_a_mark_stays_whole():
+    tokenizer, text = Tokenizer.from_file(tokenizer_file()), "one <part.end> two"
+    tokenizer.add_special_tokens(["<part.end>"])
+    ((ids, _),) = Encoder(tokenizer.to_str()).encode([pa.array([text])])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark):
     listed = [*enumerate(ODD_TEXTS), (20, "a " * 511), (21, "a " * 512), (None, prose(0, 50)), *[(22, prose(1, 9))] * 2]
     pieces = cut_into_pieces(documents(spark, listed), tokenizer_file(), end_id=1, max_tokens=512)
